@@ -1,44 +1,61 @@
-"""Epoch seconds as market clock times and dates. No result depends on the session's time zone."""
+"""Epoch seconds as market clock times and dates. No result depends on the session's time zone.
+
+A "clock second" counts from 1970-01-01 00:00 on the exchange's wall clock. The zone's rules are
+consulted once to find it; dates and tick order follow from it by arithmetic.
+"""
+
+import calendar
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MARKET_ZONE = "America/New_York"
 
-_SECONDS_PER_DAY = 86_400
-_CLOCK_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-# More seconds than lie between any two offsets from UTC.
-_OFFSET_RANGE = 1 << 17
+SECONDS_PER_DAY = 86_400
+# Room for any offset from UTC, counted from minus one day.
+_OFFSET_BITS = 18
 
 
-def _clock_seconds(seconds: Column | str, zone: str) -> Column:
-    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(seconds), zone))
+def clock_second(epoch_second: Column | str, zone: str = MARKET_ZONE) -> Column:
+    """What the exchange's wall clock showed at an epoch second."""
+    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(epoch_second), zone))
 
 
-def _date(seconds: Column) -> Column:
-    return F.date_from_unix_date(F.floor(seconds / _SECONDS_PER_DAY).cast("int"))
+def clock_time(second: Column) -> Column:
+    """A clock second as a timestamp without zone."""
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + second * F.expr("INTERVAL 1 SECOND")
 
 
-def market_clock(seconds: Column | str, zone: str = MARKET_ZONE) -> Column:
-    """What the exchange's wall clock showed at an epoch second, as a timestamp without zone."""
-    return F.expr(_CLOCK_EPOCH) + _clock_seconds(seconds, zone) * F.expr("INTERVAL 1 SECOND")
+def clock_date(second: Column) -> Column:
+    """The date of a clock second."""
+    return F.date_from_unix_date(F.floor(second / SECONDS_PER_DAY).cast("int"))
 
 
-def market_date(seconds: Column | str, zone: str = MARKET_ZONE) -> Column:
+def market_date(epoch_second: Column | str, zone: str = MARKET_ZONE) -> Column:
     """The exchange's calendar date at an epoch second."""
-    return _date(_clock_seconds(seconds, zone))
+    return clock_date(clock_second(epoch_second, zone))
 
 
 def utc_date(instant: Column | str) -> Column:
     """The UTC date of a timestamp."""
-    return _date(F.unix_seconds(instant))
+    return clock_date(F.unix_seconds(instant))
+
 
+def utc_midnight(day: date) -> Column:
+    """The instant at which a UTC date begins."""
+    return F.timestamp_seconds(F.lit(calendar.timegm(day.timetuple())))
 
-def tick_order() -> Column:
-    """One number that orders silver quotes by clock time, then by epoch second.
 
-    The two differ only in the autumn hour that comes twice. A single number, unlike a struct,
-    lets `min_by` and `max_by` run as hash aggregates without a sort.
+def tick_order(clock: Column, epoch_second: Column) -> Column:
+    """One number that orders ticks by clock second, then by epoch second.
+
+    The two orders differ only in the autumn hour that comes twice. A single number, unlike a
+    struct, lets `min_by` and `max_by` run as hash aggregates without a sort.
     """
-    clock = (F.col("market_time_us") - F.expr(_CLOCK_EPOCH)).cast("bigint")
-    return clock * _OFFSET_RANGE + (F.col("market_timestamp_raw") - clock)
+    return F.shiftleft(clock, _OFFSET_BITS) + (epoch_second - clock + SECONDS_PER_DAY)
+
+
+def tick_time(order: Column | str) -> Column:
+    """The clock time that a `tick_order` number stands for."""
+    return clock_time(F.shiftright(order, _OFFSET_BITS))

@@ -38,6 +38,11 @@ def relative_strength(gain: Column, loss: Column) -> Column:
     return F.when(loss == 0, 100.0).otherwise(100 * (gain / (gain + loss)))
 
 
+def exceeds(value: Column, limit: Column) -> Column:
+    """Whether `value` is above `limit` by more than floating-point noise, measured against the close."""
+    return value - limit > 1e-9 * F.col("close")
+
+
 def clipped(value: Column, limit: float) -> Column:
     """`value` held within plus and minus `limit`; null stays null."""
     return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)

@@ -1,6 +1,7 @@
 """Bars and candles from silver quotes.
 
-Each is a plain aggregate, combined in every task before the shuffle; ticks are never sorted.
+Each is a plain aggregate, combined in every task before the shuffle. Functions that take `extra`
+compute those further aggregates in the same pass.
 """
 
 from collections.abc import Sequence
@@ -8,101 +9,98 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.clock import tick_order
+from quotelake.functions.clock import tick_time
 from quotelake.functions.series import by_date, previous
 from quotelake.operators.joins import lookup
 from quotelake.operators.ranking import top_rows
+from quotelake.schemas import PRICE_NAMES
 from quotelake.session import materialize
 
 DAILY_KEY = ["symbol", "trade_date"]
 PRICES = ["open", "high", "low", "close"]
 
 
-def tick_bars(silver: DataFrame, order: Column) -> DataFrame:
-    """Each quote as a bar of one tick, ready for `combine`; `order` decides what opens and closes."""
-    return silver.withColumns(
-        {
-            **dict.fromkeys(PRICES, F.col("current_price")),
-            "opened": order,
-            "closed": order,
-            "last_tick_time": F.col("market_time_us"),
-            "ticks": F.lit(1).cast("bigint"),
-        }
-    )
+def _tick_prices(order: str) -> list[Column]:
+    return [
+        F.expr(f"min_by(current_price, {order}) AS open"),
+        F.expr("max(current_price) AS high"),
+        F.expr("min(current_price) AS low"),
+        F.expr(f"max_by(current_price, {order}) AS close"),
+        F.expr("count(*) AS ticks"),
+    ]
 
 
-def combine(bars: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
-    """Merge the bars that share `keys`. Merged bars can be merged again, in any order."""
-    return bars.groupBy(*keys).agg(
-        F.min_by("open", "opened").alias("open"),
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
-        F.max_by("close", "closed").alias("close"),
-        F.max("last_tick_time").alias("last_tick_time"),
-        F.sum("ticks").alias("ticks"),
-        F.min("opened").alias("opened"),
-        F.max("closed").alias("closed"),
-        *extra,
-    )
+def at_close(field: str) -> Column:
+    """An aggregate: `field` of the quote that gives the day's close."""
+    return F.max_by(field, "tick_order")
 
 
-def daily_ticks(silver: DataFrame) -> DataFrame:
-    """Tick bars that combine into daily bars, which follow the exchange's clock."""
-    return tick_bars(silver, tick_order())
+def daily_bars(silver: DataFrame, *extra: Column) -> DataFrame:
+    """Open, high, low and close of the tick prices per symbol and trading date, by the exchange's clock."""
+    last_tick_time = tick_time(F.max("tick_order")).alias("last_tick_time")
+    return silver.groupBy(*DAILY_KEY).agg(*_tick_prices("tick_order"), last_tick_time, *extra)
 
 
-def interval_ticks(silver: DataFrame, seconds: int) -> DataFrame:
-    """Tick bars with the `bar_start` of their interval, which follows epoch time."""
+def interval_bars(silver: DataFrame, *extra: Column, seconds: int) -> DataFrame:
+    """Bars per symbol and interval of epoch time. An interval is cut where the trading date changes."""
     second = F.col("market_timestamp_raw")
-    return tick_bars(silver, second).withColumn("bar_start", F.timestamp_seconds(second - F.pmod(second, seconds)))
+    start = F.timestamp_seconds(second - F.pmod(second, seconds)).alias("bar_start")
+    return silver.groupBy(*DAILY_KEY, start).agg(*_tick_prices("market_timestamp_raw"), *extra)
+
+
+def daily_summary(silver: DataFrame, *extra: Column) -> DataFrame:
+    """Daily bars with all else that the gold tables need to know about a day's ticks."""
+    return daily_bars(
+        silver,
+        F.expr("min(day_low) AS vendor_low"),
+        F.expr("max(day_high) AS vendor_high"),
+        # Held within the day's range, so that a constant price is exactly its own mean.
+        F.expr("least(greatest(avg(current_price), min(current_price)), max(current_price)) AS mean_price"),
+        F.expr("var_pop(current_price) AS price_variance"),
+        F.expr(f"max(struct(fetched_at, market_time_utc, market_time_us, {', '.join(PRICE_NAMES.values())})) AS last_fetched"),
+        *extra,
+    )
 
 
-def daily_bars(silver: DataFrame) -> DataFrame:
-    """Open, high, low and close of the tick prices per symbol and trading date."""
-    return combine(daily_ticks(silver), DAILY_KEY).drop("opened", "closed")
+def candles(summary: DataFrame) -> DataFrame:
+    """Daily candles whose low and high are the vendor's day range, with the mean price as trend line."""
+    return summary.selectExpr(
+        "symbol",
+        "trade_date AS candle_time",
+        "vendor_low AS candle_low",
+        "vendor_high AS candle_high",
+        "open AS candle_open",
+        "close AS candle_close",
+        "mean_price AS trend_line",
+    )
+
+
+def recent_candles(summary: DataFrame, count: int) -> DataFrame:
+    """Each symbol's latest `count` candles; `recency` is 1 for the newest."""
+    return top_rows(candles(summary), ["symbol"], [F.desc("candle_time")], count, "recency")
 
 
 def period_bars(bars: DataFrame, periods: Sequence[str] = ("week", "month")) -> DataFrame:
     """Daily bars rolled up to calendar periods; weeks start on Monday."""
     starts = [F.struct(F.lit(p).alias("period"), F.trunc("trade_date", p).alias("period_start")) for p in periods]
-    days = bars.select("*", F.inline(F.array(*starts))).withColumns(
-        dict.fromkeys(["opened", "closed"], F.col("trade_date"))
-    )
-    keys = ["symbol", "period", "period_start"]
-    return combine(days, keys, F.count("*").alias("trade_days")).select(*keys, *PRICES, "trade_days")
-
-
-def candles(silver: DataFrame) -> DataFrame:
-    """Daily candles whose low and high are the vendor's day range, with the mean price as trend line."""
     return (
-        silver.withColumn("order", tick_order())
-        .groupBy("symbol", F.col("trade_date").alias("candle_time"))
+        bars.select("*", F.inline(F.array(*starts)))
+        .groupBy("symbol", "period", "period_start")
         .agg(
-            F.min("day_low").alias("candle_low"),
-            F.max("day_high").alias("candle_high"),
-            F.min_by("current_price", "order").alias("candle_open"),
-            F.max_by("current_price", "order").alias("candle_close"),
-            F.avg("current_price").alias("trend_line"),
+            F.min_by("open", "trade_date").alias("open"),
+            F.max("high").alias("high"),
+            F.min("low").alias("low"),
+            F.max_by("close", "trade_date").alias("close"),
+            F.count("*").alias("trade_days"),
         )
     )
 
 
-def recent_candles(silver: DataFrame, count: int) -> DataFrame:
-    """Each symbol's latest `count` candles; `recency` is 1 for the newest."""
-    return top_rows(candles(silver), ["symbol"], [F.desc("candle_time")], count, "recency")
-
-
-def closing_quotes(silver: DataFrame, *extra: Column, **fields: str) -> DataFrame:
-    """Per symbol and trading date, the `close` and other named `fields` of the last quote."""
-    last = [F.max_by(field, "order").alias(name) for name, field in {"close": "current_price", **fields}.items()]
-    return silver.withColumn("order", tick_order()).groupBy(*DAILY_KEY).agg(*last, *extra)
-
-
 def vendor_check(silver: DataFrame) -> DataFrame:
     """Each bar against the vendor's own previous close and day range."""
     outside = ~F.col("current_price").between(F.col("day_low"), F.col("day_high"))
     return (
-        closing_quotes(silver, F.count_if(outside).alias("ticks_outside"), vendor_prev_close="prev_close")
+        daily_bars(silver, at_close("prev_close").alias("vendor_prev_close"), F.count_if(outside).alias("ticks_outside"))
         .withColumn("prev_close", previous("close"))
         .withColumn("close_ratio", F.col("vendor_prev_close") / F.col("prev_close"))
         .select(*DAILY_KEY, "vendor_prev_close", "prev_close", "close_ratio", "ticks_outside")
@@ -123,22 +121,15 @@ def filled_closes(bars: DataFrame) -> DataFrame:
     return (
         closes.join(calendar, "trade_date")
         .withColumn("until", covers_until)
-        .select(
-            "symbol",
-            F.col("trade_date").alias("source_date"),
-            "close",
-            F.explode(F.sequence("day", "until")).alias("day"),
-        )
+        .selectExpr("symbol", "trade_date AS source_date", "close", "explode(sequence(day, until)) AS day")
         .join(calendar, "day")
-        .select(*DAILY_KEY, "source_date", "close", (F.col("source_date") < F.col("trade_date")).alias("filled"))
+        .selectExpr(*DAILY_KEY, "source_date", "close", "source_date < trade_date AS filled")
     )
 
 
 def downsample(silver: DataFrame, width: int) -> DataFrame:
     """The first, last, lowest and highest tick of each pixel column, which draw the same line as all ticks."""
-    ticks = materialize(
-        silver.select("symbol", F.col("market_timestamp_raw").alias("t"), F.col("current_price").alias("price"))
-    )
+    ticks = materialize(silver.selectExpr("symbol", "market_timestamp_raw AS t", "current_price AS price"))
     spans = materialize(ticks.groupBy("symbol").agg(F.min("t").alias("start"), F.max("t").alias("end")))
     bucket = F.expr(f"CAST({int(width)} * (t - start) DIV (end - start + 1) AS INT)")
     point = F.struct("t", "price")

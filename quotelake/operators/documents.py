@@ -1,5 +1,7 @@
 """Strict, fault-tolerant reading of JSON documents, all inside the JVM."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ INTEGER = r"-?(0|[1-9][0-9]*)"
 NUMBER = INTEGER + r"(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "malformed"}
-_NUMERIC_FIELDS = {name: kind for name, kind in QUOTE_TYPES.items() if name != "symbol"}
+_NUMERIC_FIELDS = tuple(name for name in QUOTE_TYPES if name != "symbol")
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -41,29 +43,35 @@ def with_readable(rows: DataFrame, text: Column | str) -> DataFrame:
     return parsed.withColumn("readable", F.col("readable").isNotNull())
 
 
-def with_quote(rows: DataFrame, text: str) -> DataFrame:
-    """Add `readable` and the typed quote fields of the JSON document in column `text`.
+def with_quote(rows: DataFrame, text: str, numbers: Sequence[str] = _NUMERIC_FIELDS) -> DataFrame:
+    """Add `readable`, the `symbol` and the wanted `numbers` of the JSON document in column `text`.
 
     Numbers count whether quoted or not. A missing or mistyped field is null and leaves the others
     alone. Nearly all documents fit the declared types; only the rest are read a second time, as text.
     """
-    typed_fields = ", ".join(f"{name}: {kind}" for name, kind in _NUMERIC_FIELDS.items())
-    text_fields = ", ".join(f"{name}: string" for name in _NUMERIC_FIELDS)
+    typed_fields = ", ".join(["symbol: variant", *(f"{name}: {QUOTE_TYPES[name]}" for name in numbers)])
+    text_fields = ", ".join(["symbol: variant", *(f"{name}: string" for name in numbers)])
     typed, loose = F.col("_typed"), F.col("_loose")
-    rows = with_object(rows, text, f"struct<symbol: variant, {typed_fields}>", "_typed")
-    rows = with_object(rows, F.when(typed.isNull(), F.col(text)), f"struct<symbol: variant, {text_fields}>", "_loose")
+    rows = with_object(rows, text, f"struct<{typed_fields}>", "_typed")
+    rows = with_object(rows, F.when(typed.isNull(), F.col(text)), f"struct<{text_fields}>", "_loose")
 
     symbol = F.coalesce(typed["symbol"], loose["symbol"])
     fields = {
         "readable": typed.isNotNull() | loose.isNotNull(),
         "symbol": F.when(F.schema_of_variant(symbol) == "STRING", symbol.cast("string")),
     }
-    for name, kind in _NUMERIC_FIELDS.items():
+    for name in numbers:
+        kind = QUOTE_TYPES[name]
         spelled = matches(loose[name], INTEGER if kind == "bigint" else NUMBER)
         fields[name] = F.coalesce(typed[name], F.when(spelled, loose[name].try_cast(kind)))
     return rows.withColumns(fields).drop("_typed", "_loose")
 
 
+def encode() -> Column:
+    """The row's quote fields as a JSON document, nulls included."""
+    return F.to_json(F.struct(*QUOTE_TYPES), {"ignoreNullFields": "false"})
+
+
 def decode(rows: DataFrame, text: str) -> DataFrame:
     """Like `with_quote`, but keep the text only where it is unreadable and still has to be set aside."""
     return with_quote(rows, text).withColumn(text, F.when(~F.col("readable"), F.col(text)))

@@ -3,30 +3,34 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Session setting for the largest lookup table that is broadcast, and its default.
-BROADCAST_SETTING = "spark.quotelake.lookup.broadcastBytes"
-BROADCAST_BYTES = 32 << 20
+from quotelake.session import materialize
 
-SALTS = 32
+# Session settings, with their defaults: the largest lookup table that is broadcast, and how many
+# rows of one key a task takes when the table is larger.
+BROADCAST_BYTES = ("spark.quotelake.lookup.broadcastBytes", str(32 << 20))
+ROWS_PER_TASK = ("spark.quotelake.lookup.rowsPerTask", str(1_000_000))
+
+# Only this many of the busiest keys are salted. No other key can hold a larger part of the rows
+# than one in this many.
+_HOT_KEYS = 10_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str, spread_by: str, how: str = "inner") -> DataFrame:
     """Join `rows` to a `table` with one row per `on`, as an inner or left join.
 
     The table is measured first. If it is small it is broadcast and `rows` are not shuffled at all.
-    Otherwise each key's rows are salted by the column `spread_by`, and the table is repeated once
-    per salt. The table is read twice, so it should be stored or cheap.
+    Otherwise the busiest keys are salted by the column `spread_by`, each in proportion to its
+    rows. Either side may be read twice, so both should be stored or cheap.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-    if _size_in_bytes(table) <= limit:
+    settings = rows.sparkSession.conf
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= int(settings.get(*BROADCAST_BYTES)):
         return rows.join(F.broadcast(table), on, how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int"))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(repeated, [on, "_salt"], how).drop("_salt")
-
 
-def _size_in_bytes(table: DataFrame) -> int:
-    """The size of a table of scalar columns: a word per row and field, plus its text."""
-    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string")
-    row_size = sum(texts, F.lit(8 * (len(table.columns) + 1)))
-    return table.agg(F.sum(row_size)).first()[0] or 0
+    tasks = F.ceil(F.count("*") / int(settings.get(*ROWS_PER_TASK)))
+    busiest = rows.groupBy(on).agg(tasks.alias("_salts")).where("_salts > 1").orderBy(F.desc("_salts")).limit(_HOT_KEYS)
+    hot = F.broadcast(materialize(busiest))
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = rows.join(hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    repeated = table.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("_salts").join(repeated.drop("_salts"), [on, "_salt"], how).drop("_salt")

@@ -1,17 +1,22 @@
 """Per-symbol figures for dashboard tiles."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import utc_date
 from quotelake.functions.validation import has_key, is_valid
+from quotelake.operators.audits import PERCENTILE_ACCURACY
+from quotelake.operators.dates import date_list, distinct_days
 from quotelake.operators.quotes import RAW_KEY, fetch
 from quotelake.operators.ranking import first_row
+from quotelake.session import materialize
 
 _PRICES = ["current_price", "change_amount", "change_percent", "day_open", "day_high", "day_low", "prev_close"]
 TILE_COLUMNS = ["symbol", *_PRICES, "market_time_local", "as_of_time"]
 HISTORY_COLUMNS = ["symbol", *_PRICES, "market_time_local", "market_time_utc", "as_of_time"]
-HISTORY_KEY = ["market_time_utc", "symbol"]
+HISTORY_KEY = ["symbol", "market_time_utc"]
 
 STALE_AFTER_SECONDS = 4 * 86_400
 
@@ -33,6 +38,12 @@ def last_traded(history: DataFrame) -> DataFrame:
     return first_row(history, ["symbol"], [F.desc("market_time_utc")]).select(*TILE_COLUMNS)
 
 
+def live_tiles(tiles: DataFrame, ticks: DataFrame) -> DataFrame:
+    """The `tiles` after `ticks` have come in. Only a later market time, or its earlier arrival, moves a tile."""
+    both = tiles.unionByName(ticks.select(*tiles.columns))
+    return first_row(both, ["symbol"], [F.desc("market_time_utc"), "arrival_seq"])
+
+
 def disagreements(silver: DataFrame) -> DataFrame:
     """The symbols whose last fetched quote is not their last traded one."""
     picks = silver.groupBy("symbol").agg(
@@ -47,7 +58,7 @@ def disagreements(silver: DataFrame) -> DataFrame:
     ).where("seconds_behind > 0")
 
 
-def volatility(silver: DataFrame, *extra: Column) -> DataFrame:
+def volatility(silver: DataFrame) -> DataFrame:
     """Each symbol's all-time mean price and standard deviation, and the deviation relative to the mean."""
     return (
         silver.groupBy("symbol")
@@ -55,24 +66,38 @@ def volatility(silver: DataFrame, *extra: Column) -> DataFrame:
             F.count("*").alias("quotes"),
             F.avg("current_price").alias("mean_price"),
             F.stddev_pop("current_price").alias("volatility"),
-            *extra,
         )
         .withColumn("relative_volatility", F.try_divide("volatility", "mean_price"))
     )
 
 
-def treechart(silver: DataFrame) -> DataFrame:
+def price_percentiles(silver: DataFrame, percents: Sequence[int] = (5, 50, 95)) -> DataFrame:
+    """Approximate percentiles of each symbol's prices, from sketches that are merged across tasks."""
+    sketch = F.percentile_approx("current_price", [percent / 100 for percent in percents], PERCENTILE_ACCURACY)
+    percentiles = (sketch[index].alias(f"p{percent:02}") for index, percent in enumerate(percents))
+    return silver.groupBy("symbol").agg(F.count("*").alias("quotes"), *percentiles)
+
+
+def treechart(summary: DataFrame) -> DataFrame:
     """Mean price on the market's latest day and all-time volatility, for the symbols quoted that day.
 
-    Reads `silver` twice, so it should be stored.
+    Works from the daily summary: the variance of all ticks is that within days plus that between them.
     """
-    on_latest_day = F.col("trade_date") == silver.agg(F.max("trade_date")).scalar()
-    marked = silver.withColumn("latest_price", F.when(on_latest_day, F.col("current_price")))
-    return (
-        volatility(marked, F.avg("latest_price").alias("avg_price"))
-        .where(F.col("avg_price").isNotNull())
-        .select("symbol", "avg_price", "volatility", "relative_volatility")
+    all_days = Window.partitionBy("symbol")
+    mean = F.sum(F.col("ticks") * F.col("mean_price")).over(all_days) / F.sum("ticks").over(all_days)
+    variance = F.expr("sum(ticks * (price_variance + power(mean_price - all_time_mean, 2))) / sum(ticks)")
+    deviation = F.when(F.min("low") < F.max("high"), F.sqrt(variance)).otherwise(0.0)
+    symbols = materialize(
+        summary.withColumn("all_time_mean", mean)
+        .groupBy("symbol")
+        .agg(
+            F.max_by("mean_price", "trade_date").alias("avg_price"),
+            deviation.alias("volatility"),
+            F.try_divide(deviation, F.max("all_time_mean")).alias("relative_volatility"),
+            F.max("trade_date").alias("last_day"),
+        )
     )
+    return symbols.where(F.col("last_day") == symbols.agg(F.max("last_day")).scalar()).drop("last_day")
 
 
 def freshness(silver: DataFrame, watchlist: DataFrame, now: Column, stale_after: int = STALE_AFTER_SECONDS) -> DataFrame:
@@ -99,7 +124,8 @@ def month_end_quotes(raw: DataFrame) -> DataFrame:
     was its newest. Only the latest quote of each symbol and span is then repeated over the span.
     """
     dated = raw.withColumn("month", F.trunc(utc_date("loaded_at"), "month"))
-    months = dated.select("month").distinct()
+    months = f"array({date_list(distinct_days(dated, 'month'))})"
+    covered = F.expr(f"filter({months}, m -> m >= month AND (next_month IS NULL OR m < next_month))")
     # A quote has at most one row per month here.
     by_month = Window.partitionBy(*RAW_KEY).orderBy("month")
     spans = (
@@ -110,14 +136,11 @@ def month_end_quotes(raw: DataFrame) -> DataFrame:
         .where("newest.valid")
         .groupBy("symbol", "month", "next_month")
         .agg(F.max(F.struct("t", "newest.c", "newest.dp")).alias("quote"))
-        .withColumn("last_month", F.coalesce(F.add_months("next_month", -1), months.agg(F.max("month")).scalar()))
     )
     return (
-        spans.select("symbol", "quote", F.explode(F.expr("sequence(month, last_month, INTERVAL 1 MONTH)")).alias("month"))
+        spans.select("symbol", "quote", F.explode(covered).alias("month"))
         .groupBy("month", "symbol")
         .agg(F.max("quote").alias("quote"))
-        # One row per month, so the broadcast is bounded by the calendar.
-        .join(F.broadcast(months), "month", "left_semi")
         .select(
             "month",
             "symbol",

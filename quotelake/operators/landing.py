@@ -29,14 +29,18 @@ def with_object_key(messages: DataFrame) -> DataFrame:
     return parsed.withColumn("object_key", key).drop("document")
 
 
-def last_writes(keyed_messages: DataFrame) -> DataFrame:
-    """One lake object per key: the message with the greatest offset."""
-    landed = keyed_messages.where(F.col("object_key").isNotNull())
-    return first_row(landed, ["object_key"], [F.desc("msg_offset")]).select(
+def as_objects(keyed_messages: DataFrame) -> DataFrame:
+    """The messages that have a key, as writes of lake objects."""
+    return keyed_messages.where(F.col("object_key").isNotNull()).select(
         "object_key", F.col("sent_at").alias("modified_at"), F.col("payload").alias("body"), "msg_offset"
     )
 
 
+def last_writes(writes: DataFrame) -> DataFrame:
+    """One object per key: the write with the greatest offset. An object without an offset is the oldest."""
+    return first_row(writes, ["object_key"], [F.desc_nulls_last("msg_offset")])
+
+
 def landing_actions(before: DataFrame, after: DataFrame) -> DataFrame:
     """The objects of the lake `after` a replay, each marked `kept`, `replaced` or `inserted`."""
     existed = before.select("object_key", F.lit(True).alias("existed"))

@@ -82,7 +82,7 @@ def cursor_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 def missed_objects(objects: DataFrame, watchlist: DataFrame, cursors: DataFrame, raw: DataFrame) -> DataFrame:
     """The decoded objects that a cursor has passed although no raw row has their symbol and times."""
     passed = _listed_objects(objects, watchlist.join(cursors, "symbol")).where("object_time <= last_ts")
-    documents = with_quote(passed, "body").where("readable").drop("body", "last_ts", "readable")
+    documents = with_quote(passed, "body").where("readable").drop("body", "last_ts")
     # Structs compare nulls as equal.
     identity = F.struct("symbol", "fetched_at", "t").alias("_identity")
     documents = materialize(documents.select("*", identity))

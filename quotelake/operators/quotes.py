@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.clock import MARKET_ZONE, market_clock, market_date
+from quotelake.functions.clock import MARKET_ZONE, clock_date, clock_second, clock_time, tick_order
 from quotelake.functions.validation import NULL_KEY, first_fault, has_key, is_valid
 from quotelake.operators.ranking import first_row
 from quotelake.schemas import PRICE_NAMES
@@ -13,9 +13,9 @@ BRONZE_NAMES = {**PRICE_NAMES, "t": "market_timestamp", "symbol": "symbol", "fet
 
 # Market time leads, because it tells rows apart sooner than the symbol when they are sorted.
 RAW_KEY = ["t", "symbol"]
-SILVER_KEY = ["market_timestamp_raw", "symbol"]
+SILVER_KEY = ["symbol", "market_timestamp_raw"]
 
-# What silver shows to its readers. It also carries `trade_date` and `arrival_seq`.
+# What silver shows to its readers. It also carries `trade_date`, `tick_order` and `arrival_seq`.
 SILVER_COLUMNS = [
     "symbol", *PRICE_NAMES.values(), "market_timestamp_raw", "market_time_utc", "market_time_us", "fetched_at"
 ]
@@ -38,14 +38,17 @@ def bronze_quotes(raw: DataFrame) -> DataFrame:
 
 def typed_quotes(raw: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
     """Every raw row in the shape of silver, with its epoch seconds as instants, clock time and date."""
-    return raw.select(
+    clock = clock_second("t", zone)
+    local = {"market_time_us": clock_time(clock), "trade_date": clock_date(clock)}
+    return raw.withColumns({**local, "tick_order": tick_order(clock, F.col("t"))}).selectExpr(
         "symbol",
-        *(F.col(field).cast("double").alias(name) for field, name in PRICE_NAMES.items()),
-        F.col("t").alias("market_timestamp_raw"),
-        F.timestamp_seconds("t").alias("market_time_utc"),
-        market_clock("t", zone).alias("market_time_us"),
-        F.timestamp_seconds("fetched_at").alias("fetched_at"),
-        market_date("t", zone).alias("trade_date"),
+        *(f"CAST({field} AS DOUBLE) AS {name}" for field, name in PRICE_NAMES.items()),
+        "t AS market_timestamp_raw",
+        "timestamp_seconds(t) AS market_time_utc",
+        "market_time_us",
+        "timestamp_seconds(fetched_at) AS fetched_at",
+        "trade_date",
+        "tick_order",
         "arrival_seq",
     )
 
@@ -63,6 +66,11 @@ def silver_quotes(raw: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
     return typed_quotes(newest_fetches(raw).where("valid"), zone)
 
 
+def valid_quotes(raw: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
+    """Every valid raw row in the shape of silver, repeats included."""
+    return typed_quotes(raw.where(has_key() & is_valid()), zone)
+
+
 def first_valid_quotes(raw: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
     """The clean quotes as a stream sees them: the first valid arrival stays, whatever comes later."""
     return typed_quotes(first_row(raw.where(has_key() & is_valid()), RAW_KEY, ["arrival_seq"]), zone)

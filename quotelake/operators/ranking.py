@@ -1,6 +1,8 @@
 """Picking and numbering rows by order, without ever sending one whole group to one task."""
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,6 +53,21 @@ def numbered(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFr
     return blocks.join(F.broadcast(offsets), "_block").select(*rows.columns, number.alias(name))
 
 
+def with_top_share(rows: DataFrame, score: str, key: Sequence[str], share: Fraction, name: str) -> DataFrame:
+    """Add whether a row is among the highest `share` by `score`, exactly; ties go to the lesser `key`.
+
+    A sketch gives a score that is safely below the cut, so only the rows above it are sorted.
+    `rows` are read several times and should be stored or cheap.
+    """
+    accuracy = 1_000
+    safely_below = F.percentile_approx(score, max(1 - share - 2 / accuracy, 0.0), accuracy)
+    total, least = rows.agg(F.count("*"), safely_below).first()
+    rank = F.struct((-F.col(score)).alias("_fall"), *key)
+    contenders = numbered(rows.where(F.col(score) >= least).select(score, *key), [F.desc(score), *key], "_place")
+    last_in = contenders.where(F.col("_place") == math.ceil(total * share)).select(rank).scalar()
+    return rows.withColumn(name, F.coalesce(rank <= last_in, F.lit(False)))
+
+
 def with_earlier_max(rows: DataFrame, key: str, order: str, value: str, name: str) -> DataFrame:
     """Add the greatest `value` among the key's rows that come earlier in `order`; null on its first row.
 

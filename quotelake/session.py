@@ -1,10 +1,11 @@
 """The Spark session, and the shared folder that holds intermediate results."""
 
 import tempfile
-import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
@@ -37,11 +38,6 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def fresh_folder(spark: SparkSession) -> str:
-    """A path inside the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/quotelake-{uuid.uuid4().hex}"
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -50,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` cached while several writes use them. Lost blocks are recomputed."""
+    """Keep `rows` cached while several actions use them. Lost blocks are recomputed."""
     rows.persist()
     try:
         yield rows
@@ -58,6 +54,30 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Give a setting a value for a while, unless the session has one of its own."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for work whose cost is not in its bytes, so that Spark would not spread it."""
     return spark.sparkContext.defaultParallelism
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Run independent steps at once, so that one's short stages do not leave the cluster idle.
+
+    All steps have ended by the time the first failure is raised.
+    """
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    for step in running:
+        step.result()
