@@ -3,9 +3,9 @@
 import logging
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,8 +38,8 @@ def true_range_forecasts(bars: DataFrame, test_from: date) -> DataFrame:
         log.warning("no cases before %s to learn from; the forecast is the baseline", test_from)
         return test.selectExpr(*DAILY_KEY, "true_range", "baseline", "baseline AS forecast")
     model = LinearRegression(solver="normal", regParam=1e-6).fit(train)
-    forecast = F.pow(F.greatest("prediction", F.lit(0.0)), 2) * F.col("prev_close")
-    return model.transform(test).select(*DAILY_KEY, "true_range", "baseline", forecast.alias("forecast"))
+    forecast = F.pow(F.greatest(_linear_part(model), F.lit(0.0)), 2) * F.col("prev_close")
+    return test.select(*DAILY_KEY, "true_range", "baseline", forecast.alias("forecast"))
 
 
 def direction_forecasts(bars: DataFrame, test_from: date) -> DataFrame:
@@ -62,13 +62,19 @@ def direction_forecasts(bars: DataFrame, test_from: date) -> DataFrame:
         log.warning("no cases before %s to learn from; every chance is one half", test_from)
         return test.select(*DAILY_KEY, "went_up", F.lit(0.5).alias("p_up"))
     model = LogisticRegression(family="binomial", regParam=0.05, maxIter=20, tol=1e-4).fit(train)
-    chance = vector_to_array(F.col("probability"))[1]
-    return model.transform(test).select(*DAILY_KEY, "went_up", chance.alias("p_up"))
+    chance = 1 / (1 + F.exp(-_linear_part(model)))
+    return test.select(*DAILY_KEY, "went_up", chance.alias("p_up"))
 
 
-def _cases(bars: DataFrame, features: list[Column], test_from: date, *keep: Column | str) -> tuple[DataFrame, DataFrame]:
-    """The warmed-up bars with their `label` and `features`, split by date into training and test cases."""
+def _cases(bars: DataFrame, features: list[Column], split: date, *keep: Column | str) -> tuple[DataFrame, DataFrame]:
+    """The warmed-up bars with their `label` and `features`: those to train on, and those from `split` on."""
     described = bars.select(*DAILY_KEY, "label", *keep, F.array(*features).alias("features"), bar_number().alias("bar"))
-    stored = materialize(described.where(F.col("bar") > WARM_UP_BARS))
-    cases = stored.withColumn("features", array_to_vector(F.col("features")))
-    return cases.where(F.col("trade_date") < test_from), cases.where(F.col("trade_date") >= test_from)
+    cases = materialize(described.where(F.col("bar") > WARM_UP_BARS))
+    earlier = F.col("trade_date") < split
+    return cases.where(earlier).withColumn("features", array_to_vector(F.col("features"))), cases.where(~earlier)
+
+
+def _linear_part(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+    """A model's weighted sum as a plain expression, so that scoring needs neither vectors nor the model in tasks."""
+    terms = (F.col("features")[index] * float(weight) for index, weight in enumerate(model.coefficients.toArray()))
+    return sum(terms, F.lit(model.intercept))

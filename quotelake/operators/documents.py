@@ -1,4 +1,4 @@
-"""Strict, fault-tolerant reading of JSON documents, all inside the JVM."""
+"""Strict, fault-tolerant reading and writing of JSON documents, all inside the JVM."""
 
 from collections.abc import Sequence
 
@@ -7,40 +7,43 @@ from pyspark.sql import functions as F
 
 from quotelake.schemas import QUOTE_TYPES
 
+# Object types for `with_object`. A variant tells a JSON null from a missing field.
 ANY_OBJECT = "map<string, variant>"
+STAMPS = "struct<symbol: variant, fetched_at: variant>"
 
 # The number grammar of JSON.
 INTEGER = r"-?(0|[1-9][0-9]*)"
 NUMBER = INTEGER + r"(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 
+_SPELLINGS = {"bigint": INTEGER, "double": NUMBER}
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "malformed"}
 _NUMERIC_FIELDS = tuple(name for name in QUOTE_TYPES if name != "symbol")
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """Whether the whole of `text` fits the pattern."""
-    return text.rlike(rf"\A(?:{pattern})\z")
+def spelled_as(text: str, pattern: str) -> str:
+    """SQL for whether the whole of the expression `text` fits the pattern."""
+    return rf"{text} RLIKE r'\A(?:{pattern})\z'"
 
 
-def with_object(rows: DataFrame, text: Column | str, object_type: str, name: str = "document") -> DataFrame:
-    """Add `text` parsed as `object_type`; null unless it is exactly one JSON object that fits the type.
+def with_object(rows: DataFrame, text: str, object_type: str, name: str = "document") -> DataFrame:
+    """Add the expression `text` parsed as `object_type`; null unless it is exactly one JSON object of that type.
 
-    `from_json` stops after the first value and would accept trailing garbage. Parsing the text
-    inside an envelope makes it read to the end.
+    `from_json` stops after the first value and would accept trailing garbage. So the text is parsed
+    inside an envelope, which counts only if the parser has reached its seal: the text's own length.
     """
-    envelope = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, f"items array<{object_type}>, closed boolean, malformed string", _STRICT)
+    seal = f"octet_length({text})"
+    envelope = F.expr(f"""concat('{{"items":[', {text}, '],"seal":', {seal}, '}}')""")
+    parsed = F.from_json(envelope, f"items array<{object_type}>, seal int, malformed string", _STRICT)
+    whole = f"{name}.malformed IS NULL AND {name}.seal = {seal} AND size({name}.items) = 1"
     # Filters cannot be pushed through a generator, so they cannot repeat the parse.
-    rows = rows.withColumn(name, F.explode(F.array(parsed)))
-    result = F.col(name)
-    whole = result["malformed"].isNull() & result["closed"] & (F.size(result["items"]) == 1)
-    return rows.withColumn(name, F.when(whole, F.get(result["items"], 0)))
+    opened = rows.withColumn(name, F.explode_outer(F.array(parsed)))
+    return opened.withColumn(name, F.expr(f"CASE WHEN {whole} THEN get({name}.items, 0) END"))
 
 
-def with_readable(rows: DataFrame, text: Column | str) -> DataFrame:
-    """Add `readable`: whether `text` is one JSON object, whatever it holds."""
+def with_readable(rows: DataFrame, text: str) -> DataFrame:
+    """Add `readable`: whether column `text` is one JSON object, whatever it holds."""
     parsed = with_object(rows, text, "struct<symbol: string>", "readable")
-    return parsed.withColumn("readable", F.col("readable").isNotNull())
+    return parsed.withColumn("readable", F.expr("readable IS NOT NULL"))
 
 
 def with_quote(rows: DataFrame, text: str, numbers: Sequence[str] = _NUMERIC_FIELDS) -> DataFrame:
@@ -49,22 +52,26 @@ def with_quote(rows: DataFrame, text: str, numbers: Sequence[str] = _NUMERIC_FIE
     Numbers count whether quoted or not. A missing or mistyped field is null and leaves the others
     alone. Nearly all documents fit the declared types; only the rest are read a second time, as text.
     """
-    typed_fields = ", ".join(["symbol: variant", *(f"{name}: {QUOTE_TYPES[name]}" for name in numbers)])
-    text_fields = ", ".join(["symbol: variant", *(f"{name}: string" for name in numbers)])
-    typed, loose = F.col("_typed"), F.col("_loose")
-    rows = with_object(rows, text, f"struct<{typed_fields}>", "_typed")
-    rows = with_object(rows, F.when(typed.isNull(), F.col(text)), f"struct<{text_fields}>", "_loose")
+    as_typed = ", ".join(["symbol: variant", *(f"{name}: {QUOTE_TYPES[name]}" for name in numbers)])
+    as_text = ", ".join(["symbol: variant", *(f"{name}: string" for name in numbers)])
+    rows = with_object(rows, text, f"struct<{as_typed}>", "_typed")
+    rows = with_object(rows, f"CASE WHEN _typed IS NULL THEN {text} END", f"struct<{as_text}>", "_loose")
 
-    symbol = F.coalesce(typed["symbol"], loose["symbol"])
+    symbol = "coalesce(_typed.symbol, _loose.symbol)"
     fields = {
-        "readable": typed.isNotNull() | loose.isNotNull(),
-        "symbol": F.when(F.schema_of_variant(symbol) == "STRING", symbol.cast("string")),
+        "readable": "_typed IS NOT NULL OR _loose IS NOT NULL",
+        "symbol": f"CASE WHEN schema_of_variant({symbol}) = 'STRING' THEN CAST({symbol} AS STRING) END",
     }
     for name in numbers:
         kind = QUOTE_TYPES[name]
-        spelled = matches(loose[name], INTEGER if kind == "bigint" else NUMBER)
-        fields[name] = F.coalesce(typed[name], F.when(spelled, loose[name].try_cast(kind)))
-    return rows.withColumns(fields).drop("_typed", "_loose")
+        is_number = spelled_as(f"_loose.{name}", _SPELLINGS[kind])
+        fields[name] = f"coalesce(_typed.{name}, CASE WHEN {is_number} THEN try_cast(_loose.{name} AS {kind}) END)"
+    return rows.selectExpr("* EXCEPT (_typed, _loose)", *(f"{value} AS {name}" for name, value in fields.items()))
+
+
+def decode(rows: DataFrame, text: str) -> DataFrame:
+    """Like `with_quote`, but keep the text only where it is unreadable and still has to be set aside."""
+    return with_quote(rows, text).withColumn(text, F.expr(f"CASE WHEN NOT readable THEN {text} END"))
 
 
 def encode() -> Column:
@@ -72,6 +79,8 @@ def encode() -> Column:
     return F.to_json(F.struct(*QUOTE_TYPES), {"ignoreNullFields": "false"})
 
 
-def decode(rows: DataFrame, text: str) -> DataFrame:
-    """Like `with_quote`, but keep the text only where it is unreadable and still has to be set aside."""
-    return with_quote(rows, text).withColumn(text, F.when(~F.col("readable"), F.col(text)))
+def joined_objects(first: Column, second: Column) -> Column:
+    """The text of one JSON object with the fields of two. `first` must have some, and none of `second`'s."""
+    opening = F.regexp_replace(first, r"\}\s*\z", "")
+    closing = F.regexp_replace(second, r"\A\s*\{\s*", "")
+    return F.concat(opening, F.when(closing.startswith("}"), "").otherwise(","), closing)

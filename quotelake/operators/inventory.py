@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.object_keys import key_folder
-from quotelake.operators.documents import ANY_OBJECT, NUMBER, matches, with_object, with_readable
+from quotelake.operators.documents import ANY_OBJECT, NUMBER, spelled_as, with_object, with_readable
 from quotelake.operators.joins import lookup
 from quotelake.operators.loading import located
 from quotelake.session import materialize
@@ -59,7 +59,7 @@ def field_profile(objects: DataFrame) -> DataFrame:
     value_class = (
         F.when(value.isNull() | (kind == "VOID"), "nulls")
         .when(kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL"), "numbers")
-        .when((kind == "STRING") & matches(value.cast("string"), NUMBER), "quoted_numbers")
+        .when((kind == "STRING") & F.expr(spelled_as("CAST(value AS STRING)", NUMBER)), "quoted_numbers")
         .otherwise("uncastable")
     )
     values = (

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.object_keys import object_key
-from quotelake.operators.documents import with_object
+from quotelake.operators.documents import STAMPS, with_object
 from quotelake.operators.ranking import first_row
 
 # How a key spells a part that the message does not give.
@@ -25,7 +25,7 @@ def with_object_key(messages: DataFrame) -> DataFrame:
     sent = F.unix_seconds("sent_at").cast("string")
     second = F.when(document["fetched_at"].isNull(), sent).otherwise(_key_part(document["fetched_at"]))
     key = F.when(document.isNotNull(), object_key(_key_part(document["symbol"]), second))
-    parsed = with_object(messages, "payload", "struct<symbol: variant, fetched_at: variant>")
+    parsed = with_object(messages, "payload", STAMPS)
     return parsed.withColumn("object_key", key).drop("document")
 
 

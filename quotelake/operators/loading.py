@@ -86,6 +86,9 @@ def missed_objects(objects: DataFrame, watchlist: DataFrame, cursors: DataFrame,
     # Structs compare nulls as equal.
     identity = F.struct("symbol", "fetched_at", "t").alias("_identity")
     documents = materialize(documents.select("*", identity))
-    # Many objects may share an identity, so identities are compared once and then looked up.
-    missing = materialize(documents.select("_identity").subtract(raw.select(identity)))
-    return lookup(documents, missing, "_identity", spread_by="object_key").drop("_identity")
+    # The lake keeps only recent objects, so most of the raw table need not be read.
+    first, last = documents.agg(F.min("fetched_at"), F.max("fetched_at")).first()
+    nearby = raw.where(F.col("fetched_at").isNull() | F.col("fetched_at").between(first, last))
+    # Many rows on either side may share an identity, so identities are compared once and then looked up.
+    missing = documents.select("_identity").distinct().join(nearby.select(identity).distinct(), "_identity", "left_anti")
+    return lookup(documents, materialize(missing), "_identity", spread_by="object_key").drop("_identity")

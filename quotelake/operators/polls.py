@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import utc_date
-from quotelake.operators.documents import ANY_OBJECT, with_object, with_readable
+from quotelake.operators.documents import ANY_OBJECT, STAMPS, joined_objects, with_object, with_readable
 
 SUCCEEDED = "succeeded"
 OUTCOMES = ("timeouts", "rate_limited", "http_errors", "unreadable", SUCCEEDED)
@@ -30,15 +30,16 @@ def stamp_answers(polls: DataFrame) -> DataFrame:
     """Each poll's `outcome` and, if it succeeded, its `payload`.
 
     The payload is the vendor's object with all its fields, stamped with the symbol that was asked
-    for and the second of the poll. The stamps replace fields of the same name.
+    for and the second of the poll. The stamps are put in front of the vendor's own text. Only an
+    answer that has fields of the same names is taken apart, to drop those.
     """
-    stamps = {"symbol": F.col("symbol"), "fetched_at": F.unix_seconds("polled_at")}
-    stamp_map = F.create_map(*(part for name, value in stamps.items() for part in (F.lit(name), value.cast("variant"))))
-    answer = F.map_filter("document", lambda name, _: ~name.isin(*stamps))
+    clashing = "CASE WHEN coalesce(answer.symbol, answer.fetched_at) IS NOT NULL THEN body END"
+    parsed = with_object(with_object(polls, "body", STAMPS, "answer"), clashing, ANY_OBJECT, "fields")
+    unstamped = F.coalesce(F.to_json(F.map_filter("fields", lambda name, _: ~name.isin("symbol", "fetched_at"))), "body")
+    stamps = F.to_json(F.struct("symbol", F.unix_seconds("polled_at").alias("fetched_at")))
     return (
-        with_object(polls, "body", ANY_OBJECT)
-        .withColumn("outcome", _outcome(F.col("document").isNotNull()))
-        .withColumn("payload", F.when(F.col("outcome") == SUCCEEDED, F.to_json(F.map_concat(answer, stamp_map))))
+        parsed.withColumn("outcome", _outcome(F.col("answer").isNotNull()))
+        .withColumn("payload", F.when(F.col("outcome") == SUCCEEDED, joined_objects(stamps, unstamped)))
         .select("poll_id", "symbol", "polled_at", "outcome", "payload")
     )
 

@@ -53,6 +53,16 @@ def numbered(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFr
     return blocks.join(F.broadcast(offsets), "_block").select(*rows.columns, number.alias(name))
 
 
+def with_rising_ids(rows: DataFrame, order: Order, name: str, start: int, tasks: int, stride: int) -> DataFrame:
+    """Add ids from `start` on that rise in `order`, with gaps, in a single pass.
+
+    Each of the `tasks` sorts one range and owns `stride` ids, which must be enough for all rows.
+    """
+    row = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
+    number = F.spark_partition_id().cast("bigint") * stride + row + start
+    return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order).withColumn(name, number)
+
+
 def with_top_share(rows: DataFrame, score: str, key: Sequence[str], share: Fraction, name: str) -> DataFrame:
     """Add whether a row is among the highest `share` by `score`, exactly; ties go to the lesser `key`.
 

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.operators.bars import DAILY_KEY, PRICES
-from quotelake.plans.common import raw_of
-from quotelake.plans.loads import load_inputs
+from quotelake.plans.common import load_inputs, raw_of
 from quotelake.session import side_by_side
 from quotelake.sources.files import Location, fresh_location
 from quotelake.sources.inputs import read_table, stream_table, table_path
@@ -38,10 +37,12 @@ def topic_to_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """From an empty store: the topic to the lake, to the raw table, to silver, to the daily bars."""
     root = fresh_location(spark)
     consumer, loader, bars = LakeConsumer(root / "lake"), Loader(root), followers.daily_bars(root)
+    watchlist = read_table(spark, data_dir, "watchlist")
     consumer.drain(stream_table(spark, data_dir, "topic_messages"))
-    loader.load(consumer.lake.objects(), read_table(spark, data_dir, "watchlist"))
+    loader.load(consumer.lake.objects(), watchlist)
     Silver(root, [bars], "day").merge(loader.raw.read())
-    return bars.table.read().select(*DAILY_KEY, *PRICES, "ticks")
+    # An unlisted symbol with a slash in it can land in a listed symbol's folder.
+    return bars.table.read().join(watchlist, "symbol", "left_semi").select(*DAILY_KEY, *PRICES, "ticks")
 
 
 def live_minute_schedule(spark: SparkSession, data_dir: str, cycles: int = 1) -> DataFrame:

@@ -68,7 +68,7 @@ SELECT zone, horizon, count(*) AS cases, avg(later.close / z.close - 1) AS mean_
     avg(CAST(later.close > z.close AS INTEGER)) AS up_share
 FROM (SELECT *, unnest([1, 5, 20]) AS horizon FROM zones) AS z
 JOIN steps AS later ON later.symbol = z.symbol AND later.bar = z.bar + horizon
-GROUP BY zone, horizon
+WHERE z.bar >= 15 GROUP BY zone, horizon
 """
 
 CROSSOVERS = f"""

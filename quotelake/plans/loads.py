@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.clock import utc_midnight
 from quotelake.operators.loading import cursor_changes, gate, located
-from quotelake.plans.common import raw_of
+from quotelake.plans.common import load_inputs, raw_of
 from quotelake.schemas import QUOTE_TYPES
 from quotelake.sources.files import fresh_location
 from quotelake.sources.inputs import read_table
@@ -18,11 +18,6 @@ from quotelake.warehouse.loader import Loader
 LOAD_DATES = (date(2025, 3, 8), date(2025, 3, 12))
 
 
-def load_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The lake's objects, the watchlist and the cursors."""
-    return [read_table(spark, data_dir, name) for name in ("lake_objects", "watchlist", "load_cursors")]
-
-
 def new_data_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed symbol's new objects and their greatest time, and whether the models have anything to do."""
     return gate(*load_inputs(spark, data_dir))

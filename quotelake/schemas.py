@@ -15,6 +15,7 @@ PRICE_NAMES = {
 TIME_FIELDS = ("t", "fetched_at")
 
 QUOTE_TYPES = {"symbol": "string", **dict.fromkeys(PRICE_NAMES, "double"), **dict.fromkeys(TIME_FIELDS, "bigint")}
+NAMED_PRICES = ", ".join(f"{name} double" for name in PRICE_NAMES.values())
 QUOTE = ", ".join(f"{name} {kind}" for name, kind in QUOTE_TYPES.items())
 
 POLL_RESPONSES = "poll_id bigint, symbol string, polled_at timestamp, http_status int, body string"

@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
+    # Recording the Python line of every expression takes longer than building the plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load cycle has more distinct stages than the default cache holds, and would compile them all each minute.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -7,10 +7,12 @@ import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cache
 from typing import Literal
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotelake.operators.dates import date_list
 from quotelake.operators.ranking import Order, first_row
@@ -33,8 +35,13 @@ def scan(spark: SparkSession, schema: str, paths: Sequence[str], file_format: st
         return reader.options(**_FORMAT_OPTIONS, **options).load(list(paths))
 
 
+@cache
+def _column_names(schema: str) -> list[str]:
+    return StructType.fromDDL(schema).fieldNames()
+
+
 def _declared(rows: DataFrame, schema: str) -> DataFrame:
-    return rows.select(*scan(rows.sparkSession, schema, []).columns)
+    return rows.selectExpr(*_column_names(schema))
 
 
 @dataclass(frozen=True)

@@ -53,6 +53,18 @@ class Warehouse:
             self._refresh_models()
         return load
 
+    def backfill(self, objects: DataFrame, watchlist: DataFrame) -> Load:
+        """Recover the objects that cycles have passed over, and take them into the models."""
+        with exclusive(self._lease):
+            load = self.loader.backfill(objects, watchlist)
+            self._refresh_models()
+        return load
+
+    def rebuild_models(self) -> None:
+        """Replace all models by a full refresh from the raw table."""
+        with exclusive(self._lease):
+            self.models.build(full_refresh=True)
+
     def _refresh_models(self) -> None:
         batches = self.loader.raw.numbers()
         if unmerged := self._merged.beyond(batches):

@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 
 from quotelake.operators import bars, kpis, signals
 from quotelake.operators.bars import DAILY_KEY
-from quotelake.schemas import PRICE_NAMES
+from quotelake.schemas import NAMED_PRICES
 from quotelake.sources.files import Location
 from quotelake.sources.tables import DatedTable, Grain
 
-_QUOTE_PRICES = ", ".join(f"{name} double" for name in PRICE_NAMES.values())
-
 # A bar records the last `run` that touched it, and how many quotes that run gave it.
 BARS = (
     "symbol string, trade_date date, open double, high double, low double, close double, "
@@ -28,10 +26,10 @@ DAILY_BARS = f"{BARS}, last_tick_time timestamp_ntz"
 INTERVAL_BARS = f"{BARS}, bar_start timestamp"
 DAILY_SUMMARY = (
     f"{DAILY_BARS}, vendor_low double, vendor_high double, mean_price double, price_variance double, last_fetched "
-    f"struct<fetched_at timestamp, market_time_utc timestamp, market_time_us timestamp_ntz, {_QUOTE_PRICES}>"
+    f"struct<fetched_at timestamp, market_time_utc timestamp, market_time_us timestamp_ntz, {NAMED_PRICES}>"
 )
 KPI_HISTORY = (
-    f"symbol string, {_QUOTE_PRICES}, market_time_local timestamp_ntz, market_time_utc timestamp, "
+    f"symbol string, {NAMED_PRICES}, market_time_local timestamp_ntz, market_time_utc timestamp, "
     "as_of_time timestamp, trade_date date"
 )
 PRICE_ALERTS = (

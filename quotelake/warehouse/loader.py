@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quotelake.operators.documents import decode
 from quotelake.operators.loading import advanced_cursors, missed_objects, new_objects
-from quotelake.operators.ranking import numbered
+from quotelake.operators.ranking import with_rising_ids
 from quotelake.schemas import LAKE_OBJECTS, LOAD_CURSORS, RAW_QUOTES
 from quotelake.session import cached
 from quotelake.sources.files import Bookmark, Location
@@ -16,6 +16,8 @@ from quotelake.sources.tables import Batches, Table, VersionedTable
 
 log = logging.getLogger(__name__)
 
+_ROWS_PER_FILE = 500_000
+
 
 @dataclass(frozen=True)
 class Load:
@@ -42,9 +44,9 @@ class Loader:
 
     def adopt(self, cursors: DataFrame, raw: DataFrame | None = None) -> None:
         """Start from the cursors and, if given, the raw rows of another store."""
-        self.cursors.write(0, cursors)
         if raw is not None:
             self.raw.add(0, raw.withColumn("object_key", F.lit(None).cast("string")))
+        self.cursors.write(0, cursors)
 
     def load(self, objects: DataFrame, watchlist: DataFrame, run: int | None = None) -> Load:
         """Append the new objects, then advance the cursors."""
@@ -78,17 +80,20 @@ class Loader:
             if load.unreadable:
                 Table(self.unreadable.folder(load.run), LAKE_OBJECTS).replace(documents.where("NOT readable"))
             if load.loaded or load.unreadable:
-                readable = documents.where("readable").withColumn("loaded_at", F.current_timestamp())
-                # Objects arrive in the order of their messages where that is known, else of their keys.
-                order = [name for name in ("msg_offset", "object_key") if name in documents.columns]
-                self.raw.add(load.run, numbered(readable, order, "arrival_seq", self._reserve(load.loaded)))
+                self.raw.add(load.run, self._stamped(documents.where("readable"), load.loaded))
         log.info("run %d loaded %d objects and set %d aside", load.run, load.loaded, load.unreadable)
         return load
 
-    def _reserve(self, count: int) -> int:
-        """The first of `count` unused arrival numbers. A failed run leaves a gap."""
+    def _stamped(self, documents: DataFrame, count: int) -> DataFrame:
+        """Add the load time, and arrival numbers beyond all earlier ones.
+
+        Objects arrive in the order of their messages where that is known, else in that of their keys.
+        """
         last = self._last_arrival.get()
         if last is None:
             last = self.raw.read().agg(F.max("arrival_seq")).first()[0] or 0
-        self._last_arrival.set(last + count)
-        return last + 1
+        files = count // _ROWS_PER_FILE + 1
+        self._last_arrival.set(last + files * count)
+        order = [name for name in ("msg_offset", "object_key") if name in documents.columns]
+        numbered = with_rising_ids(documents, order, "arrival_seq", last + 1, tasks=files, stride=count)
+        return numbered.withColumn("loaded_at", F.current_timestamp())

@@ -11,14 +11,14 @@ from quotelake.functions.clock import MARKET_ZONE, market_date
 from quotelake.functions.validation import has_key, is_valid
 from quotelake.operators.dates import distinct_days
 from quotelake.operators.quotes import SILVER_KEY, newest_fetches, silver_quotes
-from quotelake.schemas import PRICE_NAMES
+from quotelake.schemas import NAMED_PRICES
 from quotelake.session import side_by_side
 from quotelake.sources.files import Bookmark, Location
 from quotelake.sources.tables import DatedTable, Grain
 from quotelake.warehouse.followers import Follower
 
 SILVER = (
-    f"symbol string, {', '.join(f'{name} double' for name in PRICE_NAMES.values())}, market_timestamp_raw bigint, "
+    f"symbol string, {NAMED_PRICES}, market_timestamp_raw bigint, "
     "market_time_utc timestamp, market_time_us timestamp_ntz, fetched_at timestamp, "
     "trade_date date, tick_order bigint, arrival_seq bigint, run bigint"
 )

@@ -1,0 +1,5 @@
+"""Tests of quotelake. They read sample tables from the folder that TEST_DATA_DIR names."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.comparison")
