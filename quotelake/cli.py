@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake import schemas
 from quotelake.functions.clock import MARKET_ZONE
+from quotelake.operators.dates import days_between
 from quotelake.plans.catalog import JOBS
 from quotelake.session import new_session
 from quotelake.sources.files import Location
@@ -17,8 +18,9 @@ from quotelake.sources.tables import scan
 from quotelake.sources.topics import FolderTopic, KafkaTopic, Topic, publish
 from quotelake.streaming.consumer import LakeConsumer
 from quotelake.streaming.live import Schedule, serve
+from quotelake.warehouse.checks import check_models
 from quotelake.warehouse.cycle import Warehouse
-from quotelake.warehouse.gold import chart_range
+from quotelake.warehouse.loader import Load
 from quotelake.warehouse.models import MODEL_NAMES
 
 Arguments = argparse.Namespace
@@ -41,12 +43,15 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=40)
 
 
+# One function per command. Its name and docstring are the command's name and help.
+
+
 def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     """run a ready-made job on a folder of input tables"""
     return JOBS[args.job](spark, args.data_dir)
 
 
-def _publish(spark: SparkSession, args: Arguments) -> object:
+def _publish(spark: SparkSession, args: Arguments) -> dict[str, int]:
     """send a table of vendor answers to the topic"""
     return publish(scan(spark, schemas.POLL_RESPONSES, [args.polls]), _topic(spark, args))
 
@@ -62,14 +67,21 @@ def _adopt(spark: SparkSession, args: Arguments) -> None:
     _warehouse(spark, args).adopt(cursors, raw)
 
 
-def _cycle(spark: SparkSession, args: Arguments) -> object:
+def _cycle(spark: SparkSession, args: Arguments) -> Load | None:
     """load what is new, advance the cursors and refresh the models"""
     if args.bucket:
         return _warehouse(spark, args).run_cycle(_objects(spark, args), _watchlist(spark, args))
     return _warehouse(spark, args).run_lake_cycle(_consumer(spark, args).lake, _watchlist(spark, args))
 
 
-def _backfill(spark: SparkSession, args: Arguments) -> object:
+def _serve(spark: SparkSession, args: Arguments) -> None:
+    """keep landing the topic and running cycles until interrupted"""
+    parts = _topic(spark, args).stream(), _consumer(spark, args), _warehouse(spark, args)
+    with serve(*parts, lambda: _watchlist(spark, args), Schedule(load_every=args.every)) as service:
+        service.wait()
+
+
+def _backfill(spark: SparkSession, args: Arguments) -> Load:
     """recover the objects that cycles have passed over"""
     return _warehouse(spark, args).backfill(_objects(spark, args), _watchlist(spark, args))
 
@@ -79,21 +91,28 @@ def _rebuild(spark: SparkSession, args: Arguments) -> None:
     _warehouse(spark, args).rebuild_models()
 
 
-def _serve(spark: SparkSession, args: Arguments) -> None:
-    """keep landing the topic and running cycles until interrupted"""
-    parts = _topic(spark, args).stream(), _consumer(spark, args), _warehouse(spark, args)
-    with serve(*parts, lambda: _watchlist(spark, args), Schedule(load_every=args.every)) as service:
-        service.wait()
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """pack the small files that cycles have left in a range of dates"""
+    _warehouse(spark, args).compact(days_between(args.first, args.last))
+
+
+def _check(spark: SparkSession, args: Arguments) -> None:
+    """test the stored models' keys and values, and fail if a rule is broken"""
+    # At most one row per rule.
+    broken = check_models(_warehouse(spark, args).models).where("failures > 0").collect()
+    if broken:
+        raise SystemExit("\n".join(f"{row.model}: {row.failures} rows break {row.rule}" for row in broken))
 
 
-def _read(spark: SparkSession, args: Arguments) -> DataFrame:
-    """read one of the store's models"""
-    return _warehouse(spark, args).models.read(args.model)
+def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
+    """query the store's models by name"""
+    _warehouse(spark, args).models.register_views([name for name in MODEL_NAMES if name in args.query.lower()])
+    return spark.sql(args.query)
 
 
 def _chart(spark: SparkSession, args: Arguments) -> DataFrame:
     """read one symbol's bars and ATR for a range of dates"""
-    return chart_range(Location(spark, args.store), args.symbol, args.first, args.last)
+    return _warehouse(spark, args).models.chart_range(args.symbol, args.first, args.last)
 
 
 def _topic(spark: SparkSession, args: Arguments) -> Topic:
@@ -119,7 +138,7 @@ def _objects(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _parser() -> argparse.ArgumentParser:
-    store, topic, listed, bucket, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    store, topic, listed, bucket, dates, output = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     store.add_argument("--store", required=True, help="folder of the lake, the raw table and the models")
     store.add_argument("--grain", choices=["day", "month"], default="month", help="partitions of silver; keep it fixed")
     store.add_argument("--zone", default=MARKET_ZONE, help="time zone of the exchange; keep it fixed")
@@ -128,6 +147,8 @@ def _parser() -> argparse.ArgumentParser:
     topic.add_argument("--kafka-option", action="append", default=[], metavar="NAME=VALUE")
     listed.add_argument("--watchlist", required=True, help="Parquet table of the symbols to load")
     bucket.add_argument("--bucket", help="load from this folder of one-quote files instead of the store's lake")
+    dates.add_argument("--first", required=True, type=date.fromisoformat, help="first trading date, as YYYY-MM-DD")
+    dates.add_argument("--last", required=True, type=date.fromisoformat, help="last trading date, included")
     output.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")
 
     parser = argparse.ArgumentParser(prog="quotelake", description=__doc__)
@@ -135,21 +156,25 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="list the ready-made jobs")
 
-    def command(action: Callable, *shared: argparse.ArgumentParser, **arguments: dict) -> None:
+    def command(action: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         own = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__, parents=shared)
         own.set_defaults(action=action)
-        for name, details in arguments.items():
-            own.add_argument(name, **details)
+        return own
 
-    day = {"type": date.fromisoformat}
-    command(_run, output, job={"choices": JOBS, "metavar": "job"}, data_dir={})
-    command(_publish, topic, polls={})
+    run = command(_run, output)
+    run.add_argument("job", choices=JOBS, metavar="job", help="one of those that `jobs` lists")
+    run.add_argument("data_dir", help="folder of the input tables")
+    command(_publish, topic).add_argument("polls", help="Parquet table of vendor answers")
     command(_land, store, topic)
-    command(_adopt, store, raw={}, cursors={})
+    adopt = command(_adopt, store)
+    adopt.add_argument("raw", help="Parquet table of raw quotes")
+    adopt.add_argument("cursors", help="Parquet table of load cursors")
     command(_cycle, store, listed, bucket)
+    command(_serve, store, topic, listed).add_argument("--every", default=Schedule.load_every, help="cycle interval")
     command(_backfill, store, listed, bucket)
     command(_rebuild, store)
-    command(_serve, store, topic, listed, **{"--every": {"default": Schedule.load_every}})
-    command(_read, store, output, model={"choices": MODEL_NAMES})
-    command(_chart, store, output, symbol={}, first=day, last=day)
+    command(_compact, store, dates)
+    command(_check, store)
+    command(_sql, store, output).add_argument("query", help=f"Spark SQL over {', '.join(MODEL_NAMES)}")
+    command(_chart, store, dates, output).add_argument("symbol")
     return parser

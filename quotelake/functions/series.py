@@ -7,6 +7,9 @@ ticks it has. Frames count bars, not days, and a short history is used as far as
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
+# Long moving sums are put together from sums over this many bars.
+_CHUNK_BARS = 10
+
 
 def by_date() -> WindowSpec:
     """Each symbol's bars in date order."""
@@ -23,6 +26,11 @@ def prior_bars(count: int) -> WindowSpec:
     return by_date().rowsBetween(-count, -1)
 
 
+def bars_so_far() -> WindowSpec:
+    """This bar and all before it."""
+    return by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def bar_number() -> Column:
     """The bar's place in its symbol's history, from 1."""
     return F.row_number().over(by_date())
@@ -33,6 +41,21 @@ def previous(column: Column | str) -> Column:
     return F.lag(column).over(by_date())
 
 
+def moving_mean(column: Column | str, length: int) -> Column:
+    """The mean of a column without nulls over the last `length` bars, or over as many as there are.
+
+    Spark adds up a sliding frame anew for every bar. Adding the sums of short chunks instead takes
+    a tenth of the steps and, unlike a running total, never subtracts: a spike leaves no rounding
+    error behind once it is out of the frame.
+    """
+    chunks, rest = divmod(length, _CHUNK_BARS)
+    chunk = F.sum(column).over(last_bars(_CHUNK_BARS))
+    parts = [F.lag(chunk, rest + index * _CHUNK_BARS, 0.0).over(by_date()) for index in range(chunks)]
+    if rest:
+        parts.append(F.sum(column).over(last_bars(rest)))
+    return sum(parts[1:], parts[0]) / F.least(bar_number(), F.lit(length))
+
+
 def relative_strength(gain: Column, loss: Column) -> Column:
     """The gains' percentage of all movement; 100 without any loss."""
     return F.when(loss == 0, 100.0).otherwise(100 * (gain / (gain + loss)))

@@ -30,7 +30,7 @@ def _tick_prices(order: str) -> list[Column]:
     ]
 
 
-def at_close(field: str) -> Column:
+def at_close(field: Column | str) -> Column:
     """An aggregate: `field` of the quote that gives the day's close."""
     return F.max_by(field, "tick_order")
 
@@ -57,7 +57,7 @@ def daily_summary(silver: DataFrame, *extra: Column) -> DataFrame:
         # Held within the day's range, so that a constant price is exactly its own mean.
         F.expr("least(greatest(avg(current_price), min(current_price)), max(current_price)) AS mean_price"),
         F.expr("var_pop(current_price) AS price_variance"),
-        F.expr(f"max(struct(fetched_at, market_time_utc, market_time_us, {', '.join(PRICE_NAMES.values())})) AS last_fetched"),
+        F.max(F.struct("fetched_at", "market_time_utc", "market_time_us", *PRICE_NAMES.values())).alias("last_fetched"),
         *extra,
     )
 
@@ -99,8 +99,9 @@ def period_bars(bars: DataFrame, periods: Sequence[str] = ("week", "month")) ->
 def vendor_check(silver: DataFrame) -> DataFrame:
     """Each bar against the vendor's own previous close and day range."""
     outside = ~F.col("current_price").between(F.col("day_low"), F.col("day_high"))
+    vendor = at_close("prev_close").alias("vendor_prev_close"), F.count_if(outside).alias("ticks_outside")
     return (
-        daily_bars(silver, at_close("prev_close").alias("vendor_prev_close"), F.count_if(outside).alias("ticks_outside"))
+        daily_bars(silver, *vendor)
         .withColumn("prev_close", previous("close"))
         .withColumn("close_ratio", F.col("vendor_prev_close") / F.col("prev_close"))
         .select(*DAILY_KEY, "vendor_prev_close", "prev_close", "close_ratio", "ticks_outside")

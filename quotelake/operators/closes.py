@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import MARKET_ZONE
-from quotelake.functions.series import last_bars
+from quotelake.functions.series import bar_number, bars_so_far
 from quotelake.operators.bars import DAILY_KEY
 from quotelake.operators.indicators import RSI_LENGTH, with_rsi, with_sma
 from quotelake.operators.quotes import valid_quotes
@@ -24,12 +24,11 @@ def closing_ticks(raw: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
     return first_row(ticks, DAILY_KEY, closing_first())
 
 
-def affected_indicators(closes: DataFrame, touched: DataFrame) -> DataFrame:
-    """The moving average and RSI of the bars that have a `touched` bar within their frames."""
-    marks = touched.select(*DAILY_KEY, F.lit(True).alias("touched"))
-    histories = closes.join(marks, DAILY_KEY, "left").join(marks, "symbol", "left_semi")
+def affected_indicators(closes: DataFrame, changed: Column) -> DataFrame:
+    """The moving average and RSI of the bars that have a `changed` close within their frames."""
     # The RSI looks one bar further back than its length, for the first change.
-    reach = last_bars(max(SMA_LENGTH, RSI_LENGTH + 1))
-    marked = histories.withColumn("affected", F.bool_or("touched").over(reach))
+    reach = max(SMA_LENGTH, RSI_LENGTH + 1)
+    last_change = F.max(F.when(changed, bar_number())).over(bars_so_far())
+    marked = closes.withColumn("affected", bar_number() - last_change < reach)
     affected = with_rsi(with_sma(marked, [SMA_LENGTH])).where("affected")
     return affected.select(*DAILY_KEY, "close", f"sma_{SMA_LENGTH}d", f"rsi_{RSI_LENGTH}")

@@ -130,12 +130,13 @@ def _compare(bucketed: DataFrame, comparisons: int, min_days: int, digest: Diges
         return digest(symbols[left], symbols[right], matrix)
 
     keys = ["bucket", "left", "right"]
+    tasks = max(min(comparisons, task_count(bucketed.sparkSession)), comparisons // _COMPARISONS_PER_TASK, 1)
     return (
         bucketed.withColumn("tile", F.pmod(F.xxhash64("symbol"), F.col("tiles")))
         .withColumn("other", F.expr("explode(sequence(0, tiles - 1))"))
         .withColumns({"left": F.least("tile", "other"), "right": F.greatest("tile", "other")})
         .select(*keys, "tile", "symbol", "days", "returns")
-        .repartition(max(min(comparisons, task_count(bucketed.sparkSession)), comparisons // _COMPARISONS_PER_TASK, 1), *keys)
+        .repartition(tasks, *keys)
         .groupBy(*keys)
         .applyInPandas(correlate, f"symbol string, {columns}")
     )

@@ -1,7 +1,7 @@
 """The dates that a table covers. The calendar bounds their number, whatever the table's size."""
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 
@@ -11,6 +11,11 @@ def distinct_days(rows: DataFrame, day: Column | str) -> list[date]:
     return sorted(row[0] for row in rows.select(day).distinct().collect() if row[0] is not None)
 
 
+def days_between(first: date, last: date) -> list[date]:
+    """Every date from `first` to `last`, both included."""
+    return [first + timedelta(offset) for offset in range((last - first).days + 1)]
+
+
 def date_list(days: Iterable[date]) -> str:
     """The dates as a list of SQL literals; a single null if there are none."""
     return ", ".join(f"DATE '{day.isoformat()}'" for day in days) or "CAST(NULL AS DATE)"

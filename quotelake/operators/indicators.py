@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.series import last_bars, previous, relative_strength
+from quotelake.functions.series import last_bars, moving_mean, previous, relative_strength
 
 SMA_LENGTHS = (20, 50, 200)
 RSI_LENGTH = 14
@@ -20,7 +20,7 @@ TRADING_DAYS_PER_YEAR = 252
 
 def with_sma(bars: DataFrame, lengths: Sequence[int] = SMA_LENGTHS) -> DataFrame:
     """Add `sma_<n>d`, the mean close of the last n bars, for each length."""
-    return bars.withColumns({f"sma_{n}d": F.avg("close").over(last_bars(n)) for n in lengths})
+    return bars.withColumns({f"sma_{n}d": moving_mean("close", n) for n in lengths})
 
 
 def with_gain_loss(bars: DataFrame) -> DataFrame:

@@ -100,7 +100,9 @@ def treechart(summary: DataFrame) -> DataFrame:
     return symbols.where(F.col("last_day") == symbols.agg(F.max("last_day")).scalar()).drop("last_day")
 
 
-def freshness(silver: DataFrame, watchlist: DataFrame, now: Column, stale_after: int = STALE_AFTER_SECONDS) -> DataFrame:
+def freshness(
+    silver: DataFrame, watchlist: DataFrame, now: Column, stale_after: int = STALE_AFTER_SECONDS
+) -> DataFrame:
     """How old each listed symbol's newest quote is at the instant `now`."""
     newest = silver.groupBy("symbol").agg(
         F.max("market_time_utc").alias("last_market_time"), F.max("fetched_at").alias("last_fetch_time")

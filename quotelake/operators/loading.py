@@ -90,5 +90,6 @@ def missed_objects(objects: DataFrame, watchlist: DataFrame, cursors: DataFrame,
     first, last = documents.agg(F.min("fetched_at"), F.max("fetched_at")).first()
     nearby = raw.where(F.col("fetched_at").isNull() | F.col("fetched_at").between(first, last))
     # Many rows on either side may share an identity, so identities are compared once and then looked up.
-    missing = documents.select("_identity").distinct().join(nearby.select(identity).distinct(), "_identity", "left_anti")
+    loaded = nearby.select(identity).distinct()
+    missing = documents.select("_identity").distinct().join(loaded, "_identity", "left_anti")
     return lookup(documents, materialize(missing), "_identity", spread_by="object_key").drop("_identity")

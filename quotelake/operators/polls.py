@@ -21,6 +21,11 @@ def _outcome(readable: Column) -> Column:
     )
 
 
+def with_outcome(polls: DataFrame) -> DataFrame:
+    """Add each poll's `outcome`: the first of `OUTCOMES` that applies."""
+    return with_readable(polls, "body").withColumn("outcome", _outcome(F.col("readable")))
+
+
 def outcome_counts() -> list[Column]:
     """Aggregates that count the polls of each outcome."""
     return [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES]
@@ -35,7 +40,8 @@ def stamp_answers(polls: DataFrame) -> DataFrame:
     """
     clashing = "CASE WHEN coalesce(answer.symbol, answer.fetched_at) IS NOT NULL THEN body END"
     parsed = with_object(with_object(polls, "body", STAMPS, "answer"), clashing, ANY_OBJECT, "fields")
-    unstamped = F.coalesce(F.to_json(F.map_filter("fields", lambda name, _: ~name.isin("symbol", "fetched_at"))), "body")
+    other_fields = F.map_filter("fields", lambda name, _: ~name.isin("symbol", "fetched_at"))
+    unstamped = F.coalesce(F.to_json(other_fields), "body")
     stamps = F.to_json(F.struct("symbol", F.unix_seconds("polled_at").alias("fetched_at")))
     return (
         parsed.withColumn("outcome", _outcome(F.col("answer").isNotNull()))
@@ -47,8 +53,7 @@ def stamp_answers(polls: DataFrame) -> DataFrame:
 def failure_rates(polls: DataFrame) -> DataFrame:
     """Per symbol and UTC day: the polls, their outcomes and the share that failed."""
     return (
-        with_readable(polls, "body")
-        .withColumn("outcome", _outcome(F.col("readable")))
+        with_outcome(polls)
         .groupBy("symbol", utc_date("polled_at").alias("poll_date"))
         .agg(F.count("*").alias("polls"), *outcome_counts())
         .withColumn("failure_rate", (F.col("polls") - F.col(SUCCEEDED)) / F.col("polls"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.series import bar_number, by_date, exceeds, previous, prior_bars
+from quotelake.functions.series import bar_number, bars_so_far, by_date, exceeds, previous, prior_bars
 from quotelake.operators.bars import DAILY_KEY
 from quotelake.operators.indicators import ATR_LENGTH, RSI_LENGTH, with_rsi, with_sma, with_true_range
 from quotelake.operators.ranking import first_row
@@ -89,12 +89,11 @@ def max_drawdowns(bars: DataFrame) -> DataFrame:
     """Each symbol's deepest fall from a peak close, with the dates of peak, trough and recovery."""
     # Ties go to the earliest bar, both for peaks and for troughs.
     earliness = (-F.unix_date("trade_date")).alias("earliness")
-    so_far = by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     depth = 1 - F.col("close") / F.col("peak.close")
     fall = F.when(depth > 0, F.struct(depth.alias("depth"), earliness, "trade_date", "peak"))
     recovered = F.expr("trade_date > worst.trade_date AND close >= worst.peak.close")
     return (
-        bars.withColumn("peak", F.max(F.struct("close", earliness, "trade_date")).over(so_far))
+        bars.withColumn("peak", F.max(F.struct("close", earliness, "trade_date")).over(bars_so_far()))
         .withColumn("worst", F.max(fall).over(Window.partitionBy("symbol")))
         .groupBy("symbol")
         .agg(

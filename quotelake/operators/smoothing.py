@@ -27,7 +27,8 @@ def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> Da
         symbols = histories["symbol"]
         quick, steady = (_smoothed(histories["close"], symbols, 2 / (n + 1)) for n in (fast, slow))
         gap = quick - steady
-        return {fast_name: quick, slow_name: steady, "macd": gap, "macd_signal": _smoothed(gap, symbols, 2 / (signal + 1))}
+        trigger = _smoothed(gap, symbols, 2 / (signal + 1))
+        return {fast_name: quick, slow_name: steady, "macd": gap, "macd_signal": trigger}
 
     return _over_histories(bars.select(*DAILY_KEY, "close"), averages, [fast_name, slow_name, "macd", "macd_signal"])
 

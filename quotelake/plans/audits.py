@@ -6,8 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.operators import audits, bars, kpis
-from quotelake.plans.common import MERGE_DATES, quotes_of, raw_of
+from quotelake.operators import audits, bars, coverage, kpis
+from quotelake.plans.common import MERGE_DATES, bars_of, quotes_of, raw_of
+from quotelake.session import spread
 from quotelake.sources.inputs import read_table
 
 
@@ -48,6 +49,23 @@ def symbol_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.freshness(quotes_of(spark, data_dir), read_table(spark, data_dir, "watchlist"), last_load)
 
 
+def trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a symbol had no bar for three market days or more: its halts, its outages, and its end."""
+    return coverage.trading_gaps(bars_of(spark, data_dir))
+
+
+def unlisted_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table's symbols that are not on the watchlist, with the listed symbol that each misspells, if any."""
+    return coverage.unlisted_symbols(raw_of(spark, data_dir), read_table(spark, data_dir, "watchlist"))
+
+
+def stage_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each listed symbol has got in the polls, the topic, the lake and the raw table, to find a stuck stage."""
+    polls, messages = (spread(read_table(spark, data_dir, name)) for name in ("poll_responses", "topic_messages"))
+    objects, watchlist = (read_table(spark, data_dir, name) for name in ("lake_objects", "watchlist"))
+    return coverage.stage_progress(polls, messages, objects, raw_of(spark, data_dir), watchlist)
+
+
 def approx_load_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate daily percentiles of the time from fetch to load: how near real time the data is."""
     return audits.load_delays(raw_of(spark, data_dir))

@@ -1,6 +1,6 @@
 """What the jobs of `audits` return, in SQL."""
 
-from quotelake.plans.common_sql import CLEAN, IS_NEWEST, KEYED, VALID, clean, merge_runs
+from quotelake.plans.common_sql import CLEAN, IS_NEWEST, KEYED, MESSAGES, OBJECTS, VALID, clean, is_object, merge_runs
 
 DAILY_QUALITY = f"""
 WITH once AS (SELECT *, count(*) AS copies FROM raw_quotes GROUP BY ALL),
@@ -25,10 +25,13 @@ FROM raw_quotes WHERE {KEYED} AND c > 0 GROUP BY symbol, t HAVING prices > 1
 """
 
 CURSOR_STATUS = """
-WITH symbols AS (SELECT symbol, w.symbol IS NOT NULL AS listed, last_ts FROM watchlist AS w FULL JOIN load_cursors USING (symbol))
+WITH symbols AS (
+    SELECT symbol, w.symbol IS NOT NULL AS listed, last_ts FROM watchlist AS w FULL JOIN load_cursors USING (symbol)
+)
 SELECT symbol, listed, last_ts, max(fetched_at) AS max_fetched_at,
     CASE WHEN last_ts IS NULL THEN 'no_cursor' WHEN max_fetched_at IS NULL THEN 'no_rows'
-        WHEN last_ts < max_fetched_at THEN 'behind' WHEN last_ts > max_fetched_at THEN 'ahead' ELSE 'equal' END AS status,
+        WHEN last_ts < max_fetched_at THEN 'behind' WHEN last_ts > max_fetched_at THEN 'ahead'
+        ELSE 'equal' END AS status,
     count(DISTINCT arrival_seq) FILTER (fetched_at > coalesce(last_ts, 0)) AS rows_beyond
 FROM symbols LEFT JOIN raw_quotes USING (symbol) GROUP BY symbol, listed, last_ts
 """
@@ -67,9 +70,57 @@ SELECT *, CASE WHEN age_seconds IS NULL THEN 'never' WHEN age_seconds > 345600 T
 FROM ages
 """
 
-# The exact counts that the estimates are measured against.
+TRADING_GAPS = f"""
+WITH {CLEAN},
+market_days AS (SELECT trade_date AS day FROM bars GROUP BY 1 QUALIFY count(*) >= max(count(*)) OVER () / 2),
+pauses AS (
+    SELECT symbol, trade_date AS last_seen_on,
+        lead(trade_date) OVER (PARTITION BY symbol ORDER BY trade_date) AS resumed_on
+    FROM bars
+)
+SELECT symbol, last_seen_on, resumed_on, count(*) AS missed_days
+FROM pauses JOIN market_days ON day > last_seen_on AND day < coalesce(resumed_on, DATE 'infinity')
+GROUP BY ALL HAVING missed_days >= 3
+"""
+
+UNLISTED_SYMBOLS = """
+WITH strays AS (
+    SELECT symbol, count(*) AS raw_rows, max(loaded_at) AS last_loaded_at
+    FROM raw_quotes ANTI JOIN watchlist USING (symbol) WHERE symbol IS NOT NULL GROUP BY symbol
+),
+narrowed AS (
+    SELECT *, array_to_string(
+        [if(unicode(x) BETWEEN 65281 AND 65374, chr(unicode(x) - 65248), x) FOR x IN string_split(symbol, '')], ''
+    ) AS narrow
+    FROM strays
+)
+SELECT n.symbol, raw_rows, last_loaded_at, w.symbol AS listed_symbol
+FROM narrowed AS n LEFT JOIN watchlist AS w ON w.symbol = upper(trim(split_part(narrow, ',', 1), ' '))
+"""
+
+STAGE_PROGRESS = f"""
+WITH {MESSAGES}, {OBJECTS},
+answered AS (FROM poll_responses WHERE http_status < 400 AND {is_object("body")}),
+progress AS (
+    SELECT symbol,
+        (SELECT CAST(floor(epoch(max(polled_at))) AS BIGINT) FROM answered WHERE symbol = w.symbol) AS last_polled,
+        (SELECT max(fetched_at) FROM messages WHERE symbol = w.symbol) AS last_published,
+        (SELECT max(object_time) FROM objects WHERE folder = w.symbol) AS last_landed,
+        (SELECT max(fetched_at) FROM raw_quotes WHERE symbol = w.symbol) AS last_loaded
+    FROM watchlist AS w
+)
+SELECT *, greatest(last_polled, last_published, last_landed, last_loaded) - last_loaded AS seconds_behind FROM progress
+"""
+
+# The exact delays and counts that the estimates are measured against.
+LOAD_DELAYS = """
+SELECT CAST(loaded_at AS DATE) AS load_date, CAST(floor(epoch(loaded_at)) AS BIGINT) - fetched_at AS delay
+FROM raw_quotes WHERE fetched_at IS NOT NULL
+"""
+
 DISTINCT_COUNTS = f"""
-SELECT period, count(*) AS row_count, count(DISTINCT (symbol, t)) AS distinct_quotes, count(DISTINCT symbol) AS distinct_symbols
+SELECT period, count(*) AS row_count, count(DISTINCT (symbol, t)) AS distinct_quotes,
+    count(DISTINCT symbol) AS distinct_symbols
 FROM (
     SELECT symbol, t, unnest([strftime(loaded_at, '%Y-%m-%d'), strftime(loaded_at, '%Y-%m'), 'all']) AS period
     FROM raw_quotes WHERE {KEYED}

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.operators import bars, kpis
+from quotelake.operators import bars, kpis, splits
 from quotelake.plans.common import bars_of, quotes_of, raw_of, summary_of
 
 
@@ -21,6 +21,11 @@ def filled_daily_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.filled_closes(bars_of(spark, data_dir))
 
 
+def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily closes restated in today's shares, so that a split does not look like a crash on a long chart."""
+    return splits.split_adjusted_closes(quotes_of(spark, data_dir))
+
+
 def chart_downsample(spark: SparkSession, data_dir: str, width: int = 200) -> DataFrame:
     """Each symbol's tick history, thinned to the points needed to draw it `width` pixels wide."""
     return bars.downsample(quotes_of(spark, data_dir), width)

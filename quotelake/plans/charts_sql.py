@@ -1,6 +1,6 @@
 """What the jobs of `charts` return, in SQL."""
 
-from quotelake.plans.common_sql import CLEAN, KEYED, VALID
+from quotelake.plans.common_sql import BY_DATE, CLEAN, KEYED, VALID
 from quotelake.plans.gold_sql import CANDLES
 
 RECENT_CANDLES = f"""
@@ -18,11 +18,32 @@ FROM (SELECT *, unnest(['week', 'month']) AS period FROM bars) GROUP BY 1, 2, 3
 FILLED_CLOSES = f"""
 WITH {CLEAN},
 lives AS (SELECT symbol, min(trade_date) AS born, max(trade_date) AS gone FROM bars GROUP BY symbol),
-grid AS (SELECT symbol, trade_date FROM lives JOIN (SELECT DISTINCT trade_date FROM bars) ON trade_date BETWEEN born AND gone)
+calendar AS (SELECT DISTINCT trade_date FROM bars),
+grid AS (SELECT symbol, trade_date FROM lives JOIN calendar ON trade_date BETWEEN born AND gone)
 SELECT g.symbol, g.trade_date, b.trade_date AS source_date, close, b.trade_date < g.trade_date AS filled
 FROM grid AS g ASOF JOIN bars AS b ON g.symbol = b.symbol AND g.trade_date >= b.trade_date
 """
 
+SPLIT_ADJUSTED_CLOSES = f"""
+WITH {CLEAN},
+closing AS (
+    SELECT DISTINCT ON (symbol, trade_date) *, CASE WHEN c > h THEN h WHEN c < l THEN l ELSE c END AS plausible
+    FROM quotes ORDER BY clock DESC, t DESC
+),
+ratios AS (
+    SELECT *, lag(if(plausible > 0, plausible, NULL)) OVER ({BY_DATE}) / pc AS seen,
+        trade_date - lag(trade_date) OVER ({BY_DATE}) AS gap
+    FROM closing
+),
+found AS (
+    SELECT *, if(seen >= 1, round(2 * seen) / 2, 2 / round(2 / seen)) AS nearest,
+        if(nearest <> 1 AND abs(seen / nearest - 1) <= 0.05 AND gap <= 7, nearest, NULL) AS split_ratio
+    FROM ratios
+)
+SELECT symbol, trade_date, c AS close, split_ratio, c / coalesce(product(split_ratio) OVER later, 1) AS adjusted_close
+FROM found WINDOW later AS ({BY_DATE} ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+"""
+
 CHART_POINTS = f"""
 WITH {CLEAN},
 points AS (
@@ -32,7 +53,8 @@ points AS (
 )
 SELECT * FROM points WINDOW pixel AS (PARTITION BY symbol, bucket)
 QUALIFY t IN (
-    min(t) OVER pixel, max(t) OVER pixel, first(t) OVER (pixel ORDER BY price, t), first(t) OVER (pixel ORDER BY price DESC, t)
+    min(t) OVER pixel, max(t) OVER pixel,
+    first(t) OVER (pixel ORDER BY price, t), first(t) OVER (pixel ORDER BY price DESC, t)
 )
 """
 
@@ -49,6 +71,10 @@ newest AS (
     SELECT DISTINCT ON (month, symbol, t) * FROM months JOIN raw_quotes ON loaded_at < month + INTERVAL 1 MONTH
     WHERE {KEYED} ORDER BY fetched_at DESC NULLS LAST, arrival_seq DESC
 )
-SELECT DISTINCT ON (month, symbol) month, symbol, c AS current_price, dp AS change_percent, to_timestamp(t) AS market_time_utc
+SELECT DISTINCT ON (month, symbol) month, symbol, c AS current_price, dp AS change_percent,
+    to_timestamp(t) AS market_time_utc
 FROM newest WHERE {VALID} ORDER BY t DESC
 """
+
+# The values that the approximate percentiles are measured against.
+CLEAN_PRICES = f"WITH {CLEAN} SELECT symbol, c AS price FROM quotes"

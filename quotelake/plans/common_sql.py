@@ -30,7 +30,7 @@ def merged(stored: str, raw: str) -> str:
 
 def merge_runs(*dates: str) -> str:
     """`run_1`, `run_2` and so on: the stored quotes after a merge at each date, and after a last one over all rows."""
-    seen = [*(f"(SELECT * FROM raw_quotes WHERE loaded_at < TIMESTAMPTZ '{day} 00:00:00+00')" for day in dates), "raw_quotes"]
+    seen = [*(f"(FROM raw_quotes WHERE loaded_at < TIMESTAMPTZ '{day} 00:00:00+00')" for day in dates), "raw_quotes"]
     later = (f"run_{done + 1} AS ({merged(f'run_{done}', raw)})" for done, raw in enumerate(seen[1:], 1))
     return ",\n".join([f"run_1 AS ({clean(seen[0])})", *later])
 
@@ -68,7 +68,8 @@ def decoded(rows: str, text: str) -> str:
     """`rows` with the JSON object in column `text` as `doc`, and its quote fields."""
 
     def number(field: str, pattern: str, kind: str) -> str:
-        return f"if(regexp_full_match(doc ->> '{field}', '{pattern}'), try_cast(doc ->> '{field}' AS {kind}), NULL) AS {field}"
+        spelling = f"doc ->> '{field}'"
+        return f"if(regexp_full_match({spelling}, '{pattern}'), try_cast({spelling} AS {kind}), NULL) AS {field}"
 
     numbers = [number(field, NUMBER_PATTERN, "DOUBLE") for field in PRICE_FIELDS]
     numbers += [number(field, INTEGER_PATTERN, "BIGINT") for field in ("t", "fetched_at")]

@@ -10,6 +10,7 @@ from quotelake.sources.inputs import read_table, stream_table, table_path
 from quotelake.streaming.consumer import LakeConsumer
 from quotelake.streaming.live import serve
 from quotelake.warehouse import followers
+from quotelake.warehouse.checks import check_models
 from quotelake.warehouse.cycle import Warehouse
 from quotelake.warehouse.loader import Loader
 from quotelake.warehouse.models import Models
@@ -18,9 +19,12 @@ from quotelake.warehouse.silver import Silver
 
 def build_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build bronze, silver and all gold models from the raw table, and count the rows and symbols of each."""
-    models = Models(fresh_location(spark), Location(spark, table_path(data_dir, "raw_quotes")))
-    models.build()
-    return models.sizes()
+    return _built_models(spark, data_dir).sizes()
+
+
+def model_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all models and test what was stored: unique keys, positive prices, ordered ranges, bounded indicators."""
+    return check_models(_built_models(spark, data_dir))
 
 
 def scheduled_load_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +42,7 @@ def topic_to_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_location(spark)
     consumer, loader, bars = LakeConsumer(root / "lake"), Loader(root), followers.daily_bars(root)
     watchlist = read_table(spark, data_dir, "watchlist")
-    consumer.drain(stream_table(spark, data_dir, "topic_messages"))
+    consumer.drain(stream_table(spark, data_dir, "topic_messages", in_any_order=True))
     loader.load(consumer.lake.objects(), watchlist)
     Silver(root, [bars], "day").merge(loader.raw.read())
     # An unlisted symbol with a slash in it can land in a listed symbol's folder.
@@ -56,7 +60,13 @@ def live_minute_schedule(spark: SparkSession, data_dir: str, cycles: int = 1) ->
     consumer, warehouse = LakeConsumer(root / "lake"), Warehouse(root)
     side_by_side(spark, lambda: consumer.lake.adopt(objects), lambda: warehouse.adopt(cursors, raw_of(spark, data_dir)))
     adopted = warehouse.models.silver.last_run()
-    messages = stream_table(spark, data_dir, "topic_messages")
+    messages = stream_table(spark, data_dir, "topic_messages", in_any_order=True)
     with serve(messages, consumer, warehouse, lambda: read_table(spark, data_dir, "watchlist")) as service:
         service.wait(cycles)
     return warehouse.models.symbol_report(since_run=adopted)
+
+
+def _built_models(spark: SparkSession, data_dir: str) -> Models:
+    models = Models(fresh_location(spark), Location(spark, table_path(data_dir, "raw_quotes")))
+    models.build()
+    return models

@@ -17,7 +17,8 @@ _MODEL_ROWS = {
     "bronze_quotes": "raw_quotes",
     **dict.fromkeys(["silver_quotes", "gold_kpi_history"], "quotes"),
     **dict.fromkeys(["gold_kpi", "gold_kpi_latest"], _TILES),
-    **dict.fromkeys(["gold_ohlc_daily", "gold_sma_daily", "gold_rsi_daily", "gold_atr_daily", "gold_candlestick"], "bars"),
+    **dict.fromkeys(["gold_ohlc_daily", "gold_candlestick"], "bars"),
+    **dict.fromkeys(["gold_sma_daily", "gold_rsi_daily", "gold_atr_daily"], "panel"),
     "gold_treechart": "(FROM bars WHERE trade_date = (SELECT max(trade_date) FROM bars))",
 }
 
@@ -30,14 +31,14 @@ MODEL_SIZES = f"WITH {CLEAN} " + " UNION ALL ".join(
 def _cycle_report(arrival_order: str) -> str:
     return f"""
 appended AS (
-    SELECT (SELECT coalesce(max(arrival_seq), 0) FROM raw_quotes) + row_number() OVER (ORDER BY {arrival_order}) AS arrival_seq,
-        {QUOTE_FIELDS}
+    SELECT {QUOTE_FIELDS}, row_number() OVER (ORDER BY {arrival_order})
+        + (SELECT coalesce(max(arrival_seq), 0) FROM raw_quotes) AS arrival_seq
     FROM new_objects WHERE readable
 ),
 earlier AS ({clean("raw_quotes")}),
 {with_bars(merged("earlier", "(FROM raw_quotes UNION ALL BY NAME FROM appended)"))}
-SELECT symbol, count(*) AS quotes, count(*) - count(earlier.c) AS quotes_added, count(DISTINCT trade_date) AS trade_days,
-    arg_max(q.c, t) AS current_price, to_timestamp(max(t)) AS market_time_utc
+SELECT symbol, count(*) AS quotes, count(*) - count(earlier.c) AS quotes_added,
+    count(DISTINCT trade_date) AS trade_days, arg_max(q.c, t) AS current_price, to_timestamp(max(t)) AS market_time_utc
 FROM quotes AS q LEFT JOIN earlier USING (symbol, t) GROUP BY symbol"""
 
 

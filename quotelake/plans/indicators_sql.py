@@ -13,7 +13,9 @@ GAINS_AND_LOSSES = f"WITH {CLEAN} SELECT symbol, trade_date, close, close - p AS
 
 TRUE_RANGES = f"WITH {CLEAN} SELECT symbol, trade_date, high, low, p AS prev_close, true_range FROM moves"
 
-INDICATOR_PANEL = f"WITH {CLEAN} SELECT symbol, trade_date, close, sma_20d, sma_50d, sma_200d, rsi_14, atr_14 FROM panel"
+INDICATOR_PANEL = f"""
+WITH {CLEAN} SELECT symbol, trade_date, close, sma_20d, sma_50d, sma_200d, rsi_14, atr_14 FROM panel
+"""
 
 BOLLINGER_BANDS = f"""
 WITH {CLEAN}

@@ -7,7 +7,7 @@ from quotelake.operators.landing import landing_actions
 from quotelake.operators.polls import failure_rates
 from quotelake.plans.common import raw_of
 from quotelake.schemas import QUOTE_TYPES, TOPIC_MESSAGES
-from quotelake.session import materialize
+from quotelake.session import materialize, spread
 from quotelake.sources.files import fresh_location
 from quotelake.sources.inputs import read_table, stream_table
 from quotelake.sources.tables import Table
@@ -21,14 +21,14 @@ def publish_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the messages as read back from the topic. Failed polls are counted and skipped.
     """
     topic = FolderTopic(fresh_location(spark) / "topic")
-    publish(read_table(spark, data_dir, "poll_responses"), topic)
+    publish(spread(read_table(spark, data_dir, "poll_responses")), topic)
     sent = with_quote(topic.read(), "payload", ["fetched_at", "c", "t"])
     return sent.selectExpr("msg_offset AS poll_id", "symbol", "fetched_at", "c", "t", "payload")
 
 
 def poll_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often vendor calls failed and why, per symbol and UTC day."""
-    return failure_rates(read_table(spark, data_dir, "poll_responses"))
+    return failure_rates(spread(read_table(spark, data_dir, "poll_responses")))
 
 
 def encode_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def encode_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message of the topic as typed quote fields. Unreadable ones are marked, and their text is set aside."""
-    messages = materialize(decode(read_table(spark, data_dir, "topic_messages"), "payload").distinct())
+    messages = materialize(decode(spread(read_table(spark, data_dir, "topic_messages")), "payload").distinct())
     Table(fresh_location(spark) / "unreadable_messages", TOPIC_MESSAGES).replace(messages.where("NOT readable"))
     return messages.select("msg_offset", "readable", *QUOTE_TYPES)
 
@@ -52,7 +52,7 @@ def decode_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_quotes_in_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the topic into an empty lake, where the last message of each symbol and fetch second stays."""
     consumer = LakeConsumer(fresh_location(spark))
-    consumer.drain(stream_table(spark, data_dir, "topic_messages"))
+    consumer.drain(stream_table(spark, data_dir, "topic_messages", in_any_order=True))
     return with_quote(consumer.lake.objects(), "body", ["c"]).select("object_key", "msg_offset", "c", "body")
 
 
@@ -61,6 +61,6 @@ def reland_topic_into_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     existing = read_table(spark, data_dir, "lake_objects")
     consumer = LakeConsumer(fresh_location(spark))
     consumer.lake.adopt(existing)
-    consumer.drain(stream_table(spark, data_dir, "topic_messages"))
+    consumer.drain(stream_table(spark, data_dir, "topic_messages", in_any_order=True))
     priced = with_quote(consumer.lake.objects(), "body", ["c"])
     return landing_actions(existing, priced).select("object_key", "action", "msg_offset", "c")

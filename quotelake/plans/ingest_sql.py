@@ -28,7 +28,8 @@ LANDED_OBJECTS = f"WITH {MESSAGES} SELECT object_key, msg_offset, c, payload AS
 
 RELANDED_OBJECTS = f"""
 WITH {MESSAGES}, {OBJECTS}
-SELECT object_key, if(object_key IN (SELECT object_key FROM lake_objects), 'replaced', 'inserted') AS action, msg_offset, c
+SELECT object_key, if(object_key IN (SELECT object_key FROM lake_objects), 'replaced', 'inserted') AS action,
+    msg_offset, c
 FROM landed
 UNION ALL
 SELECT object_key, 'kept', NULL, c FROM objects ANTI JOIN landed USING (object_key)

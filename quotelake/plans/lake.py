@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake.operators import inventory
 from quotelake.operators.loading import located
 from quotelake.schemas import LAKE_OBJECTS
+from quotelake.session import spread
 from quotelake.sources.files import fresh_location
 from quotelake.sources.inputs import read_table
 from quotelake.sources.lake import Archive
@@ -30,13 +31,13 @@ def quarantine_lake_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the objects that no load can ever take to a quarantine table, and list them with the reason."""
     objects, watchlist = (read_table(spark, data_dir, name) for name in ("lake_objects", "watchlist"))
     quarantine = Table(fresh_location(spark) / "quarantined_objects", f"{LAKE_OBJECTS}, reason string")
-    quarantine.replace(inventory.faulty_objects(objects, watchlist))
+    quarantine.replace(inventory.faulty_objects(spread(objects), watchlist))
     return quarantine.read().selectExpr("object_key", "reason", "CAST(octet_length(body) AS BIGINT) AS body_bytes")
 
 
 def document_cast_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of the lake's documents, to find schema drift and values that a strict cast would fail on."""
-    return inventory.field_profile(read_table(spark, data_dir, "lake_objects"))
+    return inventory.field_profile(spread(read_table(spark, data_dir, "lake_objects")))
 
 
 def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,8 @@ FIELD_PROFILE = f"""
 WITH {OBJECTS},
 entries AS (SELECT unnest(map_entries(CAST(doc AS MAP(VARCHAR, JSON)))) AS entry FROM objects WHERE readable),
 fields AS (
-    SELECT entry.key AS field, coalesce(json_type(entry.value), 'NULL') AS kind, entry.value ->> '$' AS spelling FROM entries
+    SELECT entry.key AS field, coalesce(json_type(entry.value), 'NULL') AS kind, entry.value ->> '$' AS spelling
+    FROM entries
 )
 SELECT field, count(*) AS documents,
     count(*) FILTER (kind = 'NULL') AS nulls,

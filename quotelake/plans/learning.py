@@ -1,4 +1,4 @@
-"""Jobs that learn from the quotes. Their results are judged by accuracy, so they have no SQL."""
+"""Jobs that learn from the quotes. No exact result is right for them, so they are tested for accuracy."""
 
 from datetime import date
 

@@ -24,7 +24,8 @@ FROM load_cursors AS k FULL JOIN marks USING (symbol)
 def _load_run(run: int, visible_before: str) -> str:
     return f"""
 fresh_{run} AS (
-    SELECT object_key, folder, object_time, readable, {run} AS load_run FROM objects JOIN cursors_{run - 1} USING (folder)
+    SELECT object_key, folder, object_time, readable, {run} AS load_run
+    FROM objects JOIN cursors_{run - 1} USING (folder)
     WHERE modified_at < TIMESTAMPTZ '{visible_before}' AND object_time > mark
 ),
 cursors_{run} AS (
@@ -35,7 +36,9 @@ cursors_{run} AS (
 
 OBJECTS_BY_LOAD_RUN = f"""
 WITH {OBJECTS},
-cursors_0 AS (SELECT symbol AS folder, coalesce(last_ts, 0) AS mark FROM watchlist LEFT JOIN load_cursors USING (symbol)),
+cursors_0 AS (
+    SELECT symbol AS folder, coalesce(last_ts, 0) AS mark FROM watchlist LEFT JOIN load_cursors USING (symbol)
+),
 {_load_run(1, "2025-03-08")}, {_load_run(2, "2025-03-12")}, {_load_run(3, "infinity")}
 SELECT object_key, folder AS symbol, object_time, load_run
 FROM (FROM fresh_1 UNION ALL FROM fresh_2 UNION ALL FROM fresh_3) WHERE readable

@@ -41,7 +41,9 @@ def silver_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.table.read().select(*quotes.SILVER_COLUMNS)
 
 
-def silver_incremental_merge(spark: SparkSession, data_dir: str, merge_dates: Sequence[date] = MERGE_DATES) -> DataFrame:
+def silver_incremental_merge(
+    spark: SparkSession, data_dir: str, merge_dates: Sequence[date] = MERGE_DATES
+) -> DataFrame:
     """Build silver by a merge at each date and one at the end. A quote stays as the first run accepted it."""
     silver = Silver(fresh_location(spark))
     for new_rows in increments(raw_of(spark, data_dir), merge_dates):
@@ -56,7 +58,9 @@ def rejected_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read().select("arrival_seq", "symbol", "t", "reason", "older_valid")
 
 
-def upsert_touched_bars(spark: SparkSession, data_dir: str, merge_dates: Sequence[date] = MERGE_DATES[-1:]) -> DataFrame:
+def upsert_touched_bars(
+    spark: SparkSession, data_dir: str, merge_dates: Sequence[date] = MERGE_DATES[-1:]
+) -> DataFrame:
     """Keep daily bars current through successive merges, and return the bars that the last merge touched."""
     root = fresh_location(spark)
     bars = followers.daily_bars(root, "month")

@@ -21,7 +21,9 @@ SELECT arrival_seq, symbol, c AS current_price, to_timestamp(t) AS market_time_u
 FROM raw_quotes
 """
 
-NEWEST_FETCHES = f"SELECT arrival_seq, {QUOTE_FIELDS}, {VALID} AS valid FROM raw_quotes WHERE {KEYED} QUALIFY {IS_NEWEST}"
+NEWEST_FETCHES = f"""
+SELECT arrival_seq, {QUOTE_FIELDS}, {VALID} AS valid FROM raw_quotes WHERE {KEYED} QUALIFY {IS_NEWEST}
+"""
 
 REFRESHED_SILVER = f"WITH {CLEAN} {_SILVER_ROWS}"
 

@@ -51,14 +51,14 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one live KPI row per symbol, which late quotes never move backwards."""
     job = LiveTiles(fresh_location(spark))
-    job.drain(stream_table(spark, data_dir, "topic_messages"))
+    job.drain(stream_table(spark, data_dir, "topic_messages", in_any_order=True))
     return job.table.read().withColumnRenamed("arrival_seq", "msg_offset")
 
 
 def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the moving average and RSI current as raw rows stream in, revising later days after a late quote."""
     job = LiveIndicators(fresh_location(spark))
-    job.drain(stream_table(spark, data_dir, "raw_quotes"))
+    job.drain(stream_table(spark, data_dir, "raw_quotes", in_any_order=True))
     return job.table.read()
 
 
@@ -72,7 +72,7 @@ def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each symbol's messages into unbroken sessions, to show when and how long its feed went silent."""
     job = FeedSessions(fresh_location(spark))
-    job.drain(stream_table(spark, data_dir, "topic_messages"))
+    job.drain(stream_table(spark, data_dir, "topic_messages", in_any_order=True))
     return job.read()
 
 

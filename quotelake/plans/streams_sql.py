@@ -27,8 +27,8 @@ FROM quotes GROUP BY ALL
 
 PRICE_ALERTS = f"""
 WITH {_TICKS}
-SELECT DISTINCT ON (symbol, trade_date, direction) symbol, trade_date, if(dp > 0, 'up', 'down') AS direction, msg_offset,
-    c AS price, dp AS change_percent, to_timestamp(t) AS market_time_utc
+SELECT DISTINCT ON (symbol, trade_date, direction) symbol, trade_date, if(dp > 0, 'up', 'down') AS direction,
+    msg_offset, c AS price, dp AS change_percent, to_timestamp(t) AS market_time_utc
 FROM quotes WHERE dp >= 2 OR dp <= -2 ORDER BY msg_offset
 """
 
@@ -45,7 +45,8 @@ WITH {_first_valid("raw_quotes", "arrival_seq")} SELECT symbol, trade_date, clos
 
 LATE_MESSAGES = f"""
 WITH {MESSAGES}
-SELECT msg_offset, symbol, fetched_at, max(fetched_at) OVER earlier AS high_water, high_water - fetched_at AS seconds_late
+SELECT msg_offset, symbol, fetched_at, max(fetched_at) OVER earlier AS high_water,
+    high_water - fetched_at AS seconds_late
 FROM messages WHERE symbol IS NOT NULL AND fetched_at IS NOT NULL
 WINDOW earlier AS (PARTITION BY symbol ORDER BY msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 QUALIFY seconds_late >= 0
@@ -54,12 +55,14 @@ QUALIFY seconds_late >= 0
 FEED_SESSIONS = f"""
 WITH {MESSAGES},
 gaps AS (
-    SELECT symbol, sent_at, (epoch_us(sent_at) - lag(epoch_us(sent_at)) OVER (PARTITION BY symbol ORDER BY sent_at)) / 1e6 AS gap
+    SELECT symbol, sent_at,
+        (epoch_us(sent_at) - lag(epoch_us(sent_at)) OVER (PARTITION BY symbol ORDER BY sent_at)) / 1e6 AS gap
     FROM messages WHERE symbol IS NOT NULL
 ),
 started AS (
     SELECT *, max(if(gap <= 1800, NULL, sent_at)) OVER (PARTITION BY symbol ORDER BY sent_at) AS session_start FROM gaps
 )
-SELECT symbol, session_start, max(sent_at) AS session_end, count(*) AS messages, max(gap) FILTER (gap > 1800) AS silence_seconds
+SELECT symbol, session_start, max(sent_at) AS session_end, count(*) AS messages,
+    max(gap) FILTER (gap > 1800) AS silence_seconds
 FROM started GROUP BY symbol, session_start
 """

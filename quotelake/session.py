@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
+    # Unlike the default type, this one has statistics in Parquet, so that filters on time skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python line of every expression takes longer than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load cycle has more distinct stages than the default cache holds, and would compile them all each minute.
@@ -76,6 +78,16 @@ def task_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def spread(scanned: DataFrame) -> DataFrame:
+    """Deal rows out to all cores if their scan has fewer tasks. A large input is left as it is.
+
+    Spark sizes scans by bytes on disk. JSON compresses so well that a few megabytes of it, which
+    get a single task, take many seconds to parse.
+    """
+    tasks = task_count(scanned.sparkSession)
+    return scanned.repartition(tasks) if scanned.rdd.getNumPartitions() < tasks else scanned
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
     """Run independent steps at once, so that one's short stages do not leave the cluster idle.
 

@@ -2,7 +2,6 @@
 
 import re
 import uuid
-from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -42,11 +41,6 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
 
-    def partition_values(self, column: str) -> list[str]:
-        """The values of the folder's `column=value` subfolders."""
-        prefix = f"{column}="
-        return [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
-
     def modification_times(self) -> dict[str, float]:
         """The epoch second at which each of the folder's entries last changed, by the file system's clock."""
         statuses = self._file_system.listStatus(self._path)
@@ -100,11 +94,6 @@ class Bookmark:
     def set(self, number: int | None) -> None:
         self.file.write_text("" if number is None else f"{number}\n")
 
-    def beyond(self, numbers: Iterable[int]) -> list[int]:
-        """Those of `numbers` that the bookmark has not reached."""
-        reached = self.get()
-        return [number for number in numbers if reached is None or number > reached]
-
 
 def fresh_location(spark: SparkSession) -> Location:
     """A path inside the cluster's shared folder that nothing has used yet."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake import schemas
+from quotelake.sources.files import Location
 
 INPUT_SCHEMAS = {
     "poll_responses": schemas.POLL_RESPONSES,
@@ -13,6 +14,9 @@ INPUT_SCHEMAS = {
     "watchlist": schemas.WATCHLIST,
 }
 
+# A session setting, with its default: how much of a backlog of files one batch of a stream takes.
+BATCH_BYTES = ("spark.quotelake.stream.batchBytes", str(64 << 30))
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -23,7 +27,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table as a stream. Each batch holds all the files that have appeared since the last one."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, in_any_order: bool = False) -> DataFrame:
+    """An input table as a stream of the files that appear in it.
+
+    Nothing says that a table's files are in offset order. So a backlog is cut into batches of
+    bounded size only for a job that can take them `in_any_order`; the others get it as one batch.
+    """
+    if not Location(spark, table_path(data_dir, name)).exists():
+        raise FileNotFoundError(f"there is no table {table_path(data_dir, name)}")
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+    if in_any_order:
+        reader = reader.option("maxBytesPerTrigger", spark.conf.get(*BATCH_BYTES))
     # A file stream takes a plain path for a folder; a pattern may also match a single file.
-    return spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, f"{{{name}}}"))
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))

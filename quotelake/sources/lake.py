@@ -19,9 +19,10 @@ DOCUMENTS = f"{LAKE_OBJECTS}, msg_offset bigint, symbol string"
 class Lake:
     """Landed documents as JSON lines, under `documents/batch=<landing>/symbol=<symbol>`.
 
-    A landing only adds files, so its cost does not grow with the lake; when a key comes again,
-    readers get its last write. In a landing of more than `max_folders` symbols they share that
-    many folders by hash, which keeps the files few and large.
+    A landing holds each of its keys once. It only adds files, so its cost does not grow with the
+    lake; when a key comes again in another landing, readers get its last write. In a landing of
+    more than `max_folders` symbols they share that many folders by hash, which keeps the files
+    few and large.
     """
 
     def __init__(self, root: Location, max_folders: int = 64):
@@ -47,25 +48,28 @@ class Lake:
                 return
             writes = []
             if batch.symbols:
-                writes.append(lambda: self._write(self._documents.next_number(), as_objects(keyed), batch.symbols))
+                objects = last_writes(as_objects(keyed))
+                writes.append(lambda: self._write(self._documents.next_number(), objects, batch.symbols))
             if batch.unreadable:
                 faulty = keyed.where("object_key IS NULL").distinct()
                 writes.append(lambda: self._unreadable.add(self._unreadable.next_number(), faulty))
             side_by_side(messages.sparkSession, *writes)
         self._last_landed.set(int(batch.fingerprint))
 
-    def landings(self) -> list[int]:
-        """The numbers of the landings so far; 0 holds the adopted objects."""
-        return self._documents.numbers()
+    def landings(self, after: int | None = None) -> list[int]:
+        """The numbers of all landings, or of those `after` one; 0 holds the adopted objects."""
+        return self._documents.numbers(after)
 
     def objects(self, landings: Collection[int] | None = None, symbol: str | None = None) -> DataFrame:
         """One row per key, from all landings or some. For one `symbol`, only its folders are read."""
+        landings = self.landings() if landings is None else landings
         documents = self._documents.read(landings)
         if symbol is not None:
             name = F.lit(symbol)
             in_its_folders = F.col("symbol").isin(directory_name(name), self._shared_folder(name))
             documents = documents.where(in_its_folders & (key_folder() == name))
-        return last_writes(documents.drop("symbol", "batch"))
+        writes = documents.drop("symbol", "batch")
+        return last_writes(writes) if len(landings) > 1 else writes
 
     def unreadable(self) -> DataFrame:
         """The messages that were set aside, text unchanged."""

@@ -1,10 +1,18 @@
 """Stored tables: plain folders with declared schemas, written so that any step can be repeated.
 
+There is one class for each way in which the jobs change a table:
+
+* `Table` is rewritten whole.
+* `DatedTable` is partitioned by date, and merges touch only the partitions of their rows.
+* `Batches` only grows, by batches that appear whole or not at all.
+* `VersionedTable` is rewritten from its own earlier version, which stays readable meanwhile.
+
 Each table has one writer at a time, on a file system that renames folders atomically.
 """
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import cache
@@ -19,10 +27,23 @@ from quotelake.operators.ranking import Order, first_row
 from quotelake.session import default_setting, task_count
 from quotelake.sources.files import Bookmark, Location
 
+# The stretch of dates that one partition holds. Days suit a large feed; months keep a small one's files few.
 Grain = Literal["day", "month"]
 
-# JSON would otherwise cut timestamps to milliseconds.
-_FORMAT_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+# Looking for more batches than this one by one would take longer than listing them all.
+_MOST_PROBES = 1_000
+
+_FORMAT_OPTIONS = {
+    # The default format would cut timestamps to milliseconds.
+    "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
+    # Prices and times hardly repeat. Building dictionaries for them takes half the time of a write.
+    "parquet": {
+        "compression": "zstd",
+        "parquet.compression.codec.zstd.level": "1",
+        "parquet.enable.dictionary": "false",
+        "parquet.enable.dictionary#symbol": "true",
+    },
+}
 
 
 def scan(spark: SparkSession, schema: str, paths: Sequence[str], file_format: str = "parquet", **options) -> DataFrame:
@@ -32,7 +53,7 @@ def scan(spark: SparkSession, schema: str, paths: Sequence[str], file_format: st
         return reader.load([]).limit(0)
     # Spark's default is one listing task per folder, which costs more than the listing.
     with default_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", task_count(spark)):
-        return reader.options(**_FORMAT_OPTIONS, **options).load(list(paths))
+        return reader.options(**_FORMAT_OPTIONS.get(file_format, {}), **options).load(list(paths))
 
 
 @cache
@@ -44,6 +65,10 @@ def _declared(rows: DataFrame, schema: str) -> DataFrame:
     return rows.selectExpr(*_column_names(schema))
 
 
+def _writer(rows: DataFrame, file_format: str = "parquet") -> DataFrameWriter:
+    return rows.write.format(file_format).options(**_FORMAT_OPTIONS[file_format])
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet table that is written whole."""
@@ -56,7 +81,7 @@ class Table:
         return scan(self.location.spark, self.schema, [self.location.path] if self.location.exists() else [])
 
     def replace(self, rows: DataFrame) -> None:
-        _declared(rows, self.schema).write.mode("overwrite").parquet(self.location.path)
+        _writer(_declared(rows, self.schema)).save(self.location.path, mode="overwrite")
 
 
 @dataclass(frozen=True)
@@ -80,33 +105,32 @@ class DatedTable:
         return self._scan(self._partitions_holding(days)).where(f"{self.day} IN ({date_list(days)})")
 
     def replace(self, rows: DataFrame) -> None:
+        """Write the table anew. Partitions without any of `rows` go too."""
         # With a folder per day, opening files is the work, however few bytes go into them.
-        tasks = [task_count(rows.sparkSession)] if self.grain == "day" else []
-        self._writer(rows, *tasks).mode("overwrite").option("partitionOverwriteMode", "static").save()
-
-    def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").save()
+        tasks = task_count(rows.sparkSession) if self.grain == "day" else None
+        self._write(rows, tasks, mode="overwrite", partitionOverwriteMode="static")
 
     def insert_missing(self, rows: DataFrame, days: Collection[date]) -> None:
         """Append those of `rows`, one per key, whose key is not stored yet. Stored rows never change."""
-        self.append(rows.join(self.read(days), list(self.key), "left_anti"))
+        self._swap_in_staged()
+        self._write(rows.join(self.read(days), list(self.key), "left_anti"), mode="append")
 
     def upsert(self, rows: DataFrame, days: Collection[date], prefer: Order = ()) -> None:
-        """Merge `rows`, one per key. The row that comes first by `prefer` stays, else the new one.
-
-        The merged partitions are staged before any is swapped, and a swap that was cut short is
-        finished by the next call.
-        """
+        """Merge `rows`, one per key. The row that comes first by `prefer` stays, else the new one."""
         self._swap_in_staged()
         partitions = self._partitions_holding(days)
         if not partitions:
-            self.append(rows)
+            self._write(rows, mode="append")
             return
         stored = self._scan(partitions).withColumn("_stored", F.lit(True))
         both = stored.unionByName(_declared(rows, self.schema).withColumn("_stored", F.lit(False)))
-        self._staged.replace(first_row(both, self.key, [*prefer, "_stored"]))
-        self._swap_due.set(1)
+        self._rewrite_partitions(first_row(both, self.key, [*prefer, "_stored"]))
+
+    def compact(self, days: Collection[date]) -> None:
+        """Pack the small files that frequent appends have left in the partitions of `days` into large ones."""
         self._swap_in_staged()
+        if partitions := self._partitions_holding(days):
+            self._rewrite_partitions(self._scan(partitions))
 
     @property
     def _partition(self) -> str:
@@ -114,51 +138,75 @@ class DatedTable:
 
     @property
     def _staged(self) -> Table:
-        return Table(self.location / "_upsert/rows", self.schema)
+        return Table(self.location / "_rewrite/rows", self.schema)
 
     @property
     def _swap_due(self) -> Bookmark:
-        return Bookmark(self.location / "_upsert/due")
+        return Bookmark(self.location / "_rewrite/due")
+
+    def _rewrite_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that `rows` fall in.
+
+        Spark swaps partitions one by one, so a stop could lose one. The rows are therefore staged
+        first, and the next change to the table begins by finishing a swap that was cut short.
+        """
+        self._staged.replace(rows)
+        self._swap_due.set(1)
+        self._swap_in_staged()
 
     def _swap_in_staged(self) -> None:
         if self._swap_due.get():
-            self._writer(self._staged.read()).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
+            self._write(self._staged.read(), mode="overwrite", partitionOverwriteMode="dynamic")
             self._swap_due.set(None)
 
     def _partitions_holding(self, days: Collection[date]) -> list[str]:
-        wanted = {str(day if self.grain == "day" else day.replace(day=1)) for day in days}
-        present = wanted.intersection(self.location.partition_values(self._partition))
-        return [(self.location / f"{self._partition}={value}").path for value in sorted(present)]
+        present = {name for name in self.location.names() if "=" in name}
+        if any(not name.startswith(f"{self._partition}=") for name in present):
+            raise ValueError(f"{self.location.path} was not written with one partition per {self.grain}")
+        wanted = {f"{self._partition}={day if self.grain == 'day' else day.replace(day=1)}" for day in days}
+        return [(self.location / name).path for name in sorted(wanted & present)]
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         rows = scan(self.location.spark, self.schema, paths, basePath=self.location.path)
         return _declared(rows, self.schema)
 
-    def _writer(self, rows: DataFrame, *tasks: int) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, tasks: int | None = None, **options: str) -> None:
         """Ranges of day and key fill tasks evenly, even if one day or symbol holds most rows."""
         order = list(dict.fromkeys([self.day, *self.key]))
-        ranged = _declared(rows, self.schema).repartitionByRange(*tasks, *order)
+        rows = _declared(rows, self.schema)
+        ranged = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
         if self.grain == "month":
             ranged, order = ranged.withColumn("month", F.trunc(self.day, "month")), ["month", *order]
-        writer = ranged.sortWithinPartitions(*order).write.partitionBy(self._partition)
-        return writer.format("parquet").option("path", self.location.path)
+        _writer(ranged.sortWithinPartitions(*order)).partitionBy(self._partition).save(self.location.path, **options)
 
 
 @dataclass(frozen=True)
 class Batches:
-    """An append-only table of numbered batches, each of which appears whole or not at all."""
+    """An append-only table of batches with rising numbers, each of which appears whole or not at all.
+
+    A job that runs every minute leaves very many folders. The highest number is therefore noted,
+    and the latest batches are found without listing all the others.
+    """
 
     location: Location
     schema: str
     file_format: str = "parquet"
     split_by: Sequence[str] = ()
 
-    def numbers(self) -> list[int]:
-        return sorted(map(int, self.location.partition_values("batch")))
+    def numbers(self, after: int | None = None) -> list[int]:
+        """The numbers of the stored batches in order: all, or those `after` one."""
+        highest = self._highest.get()
+        if after is not None and highest is not None and highest - after <= _MOST_PROBES:
+            return self._stored(range(after + 1, highest + 1))
+        listed = (int(name.removeprefix("batch=")) for name in self.location.names() if name.startswith("batch="))
+        return sorted(number for number in listed if after is None or number > after)
 
     def next_number(self) -> int:
         """One more than the latest number. Number 0 is left for rows taken over from elsewhere."""
-        return max(self.numbers(), default=0) + 1
+        highest = self._highest.get()
+        if highest is None or not self.folder(highest).exists():
+            highest = max(self.numbers(), default=0)
+        return highest + 1
 
     def folder(self, number: int) -> Location:
         return self.location / f"batch={number}"
@@ -169,57 +217,83 @@ class Batches:
             return
         # Readers skip folders that start with an underscore.
         incoming = self.location / f"_incoming-{uuid.uuid4().hex}"
-        writer = _declared(rows, self.schema).write.format(self.file_format).options(**_FORMAT_OPTIONS)
-        writer.partitionBy(*self.split_by).save(incoming.path)
+        _writer(_declared(rows, self.schema), self.file_format).partitionBy(*self.split_by).save(incoming.path)
+        self._highest.set(max(number, self._highest.get() or 0))
         incoming.move_to(self.folder(number))
 
     def read(self, numbers: Collection[int] | None = None) -> DataFrame:
         """The rows of all batches or of some, with their number in column `batch`."""
-        paths = [self.folder(number).path for number in self.numbers() if numbers is None or number in numbers]
+        paths = [self.folder(number).path for number in (self.numbers() if numbers is None else self._stored(numbers))]
         schema = f"{self.schema}, batch bigint"
         return scan(self.location.spark, schema, paths, self.file_format, basePath=self.location.path)
 
+    @property
+    def _highest(self) -> Bookmark:
+        return Bookmark(self.location / "_highest")
+
+    def _stored(self, numbers: Collection[int]) -> list[int]:
+        return [number for number in numbers if self.folder(number).exists()]
+
 
 @dataclass(frozen=True)
-class VersionedTable:
-    """A table that is rewritten from itself, such as one row of state per symbol.
+class Versions:
+    """Two folders that take turns holding the current version of some tables.
 
-    Two copies take turns, so that the current version stays readable while the next is written,
-    and after that write has failed.
+    The current version stays readable while the next is written, and after that write has failed.
     """
 
     location: Location
-    schema: str
 
     _COPIES = ("a", "b")
 
-    def version(self) -> int | None:
-        return max(self._versions().values(), default=None)
+    def latest(self) -> int | None:
+        """The number of the current version."""
+        return max(self._numbers().values(), default=None)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those from which version `before` is made. Valid until the second next write."""
-        copy = self._current(before)
-        return self._table(copy).read() if copy else scan(self.location.spark, self.schema, [])
+    def folder(self, before: int | None = None) -> Location:
+        """Where the current version lies, or the one from which version `before` is made.
 
-    def write(self, version: int, rows: DataFrame) -> None:
-        """Store the next version, or the current one once more."""
-        if version < (self.version() or 0):
-            raise ValueError(f"{self.location.path} is already beyond version {version}")
-        keep = self._current(before=version)
-        copy = next(copy for copy in self._COPIES if copy != keep)
-        self._label(copy).set(None)
-        self._table(copy).replace(rows)
-        self._label(copy).set(version)
+        The folder is valid until the second next write begins. Before the first, it does not exist.
+        """
+        return self.location / (self._copy_holding(before) or "unwritten")
 
-    def _table(self, copy: str) -> Table:
-        return Table(self.location / copy, self.schema)
+    @contextmanager
+    def writing(self, version: int) -> Iterator[Location]:
+        """The folder for the next version, or for the current one once more. It counts when the block ends."""
+        if version < (self.latest() or 0):
+            raise ValueError(f"{self.location.path} is already beyond version {version}")
+        in_use = self._copy_holding(before=version)
+        spare = next(copy for copy in self._COPIES if copy != in_use)
+        self._label(spare).set(None)
+        yield self.location / spare
+        self._label(spare).set(version)
 
     def _label(self, copy: str) -> Bookmark:
         return Bookmark(self.location / f"{copy}.version")
 
-    def _versions(self) -> dict[str, int]:
-        return {copy: version for copy in self._COPIES if (version := self._label(copy).get()) is not None}
+    def _numbers(self) -> dict[str, int]:
+        return {copy: number for copy in self._COPIES if (number := self._label(copy).get()) is not None}
+
+    def _copy_holding(self, before: int | None) -> str | None:
+        numbers = {copy: number for copy, number in self._numbers().items() if before is None or number < before}
+        return max(numbers, key=numbers.get, default=None)
 
-    def _current(self, before: int | None) -> str | None:
-        versions = {copy: version for copy, version in self._versions().items() if before is None or version < before}
-        return max(versions, key=versions.get, default=None)
+
+class VersionedTable:
+    """A table that is rewritten from itself, such as one row of state per symbol."""
+
+    def __init__(self, location: Location, schema: str):
+        self._versions = Versions(location)
+        self._schema = schema
+
+    def version(self) -> int | None:
+        return self._versions.latest()
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those from which version `before` is made."""
+        return Table(self._versions.folder(before), self._schema).read()
+
+    def write(self, version: int, rows: DataFrame) -> None:
+        """Store the next version, or the current one once more."""
+        with self._versions.writing(version) as folder:
+            Table(folder, self._schema).replace(rows)

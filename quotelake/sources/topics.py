@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quotelake.operators.polls import SUCCEEDED, outcome_counts, stamp_answers
 from quotelake.schemas import TOPIC_MESSAGES
+from quotelake.session import task_count
 from quotelake.sources.files import Location
 from quotelake.sources.tables import Batches
 
@@ -19,6 +20,7 @@ log = logging.getLogger(__name__)
 
 # Kafka counts offsets per partition. The partition fills this many low bits of `msg_offset`.
 _PARTITION_BITS = 16
+_MESSAGES_PER_TASK = 1_000_000
 
 
 class FolderTopic:
@@ -54,8 +56,16 @@ class KafkaTopic:
 
     def stream(self) -> DataFrame:
         """The messages from the earliest on."""
-        options = self._options(subscribe=self.name, startingOffsets="earliest")
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
+        return from_kafka_records(self.spark.readStream.format("kafka").options(**self.source_options()).load())
+
+    def source_options(self) -> dict[str, str]:
+        """A backlog is read in bounded batches, and the partition of a busy symbol by several tasks."""
+        return self._options(
+            subscribe=self.name,
+            startingOffsets="earliest",
+            maxOffsetsPerTrigger=str(_MESSAGES_PER_TASK * task_count(self.spark)),
+            minPartitions=str(task_count(self.spark)),
+        )
 
     def _options(self, **own: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **own, **self.options}

@@ -6,7 +6,7 @@ from quotelake.functions.clock import utc_date
 from quotelake.operators.arrivals import activity_slots, advanced_marks, late_messages, sessions
 from quotelake.operators.dates import distinct_days
 from quotelake.operators.documents import with_quote
-from quotelake.session import cached, materialize, side_by_side
+from quotelake.session import cached, materialize, side_by_side, spread
 from quotelake.sources.files import Location
 from quotelake.sources.tables import Batches, DatedTable, VersionedTable
 from quotelake.streaming.job import StreamJob
@@ -29,7 +29,7 @@ class LateMessages(StreamJob):
         self._marks = VersionedTable(root / "high_water_marks", MARKS)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        stamped = with_quote(batch, "payload", ["fetched_at"]).select("msg_offset", "symbol", "fetched_at")
+        stamped = with_quote(spread(batch), "payload", ["fetched_at"]).select("msg_offset", "symbol", "fetched_at")
         messages = materialize(stamped.dropna().distinct())
         marks = self._marks.read(before=number)
         side_by_side(
@@ -52,7 +52,7 @@ class FeedSessions(StreamJob):
         self._gap_seconds = gap_seconds
 
     def process(self, batch: DataFrame, number: int) -> None:
-        dated = with_quote(batch, "payload", []).withColumn("sent_date", utc_date("sent_at"))
+        dated = with_quote(spread(batch), "payload", []).withColumn("sent_date", utc_date("sent_at"))
         with cached(dated.select("msg_offset", "symbol", "sent_at", "sent_date").dropna()) as messages:
             days = distinct_days(messages, "sent_date")
             self._arrivals.insert_missing(messages.distinct(), days)

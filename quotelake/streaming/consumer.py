@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from quotelake.session import spread
 from quotelake.sources.files import Location
 from quotelake.sources.lake import Lake
 from quotelake.streaming.job import StreamJob
@@ -15,4 +16,4 @@ class LakeConsumer(StreamJob):
         self.lake = Lake(root)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        self.lake.land(batch)
+        self.lake.land(spread(batch))

@@ -1,6 +1,7 @@
 """Keeping indicators current while raw rows stream in."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotelake.functions.clock import MARKET_ZONE
 from quotelake.operators.bars import DAILY_KEY
@@ -11,7 +12,8 @@ from quotelake.sources.files import Location
 from quotelake.sources.tables import DatedTable, Grain
 from quotelake.streaming.job import StreamJob
 
-CLOSES = "symbol string, trade_date date, tick_order bigint, arrival_seq bigint, close double"
+# A close records the `batch` that brought it, so that a repeated batch still knows what it changed.
+CLOSES = "symbol string, trade_date date, tick_order bigint, arrival_seq bigint, close double, batch bigint"
 INDICATORS = "symbol string, trade_date date, close double, sma_20d double, rsi_14 double"
 
 
@@ -29,7 +31,8 @@ class LiveIndicators(StreamJob):
         self._zone = zone
 
     def process(self, batch: DataFrame, number: int) -> None:
-        touched = materialize(closing_ticks(batch, self._zone))
-        self._closes.upsert(touched, distinct_days(touched, "trade_date"), prefer=closing_first())
-        affected = materialize(affected_indicators(self._closes.read(), touched))
+        offered = materialize(closing_ticks(batch, self._zone).withColumn("batch", F.lit(number).cast("bigint")))
+        self._closes.upsert(offered, distinct_days(offered, "trade_date"), prefer=closing_first())
+        histories = self._closes.read().join(offered.select("symbol").distinct(), "symbol", "left_semi")
+        affected = materialize(affected_indicators(histories, changed=F.col("batch") == number))
         self.table.upsert(affected, distinct_days(affected, "trade_date"))

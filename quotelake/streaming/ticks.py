@@ -12,7 +12,7 @@ from quotelake.operators.documents import with_quote
 from quotelake.operators.kpis import live_tiles
 from quotelake.operators.quotes import first_valid_quotes, valid_quotes
 from quotelake.schemas import TOPIC_MESSAGES
-from quotelake.session import cached, side_by_side
+from quotelake.session import cached, side_by_side, spread
 from quotelake.sources.files import Location
 from quotelake.sources.tables import Batches, VersionedTable
 from quotelake.streaming.job import StreamJob
@@ -27,7 +27,7 @@ LIVE_TILES = (
 
 def _as_raw(messages: DataFrame) -> DataFrame:
     """Messages with the columns of raw rows. They arrive in the order of their offsets."""
-    return with_quote(messages, "payload").withColumn("arrival_seq", F.col("msg_offset"))
+    return with_quote(spread(messages), "payload").withColumn("arrival_seq", F.col("msg_offset"))
 
 
 class SilverStream(StreamJob):

@@ -1,5 +1,8 @@
 """The load cycle: append new lake objects, advance the cursors and, if anything was new, refresh the models."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ class Warehouse:
     """The raw table, the cursors and all models under one `root`.
 
     Each stage records the last raw batch that it has covered, so a cycle that follows a failed one
-    does just the work that is left. Only one cycle runs at a time.
+    does just the work that is left. Every method holds the store's lease, so no two run at a time.
     """
 
     def __init__(self, root: Location, grain: Grain = "month", zone: str = MARKET_ZONE):
@@ -27,11 +30,15 @@ class Warehouse:
         self._lease = root / "lease"
         self._merged = Bookmark(root / "merged_batch")
         self._published = Bookmark(root / "published_batch")
+        self._rebuild_due = Bookmark(root / "rebuild_due")
 
     def adopt(self, cursors: DataFrame, raw: DataFrame) -> None:
         """Start from the cursors and raw rows of another store. The first cycle writes the gold tables."""
         with exclusive(self._lease):
-            side_by_side(self._root.spark, lambda: self.loader.adopt(cursors, raw), lambda: self.models.silver.merge(raw))
+            if self._merged.get() is not None or self.loader.raw.numbers(after=0):
+                raise ValueError(f"{self._root.path} is in use already")
+            steps = lambda: self.loader.adopt(cursors, raw), lambda: self.models.silver.merge(raw)
+            side_by_side(self._root.spark, *steps)
             self._merged.set(0)
 
     def run_cycle(self, objects: DataFrame, watchlist: DataFrame) -> Load:
@@ -47,7 +54,7 @@ class Warehouse:
             listed = watchlist.agg(F.hex(F.bit_xor(F.xxhash64("symbol")))).first()[0]
             seen = Bookmark(self._root / f"seen_landings/{listed}")
             load = None
-            if unseen := seen.beyond(lake.landings()):
+            if unseen := lake.landings(after=seen.get()):
                 load = self.loader.load(lake.objects(unseen), watchlist)
                 seen.set(unseen[-1])
             self._refresh_models()
@@ -61,15 +68,26 @@ class Warehouse:
         return load
 
     def rebuild_models(self) -> None:
-        """Replace all models by a full refresh from the raw table."""
+        """Replace all models by a full refresh from the raw table. If it is cut short, the next cycle completes it."""
+        with exclusive(self._lease):
+            self._rebuild_due.set(1)
+            self._refresh_models()
+
+    def compact(self, days: Collection[date]) -> None:
+        """Pack the small files that the cycles have left on `days`. No row changes."""
         with exclusive(self._lease):
-            self.models.build(full_refresh=True)
+            self.models.silver.compact(days)
 
     def _refresh_models(self) -> None:
-        batches = self.loader.raw.numbers()
-        if unmerged := self._merged.beyond(batches):
-            self.models.silver.merge(self.loader.raw.read(unmerged))
-            self._merged.set(batches[-1])
-        if self._published.beyond(batches):
+        raw = self.loader.raw
+        if self._rebuild_due.get():
+            self._published.set(None)
+            self.models.silver.refresh(raw.read())
+            self._merged.set(max(raw.numbers(), default=None))
+            self._rebuild_due.set(None)
+        if unmerged := raw.numbers(after=self._merged.get()):
+            self.models.silver.merge(raw.read(unmerged))
+            self._merged.set(unmerged[-1])
+        if unpublished := raw.numbers(after=self._published.get()):
             self.models.publish()
-            self._published.set(batches[-1])
+            self._published.set(unpublished[-1])

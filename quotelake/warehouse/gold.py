@@ -2,19 +2,22 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.operators import bars, indicators, kpis
 from quotelake.operators.bars import DAILY_KEY, PRICES
+from quotelake.operators.dates import days_between
 from quotelake.sources.files import Location
 from quotelake.sources.tables import DatedTable, Grain, Table
 
 
 @dataclass(frozen=True)
 class GoldModel:
+    """A gold table: its columns, how to `derive` it from the daily summary, and its partitions if it has any."""
+
     name: str
     schema: str
     derive: Callable[[DataFrame], DataFrame]
@@ -65,7 +68,7 @@ MODELS = {model.name: model for model in (KPI, OHLC, SMA, RSI, ATR, CANDLESTICK,
 
 def chart_range(root: Location, symbol: str, first: date, last: date) -> DataFrame:
     """One symbol's stored bars and ATR from `first` to `last`. Partitions outside the range are not even listed."""
-    days = [first + timedelta(offset) for offset in range((last - first).days + 1)]
+    days = days_between(first, last)
     prices, ranges = (model.table(root).read(days).where(F.col("symbol") == symbol) for model in (OHLC, ATR))
     # One row per day of the range.
     return prices.join(F.broadcast(ranges), DAILY_KEY).select(*DAILY_KEY, *PRICES, "atr_14")

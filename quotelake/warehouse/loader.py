@@ -10,13 +10,15 @@ from quotelake.operators.documents import decode
 from quotelake.operators.loading import advanced_cursors, missed_objects, new_objects
 from quotelake.operators.ranking import with_rising_ids
 from quotelake.schemas import LAKE_OBJECTS, LOAD_CURSORS, RAW_QUOTES
-from quotelake.session import cached
+from quotelake.session import cached, task_count
 from quotelake.sources.files import Bookmark, Location
 from quotelake.sources.tables import Batches, Table, VersionedTable
 
 log = logging.getLogger(__name__)
 
-_ROWS_PER_FILE = 500_000
+# A load is written by all cores, as long as that keeps the rows of a file within these bounds.
+_FEWEST_ROWS_PER_FILE = 50_000
+_MOST_ROWS_PER_FILE = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -92,7 +94,8 @@ class Loader:
         last = self._last_arrival.get()
         if last is None:
             last = self.raw.read().agg(F.max("arrival_seq")).first()[0] or 0
-        files = count // _ROWS_PER_FILE + 1
+        cores = task_count(documents.sparkSession)
+        files = max(min(cores, count // _FEWEST_ROWS_PER_FILE), count // _MOST_ROWS_PER_FILE + 1)
         self._last_arrival.set(last + files * count)
         order = [name for name in ("msg_offset", "object_key") if name in documents.columns]
         numbered = with_rising_ids(documents, order, "arrival_seq", last + 1, tasks=files, stride=count)

@@ -1,5 +1,7 @@
 """The model tree: a bronze view over the raw table, silver, and the gold tables."""
 
+from collections.abc import Collection
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -11,7 +13,7 @@ from quotelake.operators.quotes import BRONZE_NAMES, SILVER_COLUMNS, bronze_quot
 from quotelake.schemas import QUOTE_TYPES, RAW_QUOTES
 from quotelake.session import side_by_side
 from quotelake.sources.files import Location
-from quotelake.sources.tables import Grain, Table
+from quotelake.sources.tables import Grain, Table, Versions
 from quotelake.warehouse import followers, gold
 from quotelake.warehouse.silver import Silver
 
@@ -41,28 +43,34 @@ class Models:
     """All models of the raw table at `raw`, stored under `root`.
 
     Silver, the KPI history and a daily summary are kept up incrementally, partitioned by `grain`.
-    The other gold tables are written whole from that summary, so no build reads old ticks.
+    The other gold tables are written whole from that summary, so no build reads old ticks. Readers
+    switch to the new gold tables all at once, after the last of them is complete.
     """
 
     def __init__(self, root: Location, raw: Location, grain: Grain = "month", zone: str = MARKET_ZONE):
-        self._root = root
+        self._spark = root.spark
         self._raw = Table(raw, RAW_QUOTES)
         self._history = followers.kpi_history(root, grain)
         self._summary = followers.daily_summary(root, grain)
+        self._gold = Versions(root / "gold")
         self.silver = Silver(root, [self._history, self._summary], grain, zone)
 
     def build(self, full_refresh: bool = False) -> None:
-        """Bring every model up to date with the whole raw table, keeping stored quotes unless told to refresh."""
+        """Bring every table up to date with the whole raw table, and register the two models that are views.
+
+        Stored quotes are kept, unless this is a `full_refresh`.
+        """
         update = self.silver.refresh if full_refresh else self.silver.merge
         update(self._raw.read())
         self.publish()
+        bronze_view(self._raw.location)
+        latest_view(self._history.table.read())
 
     def publish(self) -> None:
-        """Write the gold tables and register the views, from silver as it stands."""
+        """Write the gold tables from silver as it stands."""
         summary = self._summary.table.read()
-        side_by_side(self._root.spark, *(partial(model.build, self._root, summary) for model in gold.MODELS.values()))
-        bronze_view(self._raw.location)
-        latest_view(self._history.table.read())
+        with self._gold.writing((self._gold.latest() or 0) + 1) as folder:
+            side_by_side(self._spark, *(partial(model.build, folder, summary) for model in gold.MODELS.values()))
 
     def read(self, name: str) -> DataFrame:
         """One of `MODEL_NAMES`, as it is stored now."""
@@ -75,15 +83,25 @@ class Models:
                 return self._history.table.read().select(*HISTORY_COLUMNS)
             case "gold_kpi_latest":
                 return last_traded(self._history.table.read())
-        return gold.MODELS[name].table(self._root).read()
+        return gold.MODELS[name].table(self._gold.folder()).read()
+
+    def register_views(self, names: Collection[str] = MODEL_NAMES) -> None:
+        """Let SQL in this session query the models by name, as they are stored now."""
+        for name in names:
+            self.read(name).createOrReplaceTempView(name)
+
+    def chart_range(self, symbol: str, first: date, last: date) -> DataFrame:
+        """One symbol's bars and ATR from `first` to `last`."""
+        return gold.chart_range(self._gold.folder(), symbol, first, last)
 
     def sizes(self) -> DataFrame:
         """Each model's rows and distinct symbols, counted in one job."""
         # A row of weight 0 for each model lets an empty one show up too.
-        blanks = self._root.spark.range(1).select(F.explode(F.lit(list(MODEL_NAMES))).alias("model"))
+        blanks = self._spark.range(1).select(F.explode(F.lit(list(MODEL_NAMES))).alias("model"))
         parts = (self.read(name).selectExpr(f"'{name}' AS model", "symbol", "1 AS weight") for name in MODEL_NAMES)
         rows = reduce(DataFrame.unionByName, parts, blanks.selectExpr("model", "NULL AS symbol", "0 AS weight"))
-        return rows.groupBy("model").agg(F.sum("weight").alias("row_count"), F.count_distinct("symbol").alias("symbols"))
+        counts = F.sum("weight").alias("row_count"), F.count_distinct("symbol").alias("symbols")
+        return rows.groupBy("model").agg(*counts)
 
     def symbol_report(self, since_run: int) -> DataFrame:
         """Per symbol: its quotes, those added after run `since_run`, its trading days and its latest price."""

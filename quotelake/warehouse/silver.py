@@ -22,7 +22,8 @@ SILVER = (
     "market_time_utc timestamp, market_time_us timestamp_ntz, fetched_at timestamp, "
     "trade_date date, tick_order bigint, arrival_seq bigint, run bigint"
 )
-WITHHELD = "symbol string, t bigint, fetched_at bigint, arrival_seq bigint, trade_date date"
+# An invalid fetch keeps older fetches of its quote out of silver. Only its rank is needed for that.
+INVALID_FETCHES = "symbol string, t bigint, fetched_at bigint, arrival_seq bigint, trade_date date"
 
 
 class Silver:
@@ -33,15 +34,18 @@ class Silver:
     and whatever it had added.
     """
 
-    def __init__(self, root: Location, followers: Sequence[Follower] = (), grain: Grain = "month", zone: str = MARKET_ZONE):
+    def __init__(
+        self, root: Location, followers: Sequence[Follower] = (), grain: Grain = "month", zone: str = MARKET_ZONE
+    ):
         self.table = DatedTable(root / "silver_quotes", SILVER, SILVER_KEY, grain)
         self.zone = zone
         self._spark = root.spark
         self._followers = followers
-        self._withheld = DatedTable(root / "silver_withheld", WITHHELD, ["arrival_seq"], grain)
+        self._invalid = DatedTable(root / "invalid_fetches", INVALID_FETCHES, ["arrival_seq"], grain)
         self._runs_done = Bookmark(root / "silver_runs")
 
     def last_run(self) -> int:
+        """The number of the last run that is done; 0 before the first."""
         return self._runs_done.get() or 0
 
     def refresh(self, raw: DataFrame) -> None:
@@ -49,10 +53,10 @@ class Silver:
         run = self.last_run() + 1
         side_by_side(
             self._spark,
-            lambda: self.table.replace(silver_quotes(raw, self.zone).withColumn("run", F.lit(run).cast("bigint"))),
-            lambda: self._withheld.replace(self._invalid_fetches(raw)),
+            lambda: self.table.replace(_added_by(run, silver_quotes(raw, self.zone))),
+            lambda: self._invalid.replace(self._invalid_fetches(raw)),
         )
-        side_by_side(self._spark, *(partial(each.rebuild, self._marked(run)) for each in self._followers))
+        side_by_side(self._spark, *(partial(each.rebuild, self._quotes(run)) for each in self._followers))
         self._runs_done.set(run)
 
     def merge(self, new_raw: DataFrame) -> None:
@@ -61,32 +65,44 @@ class Silver:
         Only the raw rows since the last run are needed. Of the earlier ones, only invalid fetches
         can still matter, by outranking a valid one that is loaded late, and those are remembered.
         """
+        if not (self.last_run() or self.table.location.exists()):
+            self.refresh(new_raw)
+            return
+        run = self.last_run() + 1
         days = distinct_days(new_raw.where(has_key()), market_date("t", self.zone))
-        fetches = new_raw.unionByName(self._withheld.read(days), allowMissingColumns=True)
+        fetches = new_raw.unionByName(self._invalid.read(days), allowMissingColumns=True)
         side_by_side(
             self._spark,
-            lambda: self._insert(silver_quotes(fetches, self.zone), days),
-            lambda: self._withheld.insert_missing(self._invalid_fetches(new_raw), days),
+            lambda: self.table.insert_missing(_added_by(run, silver_quotes(fetches, self.zone)), days),
+            lambda: self._invalid.insert_missing(self._invalid_fetches(new_raw), days),
         )
-        self._finish_run(days)
+        self._finish(run, days)
 
     def admit(self, quotes: DataFrame, days: Collection[date]) -> None:
         """Add those of the clean `quotes`, which fall on `days`, that are not stored yet."""
-        self._insert(quotes, days)
-        self._finish_run(days)
+        run = self.last_run() + 1
+        self.table.insert_missing(_added_by(run, quotes), days)
+        self._finish(run, days)
+
+    def compact(self, days: Collection[date]) -> None:
+        """Pack the small files that the runs have left on `days`, in silver and its followers."""
+        tables = [self.table, *(each.table for each in self._followers)]
+        side_by_side(self._spark, *(partial(table.compact, days) for table in tables))
 
     def _invalid_fetches(self, raw: DataFrame) -> DataFrame:
         return newest_fetches(raw.where(~is_valid())).withColumn("trade_date", market_date("t", self.zone))
 
-    def _insert(self, quotes: DataFrame, days: Collection[date]) -> None:
-        self.table.insert_missing(quotes.withColumn("run", F.lit(self.last_run() + 1).cast("bigint")), days)
-
-    def _marked(self, run: int, days: Collection[date] | None = None) -> DataFrame:
+    def _quotes(self, run: int, days: Collection[date] | None = None) -> DataFrame:
+        """The stored quotes as followers take them."""
         return self.table.read(days).withColumn("is_new", F.col("run") >= run)
 
-    def _finish_run(self, days: Collection[date]) -> None:
-        run = self.last_run() + 1
-        if self._followers and (changed := distinct_days(self._marked(run, days).where("is_new"), "trade_date")):
-            quotes = self._marked(run, changed)
+    def _finish(self, run: int, days: Collection[date]) -> None:
+        """Let the followers catch up on those of `days` that have really gained a quote."""
+        if self._followers and (changed := distinct_days(self._quotes(run, days).where("is_new"), "trade_date")):
+            quotes = self._quotes(run, changed)
             side_by_side(self._spark, *(partial(each.follow, quotes, changed) for each in self._followers))
         self._runs_done.set(run)
+
+
+def _added_by(run: int, quotes: DataFrame) -> DataFrame:
+    return quotes.withColumn("run", F.lit(run).cast("bigint"))
