@@ -1,6 +1,8 @@
 """Small rows for tests. All quotes, answers and broken documents in the tests are made up."""
 
+import io
 import json
+from contextlib import redirect_stdout
 from datetime import UTC, date, datetime, timedelta
 from zoneinfo import ZoneInfo
 
@@ -10,8 +12,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quotelake import schemas
+from quotelake.operators.quotes import silver_quotes
 
-FIRST_DAY = date(2024, 1, 1)
+
+def day(number: int) -> date:
+    """The date of a bar in `bars_table`, counted from 0."""
+    return date(2024, 1, 1) + timedelta(number)
 
 
 def new_york(clock: str, fold: int = 0) -> int:
@@ -50,9 +56,14 @@ def raw_table(spark: SparkSession, *quotes: dict, first_seq: int = 1) -> DataFra
     return table(spark, schemas.RAW_QUOTES, rows)
 
 
+def silver_table(spark: SparkSession, *quotes: dict) -> DataFrame:
+    return silver_quotes(raw_table(spark, *quotes))
+
+
 def messages(spark: SparkSession, payloads: dict[int, str | None]) -> DataFrame:
     """Topic messages by offset."""
-    return table(spark, schemas.TOPIC_MESSAGES, [(offset, instant(NOON + 0.75), text) for offset, text in payloads.items()])
+    rows = [(offset, instant(NOON + 0.75), text) for offset, text in payloads.items()]
+    return table(spark, schemas.TOPIC_MESSAGES, rows)
 
 
 def objects(spark: SparkSession, bodies: dict[str, str]) -> DataFrame:
@@ -69,11 +80,11 @@ def cursors(spark: SparkSession, **last_ts: int) -> DataFrame:
 
 
 def bars_table(spark: SparkSession, **series) -> DataFrame:
-    """Bars on consecutive days for each symbol, from closes or from (high, low, close)."""
+    """Bars on consecutive days for each symbol, from closes or from (high, low, close). None skips a day."""
     rows = [
-        (symbol, FIRST_DAY + timedelta(day), *(map(float, bar if isinstance(bar, tuple) else (bar,) * 3)))
+        (symbol, day(number), *(map(float, bar if isinstance(bar, tuple) else (bar,) * 3)))
         for symbol, bars in series.items()
-        for day, bar in enumerate(bars)
+        for number, bar in enumerate(bars)
         if bar is not None
     ]
     return table(spark, "symbol string, trade_date date, high double, low double, close double", rows)
@@ -81,10 +92,17 @@ def bars_table(spark: SparkSession, **series) -> DataFrame:
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in order of their values with nulls first."""
-    found = map(tuple, frame.select(*(columns or frame.columns)).collect())
+    found = map(tuple, frame.select(*(columns or ["*"])).collect())
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
 def by_day(frame: DataFrame, column: str) -> list:
     """One column in order of symbol and date."""
     return [row[-1] for row in rows_of(frame, "symbol", "trade_date", column)]
+
+
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """The text of the physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain(mode)
+    return text.getvalue()

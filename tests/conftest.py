@@ -1,6 +1,7 @@
 """The session and the input tables that all tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -11,15 +12,18 @@ from tests.odd_rows import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Far from both UTC and New York, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "Australia/Adelaide",
     }
-    session = new_session("local[*]", settings)
+    # Each task may fail once, as it may on a cluster.
+    session = new_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -39,8 +43,15 @@ def data_dir(samples, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(params=["odd rows", "largest sample"])
+def any_data_dir(request, samples, data_dir) -> str:
+    """The tables with odd rows, and then tables large enough that sketches of them are no longer exact."""
+    return data_dir if request.param == "odd rows" else str(samples / "sf0.1")
+
+
 @pytest.fixture
 def root(spark, tmp_path) -> Location:
+    """A folder that does not exist yet."""
     return Location(spark, str(tmp_path / "store"))
 
 
@@ -53,3 +64,19 @@ def large_scale(spark):
     session.conf.set("spark.quotelake.lookup.broadcastBytes", "-1")
     session.conf.set("spark.quotelake.lookup.rowsPerTask", "20")
     return session
+
+
+@pytest.fixture(scope="module")
+def head_start(request, spark):
+    """Starts the work of all selected cases of a parametrized test, each in its own session, and gives the futures.
+
+    On so few rows a job mostly waits, so running several at once saves much time.
+    """
+    pool = ThreadPoolExecutor(4)
+
+    def start(test, parameter: str, work) -> dict:
+        cases = (item.callspec.params[parameter] for item in request.session.items if item.function is test)
+        return {case: pool.submit(work, spark.newSession(), case) for case in cases}
+
+    yield start
+    pool.shutdown(cancel_futures=True)

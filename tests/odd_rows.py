@@ -72,7 +72,11 @@ ODD_ROWS = {
     ],
     "lake_objects": [
         *(
-            {"object_key": f"TIE/{_IN_LAKE + n}.json", "modified_at": instant(_IN_LAKE + (n % 3 - 1) * 3 * DAY), "body": text}
+            {
+                "object_key": f"TIE/{_IN_LAKE + n}.json",
+                "modified_at": instant(_IN_LAKE + (n % 3 - 1) * 3 * DAY),
+                "body": text,
+            }
             for n, text in enumerate(_DOCUMENTS)
         ),
         *({"object_key": key, "modified_at": instant(_IN_LAKE), "body": _DOCUMENTS[0]} for key in _ODD_KEYS),
@@ -80,7 +84,13 @@ ODD_ROWS = {
         {"object_key": f"HELD/{_IN_LAKE}.json", "modified_at": instant(_IN_LAKE), "body": "<html>"},
     ],
     "poll_responses": [
-        {"poll_id": -100 * n - m - 1, "symbol": 'T"E', "polled_at": instant(NOON + 0.9), "http_status": status, "body": text}
+        {
+            "poll_id": -100 * n - m - 1,
+            "symbol": 'T"E',
+            "polled_at": instant(NOON + 0.9),
+            "http_status": status,
+            "body": text,
+        }
         for n, text in enumerate([*_DOCUMENTS, None])
         for m, status in enumerate([200, 399, 400, 429, None])
     ],

@@ -1,7 +1,5 @@
 """Every job with an exact result against its SQL, on sample tables with odd rows added."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from quotelake.plans import (
@@ -73,10 +71,14 @@ STATEMENTS = {
     audits.quote_revisions: audits_sql.REVISIONS,
     audits.vendor_bar_check: audits_sql.VENDOR_CHECK,
     audits.symbol_freshness: audits_sql.FRESHNESS,
+    audits.trading_gaps: audits_sql.TRADING_GAPS,
+    audits.unlisted_symbols: audits_sql.UNLISTED_SYMBOLS,
+    audits.stage_backlog: audits_sql.STAGE_PROGRESS,
     charts.recent_candles: charts_sql.RECENT_CANDLES,
     charts.symbol_volatility: charts_sql.SYMBOL_VOLATILITY,
     charts.kpi_as_of_month_end: charts_sql.MONTH_END_QUOTES,
     charts.filled_daily_closes: charts_sql.FILLED_CLOSES,
+    charts.split_adjusted_closes: charts_sql.SPLIT_ADJUSTED_CLOSES,
     charts.chart_downsample: charts_sql.CHART_POINTS,
     charts.ohlc_weekly_monthly: charts_sql.PERIOD_BARS,
     indicators.daily_gain_loss: indicators_sql.GAINS_AND_LOSSES,
@@ -108,13 +110,8 @@ STATEMENTS = {
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir):
-    """The selected jobs' results to come. On so few rows a job mostly waits, so several run at once."""
-    tests = (item for item in request.session.items if item.originalname == "test_job_matches_its_sql")
-    selected = [test.callspec.params["job"] for test in tests]
-    pool = ThreadPoolExecutor(4)
-    yield {job: pool.submit(lambda job: job(spark.newSession(), data_dir).toArrow(), job) for job in selected}
-    pool.shutdown(cancel_futures=True)
+def results(head_start, data_dir):
+    return head_start(test_job_matches_its_sql, "job", lambda spark, job: job(spark, data_dir).toArrow())
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
