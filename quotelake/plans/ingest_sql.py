@@ -26,6 +26,8 @@ DECODED_MESSAGES = f"WITH {MESSAGES} SELECT msg_offset, readable, {QUOTE_FIELDS}
 
 LANDED_OBJECTS = f"WITH {MESSAGES} SELECT object_key, msg_offset, c, payload AS body FROM landed"
 
+LANDED_BODIES = f"SELECT * EXCLUDE (c) FROM ({LANDED_OBJECTS})"
+
 RELANDED_OBJECTS = f"""
 WITH {MESSAGES}, {OBJECTS}
 SELECT object_key, if(object_key IN (SELECT object_key FROM lake_objects), 'replaced', 'inserted') AS action,

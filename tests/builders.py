@@ -106,3 +106,12 @@ def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as text:
         frame.explain(mode)
     return text.getvalue()
+
+
+def as_if_large(session: SparkSession) -> SparkSession:
+    """Make the session plan a handful of rows as it would plan very many: nothing is broadcast or coalesced."""
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.quotelake.lookup.broadcastBytes", "-1")
+    session.conf.set("spark.quotelake.lookup.rowsPerTask", "20")
+    return session

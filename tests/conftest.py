@@ -8,6 +8,7 @@ import pytest
 
 from quotelake.session import new_session
 from quotelake.sources.files import Location
+from tests.builders import as_if_large
 from tests.odd_rows import write_tables
 
 
@@ -57,13 +58,7 @@ def root(spark, tmp_path) -> Location:
 
 @pytest.fixture
 def large_scale(spark):
-    """A session that plans a handful of rows as it would plan very many: nothing is broadcast or coalesced."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.quotelake.lookup.broadcastBytes", "-1")
-    session.conf.set("spark.quotelake.lookup.rowsPerTask", "20")
-    return session
+    return as_if_large(spark.newSession())
 
 
 @pytest.fixture(scope="module")
