@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 MARKET_ZONE = "America/New_York"
 
 SECONDS_PER_DAY = 86_400
-# Room for any offset from UTC, counted from minus one day.
+# Room for three days of seconds: a date, and any offset from UTC on either side of it.
 _OFFSET_BITS = 18
 
 
@@ -59,3 +59,9 @@ def tick_order(clock: Column, epoch_second: Column) -> Column:
 def tick_time(order: Column | str) -> Column:
     """The clock time that a `tick_order` number stands for."""
     return clock_time(F.shiftright(order, _OFFSET_BITS))
+
+
+def fetch_order(fetched_at: Column | str, market_time: Column | str, trade_date: Column | str) -> Column:
+    """One number that orders the quotes of one date by fetch time, unknown first, and then by market time."""
+    since_day_before = F.unix_seconds(market_time) - (F.unix_date(trade_date).cast("bigint") - 1) * SECONDS_PER_DAY
+    return F.shiftleft(F.coalesce(F.unix_seconds(fetched_at), F.lit(-1)), _OFFSET_BITS) + since_day_before

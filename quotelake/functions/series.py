@@ -41,19 +41,24 @@ def previous(column: Column | str) -> Column:
     return F.lag(column).over(by_date())
 
 
-def moving_mean(column: Column | str, length: int) -> Column:
-    """The mean of a column without nulls over the last `length` bars, or over as many as there are.
+def moving_sum(column: Column | str, length: int, bars_back: int = 0) -> Column:
+    """The sum of a column without nulls over the `length` bars that end `bars_back` before this one.
 
     Spark adds up a sliding frame anew for every bar. Adding the sums of short chunks instead takes
     a tenth of the steps and, unlike a running total, never subtracts: a spike leaves no rounding
     error behind once it is out of the frame.
     """
     chunks, rest = divmod(length, _CHUNK_BARS)
-    chunk = F.sum(column).over(last_bars(_CHUNK_BARS))
-    parts = [F.lag(chunk, rest + index * _CHUNK_BARS, 0.0).over(by_date()) for index in range(chunks)]
+    chunk, in_order = F.sum(column).over(last_bars(_CHUNK_BARS)), by_date()
+    parts = [(chunk, rest + index * _CHUNK_BARS) for index in range(chunks)]
     if rest:
-        parts.append(F.sum(column).over(last_bars(rest)))
-    return sum(parts[1:], parts[0]) / F.least(bar_number(), F.lit(length))
+        parts.append((F.sum(column).over(last_bars(rest)), 0))
+    return sum(F.lag(part, bars_back + offset, 0.0).over(in_order) for part, offset in parts)
+
+
+def moving_mean(column: Column | str, length: int) -> Column:
+    """The mean of a column without nulls over the last `length` bars, or over as many as there are."""
+    return moving_sum(column, length) / F.least(bar_number(), F.lit(length))
 
 
 def relative_strength(gain: Column, loss: Column) -> Column:

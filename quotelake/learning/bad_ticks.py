@@ -27,7 +27,7 @@ def scored_ticks(silver: DataFrame, share: Fraction = Fraction(1, 100)) -> DataF
     as a multiple of that level, so a tick that is rare in any one respect scores above 1.
     """
     ticks = materialize(_evidence(silver))
-    steps = materialize(ticks.groupBy("symbol").agg(F.avg("step").alias("usual_step")))
+    steps = ticks.groupBy("symbol").agg(F.avg("step").alias("usual_step"))
     judged = lookup(ticks, steps, "symbol", spread_by="t").withColumn("jump", F.col("jump") / F.col("usual_step"))
     rare = (F.percentile_approx(name, 1 - part * share, _ACCURACY) for name, part in EVIDENCE.items())
     levels = judged.agg(*rare).first()

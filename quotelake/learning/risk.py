@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.series import clipped, last_bars
 from quotelake.operators.bars import DAILY_KEY
 from quotelake.operators.indicators import ATR_LENGTH, with_log_return, with_true_range
-from quotelake.session import materialize
+from quotelake.session import materialize, measured
 
 # Daily moves are held within this, so that a split or a bad tick does not outweigh all others.
 LARGEST_MOVE = 0.2
@@ -19,19 +19,18 @@ _STRESS_DIGITS = 2
 def risk_clusters(bars: DataFrame, clusters: int = 4, min_returns: int = 60) -> DataFrame:
     """Each symbol's mean daily return and volatility, and its k-means `cluster` on the two, standardised."""
     move = clipped(F.col("log_return"), LARGEST_MOVE)
-    profiles = materialize(
+    profiles = (
         with_log_return(bars)
         .groupBy("symbol")
         .agg(F.avg(move).alias("mean_return"), F.stddev_pop(move).alias("volatility"), F.count(move).alias("returns"))
         .where(F.col("returns") >= min_returns)
         .drop("returns")
     )
-    names = ["mean_return", "volatility"]
-    spreads = profiles.agg(*(F.stddev_pop(name) for name in names)).first()
-    if not any(spreads):
+    profiles, spreads = measured(profiles, **{name: F.stddev_pop(name) for name in ("mean_return", "volatility")})
+    if not any(spreads.values()):
         return profiles.withColumn("cluster", F.lit(0))
     # Distances do not depend on the origin, so scaling is all that standardising needs here.
-    points = _with_features(profiles, *(F.col(name) / (spread or 1.0) for name, spread in zip(names, spreads)))
+    points = _with_features(profiles, *(F.col(name) / (spread or 1.0) for name, spread in spreads.items()))
     model = KMeans(k=clusters, seed=_SEED, tol=0.01, predictionCol="cluster").fit(points)
     return model.transform(points).drop("features")
 
@@ -54,8 +53,9 @@ def volatility_regimes(bars: DataFrame, length: int = ATR_LENGTH) -> DataFrame:
     stressed = materialize(moves.select(*DAILY_KEY, "mean_move", "relative_atr", stress.alias("stress")))
 
     # The fit makes many passes, so it is given the few hundred rounded levels, weighted by their bars.
-    levels = materialize(stressed.dropna().groupBy(F.round("stress", _STRESS_DIGITS).alias("stress")).count())
-    if levels.count() < 2:
+    levels = stressed.dropna().groupBy(F.round("stress", _STRESS_DIGITS).alias("stress")).count()
+    levels, distinct = measured(levels, levels=F.count("*"))
+    if distinct["levels"] < 2:
         return stressed.withColumns({"p_turbulent": F.lit(0.0), "regime": F.lit("calm")})
     mixture = GaussianMixture(k=2, seed=_SEED, maxIter=20, weightCol="count").fit(_with_features(levels, "stress"))
     means = [float(row.mean[0]) for row in mixture.gaussiansDF.collect()]

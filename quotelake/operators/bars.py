@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.clock import tick_time
+from quotelake.functions.clock import fetch_order, tick_time
 from quotelake.functions.series import by_date, previous
 from quotelake.operators.joins import lookup
 from quotelake.operators.ranking import top_rows
@@ -50,14 +50,15 @@ def interval_bars(silver: DataFrame, *extra: Column, seconds: int) -> DataFrame:
 
 def daily_summary(silver: DataFrame, *extra: Column) -> DataFrame:
     """Daily bars with all else that the gold tables need to know about a day's ticks."""
+    tile = ["fetched_at", "market_time_utc", "market_time_us", *PRICE_NAMES.values()]
     return daily_bars(
-        silver,
+        silver.withColumn("fetch_order", fetch_order("fetched_at", "market_time_utc", "trade_date")),
         F.expr("min(day_low) AS vendor_low"),
         F.expr("max(day_high) AS vendor_high"),
         # Held within the day's range, so that a constant price is exactly its own mean.
         F.expr("least(greatest(avg(current_price), min(current_price)), max(current_price)) AS mean_price"),
         F.expr("var_pop(current_price) AS price_variance"),
-        F.max(F.struct("fetched_at", "market_time_utc", "market_time_us", *PRICE_NAMES.values())).alias("last_fetched"),
+        F.struct(*(F.max_by(name, "fetch_order").alias(name) for name in tile)).alias("last_fetched"),
         *extra,
     )
 
@@ -131,7 +132,7 @@ def filled_closes(bars: DataFrame) -> DataFrame:
 def downsample(silver: DataFrame, width: int) -> DataFrame:
     """The first, last, lowest and highest tick of each pixel column, which draw the same line as all ticks."""
     ticks = materialize(silver.selectExpr("symbol", "market_timestamp_raw AS t", "current_price AS price"))
-    spans = materialize(ticks.groupBy("symbol").agg(F.min("t").alias("start"), F.max("t").alias("end")))
+    spans = ticks.groupBy("symbol").agg(F.min("t").alias("start"), F.max("t").alias("end"))
     bucket = F.expr(f"CAST({int(width)} * (t - start) DIV (end - start + 1) AS INT)")
     point = F.struct("t", "price")
     extremes = F.array(

@@ -21,7 +21,7 @@ from quotelake.operators.components import connected_groups
 from quotelake.operators.indicators import with_log_return
 from quotelake.operators.joins import lookup
 from quotelake.operators.ranking import top_rows
-from quotelake.session import materialize, task_count
+from quotelake.session import materialize, measured, task_count
 
 # Tasks carry this module's code, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -42,7 +42,7 @@ def correlated_groups(
     bars: DataFrame, threshold: float = 0.6, min_days: int = MIN_DAYS, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """Each symbol's group: all symbols that a chain of correlations of at least `threshold` leads to. Exact."""
-    series = _return_series(bars, min_days)
+    series, tiles = _return_series(bars, min_days, tile_size)
 
     def spanning_links(left: np.ndarray, right: np.ndarray, matrix: np.ndarray) -> pd.DataFrame:
         symbols, places = np.unique(np.concatenate([left, right]), return_inverse=True)
@@ -51,7 +51,6 @@ def correlated_groups(
         return pd.DataFrame({"symbol": symbols, "parent": symbols[least]}).query("symbol != parent")
 
     moving = series.where("moves")
-    tiles = _tiles_for(moving, tile_size)
     links = _compare(_one_bucket(moving, tiles), math.comb(tiles + 1, 2), min_days, spanning_links, "parent string")
     return connected_groups(series.select("symbol"), links)
 
@@ -68,8 +67,8 @@ def correlated_peers(
     def best_of_each(left: np.ndarray, right: np.ndarray, matrix: np.ndarray) -> pd.DataFrame:
         return pd.concat([_best(left, right, matrix, count), _best(right, left, matrix.T, count)])
 
-    moving = _return_series(bars, min_days).where("moves")
-    tiles = _tiles_for(moving, tile_size)
+    series, tiles = _return_series(bars, min_days, tile_size)
+    moving = series.where("moves")
     if tiles <= exact_tiles:
         bucketed, comparisons = _one_bucket(moving, tiles), math.comb(tiles + 1, 2)
     else:
@@ -79,10 +78,13 @@ def correlated_peers(
     return top_rows(once, ["symbol"], [F.desc("correlation"), "peer"], count).drop("place")
 
 
-def _return_series(bars: DataFrame, min_days: int) -> DataFrame:
-    """One row per symbol with enough returns. The arrays have one entry a day, so the calendar bounds them."""
+def _return_series(bars: DataFrame, min_days: int, tile_size: int) -> tuple[DataFrame, int]:
+    """One row per symbol with enough returns, and how many tiles those that move at all will fill.
+
+    The arrays have one entry a day, so the calendar bounds them.
+    """
     points = F.sort_array(F.collect_list(F.struct(F.unix_date("trade_date").alias("day"), "log_return")))
-    return materialize(
+    per_symbol = (
         with_log_return(bars)
         .where("log_return IS NOT NULL")
         .groupBy("symbol")
@@ -90,10 +92,8 @@ def _return_series(bars: DataFrame, min_days: int) -> DataFrame:
         .where(F.size("points") >= min_days)
         .selectExpr("symbol", "moves", "points.day AS days", "points.log_return AS returns")
     )
-
-
-def _tiles_for(series: DataFrame, tile_size: int) -> int:
-    return max(math.ceil(series.count() / tile_size), 1)
+    series, symbols = measured(per_symbol, moving=F.count_if("moves"))
+    return series, max(math.ceil(symbols["moving"] / tile_size), 1)
 
 
 def _one_bucket(series: DataFrame, tiles: int) -> DataFrame:
@@ -113,9 +113,9 @@ def _hashed_buckets(series: DataFrame, buckets: int, tile_size: int, min_days: i
     schema = "symbol string, days array<int>, returns array<double>, buckets array<bigint>"
     spread = series.drop("moves").repartition(task_count(series.sparkSession), "symbol")
     copies = materialize(spread.mapInPandas(assign, schema)).withColumn("bucket", F.explode("buckets")).drop("buckets")
-    sizes = materialize(copies.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("tiles")))
-    comparisons = sizes.selectExpr("coalesce(sum(tiles * (tiles + 1) DIV 2), 0)").first()[0]
-    return lookup(copies, sizes, "bucket", spread_by="symbol"), comparisons
+    sizes = copies.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    sizes, total = measured(sizes, comparisons=F.expr("coalesce(sum(tiles * (tiles + 1) DIV 2), 0)"))
+    return lookup(copies, sizes, "bucket", spread_by="symbol"), total["comparisons"]
 
 
 def _compare(bucketed: DataFrame, comparisons: int, min_days: int, digest: Digest, columns: str) -> DataFrame:

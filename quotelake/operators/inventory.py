@@ -7,7 +7,7 @@ from quotelake.functions.object_keys import key_folder
 from quotelake.operators.documents import ANY_OBJECT, NUMBER, spelled_as, with_object, with_readable
 from quotelake.operators.joins import lookup
 from quotelake.operators.loading import located
-from quotelake.session import materialize
+from quotelake.session import measured
 
 VALUE_CLASSES = ("nulls", "numbers", "quoted_numbers", "uncastable")
 
@@ -71,12 +71,11 @@ def field_profile(objects: DataFrame) -> DataFrame:
     )
     # Each document is counted under its first field, or under null if it is empty, so that one
     # pass gives the total too.
-    fields = materialize(
-        values.groupBy("field").agg(
-            F.count("*").alias("documents"),
-            *(F.count_if(F.col("class") == name).alias(name) for name in VALUE_CLASSES),
-            F.expr("count_if(coalesce(position, 0) = 0) AS leads"),
-        )
+    per_field = values.groupBy("field").agg(
+        F.count("*").alias("documents"),
+        *(F.count_if(F.col("class") == name).alias(name) for name in VALUE_CLASSES),
+        F.expr("count_if(coalesce(position, 0) = 0) AS leads"),
     )
-    missing = fields.agg(F.sum("leads")).scalar() - F.col("documents")
+    fields, total = measured(per_field, documents=F.sum("leads"))
+    missing = (total["documents"] or 0) - F.col("documents")
     return fields.where("field IS NOT NULL").select("field", "documents", *VALUE_CLASSES, missing.alias("missing"))

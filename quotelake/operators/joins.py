@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.session import materialize
+from quotelake.session import materialize, measured
 
 # Session settings, with their defaults: the largest lookup table that is broadcast, and how many
 # rows of one key a task takes when the table is larger.
@@ -20,11 +20,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: str, spread_by: str, how: str
 
     The table is measured first. If it is small it is broadcast and `rows` are not shuffled at all.
     Otherwise the busiest keys are salted by the column `spread_by`, each in proportion to its
-    rows. Either side may be read twice, so both should be stored or cheap.
+    rows. That reads `rows` twice, so they should be stored or cheap.
     """
     settings = rows.sparkSession.conf
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= int(settings.get(*BROADCAST_BYTES)):
+    table, size = measured(table, bytes=F.sum(F.octet_length(F.to_json(F.struct(*table.columns)))))
+    if (size["bytes"] or 0) <= int(settings.get(*BROADCAST_BYTES)):
         return rows.join(F.broadcast(table), on, how)
 
     tasks = F.ceil(F.count("*") / int(settings.get(*ROWS_PER_TASK)))

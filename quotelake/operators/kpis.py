@@ -11,7 +11,7 @@ from quotelake.operators.audits import PERCENTILE_ACCURACY
 from quotelake.operators.dates import date_list, distinct_days
 from quotelake.operators.quotes import RAW_KEY, fetch
 from quotelake.operators.ranking import first_row
-from quotelake.session import materialize
+from quotelake.session import measured
 
 _PRICES = ["current_price", "change_amount", "change_percent", "day_open", "day_high", "day_low", "prev_close"]
 TILE_COLUMNS = ["symbol", *_PRICES, "market_time_local", "as_of_time"]
@@ -22,9 +22,8 @@ STALE_AFTER_SECONDS = 4 * 86_400
 
 
 def history_rows(silver: DataFrame) -> DataFrame:
-    """Every quote as a KPI row."""
-    renamed = silver.withColumnsRenamed({"market_time_us": "market_time_local", "fetched_at": "as_of_time"})
-    return renamed.select(*HISTORY_COLUMNS, "trade_date")
+    """Every quote with the column names of a KPI row."""
+    return silver.withColumnsRenamed({"market_time_us": "market_time_local", "fetched_at": "as_of_time"})
 
 
 def last_fetched(silver: DataFrame) -> DataFrame:
@@ -87,7 +86,7 @@ def treechart(summary: DataFrame) -> DataFrame:
     mean = F.sum(F.col("ticks") * F.col("mean_price")).over(all_days) / F.sum("ticks").over(all_days)
     variance = F.expr("sum(ticks * (price_variance + power(mean_price - all_time_mean, 2))) / sum(ticks)")
     deviation = F.when(F.min("low") < F.max("high"), F.sqrt(variance)).otherwise(0.0)
-    symbols = materialize(
+    per_symbol = (
         summary.withColumn("all_time_mean", mean)
         .groupBy("symbol")
         .agg(
@@ -97,7 +96,8 @@ def treechart(summary: DataFrame) -> DataFrame:
             F.max("trade_date").alias("last_day"),
         )
     )
-    return symbols.where(F.col("last_day") == symbols.agg(F.max("last_day")).scalar()).drop("last_day")
+    symbols, market = measured(per_symbol, last_day=F.max(F.unix_date("last_day")))
+    return symbols.where(F.unix_date("last_day") == market["last_day"]).drop("last_day")
 
 
 def freshness(

@@ -12,7 +12,11 @@ ABSENT = "None"
 
 
 def _key_part(field: Column) -> Column:
-    return F.coalesce(field.cast("string"), F.lit(ABSENT))
+    """A JSON value as text, without quotes."""
+    text = field.cast("string")
+    # The cast would turn 17.0 into 17, which a load would then take for a time.
+    lost_its_point = F.schema_of_variant(field).rlike(r"\ADECIMAL\(([1-9]|1[0-8]),0")
+    return F.when(lost_its_point, F.concat(text, F.lit(".0"))).otherwise(F.coalesce(text, F.lit(ABSENT)))
 
 
 def with_object_key(messages: DataFrame) -> DataFrame:

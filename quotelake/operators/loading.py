@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.object_keys import key_folder, key_time
 from quotelake.operators.documents import with_quote
 from quotelake.operators.joins import lookup
-from quotelake.session import materialize
+from quotelake.session import measured
 
 
 def _cursor() -> Column:
@@ -37,7 +37,7 @@ def gate(objects: DataFrame, watchlist: DataFrame, cursors: DataFrame) -> DataFr
         .groupBy(F.col("folder").alias("symbol"))
         .agg(F.count("*").alias("objects"), F.max("object_time").alias("newest"))
     )
-    per_symbol = materialize(
+    per_symbol = (
         watchlist.join(cursors, "symbol", "left")
         .join(arrivals, "symbol", "left")
         .select(
@@ -46,7 +46,8 @@ def gate(objects: DataFrame, watchlist: DataFrame, cursors: DataFrame) -> DataFr
             F.coalesce("newest", _cursor()).alias("high_water"),
         )
     )
-    totalled = per_symbol.withColumn("total_new_objects", per_symbol.agg(F.sum("new_objects")).scalar())
+    per_symbol, total = measured(per_symbol, objects=F.sum("new_objects"))
+    totalled = per_symbol.withColumn("total_new_objects", F.lit(total["objects"]).cast("bigint"))
     return totalled.withColumn("run_models", F.col("total_new_objects") > 0)
 
 
@@ -85,11 +86,10 @@ def missed_objects(objects: DataFrame, watchlist: DataFrame, cursors: DataFrame,
     documents = with_quote(passed, "body").where("readable").drop("body", "last_ts")
     # Structs compare nulls as equal.
     identity = F.struct("symbol", "fetched_at", "t").alias("_identity")
-    documents = materialize(documents.select("*", identity))
+    documents, span = measured(documents.select("*", identity), first=F.min("fetched_at"), last=F.max("fetched_at"))
     # The lake keeps only recent objects, so most of the raw table need not be read.
-    first, last = documents.agg(F.min("fetched_at"), F.max("fetched_at")).first()
-    nearby = raw.where(F.col("fetched_at").isNull() | F.col("fetched_at").between(first, last))
+    nearby = raw.where(F.col("fetched_at").isNull() | F.col("fetched_at").between(span["first"], span["last"]))
     # Many rows on either side may share an identity, so identities are compared once and then looked up.
     loaded = nearby.select(identity).distinct()
     missing = documents.select("_identity").distinct().join(loaded, "_identity", "left_anti")
-    return lookup(documents, materialize(missing), "_identity", spread_by="object_key").drop("_identity")
+    return lookup(documents, missing, "_identity", spread_by="object_key").drop("_identity")

@@ -4,9 +4,10 @@ import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -50,6 +51,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize `rows`, and compute some numeric aggregates of them in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return stored, observation.get
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached while several actions use them. Lost blocks are recomputed."""

@@ -89,7 +89,8 @@ class DatedTable:
     """A Parquet table partitioned by the day or month of column `day` and clustered by `day` and `key`.
 
     A key never changes its day, so a merge only has to look at the days that its rows fall on.
-    Callers name those `days`; other partitions are neither read nor listed.
+    Callers name those `days`; other partitions are neither read nor listed. Rows that are read
+    from another such table are `clustered` already, and can be written without a shuffle.
     """
 
     location: Location
@@ -104,23 +105,29 @@ class DatedTable:
             return self._scan([self.location.path] if self.location.exists() else [])
         return self._scan(self._partitions_holding(days)).where(f"{self.day} IN ({date_list(days)})")
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, clustered: bool = False) -> None:
         """Write the table anew. Partitions without any of `rows` go too."""
         # With a folder per day, opening files is the work, however few bytes go into them.
         tasks = task_count(rows.sparkSession) if self.grain == "day" else None
-        self._write(rows, tasks, mode="overwrite", partitionOverwriteMode="static")
+        ranged = rows if clustered else self._in_ranges(rows, tasks)
+        self._write(ranged, mode="overwrite", partitionOverwriteMode="static")
+
+    def append(self, rows: DataFrame, clustered: bool = False) -> None:
+        """Add `rows`, whose keys must be new."""
+        self._swap_in_staged()
+        self._write(rows if clustered else self._in_ranges(rows), mode="append")
 
     def insert_missing(self, rows: DataFrame, days: Collection[date]) -> None:
         """Append those of `rows`, one per key, whose key is not stored yet. Stored rows never change."""
         self._swap_in_staged()
-        self._write(rows.join(self.read(days), list(self.key), "left_anti"), mode="append")
+        self.append(rows.join(self.read(days), list(self.key), "left_anti"))
 
     def upsert(self, rows: DataFrame, days: Collection[date], prefer: Order = ()) -> None:
         """Merge `rows`, one per key. The row that comes first by `prefer` stays, else the new one."""
         self._swap_in_staged()
         partitions = self._partitions_holding(days)
         if not partitions:
-            self._write(rows, mode="append")
+            self.append(rows)
             return
         stored = self._scan(partitions).withColumn("_stored", F.lit(True))
         both = stored.unionByName(_declared(rows, self.schema).withColumn("_stored", F.lit(False)))
@@ -136,6 +143,10 @@ class DatedTable:
     def _partition(self) -> str:
         return self.day if self.grain == "day" else "month"
 
+    @property
+    def _order(self) -> list[str]:
+        return list(dict.fromkeys([self.day, *self.key]))
+
     @property
     def _staged(self) -> Table:
         return Table(self.location / "_rewrite/rows", self.schema)
@@ -156,7 +167,7 @@ class DatedTable:
 
     def _swap_in_staged(self) -> None:
         if self._swap_due.get():
-            self._write(self._staged.read(), mode="overwrite", partitionOverwriteMode="dynamic")
+            self._write(self._in_ranges(self._staged.read()), mode="overwrite", partitionOverwriteMode="dynamic")
             self._swap_due.set(None)
 
     def _partitions_holding(self, days: Collection[date]) -> list[str]:
@@ -170,14 +181,15 @@ class DatedTable:
         rows = scan(self.location.spark, self.schema, paths, basePath=self.location.path)
         return _declared(rows, self.schema)
 
-    def _write(self, rows: DataFrame, tasks: int | None = None, **options: str) -> None:
+    def _in_ranges(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
         """Ranges of day and key fill tasks evenly, even if one day or symbol holds most rows."""
-        order = list(dict.fromkeys([self.day, *self.key]))
-        rows = _declared(rows, self.schema)
-        ranged = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+        return rows.repartitionByRange(tasks, *self._order) if tasks else rows.repartitionByRange(*self._order)
+
+    def _write(self, rows: DataFrame, **options: str) -> None:
+        rows, order = _declared(rows, self.schema), self._order
         if self.grain == "month":
-            ranged, order = ranged.withColumn("month", F.trunc(self.day, "month")), ["month", *order]
-        _writer(ranged.sortWithinPartitions(*order)).partitionBy(self._partition).save(self.location.path, **options)
+            rows, order = rows.withColumn("month", F.trunc(self.day, "month")), ["month", *order]
+        _writer(rows.sortWithinPartitions(*order)).partitionBy(self._partition).save(self.location.path, **options)
 
 
 @dataclass(frozen=True)

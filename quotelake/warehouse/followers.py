@@ -1,6 +1,8 @@
-"""Tables that follow silver run by run, in batch and in streams alike.
+"""Followers: the tables that are kept in step with silver, in batch and in streams alike.
 
-A follower is given all stored quotes of the days that changed, with `is_new` on those just added.
+After a full refresh, silver calls each follower's `rebuild` with all its quotes. After any other
+run it calls `follow` with all quotes of the days that changed, since a bar needs its old quotes
+too. After a stop, a call comes again with the same `run`.
 """
 
 from collections.abc import Callable, Collection
@@ -8,7 +10,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.operators import bars, kpis, signals
@@ -30,7 +32,7 @@ DAILY_SUMMARY = (
 )
 KPI_HISTORY = (
     f"symbol string, {NAMED_PRICES}, market_time_local timestamp_ntz, market_time_utc timestamp, "
-    "as_of_time timestamp, trade_date date"
+    "as_of_time timestamp, trade_date date, run bigint"
 )
 PRICE_ALERTS = (
     "symbol string, trade_date date, direction string, arrival_seq bigint, price double, "
@@ -38,18 +40,45 @@ PRICE_ALERTS = (
 )
 
 
+def is_new(run: int) -> Column:
+    """Whether a stored row was added by `run`, the one in progress."""
+    return F.col("run") >= run
+
+
+@dataclass(frozen=True)
+class RowPerQuote:
+    """A table with the one row that `derive` makes of each quote.
+
+    The rows come from silver's files already in order, and a new quote's key can be here only if
+    its run is being repeated. So they are normally appended without a join or a shuffle.
+    """
+
+    table: DatedTable
+    derive: Callable[[DataFrame], DataFrame]
+
+    def rebuild(self, quotes: DataFrame, run: int) -> None:
+        self.table.replace(self.derive(quotes), clustered=True)
+
+    def follow(self, quotes: DataFrame, run: int, days: Collection[date]) -> None:
+        rows = self.derive(quotes.where(is_new(run)))
+        if self.table.read(days).where(is_new(run)).count():
+            self.table.insert_missing(rows, days)
+        else:
+            self.table.append(rows, clustered=True)
+
+
 @dataclass(frozen=True)
-class InsertOnly:
+class FirstPerKey:
     """A table that gains the rows which `derive` makes of the new quotes, unless it has their key."""
 
     table: DatedTable
     derive: Callable[[DataFrame], DataFrame]
 
-    def rebuild(self, quotes: DataFrame) -> None:
+    def rebuild(self, quotes: DataFrame, run: int) -> None:
         self.table.replace(self.derive(quotes))
 
-    def follow(self, quotes: DataFrame, days: Collection[date]) -> None:
-        self.table.insert_missing(self.derive(quotes.where("is_new")), days)
+    def follow(self, quotes: DataFrame, run: int, days: Collection[date]) -> None:
+        self.table.insert_missing(self.derive(quotes.where(is_new(run))), days)
 
 
 @dataclass(frozen=True)
@@ -59,22 +88,22 @@ class TouchedBars:
     table: DatedTable
     aggregate: Callable[..., DataFrame]
 
-    def rebuild(self, quotes: DataFrame) -> None:
-        self.table.replace(self._bars(quotes))
+    def rebuild(self, quotes: DataFrame, run: int) -> None:
+        self.table.replace(self._bars(quotes, run))
 
-    def follow(self, quotes: DataFrame, days: Collection[date]) -> None:
-        self.table.upsert(self._bars(quotes).where("new_quotes > 0"), days)
+    def follow(self, quotes: DataFrame, run: int, days: Collection[date]) -> None:
+        self.table.upsert(self._bars(quotes, run).where("new_quotes > 0"), days)
 
     def touched_by(self, run: int) -> DataFrame:
         """The bars that `run` touched last, each marked `inserted` or `updated`."""
         action = F.when(F.col("ticks") > F.col("new_quotes"), "updated").otherwise("inserted")
         return self.table.read().where(F.col("run") == run).withColumn("action", action)
 
-    def _bars(self, quotes: DataFrame) -> DataFrame:
-        return self.aggregate(quotes, F.count_if("is_new").alias("new_quotes"), F.max("run").alias("run"))
+    def _bars(self, quotes: DataFrame, run: int) -> DataFrame:
+        return self.aggregate(quotes, F.count_if(is_new(run)).alias("new_quotes"), F.max("run").alias("run"))
 
 
-Follower = InsertOnly | TouchedBars
+Follower = RowPerQuote | FirstPerKey | TouchedBars
 
 
 def daily_bars(root: Location, grain: Grain = "day") -> TouchedBars:
@@ -90,10 +119,10 @@ def daily_summary(root: Location, grain: Grain = "day") -> TouchedBars:
     return TouchedBars(DatedTable(root / "daily_summary", DAILY_SUMMARY, DAILY_KEY, grain), bars.daily_summary)
 
 
-def kpi_history(root: Location, grain: Grain = "day") -> InsertOnly:
-    return InsertOnly(DatedTable(root / "gold_kpi_history", KPI_HISTORY, kpis.HISTORY_KEY, grain), kpis.history_rows)
+def kpi_history(root: Location, grain: Grain = "day") -> RowPerQuote:
+    return RowPerQuote(DatedTable(root / "gold_kpi_history", KPI_HISTORY, kpis.HISTORY_KEY, grain), kpis.history_rows)
 
 
-def price_alerts(root: Location, percent: float = 2.0, grain: Grain = "day") -> InsertOnly:
+def price_alerts(root: Location, percent: float = 2.0, grain: Grain = "day") -> FirstPerKey:
     table = DatedTable(root / "price_alerts", PRICE_ALERTS, [*DAILY_KEY, "direction"], grain)
-    return InsertOnly(table, partial(signals.price_alerts, percent=percent))
+    return FirstPerKey(table, partial(signals.price_alerts, percent=percent))

@@ -15,7 +15,7 @@ from quotelake.schemas import NAMED_PRICES
 from quotelake.session import side_by_side
 from quotelake.sources.files import Bookmark, Location
 from quotelake.sources.tables import DatedTable, Grain
-from quotelake.warehouse.followers import Follower
+from quotelake.warehouse.followers import Follower, is_new
 
 SILVER = (
     f"symbol string, {NAMED_PRICES}, market_timestamp_raw bigint, "
@@ -56,7 +56,7 @@ class Silver:
             lambda: self.table.replace(_added_by(run, silver_quotes(raw, self.zone))),
             lambda: self._invalid.replace(self._invalid_fetches(raw)),
         )
-        side_by_side(self._spark, *(partial(each.rebuild, self._quotes(run)) for each in self._followers))
+        side_by_side(self._spark, *(partial(each.rebuild, self.table.read(), run) for each in self._followers))
         self._runs_done.set(run)
 
     def merge(self, new_raw: DataFrame) -> None:
@@ -92,15 +92,11 @@ class Silver:
     def _invalid_fetches(self, raw: DataFrame) -> DataFrame:
         return newest_fetches(raw.where(~is_valid())).withColumn("trade_date", market_date("t", self.zone))
 
-    def _quotes(self, run: int, days: Collection[date] | None = None) -> DataFrame:
-        """The stored quotes as followers take them."""
-        return self.table.read(days).withColumn("is_new", F.col("run") >= run)
-
     def _finish(self, run: int, days: Collection[date]) -> None:
         """Let the followers catch up on those of `days` that have really gained a quote."""
-        if self._followers and (changed := distinct_days(self._quotes(run, days).where("is_new"), "trade_date")):
-            quotes = self._quotes(run, changed)
-            side_by_side(self._spark, *(partial(each.follow, quotes, changed) for each in self._followers))
+        if self._followers and (changed := distinct_days(self.table.read(days).where(is_new(run)), "trade_date")):
+            quotes = self.table.read(changed)
+            side_by_side(self._spark, *(partial(each.follow, quotes, run, changed) for each in self._followers))
         self._runs_done.set(run)
 
 

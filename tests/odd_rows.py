@@ -43,6 +43,7 @@ _DOCUMENTS = [
     document("TIE", NOON + 1, "3.5", fetched_at=str(NOON + 2), dp="-7"),
     document("TIE", NOON - 3 * DAY, 4.0, without=["fetched_at"]),
     document("TIE", NOON + 5, False, fetched_at=None),
+    document("TIE", NOON + 7, 7.0, fetched_at=float(NOON)),
     document("TIE/inner", NOON + 6),
     document("FOLD", NOON, meta={"c": 99, "symbol": "X"}, C=7).replace(", ", ",\n"),
     document(None, NOON),

@@ -18,6 +18,9 @@ def test_a_message_lands_under_its_symbol_and_fetch_second_with_its_body_unchang
     expected = {
         "AAA/7.json": document(fetched_at=7, extra={"symbol": "X"}).replace(", ", ",\n"),
         "a b /8.json": document("a b ", fetched_at="8"),
+        "AAA/7.0.json": document(fetched_at=7.0),
+        "AAA/1700.0.json": document(fetched_at=1700.0),
+        "2.5/false.json": document(2.5, fetched_at=False),
         "AAA/None.json": document(fetched_at=None),
         f"AAA/{NOON}.json": document(t=1, without=["fetched_at"]),
         "None/9.json": document(None, 9),

@@ -32,7 +32,7 @@ def test_a_rejected_quote_enters_only_through_a_fetch_newer_than_the_invalid_one
     assert rows_of(silver.table.read(), "current_price") == [(2,)]
 
 
-@pytest.mark.parametrize("stopped", [followers.InsertOnly, followers.TouchedBars])
+@pytest.mark.parametrize("stopped", [followers.RowPerQuote, followers.TouchedBars])
 def test_followers_catch_up_after_a_stop_and_only_touched_bars_change(spark, root, stopped):
     history, bars = followers.kpi_history(root), followers.daily_bars(root)
     silver = Silver(root, [history, bars], "day")
