@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake import schemas
 from quotelake.functions.clock import MARKET_ZONE
 from quotelake.operators.dates import days_between
+from quotelake.operators.quotes import as_raw
 from quotelake.plans.catalog import JOBS
 from quotelake.session import new_session
 from quotelake.sources.files import Location
@@ -63,8 +64,8 @@ def _land(spark: SparkSession, args: Arguments) -> None:
 
 def _adopt(spark: SparkSession, args: Arguments) -> None:
     """start a store from an existing raw table and its cursors"""
-    cursors, raw = scan(spark, schemas.LOAD_CURSORS, [args.cursors]), scan(spark, schemas.RAW_QUOTES, [args.raw])
-    _warehouse(spark, args).adopt(cursors, raw)
+    raw = as_raw(spark.read.parquet(args.raw), strict=not args.lenient)
+    _warehouse(spark, args).adopt(scan(spark, schemas.LOAD_CURSORS, [args.cursors]), raw)
 
 
 def _cycle(spark: SparkSession, args: Arguments) -> Load | None:
@@ -167,8 +168,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_publish, topic).add_argument("polls", help="Parquet table of vendor answers")
     command(_land, store, topic)
     adopt = command(_adopt, store)
-    adopt.add_argument("raw", help="Parquet table of raw quotes")
+    adopt.add_argument("raw", help="Parquet table with the quote fields, as numbers or as text")
     adopt.add_argument("cursors", help="Parquet table of load cursors")
+    adopt.add_argument("--lenient", action="store_true", help="take values that are no numbers as null, not as errors")
     command(_cycle, store, listed, bucket)
     command(_serve, store, topic, listed).add_argument("--every", default=Schedule.load_every, help="cycle interval")
     command(_backfill, store, listed, bucket)

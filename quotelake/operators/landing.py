@@ -20,7 +20,7 @@ def _key_part(field: Column) -> Column:
 
 
 def with_object_key(messages: DataFrame) -> DataFrame:
-    """Add the `object_key` that each message lands under; null if it is not one JSON object.
+    """Add the `folder` and `object_key` that each message lands under; null if it is not one JSON object.
 
     A message without `fetched_at` is filed under the second it was sent, so that a replay gives
     the same key. Its body is never changed.
@@ -28,15 +28,18 @@ def with_object_key(messages: DataFrame) -> DataFrame:
     document = F.col("document")
     sent = F.unix_seconds("sent_at").cast("string")
     second = F.when(document["fetched_at"].isNull(), sent).otherwise(_key_part(document["fetched_at"]))
-    key = F.when(document.isNotNull(), object_key(_key_part(document["symbol"]), second))
-    parsed = with_object(messages, "payload", STAMPS)
-    return parsed.withColumn("object_key", key).drop("document")
+    return (
+        with_object(messages, "payload", STAMPS)
+        .withColumn("folder", F.when(document.isNotNull(), _key_part(document["symbol"])))
+        .withColumn("object_key", object_key(F.col("folder"), second))
+        .drop("document")
+    )
 
 
 def as_objects(keyed_messages: DataFrame) -> DataFrame:
     """The messages that have a key, as writes of lake objects."""
-    return keyed_messages.where(F.col("object_key").isNotNull()).select(
-        "object_key", F.col("sent_at").alias("modified_at"), F.col("payload").alias("body"), "msg_offset"
+    return keyed_messages.where("object_key IS NOT NULL").selectExpr(
+        "object_key", "sent_at AS modified_at", "payload AS body", "folder", "msg_offset"
     )
 
 

@@ -15,8 +15,12 @@ def _cursor() -> Column:
 
 
 def located(objects: DataFrame) -> DataFrame:
-    """Add the `folder` and `object_time` that each object's key names."""
-    return objects.withColumns({"folder": key_folder(), "object_time": key_time()})
+    """Add the `object_time` that each object's key names, and its `folder` unless that is known.
+
+    A lake that has landed the objects itself knows it, even for a symbol with a slash, such as `BTC/USD`.
+    """
+    filed = objects if "folder" in objects.columns else objects.withColumn("folder", key_folder())
+    return filed.withColumn("object_time", key_time())
 
 
 def _listed_objects(objects: DataFrame, listed_cursors: DataFrame) -> DataFrame:
@@ -52,13 +56,13 @@ def gate(objects: DataFrame, watchlist: DataFrame, cursors: DataFrame) -> DataFr
 
 
 def advanced_cursors(cursors: DataFrame, loaded: DataFrame, unreadable: DataFrame) -> DataFrame:
-    """All cursors after a load, given the keys of the objects loaded and of those set aside.
+    """All cursors after a load, given the key and folder of the objects loaded and of those set aside.
 
     A symbol advances only if it loaded something beyond its cursor. It then moves past its
     unreadable objects too, so that they are not tried again.
     """
-    attempts = loaded.select("object_key", F.lit(True).alias("loaded")).unionByName(
-        unreadable.select("object_key", F.lit(False).alias("loaded"))
+    attempts = loaded.selectExpr("object_key", "folder", "true AS loaded").unionByName(
+        unreadable.selectExpr("object_key", "folder", "false AS loaded")
     )
     marks = (
         located(attempts)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.clock import MARKET_ZONE, clock_date, clock_second, clock_time, tick_order
 from quotelake.functions.validation import NULL_KEY, first_fault, has_key, is_valid
 from quotelake.operators.ranking import first_row
-from quotelake.schemas import PRICE_NAMES
+from quotelake.schemas import PRICE_NAMES, QUOTE_TYPES
 
 # Raw column and its name in the bronze layer.
 BRONZE_NAMES = {**PRICE_NAMES, "t": "market_timestamp", "symbol": "symbol", "fetched_at": "fetched_at"}
@@ -31,6 +31,19 @@ def fetch(*columns: Column | str) -> Column:
     return F.struct("fetched_at", "arrival_seq", *columns)
 
 
+def as_raw(exported: DataFrame, strict: bool = True) -> DataFrame:
+    """Quote fields from another system as raw rows, even if they were kept as text there.
+
+    A value that is no number is an error or, unless `strict`, a null. Rows without an arrival
+    number and load time get them now, so the result must be stored before it is used.
+    """
+    cast = "CAST" if strict else "TRY_CAST"
+    defaults = {"arrival_seq": F.monotonically_increasing_id(), "loaded_at": F.current_timestamp()}
+    stamped = exported.select("*", *(now.alias(name) for name, now in defaults.items() if name not in exported.columns))
+    types = {"arrival_seq": "bigint", **QUOTE_TYPES, "loaded_at": "timestamp"}
+    return stamped.selectExpr(*(f"{cast}({name} AS {kind}) AS {name}" for name, kind in types.items()))
+
+
 def bronze_quotes(raw: DataFrame) -> DataFrame:
     """The raw rows under readable names, values unchanged."""
     return raw.select(*(F.col(field).alias(name) for field, name in BRONZE_NAMES.items()))
@@ -42,7 +55,7 @@ def typed_quotes(raw: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
     local = {"market_time_us": clock_time(clock), "trade_date": clock_date(clock)}
     return raw.withColumns({**local, "tick_order": tick_order(clock, F.col("t"))}).selectExpr(
         "symbol",
-        *(f"CAST({field} AS DOUBLE) AS {name}" for field, name in PRICE_NAMES.items()),
+        *(f"{field} AS {name}" for field, name in PRICE_NAMES.items()),
         "t AS market_timestamp_raw",
         "timestamp_seconds(t) AS market_time_utc",
         "market_time_us",

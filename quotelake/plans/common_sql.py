@@ -79,10 +79,10 @@ def decoded(rows: str, text: str) -> str:
     FROM (SELECT *, if({is_object(text)}, try_cast({text} AS JSON), NULL) AS doc FROM {rows})"""
 
 
-def located(lake: str) -> str:
+def located(lake: str, folder: str = "split_part(object_key, '/', 1)") -> str:
     """The decoded objects of `lake`, with the `folder` and `object_time` of their keys."""
     return f"""
-    SELECT *, split_part(object_key, '/', 1) AS folder,
+    SELECT *, {folder} AS folder,
         try_cast(regexp_extract(replace(split_part(object_key, '/', -1), '.json', ''), '^[0-9]{{1,18}}$') AS BIGINT)
             AS object_time
     FROM ({decoded(lake, "body")})"""

@@ -47,11 +47,11 @@ CYCLE_REPORT = f"WITH {OBJECTS}, {_cycle_report('object_key')}"
 LIVE_CYCLE_REPORT = f"""
 WITH {MESSAGES},
 lake AS (
-    SELECT object_key, payload AS body, msg_offset FROM landed
+    SELECT object_key, payload AS body, msg_offset, coalesce(doc ->> 'symbol', 'None') AS owner FROM landed
     UNION ALL
-    SELECT object_key, body, NULL FROM lake_objects ANTI JOIN landed USING (object_key)
+    SELECT object_key, body, NULL, split_part(object_key, '/', 1) FROM lake_objects ANTI JOIN landed USING (object_key)
 ),
-new_objects AS ({beyond_cursors(f"({located('lake')})")}),
+new_objects AS ({beyond_cursors(f"({located('lake', 'owner')})")}),
 {_cycle_report("msg_offset NULLS FIRST, object_key")}
 """
 

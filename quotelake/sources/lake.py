@@ -13,7 +13,8 @@ from quotelake.session import cached, side_by_side
 from quotelake.sources.files import Bookmark, Location
 from quotelake.sources.tables import Batches, scan
 
-DOCUMENTS = f"{LAKE_OBJECTS}, msg_offset bigint, symbol string"
+# `folder` is the exact symbol that an object is filed under; `symbol` is the name of its directory.
+DOCUMENTS = f"{LAKE_OBJECTS}, folder string, msg_offset bigint, symbol string"
 
 
 class Lake:
@@ -21,29 +22,30 @@ class Lake:
 
     A landing holds each of its keys once. It only adds files, so its cost does not grow with the
     lake; when a key comes again in another landing, readers get its last write. In a landing of
-    more than `max_folders` symbols they share that many folders by hash, which keeps the files
-    few and large.
+    more than `max_directories` symbols they share that many directories by hash, which keeps the
+    files few and large.
     """
 
-    def __init__(self, root: Location, max_folders: int = 64):
+    def __init__(self, root: Location, max_directories: int = 64):
         self._documents = Batches(root / "documents", DOCUMENTS, "json", split_by=["symbol"])
         self._unreadable = Batches(root / "unreadable", TOPIC_MESSAGES)
         self._last_landed = Bookmark(root / "last_landed")
-        self._max_folders = max_folders
+        self._max_directories = max_directories
 
     def adopt(self, objects: DataFrame) -> None:
         """Start from the objects of another store. Any message replaces an adopted object of its key."""
-        symbols = objects.agg(F.approx_count_distinct(key_folder())).first()[0]
-        self._write(0, objects.withColumn("msg_offset", F.lit(None).cast("bigint")), symbols)
+        filed = objects.withColumns({"folder": key_folder(), "msg_offset": F.lit(None).cast("bigint")})
+        self._write(0, filed, symbols=filed.agg(F.approx_count_distinct("folder")).first()[0])
 
     def land(self, messages: DataFrame) -> None:
         """Land the messages that are JSON objects and set the others aside. Repeats change nothing."""
         with cached(with_object_key(messages)) as keyed:
             batch = keyed.agg(
                 F.sum(F.xxhash64("msg_offset", "sent_at").cast("decimal(20)")).alias("fingerprint"),
-                F.approx_count_distinct(key_folder()).alias("symbols"),
+                F.approx_count_distinct("folder").alias("symbols"),
                 F.count_if(F.col("object_key").isNull()).alias("unreadable"),
             ).first()
+            # Nothing has come, or a restarted stream repeats its last batch.
             if batch.fingerprint in (None, self._last_landed.get()):
                 return
             writes = []
@@ -61,13 +63,13 @@ class Lake:
         return self._documents.numbers(after)
 
     def objects(self, landings: Collection[int] | None = None, symbol: str | None = None) -> DataFrame:
-        """One row per key, from all landings or some. For one `symbol`, only its folders are read."""
+        """One row per key, from all landings or some. For one `symbol`, only its directories are read."""
         landings = self.landings() if landings is None else landings
         documents = self._documents.read(landings)
         if symbol is not None:
             name = F.lit(symbol)
-            in_its_folders = F.col("symbol").isin(directory_name(name), self._shared_folder(name))
-            documents = documents.where(in_its_folders & (key_folder() == name))
+            in_its_directories = F.col("symbol").isin(directory_name(name), self._shared_directory(name))
+            documents = documents.where(in_its_directories & (F.col("folder") == name))
         writes = documents.drop("symbol", "batch")
         return last_writes(writes) if len(landings) > 1 else writes
 
@@ -75,13 +77,14 @@ class Lake:
         """The messages that were set aside, text unchanged."""
         return self._unreadable.read().drop("batch").distinct()
 
-    def _shared_folder(self, symbol: Column) -> Column:
-        return F.concat(F.lit("~"), F.pmod(F.xxhash64(symbol), F.lit(self._max_folders)).cast("string"))
+    def _shared_directory(self, symbol: Column) -> Column:
+        return F.concat(F.lit("~"), F.pmod(F.xxhash64(symbol), F.lit(self._max_directories)).cast("string"))
 
     def _write(self, landing: int, objects: DataFrame, symbols: int) -> None:
-        folder = directory_name if symbols <= self._max_folders else self._shared_folder
-        # Rebalancing gives a small folder one file, and splits a busy symbol's over many tasks.
-        self._documents.add(landing, objects.withColumn("symbol", folder(key_folder())).hint("rebalance", "symbol"))
+        directory = directory_name if symbols <= self._max_directories else self._shared_directory
+        placed = objects.withColumn("symbol", directory(F.col("folder")))
+        # Rebalancing gives a small directory one file, and splits a busy symbol's over many tasks.
+        self._documents.add(landing, placed.hint("rebalance", "symbol"))
 
 
 class Archive:

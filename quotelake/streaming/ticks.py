@@ -25,7 +25,7 @@ LIVE_TILES = (
 )
 
 
-def _as_raw(messages: DataFrame) -> DataFrame:
+def _decoded(messages: DataFrame) -> DataFrame:
     """Messages with the columns of raw rows. They arrive in the order of their offsets."""
     return with_quote(spread(messages), "payload").withColumn("arrival_seq", F.col("msg_offset"))
 
@@ -43,7 +43,7 @@ class SilverStream(StreamJob):
         self._set_aside = Batches(root / "rejected_messages", f"{TOPIC_MESSAGES}, reason string")
 
     def process(self, batch: DataFrame, number: int) -> None:
-        judged = _as_raw(batch).withColumn("reason", F.when(F.col("readable"), first_fault()).otherwise("unreadable"))
+        judged = _decoded(batch).withColumn("reason", F.when(F.col("readable"), first_fault()).otherwise("unreadable"))
         with cached(judged.withColumn("payload", F.expr("IF(reason IS NULL, NULL, payload)"))) as rows:
             ticks = rows.where("reason IS NULL")
             days = distinct_days(ticks, market_date("t", self.silver.zone))
@@ -66,4 +66,4 @@ class LiveTiles(StreamJob):
         self.table = VersionedTable(root / "live_tiles", LIVE_TILES)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        self.table.write(number, live_tiles(self.table.read(before=number), valid_quotes(_as_raw(batch))))
+        self.table.write(number, live_tiles(self.table.read(before=number), valid_quotes(_decoded(batch))))

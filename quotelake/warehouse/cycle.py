@@ -1,5 +1,6 @@
 """The load cycle: append new lake objects, advance the cursors and, if anything was new, refresh the models."""
 
+import logging
 from collections.abc import Collection
 from datetime import date
 
@@ -7,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import MARKET_ZONE
-from quotelake.session import side_by_side
 from quotelake.sources.files import Bookmark, Location
 from quotelake.sources.lake import Lake
 from quotelake.sources.tables import Grain
@@ -15,6 +15,8 @@ from quotelake.warehouse.lease import exclusive
 from quotelake.warehouse.loader import Load, Loader
 from quotelake.warehouse.models import Models
 
+log = logging.getLogger(__name__)
+
 
 class Warehouse:
     """The raw table, the cursors and all models under one `root`.
@@ -37,9 +39,8 @@ class Warehouse:
         with exclusive(self._lease):
             if self._merged.get() is not None or self.loader.raw.numbers(after=0):
                 raise ValueError(f"{self._root.path} is in use already")
-            steps = lambda: self.loader.adopt(cursors, raw), lambda: self.models.silver.merge(raw)
-            side_by_side(self._root.spark, *steps)
-            self._merged.set(0)
+            self.loader.adopt(cursors, raw)
+            self._merge_new_batches()
 
     def run_cycle(self, objects: DataFrame, watchlist: DataFrame) -> Load:
         """One cycle for all symbols, over a listing of lake objects."""
@@ -79,15 +80,23 @@ class Warehouse:
             self.models.silver.compact(days)
 
     def _refresh_models(self) -> None:
-        raw = self.loader.raw
+        """Do whatever the models are behind on. With nothing new, that starts no Spark job."""
         if self._rebuild_due.get():
-            self._published.set(None)
-            self.models.silver.refresh(raw.read())
-            self._merged.set(max(raw.numbers(), default=None))
-            self._rebuild_due.set(None)
-        if unmerged := raw.numbers(after=self._merged.get()):
-            self.models.silver.merge(raw.read(unmerged))
-            self._merged.set(unmerged[-1])
-        if unpublished := raw.numbers(after=self._published.get()):
+            self._rebuild_silver()
+        self._merge_new_batches()
+        if unpublished := self.loader.raw.numbers(after=self._published.get()):
             self.models.publish()
             self._published.set(unpublished[-1])
+            log.info("gold covers the raw table up to batch %d", unpublished[-1])
+
+    def _rebuild_silver(self) -> None:
+        self._published.set(None)
+        self.models.silver.refresh(self.loader.raw.read())
+        self._merged.set(max(self.loader.raw.numbers(), default=None))
+        self._rebuild_due.set(None)
+
+    def _merge_new_batches(self) -> None:
+        if unmerged := self.loader.raw.numbers(after=self._merged.get()):
+            self.models.silver.merge(self.loader.raw.read(unmerged))
+            self._merged.set(unmerged[-1])
+            log.info("silver covers the raw table up to batch %d", unmerged[-1])

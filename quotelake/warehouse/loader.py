@@ -16,6 +16,10 @@ from quotelake.sources.tables import Batches, Table, VersionedTable
 
 log = logging.getLogger(__name__)
 
+# A raw row remembers the object that it came from; an adopted row has none.
+LOADED_QUOTES = f"{RAW_QUOTES}, object_key string, folder string"
+UNREADABLE_OBJECTS = f"{LAKE_OBJECTS}, folder string"
+
 # A load is written by all cores, as long as that keeps the rows of a file within these bounds.
 _FEWEST_ROWS_PER_FILE = 50_000
 _MOST_ROWS_PER_FILE = 2_000_000
@@ -39,15 +43,15 @@ class Loader:
     """
 
     def __init__(self, root: Location):
-        self.raw = Batches(root / "raw_quotes", f"{RAW_QUOTES}, object_key string")
+        self.raw = Batches(root / "raw_quotes", LOADED_QUOTES)
         self.cursors = VersionedTable(root / "load_cursors", LOAD_CURSORS)
-        self.unreadable = Batches(root / "unreadable_objects", LAKE_OBJECTS)
+        self.unreadable = Batches(root / "unreadable_objects", UNREADABLE_OBJECTS)
         self._last_arrival = Bookmark(root / "last_arrival_seq")
 
     def adopt(self, cursors: DataFrame, raw: DataFrame | None = None) -> None:
         """Start from the cursors and, if given, the raw rows of another store."""
         if raw is not None:
-            self.raw.add(0, raw.withColumn("object_key", F.lit(None).cast("string")))
+            self.raw.add(0, raw.withColumns(dict.fromkeys(["object_key", "folder"], F.lit(None).cast("string"))))
         self.cursors.write(0, cursors)
 
     def load(self, objects: DataFrame, watchlist: DataFrame, run: int | None = None) -> Load:
@@ -65,8 +69,7 @@ class Loader:
 
     def advance_cursors(self) -> None:
         """The second half of `load`: move the cursors past the batches that they do not cover yet."""
-        covered = self.cursors.version() or 0
-        if pending := [number for number in self.raw.numbers() if number > covered]:
+        if pending := self.raw.numbers(after=self.cursors.version() or 0):
             advanced = advanced_cursors(self.cursors.read(), self.raw.read(pending), self.unreadable.read(pending))
             self.cursors.write(pending[-1], advanced)
 
@@ -80,7 +83,7 @@ class Loader:
             counts = documents.selectExpr("count_if(readable)", "count_if(NOT readable)").first()
             load = Load(run or self.raw.next_number(), *counts)
             if load.unreadable:
-                Table(self.unreadable.folder(load.run), LAKE_OBJECTS).replace(documents.where("NOT readable"))
+                Table(self.unreadable.folder(load.run), UNREADABLE_OBJECTS).replace(documents.where("NOT readable"))
             if load.loaded or load.unreadable:
                 self.raw.add(load.run, self._stamped(documents.where("readable"), load.loaded))
         log.info("run %d loaded %d objects and set %d aside", load.run, load.loaded, load.unreadable)

@@ -45,6 +45,7 @@ _DOCUMENTS = [
     document("TIE", NOON + 5, False, fetched_at=None),
     document("TIE", NOON + 7, 7.0, fetched_at=float(NOON)),
     document("TIE/inner", NOON + 6),
+    document("BTC/USD", NOON),
     document("FOLD", NOON, meta={"c": 99, "symbol": "X"}, C=7).replace(", ", ",\n"),
     document(None, NOON),
     document(7, NOON),
@@ -96,7 +97,7 @@ ODD_ROWS = {
         for m, status in enumerate([200, 399, 400, 429, None])
     ],
     "load_cursors": [{"symbol": "TIE", "last_ts": _IN_LAKE + 2}, {"symbol": "GONE", "last_ts": 5}],
-    "watchlist": [{"symbol": symbol} for symbol in ("TIE", "FOLD", "HELD", "SILENT")],
+    "watchlist": [{"symbol": symbol} for symbol in ("TIE", "FOLD", "HELD", "SILENT", "BTC/USD")],
 }
 
 

@@ -47,9 +47,9 @@ def test_the_greatest_offset_wins_in_any_order_of_landings_and_a_replay_changes_
     assert rows_of(lake.objects(), "msg_offset", "body") == [(None, "kept"), (6, document(c=6))]
 
 
-@pytest.mark.parametrize(("max_folders", "folders"), [(64, 12), (3, 3)])
-def test_documents_are_split_by_symbol_and_one_symbol_is_read_from_its_folder_alone(spark, root, max_folders, folders):
-    lake = Lake(root, max_folders)
+@pytest.mark.parametrize(("limit", "folders"), [(64, 12), (3, 3)])
+def test_documents_are_split_by_symbol_and_one_symbol_is_read_from_its_folder_alone(spark, root, limit, folders):
+    lake = Lake(root, max_directories=limit)
     lake.land(messages(spark, {number: document(f"S{number}") for number in range(12)}))
     files = list(Path(root.path).glob("documents/batch=1/symbol=*/*.json"))
     assert len(files) == folders

@@ -6,7 +6,8 @@ from datetime import date, datetime
 import pytest
 
 from quotelake.operators import bars, kpis
-from quotelake.operators.quotes import first_valid_quotes, rejected_quotes, silver_quotes
+from quotelake.operators.quotes import as_raw, first_valid_quotes, rejected_quotes, silver_quotes
+from quotelake.schemas import QUOTE_TYPES
 from tests.builders import DAY, NOON, bars_table, day, instant, new_york, quote, raw_table, rows_of, silver_table
 
 
@@ -33,6 +34,19 @@ def test_an_invalid_newest_fetch_withdraws_its_quote_except_in_a_stream(spark):
     ]
 
 
+def test_an_export_with_numbers_as_text_is_cast_strictly_or_leniently(spark):
+    typed = raw_table(spark, quote(c=1.5), quote("BBB", c=2.5))
+    exported = typed.selectExpr(*(f"CAST({name} AS STRING) AS {name}" for name in QUOTE_TYPES))
+    spoiled = exported.replace("2.5", "n/a", "c")
+
+    assert as_raw(exported).dtypes == typed.dtypes
+    assert rows_of(as_raw(exported), *QUOTE_TYPES) == rows_of(typed, *QUOTE_TYPES)
+    assert rows_of(as_raw(typed)) == rows_of(typed)
+    assert rows_of(as_raw(spoiled, strict=False), "symbol", "c") == [("AAA", 1.5), ("BBB", None)]
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        as_raw(spoiled).collect()
+
+
 def test_symbols_are_compared_exactly(spark):
     spellings = ["AAA", "AAA ", "aaa", "ＡＡＡ"]
     assert rows_of(silver_table(spark, *map(quote, spellings)), "symbol") == [(symbol,) for symbol in spellings]
