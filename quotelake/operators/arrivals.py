@@ -3,19 +3,34 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotelake.functions.clock import utc_date
 from quotelake.operators.joins import lookup
 from quotelake.operators.ranking import with_earlier_max
 
+SLOT_KEY = ["symbol", "sent_date", "slot"]
+
+# How a slot's `old` activity and some `new` messages in it give all its activity, in SQL.
+MERGED_SLOT = {
+    "first_sent": "least(old.first_sent, new.first_sent)",
+    "last_sent": "greatest(old.last_sent, new.last_sent)",
+    "messages": "old.messages + new.messages",
+}
+
 _MICROS = 1_000_000
 
 
-def activity_slots(messages: DataFrame, gap_seconds: int) -> DataFrame:
-    """Each symbol's first and last `sent_at` and its messages, per `sent_date` and slot of `gap_seconds`.
+def with_slot(messages: DataFrame, gap_seconds: int) -> DataFrame:
+    """Add the UTC `sent_date`, and the number of the `slot` of `gap_seconds` in which each message was sent.
 
     A slot is too short to hold a break, so sessions can be told from the slots alone.
     """
-    slot = F.floor(F.unix_seconds("sent_at") / gap_seconds).alias("slot")
-    return messages.groupBy("symbol", "sent_date", slot).agg(
+    slot = F.floor(F.unix_seconds("sent_at") / gap_seconds)
+    return messages.withColumns({"sent_date": utc_date("sent_at"), "slot": slot})
+
+
+def activity_slots(messages: DataFrame) -> DataFrame:
+    """Per symbol and slot: the first and last `sent_at`, and the number of messages."""
+    return messages.groupBy(*SLOT_KEY).agg(
         F.min("sent_at").alias("first_sent"), F.max("sent_at").alias("last_sent"), F.count("*").alias("messages")
     )
 

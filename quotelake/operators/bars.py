@@ -19,14 +19,41 @@ from quotelake.session import materialize
 DAILY_KEY = ["symbol", "trade_date"]
 PRICES = ["open", "high", "low", "close"]
 
+# How the bar of some `old` ticks and the bar of some `new` ones give the bar of all of them, in SQL.
+MERGED_BAR = {
+    "open": "IF(new.first_tick < old.first_tick, new.open, old.open)",
+    "high": "greatest(old.high, new.high)",
+    "low": "least(old.low, new.low)",
+    "close": "IF(new.last_tick > old.last_tick, new.close, old.close)",
+    "ticks": "old.ticks + new.ticks",
+    "first_tick": "least(old.first_tick, new.first_tick)",
+    "last_tick": "greatest(old.last_tick, new.last_tick)",
+}
+MERGED_DAY = {**MERGED_BAR, "last_tick_time": "greatest(old.last_tick_time, new.last_tick_time)"}
+MERGED_SUMMARY = {
+    **MERGED_DAY,
+    "vendor_low": "least(old.vendor_low, new.vendor_low)",
+    "vendor_high": "greatest(old.vendor_high, new.vendor_high)",
+    "mean_price": "old.mean_price + (new.mean_price - old.mean_price) * new.ticks / (old.ticks + new.ticks)",
+    "price_variance": (
+        "(old.ticks * old.price_variance + new.ticks * new.price_variance) / (old.ticks + new.ticks)"
+        " + power((new.mean_price - old.mean_price) / (old.ticks + new.ticks), 2) * old.ticks * new.ticks"
+    ),
+    "last_fetch": "greatest(old.last_fetch, new.last_fetch)",
+    "last_fetched_quote": "IF(new.last_fetch > old.last_fetch, new.last_fetched_quote, old.last_fetched_quote)",
+}
+
 
 def _tick_prices(order: str) -> list[Column]:
+    """A bar's aggregates. `first_tick` and `last_tick` are the places of its open and close in `order`."""
     return [
         F.expr(f"min_by(current_price, {order}) AS open"),
         F.expr("max(current_price) AS high"),
         F.expr("min(current_price) AS low"),
         F.expr(f"max_by(current_price, {order}) AS close"),
         F.expr("count(*) AS ticks"),
+        F.expr(f"min({order}) AS first_tick"),
+        F.expr(f"max({order}) AS last_tick"),
     ]
 
 
@@ -58,7 +85,8 @@ def daily_summary(silver: DataFrame, *extra: Column) -> DataFrame:
         # Held within the day's range, so that a constant price is exactly its own mean.
         F.expr("least(greatest(avg(current_price), min(current_price)), max(current_price)) AS mean_price"),
         F.expr("var_pop(current_price) AS price_variance"),
-        F.struct(*(F.max_by(name, "fetch_order").alias(name) for name in tile)).alias("last_fetched"),
+        F.expr("max(fetch_order) AS last_fetch"),
+        F.struct(*(F.max_by(name, "fetch_order").alias(name) for name in tile)).alias("last_fetched_quote"),
         *extra,
     )
 

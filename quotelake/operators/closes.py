@@ -12,16 +12,16 @@ from quotelake.operators.ranking import first_row
 
 SMA_LENGTH = 20
 
-
-def closing_first() -> list[Column]:
-    """The order that puts a day's close first: the last tick, as it first arrived."""
-    return [F.desc("tick_order"), F.asc("arrival_seq")]
+# A day's close is its last tick, as that first arrived. In SQL: whether a `new` close displaces an `old` one.
+DISPLACES_CLOSE = (
+    "new.tick_order > old.tick_order OR (new.tick_order = old.tick_order AND new.arrival_seq < old.arrival_seq)"
+)
 
 
 def closing_ticks(raw: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
     """Per symbol and day, the close among the valid rows, with what it takes to compare it to another."""
     ticks = valid_quotes(raw, zone).selectExpr(*DAILY_KEY, "tick_order", "arrival_seq", "current_price AS close")
-    return first_row(ticks, DAILY_KEY, closing_first())
+    return first_row(ticks, DAILY_KEY, [F.desc("tick_order"), "arrival_seq"])
 
 
 def affected_indicators(closes: DataFrame, changed: Column) -> DataFrame:

@@ -1,12 +1,12 @@
-"""Joining many rows to one row per key, when a single key may hold much of the data."""
+"""Joins of many rows to a smaller side. That side is broadcast only after its size has been measured."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.session import materialize, measured
 
-# Session settings, with their defaults: the largest lookup table that is broadcast, and how many
-# rows of one key a task takes when the table is larger.
+# Session settings, with their defaults: the largest side that is broadcast, and how many rows of
+# one key a task takes when a lookup table is larger.
 BROADCAST_BYTES = ("spark.quotelake.lookup.broadcastBytes", str(32 << 20))
 ROWS_PER_TASK = ("spark.quotelake.lookup.rowsPerTask", str(1_000_000))
 
@@ -16,21 +16,35 @@ _HOT_KEYS = 10_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """Join `rows` to a `table` with one row per `on`, as an inner or left join.
+    """Join `rows` to a `table` with one row per `on`, as an inner or left join, even if one key holds most rows.
 
-    The table is measured first. If it is small it is broadcast and `rows` are not shuffled at all.
-    Otherwise the busiest keys are salted by the column `spread_by`, each in proportion to its
-    rows. That reads `rows` twice, so they should be stored or cheap.
+    A small table is broadcast, and `rows` are not shuffled at all. Otherwise the busiest keys are
+    salted by the column `spread_by`, each in proportion to its rows. That reads `rows` twice, so
+    they should be stored or cheap.
     """
-    settings = rows.sparkSession.conf
-    table, size = measured(table, bytes=F.sum(F.octet_length(F.to_json(F.struct(*table.columns)))))
-    if (size["bytes"] or 0) <= int(settings.get(*BROADCAST_BYTES)):
+    table, is_small = _weighed(table)
+    if is_small:
         return rows.join(F.broadcast(table), on, how)
 
-    tasks = F.ceil(F.count("*") / int(settings.get(*ROWS_PER_TASK)))
+    tasks = F.ceil(F.count("*") / int(rows.sparkSession.conf.get(*ROWS_PER_TASK)))
     busiest = rows.groupBy(on).agg(tasks.alias("_salts")).where("_salts > 1").orderBy(F.desc("_salts")).limit(_HOT_KEYS)
     hot = F.broadcast(materialize(busiest))
     salts = F.coalesce("_salts", F.lit(1))
     salted = rows.join(hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     repeated = table.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop("_salts").join(repeated.drop("_salts"), [on, "_salt"], how).drop("_salt")
+
+
+def sifted(rows: DataFrame, sieve: DataFrame) -> DataFrame:
+    """Thin `rows` out before a join, without a shuffle: keep those that match the `sieve` in all its columns.
+
+    If the sieve has too many distinct values to broadcast, all rows are kept.
+    """
+    values, is_small = _weighed(sieve.distinct())
+    return rows.join(F.broadcast(values), sieve.columns, "left_semi") if is_small else rows
+
+
+def _weighed(table: DataFrame) -> tuple[DataFrame, bool]:
+    """The table, materialized, and whether it is small enough to broadcast."""
+    table, size = measured(table, bytes=F.sum(F.octet_length(F.to_json(F.struct(*table.columns)))))
+    return table, (size["bytes"] or 0) <= int(table.sparkSession.conf.get(*BROADCAST_BYTES))

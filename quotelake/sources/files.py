@@ -41,6 +41,10 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def modification_times(self) -> dict[str, float]:
         """The epoch second at which each of the folder's entries last changed, by the file system's clock."""
         statuses = self._file_system.listStatus(self._path)

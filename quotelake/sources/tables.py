@@ -11,7 +11,7 @@ Each table has one writer at a time, on a file system that renames folders atomi
 """
 
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
@@ -23,13 +23,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake.operators.dates import date_list
-from quotelake.operators.ranking import Order, first_row
+from quotelake.operators.joins import sifted
+from quotelake.operators.merging import upserted
 from quotelake.session import default_setting, task_count
 from quotelake.sources.files import Bookmark, Location
 
 # The stretch of dates that one partition holds. Days suit a large feed; months keep a small one's files few.
 Grain = Literal["day", "month"]
 
+# The keys of less stored data than this are shuffled in less time than it takes to sift them.
+SIFT_ABOVE_BYTES = 256 << 20
+
 # Looking for more batches than this one by one would take longer than listing them all.
 _MOST_PROBES = 1_000
 
@@ -102,7 +106,7 @@ class DatedTable:
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """All rows, or those of some days."""
         if days is None:
-            return self._scan([self.location.path] if self.location.exists() else [])
+            return self._scan([self.location] if self.location.exists() else [])
         return self._scan(self._partitions_holding(days)).where(f"{self.day} IN ({date_list(days)})")
 
     def replace(self, rows: DataFrame, clustered: bool = False) -> None:
@@ -114,31 +118,43 @@ class DatedTable:
 
     def append(self, rows: DataFrame, clustered: bool = False) -> None:
         """Add `rows`, whose keys must be new."""
-        self._swap_in_staged()
+        self.recover()
         self._write(rows if clustered else self._in_ranges(rows), mode="append")
 
-    def insert_missing(self, rows: DataFrame, days: Collection[date]) -> None:
-        """Append those of `rows`, one per key, whose key is not stored yet. Stored rows never change."""
-        self._swap_in_staged()
-        self.append(rows.join(self.read(days), list(self.key), "left_anti"))
+    def insert_missing(self, rows: DataFrame, days: Collection[date], sieve: DataFrame | None = None) -> None:
+        """Append those of `rows`, one per key, whose key is not stored yet. Stored rows never change.
 
-    def upsert(self, rows: DataFrame, days: Collection[date], prefer: Order = ()) -> None:
-        """Merge `rows`, one per key. The row that comes first by `prefer` stays, else the new one."""
-        self._swap_in_staged()
-        partitions = self._partitions_holding(days)
-        if not partitions:
+        A `sieve` holds every value that `rows` have in some column that their key determines. It
+        spares a small batch the shuffle of all stored keys of its days.
+        """
+        self.recover()
+        stored = self.read(days)
+        if sieve is not None and sum(folder.size() for folder in self._partitions_holding(days)) > SIFT_ABOVE_BYTES:
+            stored = sifted(stored, sieve)
+        self.append(rows.join(stored, list(self.key), "left_anti"))
+
+    def upsert(
+        self, rows: DataFrame, days: Collection[date], only_if: str = "true", updates: Mapping[str, str] | None = None
+    ) -> None:
+        """Insert `rows`, one per key, or let them replace stored ones. See `upserted` for the two SQL arguments."""
+        self.recover()
+        if partitions := self._partitions_holding(days):
+            self._rewrite_partitions(upserted(self._scan(partitions), rows, self.key, only_if, updates or {}))
+        else:
             self.append(rows)
-            return
-        stored = self._scan(partitions).withColumn("_stored", F.lit(True))
-        both = stored.unionByName(_declared(rows, self.schema).withColumn("_stored", F.lit(False)))
-        self._rewrite_partitions(first_row(both, self.key, [*prefer, "_stored"]))
 
     def compact(self, days: Collection[date]) -> None:
         """Pack the small files that frequent appends have left in the partitions of `days` into large ones."""
-        self._swap_in_staged()
+        self.recover()
         if partitions := self._partitions_holding(days):
             self._rewrite_partitions(self._scan(partitions))
 
+    def recover(self) -> None:
+        """Swap in the partitions that are staged, if any. Every change begins with this."""
+        if self._swap_due.get():
+            self._write(self._in_ranges(self._staged.read()), mode="overwrite", partitionOverwriteMode="dynamic")
+            self._swap_due.set(None)
+
     @property
     def _partition(self) -> str:
         return self.day if self.grain == "day" else "month"
@@ -159,26 +175,21 @@ class DatedTable:
         """Replace the partitions that `rows` fall in.
 
         Spark swaps partitions one by one, so a stop could lose one. The rows are therefore staged
-        first, and the next change to the table begins by finishing a swap that was cut short.
+        first, and a swap that was cut short can be finished from there.
         """
         self._staged.replace(rows)
         self._swap_due.set(1)
-        self._swap_in_staged()
-
-    def _swap_in_staged(self) -> None:
-        if self._swap_due.get():
-            self._write(self._in_ranges(self._staged.read()), mode="overwrite", partitionOverwriteMode="dynamic")
-            self._swap_due.set(None)
+        self.recover()
 
-    def _partitions_holding(self, days: Collection[date]) -> list[str]:
+    def _partitions_holding(self, days: Collection[date]) -> list[Location]:
         present = {name for name in self.location.names() if "=" in name}
         if any(not name.startswith(f"{self._partition}=") for name in present):
             raise ValueError(f"{self.location.path} was not written with one partition per {self.grain}")
         wanted = {f"{self._partition}={day if self.grain == 'day' else day.replace(day=1)}" for day in days}
-        return [(self.location / name).path for name in sorted(wanted & present)]
+        return [self.location / name for name in sorted(wanted & present)]
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        rows = scan(self.location.spark, self.schema, paths, basePath=self.location.path)
+    def _scan(self, folders: Sequence[Location]) -> DataFrame:
+        rows = scan(self.location.spark, self.schema, [folder.path for folder in folders], basePath=self.location.path)
         return _declared(rows, self.schema)
 
     def _in_ranges(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:

@@ -1,9 +1,9 @@
 """Watching the flow of messages itself: which come too late for a cursor, and when a feed goes silent."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quotelake.functions.clock import utc_date
-from quotelake.operators.arrivals import activity_slots, advanced_marks, late_messages, sessions
+from quotelake.operators import arrivals
 from quotelake.operators.dates import distinct_days
 from quotelake.operators.documents import with_quote
 from quotelake.session import cached, materialize, side_by_side, spread
@@ -13,8 +13,12 @@ from quotelake.streaming.job import StreamJob
 
 LATE_MESSAGES = "msg_offset bigint, symbol string, fetched_at bigint, high_water bigint, seconds_late bigint"
 MARKS = "symbol string, high_water bigint, last_offset bigint"
-ARRIVALS = "msg_offset bigint, symbol string, sent_at timestamp, sent_date date"
-SLOTS = "symbol string, sent_date date, slot bigint, first_sent timestamp, last_sent timestamp, messages bigint"
+# An arrival records the `batch` that brought it, and a slot the last batch that it has counted.
+ARRIVALS = "symbol string, sent_date date, slot bigint, msg_offset bigint, sent_at timestamp, batch bigint"
+SLOTS = (
+    "symbol string, sent_date date, slot bigint, first_sent timestamp, last_sent timestamp, messages bigint, "
+    "batch bigint"
+)
 
 
 class LateMessages(StreamJob):
@@ -34,8 +38,8 @@ class LateMessages(StreamJob):
         marks = self._marks.read(before=number)
         side_by_side(
             batch.sparkSession,
-            lambda: self._late.add(number, late_messages(messages, marks)),
-            lambda: self._marks.write(number, advanced_marks(messages, marks)),
+            lambda: self._late.add(number, arrivals.late_messages(messages, marks)),
+            lambda: self._marks.write(number, arrivals.advanced_marks(messages, marks)),
         )
 
     def read(self) -> DataFrame:
@@ -48,16 +52,20 @@ class FeedSessions(StreamJob):
     def __init__(self, root: Location, gap_seconds: int = 1800):
         super().__init__(root / "checkpoints/feed_sessions")
         self._arrivals = DatedTable(root / "feed_arrivals", ARRIVALS, ["msg_offset"], day="sent_date")
-        self._slots = DatedTable(root / "feed_slots", SLOTS, ["symbol", "sent_date", "slot"], day="sent_date")
+        self._slots = DatedTable(root / "feed_slots", SLOTS, arrivals.SLOT_KEY, day="sent_date")
         self._gap_seconds = gap_seconds
 
     def process(self, batch: DataFrame, number: int) -> None:
-        dated = with_quote(spread(batch), "payload", []).withColumn("sent_date", utc_date("sent_at"))
-        with cached(dated.select("msg_offset", "symbol", "sent_at", "sent_date").dropna()) as messages:
+        this_batch = F.lit(number).cast("bigint")
+        named = with_quote(spread(batch), "payload", []).select("msg_offset", "symbol", "sent_at").dropna()
+        with cached(arrivals.with_slot(named, self._gap_seconds).withColumn("batch", this_batch)) as messages:
             days = distinct_days(messages, "sent_date")
-            self._arrivals.insert_missing(messages.distinct(), days)
-        self._slots.upsert(activity_slots(self._arrivals.read(days), self._gap_seconds), days)
+            self._arrivals.insert_missing(messages.distinct(), days, sieve=messages.select("slot"))
+        # Read back, since only the stored arrivals tell a new message from a redelivered one.
+        activity = arrivals.activity_slots(self._arrivals.read(days).where(F.col("batch") == number))
+        uncounted = f"old.batch < {number}"
+        self._slots.upsert(activity.withColumn("batch", this_batch), days, uncounted, arrivals.MERGED_SLOT)
 
     def read(self) -> DataFrame:
         """All sessions so far, the open ones included."""
-        return sessions(self._slots.read(), self._gap_seconds)
+        return arrivals.sessions(self._slots.read(), self._gap_seconds)

@@ -49,7 +49,7 @@ class SilverStream(StreamJob):
             days = distinct_days(ticks, market_date("t", self.silver.zone))
             side_by_side(
                 batch.sparkSession,
-                lambda: self.silver.admit(first_valid_quotes(ticks, self.silver.zone), days),
+                lambda: self.silver.admit(first_valid_quotes(ticks, self.silver.zone), days, ticks.select("t")),
                 lambda: self._set_aside.add(number, rows.where("reason IS NOT NULL")),
             )
 

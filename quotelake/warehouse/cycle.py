@@ -32,7 +32,6 @@ class Warehouse:
         self._lease = root / "lease"
         self._merged = Bookmark(root / "merged_batch")
         self._published = Bookmark(root / "published_batch")
-        self._rebuild_due = Bookmark(root / "rebuild_due")
 
     def adopt(self, cursors: DataFrame, raw: DataFrame) -> None:
         """Start from the cursors and raw rows of another store. The first cycle writes the gold tables."""
@@ -71,7 +70,7 @@ class Warehouse:
     def rebuild_models(self) -> None:
         """Replace all models by a full refresh from the raw table. If it is cut short, the next cycle completes it."""
         with exclusive(self._lease):
-            self._rebuild_due.set(1)
+            self._rebuild_silver()
             self._refresh_models()
 
     def compact(self, days: Collection[date]) -> None:
@@ -81,7 +80,7 @@ class Warehouse:
 
     def _refresh_models(self) -> None:
         """Do whatever the models are behind on. With nothing new, that starts no Spark job."""
-        if self._rebuild_due.get():
+        if self.models.silver.needs_refresh():
             self._rebuild_silver()
         self._merge_new_batches()
         if unpublished := self.loader.raw.numbers(after=self._published.get()):
@@ -93,7 +92,6 @@ class Warehouse:
         self._published.set(None)
         self.models.silver.refresh(self.loader.raw.read())
         self._merged.set(max(self.loader.raw.numbers(), default=None))
-        self._rebuild_due.set(None)
 
     def _merge_new_batches(self) -> None:
         if unmerged := self.loader.raw.numbers(after=self._merged.get()):

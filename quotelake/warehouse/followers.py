@@ -1,16 +1,16 @@
 """Followers: the tables that are kept in step with silver, in batch and in streams alike.
 
 After a full refresh, silver calls each follower's `rebuild` with all its quotes. After any other
-run it calls `follow` with all quotes of the days that changed, since a bar needs its old quotes
-too. After a stop, a call comes again with the same `run`.
+run it calls `follow` with the quotes that the run added and the days that they fall on. After a
+stop, the same call comes again and must change nothing twice.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.operators import bars, kpis, signals
@@ -19,15 +19,16 @@ from quotelake.schemas import NAMED_PRICES
 from quotelake.sources.files import Location
 from quotelake.sources.tables import DatedTable, Grain
 
-# A bar records the last `run` that touched it, and how many quotes that run gave it.
+# A bar records the last `run` that touched it, and how many `new_quotes` that run gave it.
 BARS = (
     "symbol string, trade_date date, open double, high double, low double, close double, "
-    "ticks bigint, new_quotes bigint, run bigint"
+    "ticks bigint, first_tick bigint, last_tick bigint, new_quotes bigint, run bigint"
 )
 DAILY_BARS = f"{BARS}, last_tick_time timestamp_ntz"
 INTERVAL_BARS = f"{BARS}, bar_start timestamp"
 DAILY_SUMMARY = (
-    f"{DAILY_BARS}, vendor_low double, vendor_high double, mean_price double, price_variance double, last_fetched "
+    f"{DAILY_BARS}, vendor_low double, vendor_high double, mean_price double, price_variance double, "
+    "last_fetch bigint, last_fetched_quote "
     f"struct<fetched_at timestamp, market_time_utc timestamp, market_time_us timestamp_ntz, {NAMED_PRICES}>"
 )
 KPI_HISTORY = (
@@ -40,11 +41,6 @@ PRICE_ALERTS = (
 )
 
 
-def is_new(run: int) -> Column:
-    """Whether a stored row was added by `run`, the one in progress."""
-    return F.col("run") >= run
-
-
 @dataclass(frozen=True)
 class RowPerQuote:
     """A table with the one row that `derive` makes of each quote.
@@ -56,15 +52,15 @@ class RowPerQuote:
     table: DatedTable
     derive: Callable[[DataFrame], DataFrame]
 
-    def rebuild(self, quotes: DataFrame, run: int) -> None:
+    def rebuild(self, quotes: DataFrame) -> None:
         self.table.replace(self.derive(quotes), clustered=True)
 
     def follow(self, quotes: DataFrame, run: int, days: Collection[date]) -> None:
-        rows = self.derive(quotes.where(is_new(run)))
-        if self.table.read(days).where(is_new(run)).count():
-            self.table.insert_missing(rows, days)
+        self.table.recover()
+        if self.table.read(days).where(F.col("run") == run).count():
+            self.table.insert_missing(self.derive(quotes), days)
         else:
-            self.table.append(rows, clustered=True)
+            self.table.append(self.derive(quotes), clustered=True)
 
 
 @dataclass(frozen=True)
@@ -74,55 +70,62 @@ class FirstPerKey:
     table: DatedTable
     derive: Callable[[DataFrame], DataFrame]
 
-    def rebuild(self, quotes: DataFrame, run: int) -> None:
+    def rebuild(self, quotes: DataFrame) -> None:
         self.table.replace(self.derive(quotes))
 
     def follow(self, quotes: DataFrame, run: int, days: Collection[date]) -> None:
-        self.table.insert_missing(self.derive(quotes.where(is_new(run))), days)
+        self.table.insert_missing(self.derive(quotes), days)
 
 
 @dataclass(frozen=True)
 class TouchedBars:
-    """A table of bars. Those that gained a quote are aggregated anew from all their quotes and upserted."""
+    """A table of bars. A run aggregates its own quotes and merges those bars in, so no old tick is read again."""
 
     table: DatedTable
     aggregate: Callable[..., DataFrame]
+    merged: Mapping[str, str]
 
-    def rebuild(self, quotes: DataFrame, run: int) -> None:
-        self.table.replace(self._bars(quotes, run))
+    def rebuild(self, quotes: DataFrame) -> None:
+        self.table.replace(self._bars(quotes))
 
     def follow(self, quotes: DataFrame, run: int, days: Collection[date]) -> None:
-        self.table.upsert(self._bars(quotes, run).where("new_quotes > 0"), days)
+        self.table.upsert(self._bars(quotes), days, only_if=f"old.run < {run}", updates=self.merged)
 
     def touched_by(self, run: int) -> DataFrame:
         """The bars that `run` touched last, each marked `inserted` or `updated`."""
         action = F.when(F.col("ticks") > F.col("new_quotes"), "updated").otherwise("inserted")
         return self.table.read().where(F.col("run") == run).withColumn("action", action)
 
-    def _bars(self, quotes: DataFrame, run: int) -> DataFrame:
-        return self.aggregate(quotes, F.count_if(is_new(run)).alias("new_quotes"), F.max("run").alias("run"))
+    def _bars(self, quotes: DataFrame) -> DataFrame:
+        return self.aggregate(quotes, F.count("*").alias("new_quotes"), F.max("run").alias("run"))
 
 
 Follower = RowPerQuote | FirstPerKey | TouchedBars
 
 
 def daily_bars(root: Location, grain: Grain = "day") -> TouchedBars:
-    return TouchedBars(DatedTable(root / "daily_bars", DAILY_BARS, DAILY_KEY, grain), bars.daily_bars)
+    """Open, high, low and close per symbol and trading date."""
+    return TouchedBars(DatedTable(root / "daily_bars", DAILY_BARS, DAILY_KEY, grain), bars.daily_bars, bars.MERGED_DAY)
 
 
 def interval_bars(root: Location, seconds: int, grain: Grain = "day") -> TouchedBars:
+    """Open, high, low and close per symbol and interval of that many `seconds`."""
     table = DatedTable(root / f"bars_{seconds}s", INTERVAL_BARS, [*DAILY_KEY, "bar_start"], grain)
-    return TouchedBars(table, partial(bars.interval_bars, seconds=seconds))
+    return TouchedBars(table, partial(bars.interval_bars, seconds=seconds), bars.MERGED_BAR)
 
 
 def daily_summary(root: Location, grain: Grain = "day") -> TouchedBars:
-    return TouchedBars(DatedTable(root / "daily_summary", DAILY_SUMMARY, DAILY_KEY, grain), bars.daily_summary)
+    """Daily bars with all else that the gold tables are made from."""
+    table = DatedTable(root / "daily_summary", DAILY_SUMMARY, DAILY_KEY, grain)
+    return TouchedBars(table, bars.daily_summary, bars.MERGED_SUMMARY)
 
 
 def kpi_history(root: Location, grain: Grain = "day") -> RowPerQuote:
+    """Every quote as a KPI row."""
     return RowPerQuote(DatedTable(root / "gold_kpi_history", KPI_HISTORY, kpis.HISTORY_KEY, grain), kpis.history_rows)
 
 
 def price_alerts(root: Location, percent: float = 2.0, grain: Grain = "day") -> FirstPerKey:
+    """One alert per symbol, day and direction, when a quote is `percent` or more from the previous close."""
     table = DatedTable(root / "price_alerts", PRICE_ALERTS, [*DAILY_KEY, "direction"], grain)
     return FirstPerKey(table, partial(signals.price_alerts, percent=percent))

@@ -40,7 +40,7 @@ KPI = GoldModel(
     "gold_kpi",
     "symbol string, current_price double, change_amount double, change_percent double, day_open double, "
     "day_high double, day_low double, prev_close double, market_time_local timestamp_ntz, as_of_time timestamp",
-    lambda summary: kpis.last_fetched(summary.select(*DAILY_KEY, "last_fetched.*")),
+    lambda summary: kpis.last_fetched(summary.select(*DAILY_KEY, "last_fetched_quote.*")),
 )
 OHLC = GoldModel(
     "gold_ohlc_daily",

@@ -60,7 +60,7 @@ class Models:
 
         Stored quotes are kept, unless this is a `full_refresh`.
         """
-        update = self.silver.refresh if full_refresh else self.silver.merge
+        update = self.silver.refresh if full_refresh or self.silver.needs_refresh() else self.silver.merge
         update(self._raw.read())
         self.publish()
         bronze_view(self._raw.location)

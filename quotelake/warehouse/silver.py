@@ -15,7 +15,7 @@ from quotelake.schemas import NAMED_PRICES
 from quotelake.session import side_by_side
 from quotelake.sources.files import Bookmark, Location
 from quotelake.sources.tables import DatedTable, Grain
-from quotelake.warehouse.followers import Follower, is_new
+from quotelake.warehouse.followers import Follower
 
 SILVER = (
     f"symbol string, {NAMED_PRICES}, market_timestamp_raw bigint, "
@@ -29,9 +29,10 @@ INVALID_FETCHES = "symbol string, t bigint, fetched_at bigint, arrival_seq bigin
 class Silver:
     """Silver and the tables that follow it. A stored quote never changes, and records the `run` that added it.
 
-    A run reads only the trading days that its rows fall on. It counts as done once all followers
-    have caught up; until then a new attempt, given at least the same rows, takes over its number
-    and whatever it had added.
+    A run first stores its quotes, reading only the trading days that they fall on, and then hands
+    them to the followers. If it stops in the first step, the next attempt, given at least the same
+    rows, takes over its number and whatever it had stored. If it stops in the second, the next run
+    begins by finishing that.
     """
 
     def __init__(
@@ -42,47 +43,62 @@ class Silver:
         self._spark = root.spark
         self._followers = followers
         self._invalid = DatedTable(root / "invalid_fetches", INVALID_FETCHES, ["arrival_seq"], grain)
-        self._runs_done = Bookmark(root / "silver_runs")
+        self._stored = Bookmark(root / "silver_runs/stored")
+        self._followed = Bookmark(root / "silver_runs/followed")
+        self._refreshing = Bookmark(root / "silver_runs/refreshing")
 
     def last_run(self) -> int:
-        """The number of the last run that is done; 0 before the first."""
-        return self._runs_done.get() or 0
+        """The number of the last run that has stored all its quotes; 0 before the first."""
+        return self._stored.get() or self._followed.get() or 0
+
+    def needs_refresh(self) -> bool:
+        """Whether a full refresh was cut short, so that only another one can put the tables right."""
+        return self._refreshing.get() is not None
 
     def refresh(self, raw: DataFrame) -> None:
         """Replace silver and its followers by what all of `raw` gives."""
         run = self.last_run() + 1
+        self._refreshing.set(run)
         side_by_side(
             self._spark,
             lambda: self.table.replace(_added_by(run, silver_quotes(raw, self.zone))),
             lambda: self._invalid.replace(self._invalid_fetches(raw)),
         )
-        side_by_side(self._spark, *(partial(each.rebuild, self.table.read(), run) for each in self._followers))
-        self._runs_done.set(run)
+        side_by_side(self._spark, *(partial(each.rebuild, self.table.read()) for each in self._followers))
+        self._stored.set(run)
+        self._followed.set(run)
+        self._refreshing.set(None)
 
     def merge(self, new_raw: DataFrame) -> None:
-        """Add each quote that is not stored yet, if its newest fetch so far is valid.
+        """Add each quote that is not stored yet, if its newest fetch so far is valid. The first run creates the tables.
 
         Only the raw rows since the last run are needed. Of the earlier ones, only invalid fetches
         can still matter, by outranking a valid one that is loaded late, and those are remembered.
         """
-        if not (self.last_run() or self.table.location.exists()):
+        if not self.last_run():
             self.refresh(new_raw)
             return
-        run = self.last_run() + 1
         days = distinct_days(new_raw.where(has_key()), market_date("t", self.zone))
         fetches = new_raw.unionByName(self._invalid.read(days), allowMissingColumns=True)
         side_by_side(
             self._spark,
-            lambda: self.table.insert_missing(_added_by(run, silver_quotes(fetches, self.zone)), days),
+            lambda: self.admit(silver_quotes(fetches, self.zone), days, new_raw.select("t")),
             lambda: self._invalid.insert_missing(self._invalid_fetches(new_raw), days),
         )
-        self._finish(run, days)
 
-    def admit(self, quotes: DataFrame, days: Collection[date]) -> None:
-        """Add those of the clean `quotes`, which fall on `days`, that are not stored yet."""
+    def admit(self, quotes: DataFrame, days: Collection[date], seconds: DataFrame) -> None:
+        """Add those of the clean `quotes` that are not stored yet.
+
+        The caller knows from their raw rows, more cheaply, all `days` and market `seconds` that they can fall on.
+        """
+        if self.needs_refresh():
+            raise RuntimeError(f"a full refresh of {self.table.location.path} was cut short; run it again")
+        self.table.recover()
+        self._update_followers()
         run = self.last_run() + 1
-        self.table.insert_missing(_added_by(run, quotes), days)
-        self._finish(run, days)
+        self.table.insert_missing(_added_by(run, quotes), days, sieve=seconds.toDF("market_timestamp_raw"))
+        self._stored.set(run)
+        self._update_followers(days)
 
     def compact(self, days: Collection[date]) -> None:
         """Pack the small files that the runs have left on `days`, in silver and its followers."""
@@ -92,12 +108,16 @@ class Silver:
     def _invalid_fetches(self, raw: DataFrame) -> DataFrame:
         return newest_fetches(raw.where(~is_valid())).withColumn("trade_date", market_date("t", self.zone))
 
-    def _finish(self, run: int, days: Collection[date]) -> None:
-        """Let the followers catch up on those of `days` that have really gained a quote."""
-        if self._followers and (changed := distinct_days(self.table.read(days).where(is_new(run)), "trade_date")):
-            quotes = self.table.read(changed)
-            side_by_side(self._spark, *(partial(each.follow, quotes, run, changed) for each in self._followers))
-        self._runs_done.set(run)
+    def _update_followers(self, days: Collection[date] | None = None) -> None:
+        """Hand the last run's quotes, which lie within `days` if those are known, to followers that lack them."""
+        run = self.last_run()
+        if run == (self._followed.get() or 0):
+            return
+        if self._followers:
+            added = self.table.read(days).where(F.col("run") == run)
+            if changed := distinct_days(added, "trade_date"):
+                side_by_side(self._spark, *(partial(each.follow, added, run, changed) for each in self._followers))
+        self._followed.set(run)
 
 
 def _added_by(run: int, quotes: DataFrame) -> DataFrame:

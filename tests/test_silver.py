@@ -1,11 +1,17 @@
 """Merging into stored silver, and the tables that follow it."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from quotelake.operators.bars import daily_bars
+from quotelake.operators.bars import daily_bars, daily_summary
+from quotelake.plans import silver as silver_jobs
+from quotelake.plans import silver_sql
+from quotelake.plans.common import raw_of
+from quotelake.sources import tables
 from quotelake.warehouse import followers
 from quotelake.warehouse.silver import Silver
 from tests.builders import DAY, NOON, quote, raw_table, rows_of
+from tests.comparison import assert_same_rows, run_sql
 from tests.failures import failing, stopping_at, stops
 
 
@@ -51,5 +57,30 @@ def test_followers_catch_up_after_a_stop_and_only_touched_bars_change(spark, roo
     rebuilt = daily_bars(silver.table.read())
     assert silver.table.read().count() == history.table.read().count() == 5
     assert rows_of(bars.table.read(), *rebuilt.columns) == rows_of(rebuilt)
-    touched = bars.touched_by(silver.last_run())
+    touched = bars.touched_by(2)
     assert rows_of(touched, "open", "close", "new_quotes", "action") == [(7, 5, 1, "updated"), (8, 8, 1, "inserted")]
+
+
+def test_a_summary_merged_from_scattered_runs_equals_one_made_from_all_quotes(spark, root, data_dir):
+    summary = followers.daily_summary(root, "month")
+    silver = Silver(root, [summary])
+    for run in range(3):
+        silver.merge(raw_of(spark, data_dir).where(F.pmod(F.hash("arrival_seq"), 3) == run))
+
+    rebuilt = daily_summary(silver.table.read())
+    columns = [*rebuilt.drop("last_fetched_quote").columns, "last_fetched_quote.*"]
+    assert_same_rows(summary.table.read().select(*columns), rebuilt.select(*columns))
+
+
+def test_merges_give_the_same_quotes_when_the_stored_days_are_large_enough_to_sift(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(tables, "SIFT_ABOVE_BYTES", 0)
+    assert_same_rows(silver_jobs.silver_incremental_merge(spark, data_dir), run_sql(silver_sql.MERGED_SILVER, data_dir))
+
+
+def test_nothing_is_merged_into_a_half_refreshed_table(spark, root):
+    silver, raw = Silver(root, [followers.daily_bars(root)], "day"), raw_table(spark, quote())
+    silver.merge(raw)
+    with stopping_at(followers.TouchedBars, "rebuild"):
+        silver.refresh(raw)
+    with pytest.raises(RuntimeError, match="cut short"):
+        silver.merge(raw)

@@ -7,7 +7,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from quotelake.operators.joins import lookup
+from quotelake.operators.joins import lookup, sifted
 from quotelake.operators.ranking import numbered, with_earlier_max, with_rising_ids, with_top_share
 from tests.builders import plan_of, rows_of, table
 
@@ -40,6 +40,14 @@ def test_a_small_lookup_table_is_broadcast_and_the_rows_stay_where_they_are(spar
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
 
 
+def test_a_sieve_thins_rows_out_unless_it_is_too_large_to_broadcast(spark, large_scale, rows):
+    def kept(session) -> list[tuple]:
+        return rows_of(sifted(table(session, SCHEMA, rows), table(session, "id int", [(3,), (3,), (None,)])))
+
+    assert kept(spark) == [rows[3]]
+    assert kept(large_scale) == rows
+
+
 def test_rows_are_numbered_consecutively_across_tasks(large_scale, rows):
     found = numbered(table(large_scale, SCHEMA, rows), ["value", "id"], "place")
     in_order = sorted(rows, key=lambda row: (row[2], row[0]))

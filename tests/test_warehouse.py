@@ -13,6 +13,7 @@ from quotelake.sources.inputs import table_path
 from quotelake.sources.lake import Lake
 from quotelake.warehouse.checks import EXPECTATIONS, Expectation
 from quotelake.warehouse.cycle import Warehouse
+from quotelake.warehouse.followers import TouchedBars
 from quotelake.warehouse.gold import GoldModel
 from quotelake.warehouse.lease import AlreadyRunning
 from quotelake.warehouse.loader import Loader
@@ -118,7 +119,7 @@ def test_a_rebuild_that_was_cut_short_is_completed_by_the_next_cycle(spark, root
     warehouse.run_cycle(revised, listed)
     assert tiles(warehouse) == [("AAA", 1)]
 
-    with stopping_at(Silver, "refresh"):
+    with stopping_at(TouchedBars, "rebuild"):
         warehouse.rebuild_models()
     warehouse.run_cycle(revised, listed)
 
