@@ -1,19 +1,17 @@
-"""Unsupervised views of risk: groups of similar symbols, and calm or turbulent stretches of each."""
+"""Groups of symbols with a similar drift and volatility."""
 
-from pyspark.ml.clustering import GaussianMixture, KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.series import clipped, last_bars
-from quotelake.operators.bars import DAILY_KEY
-from quotelake.operators.indicators import ATR_LENGTH, with_log_return, with_true_range
-from quotelake.session import materialize, measured
+from quotelake.functions.series import clipped
+from quotelake.operators.indicators import with_log_return
+from quotelake.session import measured
 
 # Daily moves are held within this, so that a split or a bad tick does not outweigh all others.
 LARGEST_MOVE = 0.2
 _SEED = 7
-_STRESS_DIGITS = 2
 
 
 def risk_clusters(bars: DataFrame, clusters: int = 4, min_returns: int = 60) -> DataFrame:
@@ -30,41 +28,7 @@ def risk_clusters(bars: DataFrame, clusters: int = 4, min_returns: int = 60) ->
     if not any(spreads.values()):
         return profiles.withColumn("cluster", F.lit(0))
     # Distances do not depend on the origin, so scaling is all that standardising needs here.
-    points = _with_features(profiles, *(F.col(name) / (spread or 1.0) for name, spread in spreads.items()))
+    scaled = F.array(*(F.col(name) / (spread or 1.0) for name, spread in spreads.items()))
+    points = profiles.withColumn("features", array_to_vector(scaled))
     model = KMeans(k=clusters, seed=_SEED, tol=0.01, predictionCol="cluster").fit(points)
     return model.transform(points).drop("features")
-
-
-def volatility_regimes(bars: DataFrame, length: int = ATR_LENGTH) -> DataFrame:
-    """Each bar's `regime`, `calm` or `turbulent`, and the probability of the latter.
-
-    A bar's `stress` is how much its last `length` returns and true ranges exceed what is usual for
-    its symbol, on a log scale, so that one mixture of two Gaussians serves all symbols. Usual means
-    over the whole history: the labels describe the past and are no forecast. First bars and symbols
-    that never move have no stress and are calm.
-    """
-    daily = {"mean_move": F.abs("log_return"), "relative_atr": F.col("true_range") / F.col("prev_close")}
-    moves = with_log_return(with_true_range(bars)).withColumns(
-        {name: F.avg(clipped(move, LARGEST_MOVE)).over(last_bars(length)) for name, move in daily.items()}
-    )
-    activity = F.col("mean_move") + F.col("relative_atr")
-    usual = F.avg(activity).over(Window.partitionBy("symbol"))
-    stress = F.log((1 + F.try_divide(activity, usual)) / 2)
-    stressed = materialize(moves.select(*DAILY_KEY, "mean_move", "relative_atr", stress.alias("stress")))
-
-    # The fit makes many passes, so it is given the few hundred rounded levels, weighted by their bars.
-    levels = stressed.dropna().groupBy(F.round("stress", _STRESS_DIGITS).alias("stress")).count()
-    levels, distinct = measured(levels, levels=F.count("*"))
-    if distinct["levels"] < 2:
-        return stressed.withColumns({"p_turbulent": F.lit(0.0), "regime": F.lit("calm")})
-    mixture = GaussianMixture(k=2, seed=_SEED, maxIter=20, weightCol="count").fit(_with_features(levels, "stress"))
-    means = [float(row.mean[0]) for row in mixture.gaussiansDF.collect()]
-    # The wider Gaussian also wins far below the calm mean, where nothing is turbulent.
-    scored = mixture.transform(_with_features(stressed, F.greatest("stress", F.lit(min(means)))))
-    chance = vector_to_array(F.col("probability"))[means.index(max(means))]
-    regime = F.when(chance > 0.5, "turbulent").otherwise("calm")
-    return scored.select(*stressed.columns, chance.alias("p_turbulent"), regime.alias("regime"))
-
-
-def _with_features(rows: DataFrame, *values: Column | str) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.array(*values)))

@@ -1,5 +1,7 @@
 """Daily closes and their indicators, kept current from raw rows that may arrive in any order."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,10 +9,13 @@ from quotelake.functions.clock import MARKET_ZONE
 from quotelake.functions.series import bar_number, bars_so_far
 from quotelake.operators.bars import DAILY_KEY
 from quotelake.operators.indicators import RSI_LENGTH, with_rsi, with_sma
+from quotelake.operators.joins import sifted
 from quotelake.operators.quotes import valid_quotes
 from quotelake.operators.ranking import first_row
 
 SMA_LENGTH = 20
+# The bars that one bar's indicators depend on. The RSI looks one further back than its length, for the first change.
+_REACH = max(SMA_LENGTH, RSI_LENGTH + 1)
 
 # A day's close is its last tick, as that first arrived. In SQL: whether a `new` close displaces an `old` one.
 DISPLACES_CLOSE = (
@@ -24,11 +29,21 @@ def closing_ticks(raw: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
     return first_row(ticks, DAILY_KEY, [F.desc("tick_order"), "arrival_seq"])
 
 
+def closes_within_reach(closes: DataFrame, changed: Column, first_changed: date) -> DataFrame:
+    """Enough of the history to work out the indicators around all `changed` closes.
+
+    The weeks before the first change are enough for most symbols. Only those that have too few
+    bars in them, being new or thinly traded, are followed all the way back.
+    """
+    is_recent = F.col("trade_date") >= first_changed - timedelta(days=3 * _REACH)
+    lead_in = F.count_if(F.col("trade_date") < first_changed)
+    symbols = closes.where(is_recent).groupBy("symbol").agg((F.bool_or(changed) & (lead_in < _REACH)).alias("thin"))
+    return closes.where(is_recent).unionByName(sifted(closes.where(~is_recent), symbols.where("thin").select("symbol")))
+
+
 def affected_indicators(closes: DataFrame, changed: Column) -> DataFrame:
     """The moving average and RSI of the bars that have a `changed` close within their frames."""
-    # The RSI looks one bar further back than its length, for the first change.
-    reach = max(SMA_LENGTH, RSI_LENGTH + 1)
     last_change = F.max(F.when(changed, bar_number())).over(bars_so_far())
-    marked = closes.withColumn("affected", bar_number() - last_change < reach)
+    marked = closes.withColumn("affected", bar_number() - last_change < _REACH)
     affected = with_rsi(with_sma(marked, [SMA_LENGTH])).where("affected")
     return affected.select(*DAILY_KEY, "close", f"sma_{SMA_LENGTH}d", f"rsi_{RSI_LENGTH}")

@@ -10,6 +10,7 @@ among many symbols they are only sought within buckets of a locality-sensitive h
 import math
 import sys
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -38,10 +39,21 @@ _COMPARISONS_PER_TASK = 16
 Digest = Callable[[np.ndarray, np.ndarray, np.ndarray], pd.DataFrame]
 
 
+class _Buckets(NamedTuple):
+    """Series with their `bucket` and its number of `tiles`, and how many pairs of tiles all buckets make."""
+
+    series: DataFrame
+    comparisons: int
+
+
 def correlated_groups(
-    bars: DataFrame, threshold: float = 0.6, min_days: int = MIN_DAYS, tile_size: int = TILE_SIZE
+    bars: DataFrame, threshold: float = 0.6, min_days: int = MIN_DAYS, tile_size: int = TILE_SIZE, exact: bool = True
 ) -> DataFrame:
-    """Each symbol's group: all symbols that a chain of correlations of at least `threshold` leads to. Exact."""
+    """Each symbol's group: all symbols that a chain of correlations of at least `threshold` leads to.
+
+    For millions of symbols, turn `exact` off. Links are then sought by hashing: all that are found
+    are true, but a group that hangs together by a single link may come out in two parts.
+    """
     series, tiles = _return_series(bars, min_days, tile_size)
 
     def spanning_links(left: np.ndarray, right: np.ndarray, matrix: np.ndarray) -> pd.DataFrame:
@@ -51,7 +63,8 @@ def correlated_groups(
         return pd.DataFrame({"symbol": symbols, "parent": symbols[least]}).query("symbol != parent")
 
     moving = series.where("moves")
-    links = _compare(_one_bucket(moving, tiles), math.comb(tiles + 1, 2), min_days, spanning_links, "parent string")
+    buckets = _one_bucket(moving, tiles) if exact else _hashed_buckets(moving, tiles, tile_size, min_days)
+    links = _compare(buckets, min_days, spanning_links, "parent string")
     return connected_groups(series.select("symbol"), links)
 
 
@@ -69,11 +82,9 @@ def correlated_peers(
 
     series, tiles = _return_series(bars, min_days, tile_size)
     moving = series.where("moves")
-    if tiles <= exact_tiles:
-        bucketed, comparisons = _one_bucket(moving, tiles), math.comb(tiles + 1, 2)
-    else:
-        bucketed, comparisons = _hashed_buckets(moving, 2 * tiles, tile_size, min_days)
-    found = _compare(bucketed, comparisons, min_days, best_of_each, "peer string, correlation double")
+    exact = tiles <= exact_tiles
+    buckets = _one_bucket(moving, tiles) if exact else _hashed_buckets(moving, tiles, tile_size, min_days)
+    found = _compare(buckets, min_days, best_of_each, "peer string, correlation double")
     once = found.groupBy("symbol", "peer").agg(F.max("correlation").alias("correlation"))
     return top_rows(once, ["symbol"], [F.desc("correlation"), "peer"], count).drop("place")
 
@@ -96,12 +107,13 @@ def _return_series(bars: DataFrame, min_days: int, tile_size: int) -> tuple[Data
     return series, max(math.ceil(symbols["moving"] / tile_size), 1)
 
 
-def _one_bucket(series: DataFrame, tiles: int) -> DataFrame:
-    return series.withColumns({"bucket": F.lit(0), "tiles": F.lit(tiles)})
+def _one_bucket(series: DataFrame, tiles: int) -> _Buckets:
+    return _Buckets(series.withColumns({"bucket": F.lit(0), "tiles": F.lit(tiles)}), math.comb(tiles + 1, 2))
 
 
-def _hashed_buckets(series: DataFrame, buckets: int, tile_size: int, min_days: int) -> tuple[DataFrame, int]:
-    """A copy of each series for every bucket it falls in, and the number of tile comparisons that makes."""
+def _hashed_buckets(series: DataFrame, tiles: int, tile_size: int, min_days: int) -> _Buckets:
+    """A copy of each series for every bucket it falls in. An average bucket fills half a tile."""
+    buckets = 2 * tiles
     # Two series at 0.6 share a bucket about once in buckets^0.45 tries.
     tries = math.ceil(2 * buckets**0.45)
     directions = math.ceil(math.sqrt(buckets))
@@ -115,10 +127,10 @@ def _hashed_buckets(series: DataFrame, buckets: int, tile_size: int, min_days: i
     copies = materialize(spread.mapInPandas(assign, schema)).withColumn("bucket", F.explode("buckets")).drop("buckets")
     sizes = copies.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
     sizes, total = measured(sizes, comparisons=F.expr("coalesce(sum(tiles * (tiles + 1) DIV 2), 0)"))
-    return lookup(copies, sizes, "bucket", spread_by="symbol"), total["comparisons"]
+    return _Buckets(lookup(copies, sizes, "bucket", spread_by="symbol"), total["comparisons"])
 
 
-def _compare(bucketed: DataFrame, comparisons: int, min_days: int, digest: Digest, columns: str) -> DataFrame:
+def _compare(buckets: _Buckets, min_days: int, digest: Digest, columns: str) -> DataFrame:
     """Correlate the tiles of each bucket two by two. A crowded bucket has more tiles, never larger ones."""
 
     def correlate(key: tuple, members: pd.DataFrame) -> pd.DataFrame:
@@ -129,6 +141,7 @@ def _compare(bucketed: DataFrame, comparisons: int, min_days: int, digest: Diges
         matrix[left[:, None] == right] = np.nan
         return digest(symbols[left], symbols[right], matrix)
 
+    bucketed, comparisons = buckets
     keys = ["bucket", "left", "right"]
     tasks = max(min(comparisons, task_count(bucketed.sparkSession)), comparisons // _COMPARISONS_PER_TASK, 1)
     return (

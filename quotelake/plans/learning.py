@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.learning import bad_ticks, forecasts, risk
+from quotelake.learning import bad_ticks, forecasts, regimes, risk
 from quotelake.plans.common import bars_of, quotes_of
 
 # Forecasts are learned from the bars before this date and made for the bars from it on.
@@ -32,5 +32,5 @@ def detect_bad_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn calm and turbulent regimes from daily returns and true ranges, and label every bar."""
-    return risk.volatility_regimes(bars_of(spark, data_dir))
+    """Learn calm and turbulent regimes from daily returns and ATR, and label every bar."""
+    return regimes.volatility_regimes(bars_of(spark, data_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.clock import MARKET_ZONE
 from quotelake.operators.bars import DAILY_KEY
-from quotelake.operators.closes import DISPLACES_CLOSE, affected_indicators, closing_ticks
+from quotelake.operators.closes import DISPLACES_CLOSE, affected_indicators, closes_within_reach, closing_ticks
 from quotelake.operators.dates import distinct_days
 from quotelake.session import materialize
 from quotelake.sources.files import Location
@@ -32,7 +32,12 @@ class LiveIndicators(StreamJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         offered = materialize(closing_ticks(batch, self._zone).withColumn("batch", F.lit(number).cast("bigint")))
-        self._closes.upsert(offered, distinct_days(offered, "trade_date"), only_if=DISPLACES_CLOSE)
-        histories = self._closes.read().join(offered.select("symbol").distinct(), "symbol", "left_semi")
-        affected = materialize(affected_indicators(histories, changed=F.col("batch") == number))
-        self.table.upsert(affected, distinct_days(affected, "trade_date"))
+        days, changed = distinct_days(offered, "trade_date"), F.col("batch") == number
+        self._closes.upsert(offered, days, only_if=DISPLACES_CLOSE)
+        if number == 0:
+            # The first batch is the whole history.
+            self.table.upsert(affected_indicators(offered, changed), days)
+        elif changed_days := distinct_days(self._closes.read(days).where(changed), "trade_date"):
+            history = closes_within_reach(self._closes.read(), changed, changed_days[0])
+            affected = materialize(affected_indicators(history, changed))
+            self.table.upsert(affected, distinct_days(affected, "trade_date"))

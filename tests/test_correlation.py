@@ -63,6 +63,17 @@ def test_groups_are_exact_when_the_symbols_fill_many_tiles(spark, closes, return
     assert rows_of(correlated_groups(as_bars(spark, closes), tile_size=40)) == expected
 
 
+def test_groups_found_by_hashing_are_parts_of_the_true_ones_and_mostly_whole(spark, closes, returns, pairs):
+    links = pairs.query("correlation >= 0.6")
+    expected = groups_by_merging(returns.columns[returns.count() >= 60], zip(links.symbol, links.peer))
+    true_group = {symbol: group for symbol, group, _ in expected}
+
+    found = rows_of(correlated_groups(as_bars(spark, closes), tile_size=40, exact=False))
+
+    assert all(true_group[symbol] == true_group[group] for symbol, group, _ in found)
+    assert len(set(found) & set(expected)) >= 0.9 * len(expected)
+
+
 def test_a_long_chain_and_a_hub_each_become_one_group(spark):
     chain = [f"C{number:02}" for number in range(24)]
     random.Random(3).shuffle(chain)

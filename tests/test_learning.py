@@ -1,20 +1,22 @@
 """The learned models, by their accuracy on held-out bars and on series with a known answer."""
 
+import itertools
 import math
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from quotelake.learning import bad_ticks, forecasts, risk
+from quotelake.learning import bad_ticks, forecasts, regimes, risk
 from quotelake.plans import learning, learning_sql
 from tests.builders import NOON, bars_table, by_day, day, quote, rows_of, silver_table
 from tests.comparison import assert_same_rows, run_sql
 
 
-@pytest.fixture(scope="module")
-def large_sample(samples) -> str:
-    return str(samples / "sf0.1")
+@pytest.fixture(params=["sf0.01", "sf0.1"])
+def sample(request, samples) -> str:
+    """The samples that are large enough to learn from."""
+    return str(samples / request.param)
 
 
 def checked_against(statement: str, found, data_dir: str) -> pd.DataFrame:
@@ -30,8 +32,8 @@ def walk(returns) -> list[float]:
     return list(100 * np.exp(np.cumsum(returns)))
 
 
-def test_the_range_forecast_beats_the_atr_on_held_out_bars(spark, large_sample):
-    cases = checked_against(learning_sql.RANGE_CASES, learning.forecast_true_range(spark, large_sample), large_sample)
+def test_the_range_forecast_beats_the_atr_on_held_out_bars(spark, sample):
+    cases = checked_against(learning_sql.RANGE_CASES, learning.forecast_true_range(spark, sample), sample)
 
     def error(guess: pd.Series) -> float:
         return ((guess - cases.true_range).abs() / cases.prev_close).clip(upper=0.1).mean()
@@ -40,9 +42,9 @@ def test_the_range_forecast_beats_the_atr_on_held_out_bars(spark, large_sample):
     assert error(cases.forecast) < error(cases.baseline)
 
 
-def test_the_direction_forecast_is_no_worse_than_the_share_of_rises_on_held_out_bars(spark, large_sample):
-    found = learning.predict_close_direction(spark, large_sample)
-    cases = checked_against(learning_sql.DIRECTION_CASES, found, large_sample)
+def test_the_direction_forecast_is_no_worse_than_the_share_of_rises_on_held_out_bars(spark, sample):
+    found = learning.predict_close_direction(spark, sample)
+    cases = checked_against(learning_sql.DIRECTION_CASES, found, sample)
 
     assert cases.p_up.between(0, 1).all() and cases.p_up.nunique() > 1
     assert ((cases.p_up - cases.went_up) ** 2).mean() <= ((cases.earlier_share - cases.went_up) ** 2).mean() + 0.002
@@ -72,10 +74,8 @@ def test_without_bars_to_learn_from_the_forecasts_fall_back(spark):
     assert by_day(forecasts.direction_forecasts(bars, test_from=day(0)), "p_up") == [0.5, 0.5]
 
 
-@pytest.mark.parametrize("sample", ["sf0.01", "sf0.1"])
-def test_four_clusters_explain_at_least_half_of_the_spread(spark, samples, sample):
-    data_dir = str(samples / sample)
-    symbols = checked_against(learning_sql.RISK_PROFILES, learning.cluster_symbols_by_risk(spark, data_dir), data_dir)
+def test_four_clusters_explain_at_least_half_of_the_spread(spark, sample):
+    symbols = checked_against(learning_sql.RISK_PROFILES, learning.cluster_symbols_by_risk(spark, sample), sample)
 
     features = symbols[["mean_return", "volatility"]]
     points = (features - features.mean()) / features.std(ddof=0)
@@ -106,21 +106,34 @@ def test_a_spike_that_the_vendors_own_fields_hide_is_found_by_its_neighbours(spa
     assert rows_of(bad_ticks.scored_ticks(silver).where("flagged"), "t") == [(NOON + 40,)]
 
 
+def test_regime_chances_equal_those_from_weighing_every_path_of_states():
+    model = regimes.RegimeModel(np.array([0.9, 1.2]), 0.04, np.array([[0.9, 0.1], [0.3, 0.7]]))
+    stress = np.array([np.nan, 0.8, 1.3, 1.1, 1.4])
+    paths = np.array(list(itertools.product([0, 1], repeat=len(stress))))
+    fits = np.nanprod(np.exp(-((stress - model.means[paths]) ** 2) / (2 * model.variance)), axis=1)
+    weights = np.array([0.75, 0.25])[paths[:, 0]] * model.transitions[paths[:, :-1], paths[:, 1:]].prod(axis=1) * fits
+
+    chances, taken = model.posteriors(np.array([[*stress, np.nan]]))
+
+    assert chances[0, :-1, 1] == pytest.approx(np.average(paths, axis=0, weights=weights))
+    assert taken[0, 1] == pytest.approx(np.average((np.diff(paths) == 1).sum(axis=1), weights=weights))
+
+
 def test_regimes_find_a_planted_turbulent_stretch_whatever_a_symbols_usual_volatility(spark):
     chance = np.random.default_rng(4)
     turbulent = (np.arange(400) >= 200) & (np.arange(400) < 300)
     series = {f"S{n}": walk(chance.normal(size=400) * np.where(turbulent, 4, 1) * 0.002 * n) for n in range(1, 7)}
 
-    found = risk.volatility_regimes(bars_table(spark, **series, FLAT=[5] * 50, NEW=[1]))
+    found = regimes.volatility_regimes(bars_table(spark, **series, FLAT=[5] * 50, NEW=[1]))
 
     labels = np.array(by_day(found.where("symbol LIKE 'S%'"), "regime")).reshape(6, 400)
     assert ((labels == "turbulent") == turbulent).mean() > 0.93
     assert rows_of(found.where("symbol IN ('FLAT', 'NEW')").select("regime").distinct()) == [("calm",)]
 
 
-def test_the_day_after_a_turbulent_bar_moves_more_than_the_day_after_a_calm_one(spark, large_sample):
-    found = learning.detect_volatility_regimes(spark, large_sample)
-    bars = checked_against(learning_sql.NEXT_MOVES, found, large_sample)
+def test_every_sample_bar_gets_a_regime_and_turbulent_stretches_move_more(spark, sample):
+    found = learning.detect_volatility_regimes(spark, sample)
+    bars = checked_against(learning_sql.NEXT_MOVES, found, sample)
 
     assert bars.p_turbulent.between(0, 1).all()
     assert 0.02 < (bars.regime == "turbulent").mean() < 0.5

@@ -9,6 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from quotelake.operators import bars
+from quotelake.operators.indicators import with_rsi, with_sma
 from quotelake.plans import ingest_sql, streams_sql
 from quotelake.sources.files import Location
 from quotelake.sources.inputs import stream_table, table_path
@@ -19,7 +21,7 @@ from quotelake.streaming.indicators import LiveIndicators
 from quotelake.streaming.job import StreamJob
 from quotelake.streaming.ticks import LiveTiles, SilverStream
 from quotelake.warehouse.followers import daily_bars, interval_bars, price_alerts
-from tests.builders import NOON, document, messages, rows_of
+from tests.builders import DAY, NOON, document, messages, quote, raw_table, rows_of, silver_table
 from tests.comparison import assert_same_rows, run_sql
 from tests.failures import MESSAGE, stops
 
@@ -124,6 +126,21 @@ def test_faulty_messages_are_set_aside_and_do_not_block_a_later_valid_one(spark,
     ]
 
 
+def test_a_late_close_revises_later_indicators_even_of_a_symbol_that_trades_once_a_fortnight(spark, root):
+    history = [quote("DAILY", NOON - n * DAY, 1.0 + n % 7) for n in range(200)]
+    history += [quote("THIN", NOON - 14 * n * DAY, 1.0 + n % 5) for n in range(25)]
+    late = [quote(symbol, NOON - 28 * DAY + 1, 50.0) for symbol in ("DAILY", "THIN", "NEW")]
+    job = LiveIndicators(root)
+
+    job.process(raw_table(spark, *history), 0)
+    older_files = {file for file in job.table.read().inputFiles() if "month=2024" in file}
+    job.process(raw_table(spark, *late, first_seq=1_000), 1)
+
+    expected = with_rsi(with_sma(bars.daily_bars(silver_table(spark, *history, *late)), [20]))
+    assert_same_rows(job.table.read(), expected.select(*job.table.read().columns))
+    assert older_files and older_files <= set(job.table.read().inputFiles())
+
+
 def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, root, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.quotelake.stream.batchBytes", "1")
