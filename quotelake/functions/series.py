@@ -48,6 +48,8 @@ def moving_sum(column: Column | str, length: int, bars_back: int = 0) -> Column:
     a tenth of the steps and, unlike a running total, never subtracts: a spike leaves no rounding
     error behind once it is out of the frame.
     """
+    if length < 1:
+        raise ValueError(f"a frame needs at least one bar, not {length}")
     chunks, rest = divmod(length, _CHUNK_BARS)
     chunk, in_order = F.sum(column).over(last_bars(_CHUNK_BARS)), by_date()
     parts = [(chunk, rest + index * _CHUNK_BARS) for index in range(chunks)]

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. None of them reads or writes a table."""
+"""Transformations from DataFrames to DataFrames. None of them knows where a table is stored.
+
+Most only build a plan. Those that use an intermediate result twice, or have to know its size,
+checkpoint it in the shared folder and so start Spark jobs when they are called.
+"""

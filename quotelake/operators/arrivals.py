@@ -61,7 +61,7 @@ def late_messages(messages: DataFrame, marks: DataFrame) -> DataFrame:
 
     Messages up to a symbol's `last_offset` are redeliveries, which have been judged before.
     """
-    unseen = lookup(messages, marks, "symbol", spread_by="msg_offset", how="left").where(
+    unseen = lookup(messages, marks, ["symbol"], spread_by="msg_offset", how="left").where(
         "last_offset IS NULL OR msg_offset > last_offset"
     )
     return (

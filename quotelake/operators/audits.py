@@ -51,10 +51,16 @@ def daily_quality(raw: DataFrame) -> DataFrame:
 
 
 def revisions(raw: DataFrame) -> DataFrame:
-    """The quotes for which the vendor gave more than one positive price, with the first and the last."""
-    fetches = raw.where(has_key() & (F.col("c") > 0)).select(*RAW_KEY, "c", "fetched_at", "arrival_seq").distinct()
+    """The quotes for which the vendor gave more than one positive price, with the first and the last.
+
+    Few quotes are revised. One light aggregate finds them, and the costly distinct counts see only those.
+    """
+    fetches = raw.where(has_key() & (F.col("c") > 0)).select(*RAW_KEY, "c", "fetched_at", "arrival_seq")
+    revised = fetches.groupBy(*RAW_KEY).agg((F.min("c") < F.max("c")).alias("revised")).where("revised")
     return (
-        fetches.groupBy(*RAW_KEY)
+        lookup(fetches, revised.drop("revised"), RAW_KEY, spread_by="arrival_seq")
+        .distinct()
+        .groupBy(*RAW_KEY)
         .agg(
             F.count("*").alias("fetches"),
             F.count_distinct("c").alias("prices"),
@@ -62,7 +68,6 @@ def revisions(raw: DataFrame) -> DataFrame:
             F.max(fetch("c"))["c"].alias("last_price"),
             (F.max("fetched_at") - F.min("fetched_at")).alias("span_seconds"),
         )
-        .where("prices > 1")
         .select("symbol", "t", "fetches", "prices", "first_price", "last_price", "span_seconds")
     )
 
@@ -72,7 +77,7 @@ def cursor_status(raw: DataFrame, watchlist: DataFrame, cursors: DataFrame) -> D
     symbols = watchlist.withColumn("listed", F.lit(True)).join(cursors, "symbol", "full")
     beyond = F.expr("CASE WHEN fetched_at > coalesce(last_ts, 0) THEN arrival_seq END")
     loaded = (
-        lookup(raw, symbols, "symbol", spread_by="arrival_seq")
+        lookup(raw, symbols, ["symbol"], spread_by="arrival_seq")
         .groupBy("symbol")
         .agg(F.max("fetched_at").alias("max_fetched_at"), F.count_distinct(beyond).alias("rows_beyond"))
     )

@@ -170,7 +170,7 @@ def downsample(silver: DataFrame, width: int) -> DataFrame:
         F.min_by(point, F.struct(-F.col("price"), "t")),
     )
     return (
-        lookup(ticks, spans, "symbol", spread_by="t")
+        lookup(ticks, spans, ["symbol"], spread_by="t")
         .groupBy("symbol", bucket.alias("bucket"))
         .agg(F.array_distinct(extremes).alias("points"))
         .select("symbol", "bucket", F.inline("points"))

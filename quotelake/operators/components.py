@@ -18,7 +18,7 @@ def connected_groups(symbols: DataFrame, links: DataFrame) -> DataFrame:
         links = materialize(_merge_parents(materialize(_skip_to_grandparents(links))))
     members = symbols.join(links, "symbol", "left").selectExpr("symbol", "coalesce(parent, symbol) AS group_symbol")
     sizes = links.groupBy(F.col("parent").alias("group_symbol")).agg((F.count("*") + 1).alias("group_size"))
-    sized = lookup(members, sizes, "group_symbol", spread_by="symbol", how="left")
+    sized = lookup(members, sizes, ["group_symbol"], spread_by="symbol", how="left")
     return sized.selectExpr("symbol", "group_symbol", "coalesce(group_size, 1) AS group_size")
 
 
@@ -28,13 +28,13 @@ def _least_parents(links: DataFrame) -> DataFrame:
 
 def _skip_to_grandparents(links: DataFrame) -> DataFrame:
     grandparents = _least_parents(links).withColumnRenamed("symbol", "parent")
-    joined = lookup(links, grandparents, "parent", spread_by="symbol", how="left")
+    joined = lookup(links, grandparents, ["parent"], spread_by="symbol", how="left")
     return joined.selectExpr("symbol", "coalesce(least, parent) AS parent").distinct()
 
 
 def _merge_parents(links: DataFrame) -> DataFrame:
     """A symbol keeps only its least parent; its other parents are linked to that one instead."""
-    joined = lookup(links, _least_parents(links), "symbol", spread_by="parent")
+    joined = lookup(links, _least_parents(links), ["symbol"], spread_by="parent")
     return joined.selectExpr("IF(parent = least, symbol, parent) AS symbol", "least AS parent").distinct()
 
 

@@ -127,7 +127,7 @@ def _hashed_buckets(series: DataFrame, tiles: int, tile_size: int, min_days: int
     copies = materialize(spread.mapInPandas(assign, schema)).withColumn("bucket", F.explode("buckets")).drop("buckets")
     sizes = copies.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
     sizes, total = measured(sizes, comparisons=F.expr("coalesce(sum(tiles * (tiles + 1) DIV 2), 0)"))
-    return _Buckets(lookup(copies, sizes, "bucket", spread_by="symbol"), total["comparisons"])
+    return _Buckets(lookup(copies, sizes, ["bucket"], spread_by="symbol"), total["comparisons"])
 
 
 def _compare(buckets: _Buckets, min_days: int, digest: Digest, columns: str) -> DataFrame:

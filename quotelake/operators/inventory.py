@@ -49,7 +49,7 @@ def faulty_objects(objects: DataFrame, watchlist: DataFrame) -> DataFrame:
         .when(F.col("object_time").isNull(), "bad_name")
         .when(~F.col("readable"), "unreadable")
     )
-    checked = with_readable(lookup(located(objects), folders, "folder", spread_by="object_key", how="left"), "body")
+    checked = with_readable(lookup(located(objects), folders, ["folder"], spread_by="object_key", how="left"), "body")
     return checked.select(*objects.columns, reason.alias("reason")).where("reason IS NOT NULL")
 
 

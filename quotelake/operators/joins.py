@@ -15,8 +15,8 @@ ROWS_PER_TASK = ("spark.quotelake.lookup.rowsPerTask", str(1_000_000))
 _HOT_KEYS = 10_000
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """Join `rows` to a `table` with one row per `on`, as an inner or left join, even if one key holds most rows.
+def lookup(rows: DataFrame, table: DataFrame, on: list[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """Join `rows` to a `table` with one row per key `on`, as an inner or left join, even if one key holds most rows.
 
     A small table is broadcast, and `rows` are not shuffled at all. Otherwise the busiest keys are
     salted by the column `spread_by`, each in proportion to its rows. That reads `rows` twice, so
@@ -27,12 +27,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: str, spread_by: str, how: str
         return rows.join(F.broadcast(table), on, how)
 
     tasks = F.ceil(F.count("*") / int(rows.sparkSession.conf.get(*ROWS_PER_TASK)))
-    busiest = rows.groupBy(on).agg(tasks.alias("_salts")).where("_salts > 1").orderBy(F.desc("_salts")).limit(_HOT_KEYS)
-    hot = F.broadcast(materialize(busiest))
+    busiest = rows.groupBy(*on).agg(tasks.alias("_salts")).where("_salts > 1").orderBy(F.desc("_salts"))
+    hot = F.broadcast(materialize(busiest.limit(_HOT_KEYS)))
     salts = F.coalesce("_salts", F.lit(1))
     salted = rows.join(hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     repeated = table.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("_salts").join(repeated.drop("_salts"), [on, "_salt"], how).drop("_salt")
+    return salted.drop("_salts").join(repeated.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 
 
 def sifted(rows: DataFrame, sieve: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def located(objects: DataFrame) -> DataFrame:
 
 def _listed_objects(objects: DataFrame, listed_cursors: DataFrame) -> DataFrame:
     timed = located(objects).where(F.col("object_time").isNotNull())
-    return lookup(timed, listed_cursors.withColumnRenamed("symbol", "folder"), "folder", spread_by="object_key")
+    return lookup(timed, listed_cursors.withColumnRenamed("symbol", "folder"), ["folder"], spread_by="object_key")
 
 
 def new_objects(objects: DataFrame, watchlist: DataFrame, cursors: DataFrame) -> DataFrame:
@@ -96,4 +96,4 @@ def missed_objects(objects: DataFrame, watchlist: DataFrame, cursors: DataFrame,
     # Many rows on either side may share an identity, so identities are compared once and then looked up.
     loaded = nearby.select(identity).distinct()
     missing = documents.select("_identity").distinct().join(loaded, "_identity", "left_anti")
-    return lookup(documents, missing, "_identity", spread_by="object_key").drop("_identity")
+    return lookup(documents, missing, ["_identity"], spread_by="object_key").drop("_identity")

@@ -56,7 +56,8 @@ def test_documents_are_split_by_symbol_and_one_symbol_is_read_from_its_folder_al
 
     # Planted in every folder, this document shows how many of them a reader opens.
     for number, file in enumerate(files):
-        file.with_name("planted.json").write_text(json.dumps({"object_key": f"S1/{number}.json", "body": "planted"}))
+        planted = {"object_key": f"S1/{number}.json", "folder": "S1", "body": "planted"}
+        file.with_name("planted.json").write_text(json.dumps(planted))
     assert rows_of(lake.objects(symbol="S1"), "body") == [("planted",), (document("S1"),)]
 
 

@@ -1,7 +1,11 @@
-"""Every job with an exact result against its SQL, on sample tables with odd rows added."""
+"""Every job with an exact result against its SQL, on sample tables with odd rows added, and every job on none."""
 
+import pyarrow.parquet as pq
 import pytest
 
+from quotelake.plans.catalog import JOBS
+from quotelake.plans.end_to_end import build_all_models, model_checks
+from quotelake.sources.inputs import INPUT_SCHEMAS, table_path
 from tests.comparison import assert_same_rows, run_sql
 from tests.statements import STATEMENTS
 
@@ -16,3 +20,20 @@ def test_job_matches_its_sql(job, results, data_dir):
     expected = run_sql(STATEMENTS[job], data_dir)
     assert expected.num_rows > 0
     assert_same_rows(results[job].result(), expected)
+
+
+@pytest.fixture(scope="module")
+def results_of_nothing(head_start, data_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty_tables")
+    for name in INPUT_SCHEMAS:
+        pq.write_table(pq.read_schema(table_path(data_dir, name)).empty_table(), table_path(folder, name))
+    return head_start(test_job_copes_with_empty_tables, "job", lambda spark, job: job(spark, str(folder)).collect())
+
+
+@pytest.mark.parametrize("job", JOBS.values())
+def test_job_copes_with_empty_tables(job, results_of_nothing):
+    rows = results_of_nothing[job].result()
+    if job in (build_all_models, model_checks):
+        assert {row[-2:] for row in rows} == {(0, 0)}
+    else:
+        assert rows == []

@@ -27,7 +27,7 @@ def test_a_lookup_table_too_large_to_broadcast_is_joined_with_its_hot_keys_salte
     names = {"hot": "H", "warm": "W", "cold": "C", "unused": "U"}
     known = table(large_scale, "key string, name string", names.items())
 
-    joined = lookup(table(large_scale, SCHEMA, rows), known, "key", spread_by="id", how=how)
+    joined = lookup(table(large_scale, SCHEMA, rows), known, ["key"], spread_by="id", how=how)
 
     expected = [(*row, names.get(row[1])) for row in rows if how == "left" or row[1] in names]
     assert rows_of(joined, "id", "key", "value", "name") == expected
@@ -36,7 +36,7 @@ def test_a_lookup_table_too_large_to_broadcast_is_joined_with_its_hot_keys_salte
 
 
 def test_a_small_lookup_table_is_broadcast_and_the_rows_stay_where_they_are(spark, rows):
-    plan = plan_of(lookup(table(spark, SCHEMA, rows), table(spark, "key string", [("hot",)]), "key", spread_by="id"))
+    plan = plan_of(lookup(table(spark, SCHEMA, rows), table(spark, "key string", [("hot",)]), ["key"], spread_by="id"))
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
 
 
