@@ -20,7 +20,7 @@ from quotelake.sources.topics import FolderTopic, KafkaTopic, Topic, publish
 from quotelake.streaming.consumer import LakeConsumer
 from quotelake.streaming.live import Schedule, serve
 from quotelake.warehouse.checks import check_models
-from quotelake.warehouse.cycle import Warehouse
+from quotelake.warehouse.cycle import Progress, Warehouse
 from quotelake.warehouse.loader import Load
 from quotelake.warehouse.models import MODEL_NAMES
 
@@ -82,6 +82,11 @@ def _serve(spark: SparkSession, args: Arguments) -> None:
         service.wait()
 
 
+def _status(spark: SparkSession, args: Arguments) -> Progress:
+    """show the last raw batch that each stage covers"""
+    return _warehouse(spark, args).progress()
+
+
 def _backfill(spark: SparkSession, args: Arguments) -> Load:
     """recover the objects that cycles have passed over"""
     return _warehouse(spark, args).backfill(_objects(spark, args), _watchlist(spark, args))
@@ -173,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     adopt.add_argument("--lenient", action="store_true", help="take values that are no numbers as null, not as errors")
     command(_cycle, store, listed, bucket)
     command(_serve, store, topic, listed).add_argument("--every", default=Schedule.load_every, help="cycle interval")
+    command(_status, store)
     command(_backfill, store, listed, bucket)
     command(_rebuild, store)
     command(_compact, store, dates)

@@ -10,6 +10,7 @@ There is one class for each way in which the jobs change a table:
 Each table has one writer at a time, on a file system that renames folders atomically.
 """
 
+import secrets
 import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -119,7 +120,10 @@ class DatedTable:
     def append(self, rows: DataFrame, clustered: bool = False) -> None:
         """Add `rows`, whose keys must be new."""
         self.recover()
-        self._write(rows if clustered else self._in_ranges(rows), mode="append")
+        # Writes share one folder for uncommitted files unless their attempt numbers differ. This write
+        # would then also commit whatever a killed application had left there.
+        own_attempt = {"mapreduce.job.application.attempt.id": str(1 + secrets.randbits(30))}
+        self._write(rows if clustered else self._in_ranges(rows), mode="append", **own_attempt)
 
     def insert_missing(self, rows: DataFrame, days: Collection[date], sieve: DataFrame | None = None) -> None:
         """Append those of `rows`, one per key, whose key is not stored yet. Stored rows never change.

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -18,11 +19,21 @@ from quotelake.warehouse.models import Models
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Progress:
+    """The last raw batch that each stage covers. Between cycles all four are equal, unless a cycle has failed."""
+
+    raw: int | None
+    cursors: int | None
+    silver: int | None
+    gold: int | None
+
+
 class Warehouse:
     """The raw table, the cursors and all models under one `root`.
 
     Each stage records the last raw batch that it has covered, so a cycle that follows a failed one
-    does just the work that is left. Every method holds the store's lease, so no two run at a time.
+    does just the work that is left. Every change holds the store's lease, so no two run at a time.
     """
 
     def __init__(self, root: Location, grain: Grain = "month", zone: str = MARKET_ZONE):
@@ -78,6 +89,11 @@ class Warehouse:
         with exclusive(self._lease):
             self.models.silver.compact(days)
 
+    def progress(self) -> Progress:
+        """How far each stage has got. This only reads, so it also works while a cycle runs."""
+        loaded = max(self.loader.raw.numbers(), default=None)
+        return Progress(loaded, self.loader.cursors.version(), self._merged.get(), self._published.get())
+
     def _refresh_models(self) -> None:
         """Do whatever the models are behind on. With nothing new, that starts no Spark job."""
         if self.models.silver.needs_refresh():

@@ -1,11 +1,14 @@
 """Keeping two processes from working on one store at the same time."""
 
+import logging
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from quotelake.sources.files import Location, OwnFile
 
+log = logging.getLogger(__name__)
+
 LEASE_SECONDS = 300
 
 
@@ -25,7 +28,10 @@ def exclusive(folder: Location, lease_seconds: float = LEASE_SECONDS) -> Iterato
 
     def renew() -> None:
         while not released.wait(lease_seconds / 5):
-            claim.touch()
+            try:
+                claim.touch()
+            except Exception:
+                log.exception("could not renew the lease on %s; will try again", folder.path)
 
     renewal = threading.Thread(target=renew, daemon=True)
     renewal.start()

@@ -49,6 +49,7 @@ def test_a_store_is_operated_from_vendor_answers_to_a_chart(spark, tmp_path, cap
     run(f"land {store} {topic}")
     run(f"cycle {store} {listed}")
     run(f"backfill {store} {listed} --bucket {tmp_path}/bucket")
+    run(f"status {store}")
     run(f"compact {store} {dates}")
     run(f"check {store}")
     run(f"chart {store} {dates} AAA")
@@ -56,6 +57,7 @@ def test_a_store_is_operated_from_vendor_answers_to_a_chart(spark, tmp_path, cap
 
     shown = capsys.readouterr().out.replace(" ", "")
     assert "|AAA|2025-03-17|10.5|12.5|10.5|12.5|NULL|" in shown and "|34.5|" in shown
+    assert "raw=2,cursors=2,silver=2,gold=2" in shown
 
     (compacted,) = tmp_path.glob("store/silver_quotes/month=*/*.parquet")
     compacted.with_name("copy.parquet").write_bytes(compacted.read_bytes())

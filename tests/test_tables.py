@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotelake.session import materialize, shared_folder, side_by_side
-from quotelake.sources.files import Bookmark, Location, fresh_location
+from quotelake.sources.files import Bookmark, Location, OwnFile, fresh_location
 from quotelake.sources.tables import Batches, DatedTable, VersionedTable
 from quotelake.warehouse.lease import AlreadyRunning, exclusive
 from tests.builders import rows_of, table
@@ -65,6 +65,18 @@ def test_a_partition_lost_in_the_middle_of_a_swap_is_restored_by_the_next_change
     assert rows_of(dated.read(), "price") == [(1,), (2,), (3,), (6,)]
 
 
+def test_an_append_does_not_publish_the_files_that_a_killed_application_left_behind(dated, prices):
+    # Made up for the test: a finished task's file, where it lies until its job is committed.
+    stored = next(Path(dated.location.path).glob("*=2025-03-01/*.parquet"))
+    left = Path(dated.location.path, "_temporary/0/task_202501010000_0001_m_000000", stored.parent.name, "left.parquet")
+    left.parent.mkdir(parents=True)
+    left.write_bytes(stored.read_bytes())
+
+    dated.insert_missing(prices(("BBB", MARCH, 6.0)), [MARCH])
+
+    assert rows_of(dated.read(), "price") == [(1,), (2,), (3,), (6,)]
+
+
 def test_compaction_leaves_the_same_rows_in_one_file(dated, prices):
     dated.insert_missing(prices(("BBB", MARCH, 6.0)), [MARCH])
     before = rows_of(dated.read())
@@ -127,6 +139,12 @@ def test_a_lease_is_renewed_while_it_is_held_and_released_after_a_failure(root):
     assert root.names() == []
 
 
+def test_renewals_of_a_lease_go_on_after_one_has_failed(root):
+    with exclusive(root, lease_seconds=0.5), mock.patch.object(OwnFile, "touch", side_effect=OSError) as renewal:
+        time.sleep(1)
+    assert renewal.call_count > 1
+
+
 def test_the_lease_of_a_process_that_died_expires_and_its_claim_is_left_alone(root):
     (root / "dead").write_text("")
     os.utime((root / "dead").path, (0, 0))

@@ -12,7 +12,7 @@ from quotelake.sources.files import Location
 from quotelake.sources.inputs import table_path
 from quotelake.sources.lake import Lake
 from quotelake.warehouse.checks import EXPECTATIONS, Expectation
-from quotelake.warehouse.cycle import Warehouse
+from quotelake.warehouse.cycle import Progress, Warehouse
 from quotelake.warehouse.followers import TouchedBars
 from quotelake.warehouse.gold import GoldModel
 from quotelake.warehouse.lease import AlreadyRunning
@@ -100,6 +100,7 @@ def test_a_cycle_stopped_at_any_stage_leaves_gold_readable_and_the_next_one_fini
         with stopping_at(*stage):
             Warehouse(root).run_cycle(lake, listed)
         assert tiles(warehouse) == [("AAA", 1)]
+    assert warehouse.progress() == Progress(raw=1, cursors=1, silver=1, gold=0)
     Warehouse(root).run_cycle(lake, listed)
 
     assert tiles(warehouse) == [("AAA", 2)]
