@@ -41,8 +41,8 @@ def previous(column: Column | str) -> Column:
     return F.lag(column).over(by_date())
 
 
-def moving_sum(column: Column | str, length: int, bars_back: int = 0) -> Column:
-    """The sum of a column without nulls over the `length` bars that end `bars_back` before this one.
+def moving_sum(value: str, length: int, bars_back: int = 0) -> Column:
+    """The sum of a SQL `value` without nulls over the `length` bars that end `bars_back` before this one.
 
     Spark adds up a sliding frame anew for every bar. Adding the sums of short chunks instead takes
     a tenth of the steps and, unlike a running total, never subtracts: a spike leaves no rounding
@@ -50,17 +50,18 @@ def moving_sum(column: Column | str, length: int, bars_back: int = 0) -> Column:
     """
     if length < 1:
         raise ValueError(f"a frame needs at least one bar, not {length}")
-    chunks, rest = divmod(length, _CHUNK_BARS)
-    chunk, in_order = F.sum(column).over(last_bars(_CHUNK_BARS)), by_date()
-    parts = [(chunk, rest + index * _CHUNK_BARS) for index in range(chunks)]
-    if rest:
-        parts.append((F.sum(column).over(last_bars(rest)), 0))
-    return sum(F.lag(part, bars_back + offset, 0.0).over(in_order) for part, offset in parts)
-
-
-def moving_mean(column: Column | str, length: int) -> Column:
-    """The mean of a column without nulls over the last `length` bars, or over as many as there are."""
-    return moving_sum(column, length) / F.least(bar_number(), F.lit(length))
+    in_order = "PARTITION BY symbol ORDER BY trade_date"
+    chunks = (
+        f"lag(sum({value}) OVER ({in_order} ROWS {min(_CHUNK_BARS, length - newer) - 1} PRECEDING), "
+        f"{bars_back + newer}, 0) OVER ({in_order})"
+        for newer in range(0, length, _CHUNK_BARS)
+    )
+    return F.expr(" + ".join(chunks))
+
+
+def moving_mean(value: str, length: int) -> Column:
+    """The mean of a SQL `value` without nulls over the last `length` bars, or over as many as there are."""
+    return moving_sum(value, length) / F.least(bar_number(), F.lit(length))
 
 
 def relative_strength(gain: Column, loss: Column) -> Column:

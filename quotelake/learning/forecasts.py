@@ -31,8 +31,8 @@ def true_range_forecasts(bars: DataFrame, test_from: date) -> DataFrame:
     """
     root = F.sqrt(clipped(F.col("true_range") / F.col("prev_close"), LARGEST_MOVE))
     ranges = with_true_range(bars).withColumn("label", root)
-    features = [_prior_mean(F.col("label"), length) for length in (1, 5, ATR_LENGTH, 60)]
-    baseline = _prior_mean(F.col("true_range"), ATR_LENGTH).alias("baseline")
+    features = [_prior_mean("label", length) for length in (1, 5, ATR_LENGTH, 60)]
+    baseline = _prior_mean("true_range", ATR_LENGTH).alias("baseline")
     train, test = _cases(ranges, features, test_from, "true_range", baseline, "prev_close")
     if train.isEmpty():
         log.warning("no cases before %s to learn from; the forecast is the baseline", test_from)
@@ -55,7 +55,7 @@ def direction_forecasts(bars: DataFrame, test_from: date) -> DataFrame:
         previous(clipped(F.col("atr_14") / F.col("close"), LARGEST_MOVE)),
         previous("rsi_14") / 100,
         # A price that seldom moves at all seldom rises.
-        _prior_mean((F.col("delta") == 0).cast("double"), 60),
+        _prior_mean("CAST(delta = 0 AS DOUBLE)", 60),
     ]
     train, test = _cases(labelled, features, test_from, (F.col("delta") > 0).alias("went_up"))
     if train.isEmpty():
@@ -66,9 +66,9 @@ def direction_forecasts(bars: DataFrame, test_from: date) -> DataFrame:
     return test.select(*DAILY_KEY, "went_up", chance.alias("p_up"))
 
 
-def _prior_mean(change: Column, length: int) -> Column:
-    """The mean over up to `length` bars before this one, of a value that a symbol's first bar does not have."""
-    total = moving_sum(F.coalesce(change, F.lit(0.0)), length, bars_back=1)
+def _prior_mean(value: str, length: int) -> Column:
+    """The mean over up to `length` bars before this one, of a SQL `value` that a symbol's first bar does not have."""
+    total = moving_sum(f"coalesce({value}, 0)", length, bars_back=1)
     return F.try_divide(total, F.least(bar_number() - 2, F.lit(length)))
 
 

@@ -20,7 +20,7 @@ STREAMED_DAILY_BARS = f"WITH {_TICKS} FROM bars"
 
 FIVE_MINUTE_BARS = f"""
 WITH {_TICKS}
-SELECT symbol, to_timestamp(t // 300 * 300) AS bar_start, arg_min(c, t) AS open, max(c) AS high, min(c) AS low,
+SELECT symbol, to_timestamp(floor(t / 300) * 300) AS bar_start, arg_min(c, t) AS open, max(c) AS high, min(c) AS low,
     arg_max(c, t) AS close, count(*) AS ticks
 FROM quotes GROUP BY ALL
 """

@@ -1,4 +1,4 @@
-"""The Spark session, and the shared folder that holds intermediate results."""
+"""The Spark session, the shared folder that holds intermediate results, and how work is cut into tasks."""
 
 import tempfile
 from collections.abc import Callable, Iterator, Mapping
@@ -9,24 +9,51 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+# These can only be set before Spark starts.
+_START_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
-    # Unlike the default type, this one has statistics in Parquet, so that filters on time skip files.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python line of every expression takes longer than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load cycle has more distinct stages than the default cache holds, and would compile them all each minute.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# These give way to whatever the cluster or `spark-submit` has set.
+_DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Unlike the default type, this one has statistics in Parquet, so that filters on time skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+# `spread` splits a task of a scan into at most this many.
+_MOST_SPREAD = 8
+
 
 def new_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with suitable settings. The jobs also run on any other session."""
-    builder = SparkSession.builder.appName("quotelake").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("quotelake").config(map={**_START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _set_missing(spark, {**_DEFAULT_SETTINGS, **task_sizing(spark)})
+    return spark
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Use `settings` for a while, except those for which the session has a value of its own."""
+    added = _set_missing(spark, settings)
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)
+
+
+def _set_missing(spark: SparkSession, settings: Mapping[str, object]) -> list[str]:
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, str(settings[name]))
+    return missing
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,8 +74,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    shared_folder(spark)
+    with default_settings(spark, task_sizing(spark)):
+        return rows.checkpoint()
 
 
 def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -68,32 +97,28 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def default_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    """Give a setting a value for a while, unless the session has one of its own."""
-    if spark.conf.get(name, None) is not None:
-        yield
-        return
-    spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        spark.conf.unset(name)
-
-
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for work whose cost is not in its bytes, so that Spark would not spread it."""
     return spark.sparkContext.defaultParallelism
 
 
+def task_sizing(spark: SparkSession) -> dict[str, int]:
+    """The setting that makes the smallest task grow with the number of cores.
+
+    Spark's fixed floor of 1 MB leaves most of a few cores idle on a small batch, while on thousands
+    of cores it cuts a batch into thousands of tiny files.
+    """
+    return {"spark.sql.adaptive.coalescePartitions.minPartitionSize": min(task_count(spark) * (8 << 10), 32 << 20)}
+
+
 def spread(scanned: DataFrame) -> DataFrame:
-    """Deal rows out to all cores if their scan has fewer tasks. A large input is left as it is.
+    """Deal rows out to more tasks if their scan leaves cores idle. A large input is left as it is.
 
     Spark sizes scans by bytes on disk. JSON compresses so well that a few megabytes of it, which
     get a single task, take many seconds to parse.
     """
-    tasks = task_count(scanned.sparkSession)
-    return scanned.repartition(tasks) if scanned.rdd.getNumPartitions() < tasks else scanned
+    tasks, cores = scanned.rdd.getNumPartitions(), task_count(scanned.sparkSession)
+    return scanned.repartition(min(cores, _MOST_SPREAD * tasks)) if 0 < tasks < cores else scanned
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:

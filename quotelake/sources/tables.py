@@ -19,14 +19,14 @@ from datetime import date
 from functools import cache
 from typing import Literal
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake.operators.dates import date_list
 from quotelake.operators.joins import sifted
 from quotelake.operators.merging import upserted
-from quotelake.session import default_setting, task_count
+from quotelake.session import default_settings, task_count, task_sizing
 from quotelake.sources.files import Bookmark, Location
 
 # The stretch of dates that one partition holds. Days suit a large feed; months keep a small one's files few.
@@ -57,7 +57,7 @@ def scan(spark: SparkSession, schema: str, paths: Sequence[str], file_format: st
     if not paths:
         return reader.load([]).limit(0)
     # Spark's default is one listing task per folder, which costs more than the listing.
-    with default_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", task_count(spark)):
+    with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(spark)}):
         return reader.options(**_FORMAT_OPTIONS.get(file_format, {}), **options).load(list(paths))
 
 
@@ -70,8 +70,9 @@ def _declared(rows: DataFrame, schema: str) -> DataFrame:
     return rows.selectExpr(*_column_names(schema))
 
 
-def _writer(rows: DataFrame, file_format: str = "parquet") -> DataFrameWriter:
-    return rows.write.format(file_format).options(**_FORMAT_OPTIONS[file_format])
+def _save(rows: DataFrame, target: Location, file_format: str = "parquet", **options) -> None:
+    with default_settings(rows.sparkSession, task_sizing(rows.sparkSession)):
+        rows.write.save(target.path, file_format, **_FORMAT_OPTIONS[file_format], **options)
 
 
 @dataclass(frozen=True)
@@ -86,7 +87,7 @@ class Table:
         return scan(self.location.spark, self.schema, [self.location.path] if self.location.exists() else [])
 
     def replace(self, rows: DataFrame) -> None:
-        _writer(_declared(rows, self.schema)).save(self.location.path, mode="overwrite")
+        _save(_declared(rows, self.schema), self.location, mode="overwrite")
 
 
 @dataclass(frozen=True)
@@ -204,7 +205,7 @@ class DatedTable:
         rows, order = _declared(rows, self.schema), self._order
         if self.grain == "month":
             rows, order = rows.withColumn("month", F.trunc(self.day, "month")), ["month", *order]
-        _writer(rows.sortWithinPartitions(*order)).partitionBy(self._partition).save(self.location.path, **options)
+        _save(rows.sortWithinPartitions(*order), self.location, partitionBy=self._partition, **options)
 
 
 @dataclass(frozen=True)
@@ -244,7 +245,7 @@ class Batches:
             return
         # Readers skip folders that start with an underscore.
         incoming = self.location / f"_incoming-{uuid.uuid4().hex}"
-        _writer(_declared(rows, self.schema), self.file_format).partitionBy(*self.split_by).save(incoming.path)
+        _save(_declared(rows, self.schema), incoming, self.file_format, partitionBy=list(self.split_by))
         self._highest.set(max(number, self._highest.get() or 0))
         incoming.move_to(self.folder(number))
 

@@ -9,7 +9,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from quotelake.session import materialize, shared_folder, side_by_side
+from quotelake.session import default_settings, materialize, shared_folder, side_by_side
 from quotelake.sources.files import Bookmark, Location, OwnFile, fresh_location
 from quotelake.sources.tables import Batches, DatedTable, VersionedTable
 from quotelake.warehouse.lease import AlreadyRunning, exclusive
@@ -161,6 +161,14 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert fresh_location(spark).path.startswith(named)
 
 
+def test_default_settings_give_way_to_the_sessions_own_and_are_taken_back(spark):
+    own, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    with default_settings(spark, {own: 3, unset: 5}):
+        assert (spark.conf.get(own), spark.conf.get(unset)) == ("8", "5")
+    assert (spark.conf.get(own), spark.conf.get(unset, None)) == ("8", None)
+    assert spark.conf.get("spark.sql.session.timeZone") == "Australia/Adelaide"
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     session = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     session.sparkContext.master = "yarn"
