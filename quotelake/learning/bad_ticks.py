@@ -28,11 +28,11 @@ def scored_ticks(silver: DataFrame, share: Fraction = Fraction(1, 100)) -> DataF
     """
     ticks = materialize(_evidence(silver))
     steps = ticks.groupBy("symbol").agg(F.avg("step").alias("usual_step"))
-    judged = lookup(ticks, steps, ["symbol"], spread_by="t").withColumn("jump", F.col("jump") / F.col("usual_step"))
+    relative = lookup(ticks, steps, ["symbol"], spread_by="t").withColumn("jump", F.col("jump") / F.col("usual_step"))
     rare = (F.percentile_approx(name, 1 - part * share, _ACCURACY) for name, part in EVIDENCE.items())
-    levels = judged.agg(*rare).first()
+    levels = relative.agg(*rare).first()
     score = F.greatest(*(F.col(name) / max(level or 0, _SMALLEST_GAP) for name, level in zip(EVIDENCE, levels)))
-    scored = judged.select("symbol", "t", "price", score.alias("score"))
+    scored = relative.select("symbol", "t", "price", score.alias("score"))
     return with_top_share(scored, "score", ["symbol", "t"], share, "flagged")
 
 

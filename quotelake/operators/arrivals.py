@@ -59,7 +59,7 @@ def sessions(slots: DataFrame, gap_seconds: int) -> DataFrame:
 def late_messages(messages: DataFrame, marks: DataFrame) -> DataFrame:
     """The messages fetched no later than an earlier message of their symbol, in this batch or behind `marks`.
 
-    Messages up to a symbol's `last_offset` are redeliveries, which have been judged before.
+    Messages up to a symbol's `last_offset` are redeliveries, which an earlier batch has dealt with.
     """
     unseen = lookup(messages, marks, ["symbol"], spread_by="msg_offset", how="left").where(
         "last_offset IS NULL OR msg_offset > last_offset"

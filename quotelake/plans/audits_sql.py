@@ -4,7 +4,7 @@ from quotelake.plans.common_sql import CLEAN, IS_NEWEST, KEYED, MESSAGES, OBJECT
 
 DAILY_QUALITY = f"""
 WITH once AS (SELECT *, count(*) AS copies FROM raw_quotes GROUP BY ALL),
-judged AS (
+classified AS (
     SELECT CAST(loaded_at AS DATE) AS load_date, copies,
         CASE WHEN NOT ({KEYED}) THEN 'null_key' WHEN NOT ({IS_NEWEST}) THEN 'superseded'
             WHEN {VALID} THEN 'accepted' ELSE 'invalid' END AS verdict
@@ -13,7 +13,7 @@ judged AS (
 SELECT load_date, CAST(sum(copies) AS BIGINT) AS raw_rows, CAST(sum(copies - 1) AS BIGINT) AS repeated,
     count(*) FILTER (verdict = 'null_key') AS null_key, count(*) FILTER (verdict = 'superseded') AS superseded,
     count(*) FILTER (verdict = 'accepted') AS accepted, count(*) FILTER (verdict = 'invalid') AS invalid
-FROM judged GROUP BY load_date
+FROM classified GROUP BY load_date
 """
 
 REVISIONS = f"""

@@ -21,18 +21,22 @@ def load_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def raw_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table, as loaded."""
     return read_table(spark, data_dir, "raw_quotes")
 
 
 def quotes_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean quotes that a full refresh gives."""
     return silver_quotes(raw_of(spark, data_dir))
 
 
 def bars_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily bars of the clean quotes."""
     return daily_bars(quotes_of(spark, data_dir))
 
 
 def summary_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily bars with the further figures that candles and the tree chart need."""
     return daily_summary(quotes_of(spark, data_dir))
 
 

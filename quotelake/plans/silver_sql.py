@@ -30,14 +30,14 @@ REFRESHED_SILVER = f"WITH {CLEAN} {_SILVER_ROWS}"
 MERGED_SILVER = f"WITH {THREE_MERGES} {_SILVER_ROWS}"
 
 REJECTED_QUOTES = f"""
-WITH judged AS (
+WITH classified AS (
     SELECT arrival_seq, symbol, t,
         CASE WHEN coalesce(c, 0) <= 0 THEN 'price' WHEN coalesce(pc, 0) <= 0 THEN 'prev_close'
             WHEN coalesce(o, 0) <= 0 THEN 'day_open' WHEN coalesce(h < l, true) THEN 'day_range' END AS reason,
         bool_or({VALID}) OVER (PARTITION BY symbol, t) AS older_valid
     FROM raw_quotes WHERE {KEYED} QUALIFY {IS_NEWEST}
 )
-SELECT * FROM judged WHERE reason IS NOT NULL
+SELECT * FROM classified WHERE reason IS NOT NULL
 UNION
 SELECT arrival_seq, symbol, t, 'null_key', false FROM raw_quotes WHERE NOT ({KEYED})
 """

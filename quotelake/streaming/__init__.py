@@ -1,5 +1,6 @@
 """Structured Streaming jobs.
 
-They expect batches in offset order, as a topic delivers them. Redeliveries, restarts and late
-market times are handled; no watermark is set, so no message is dropped for being late.
+Redeliveries, restarts and late market times do not change their results. No watermark is set, so
+no message is dropped for being late. `SilverStream` and `LateMessages` need their batches in offset
+order, as a topic delivers them; the other jobs take them in any order.
 """

@@ -43,6 +43,7 @@ class LateMessages(StreamJob):
         )
 
     def read(self) -> DataFrame:
+        """The late messages so far, each with the mark that it came behind."""
         return self._late.read().drop("batch")
 
 

@@ -43,8 +43,9 @@ class SilverStream(StreamJob):
         self._set_aside = Batches(root / "rejected_messages", f"{TOPIC_MESSAGES}, reason string")
 
     def process(self, batch: DataFrame, number: int) -> None:
-        judged = _decoded(batch).withColumn("reason", F.when(F.col("readable"), first_fault()).otherwise("unreadable"))
-        with cached(judged.withColumn("payload", F.expr("IF(reason IS NULL, NULL, payload)"))) as rows:
+        checked = _decoded(batch).withColumn("reason", F.when(F.col("readable"), first_fault()).otherwise("unreadable"))
+        # Only the messages to be set aside still need their text.
+        with cached(checked.withColumn("payload", F.expr("IF(reason IS NULL, NULL, payload)"))) as rows:
             ticks = rows.where("reason IS NULL")
             days = distinct_days(ticks, market_date("t", self.silver.zone))
             side_by_side(
