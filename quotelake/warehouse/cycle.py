@@ -75,6 +75,8 @@ class Warehouse:
         """Recover the objects that cycles have passed over, and take them into the models."""
         with exclusive(self._lease):
             load = self.loader.backfill(objects, watchlist)
+            # No cursor moves, but they then count as covering the new batch.
+            self.loader.advance_cursors()
             self._refresh_models()
         return load
 
