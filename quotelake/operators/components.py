@@ -1,7 +1,7 @@
-"""Connected groups of symbols, by alternating large-star and small-star steps (Kiveris et al., 2014).
+"""Connected groups, by alternating large-star and small-star steps (Kiveris et al., 2014).
 
 The number of steps grows with the logarithm of the longest chain, and the links never multiply.
-Links always point from a `symbol` to a lesser `parent`.
+Links always point from a `node` to a lesser `parent`.
 """
 
 from pyspark.sql import DataFrame
@@ -11,11 +11,17 @@ from quotelake.operators.joins import lookup
 from quotelake.session import materialize
 
 
-def connected_groups(symbols: DataFrame, links: DataFrame) -> DataFrame:
-    """Each symbol with the least symbol it is connected to through `links`, and the size of that group."""
-    links = materialize(links.distinct())
+def stars(links: DataFrame) -> DataFrame:
+    """The same groups, with one link from each node straight to the least of its group. That one has none."""
+    links = materialize(links.select("node", "parent").distinct())
     while not _are_stars(links):
         links = materialize(_merge_parents(materialize(_skip_to_grandparents(links))))
+    return links
+
+
+def connected_groups(symbols: DataFrame, links: DataFrame) -> DataFrame:
+    """Each symbol with the least symbol that `links` from `symbol` to `parent` connect it to, and its group's size."""
+    links = stars(links.withColumnRenamed("symbol", "node")).withColumnRenamed("node", "symbol")
     members = symbols.join(links, "symbol", "left").selectExpr("symbol", "coalesce(parent, symbol) AS group_symbol")
     sizes = links.groupBy(F.col("parent").alias("group_symbol")).agg((F.count("*") + 1).alias("group_size"))
     sized = lookup(members, sizes, ["group_symbol"], spread_by="symbol", how="left")
@@ -23,22 +29,22 @@ def connected_groups(symbols: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _least_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("symbol").agg(F.min("parent").alias("least"))
+    return links.groupBy("node").agg(F.min("parent").alias("least"))
 
 
 def _skip_to_grandparents(links: DataFrame) -> DataFrame:
-    grandparents = _least_parents(links).withColumnRenamed("symbol", "parent")
-    joined = lookup(links, grandparents, ["parent"], spread_by="symbol", how="left")
-    return joined.selectExpr("symbol", "coalesce(least, parent) AS parent").distinct()
+    grandparents = _least_parents(links).withColumnRenamed("node", "parent")
+    joined = lookup(links, grandparents, ["parent"], spread_by="node", how="left")
+    return joined.selectExpr("node", "coalesce(least, parent) AS parent").distinct()
 
 
 def _merge_parents(links: DataFrame) -> DataFrame:
-    """A symbol keeps only its least parent; its other parents are linked to that one instead."""
-    joined = lookup(links, _least_parents(links), ["symbol"], spread_by="parent")
-    return joined.selectExpr("IF(parent = least, symbol, parent) AS symbol", "least AS parent").distinct()
+    """A node keeps only its least parent; its other parents are linked to that one instead."""
+    joined = lookup(links, _least_parents(links), ["node"], spread_by="parent")
+    return joined.selectExpr("IF(parent = least, node, parent) AS node", "least AS parent").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:
-    """Whether every symbol that has a parent occurs in no other link."""
-    ends = links.selectExpr("stack(2, symbol, true, parent, false) AS (symbol, has_parent)")
-    return ends.groupBy("symbol").agg(F.expr("any(has_parent) AND count(*) > 1 AS open")).where("open").isEmpty()
+    """Whether every node that has a parent occurs in no other link."""
+    ends = links.selectExpr("stack(2, node, true, parent, false) AS (node, has_parent)")
+    return ends.groupBy("node").agg(F.expr("any(has_parent) AND count(*) > 1 AS open")).where("open").isEmpty()
