@@ -11,10 +11,46 @@ from quotelake.llm.bpe import BytePairCodec, with_decoded_text, with_token_ids
 from quotelake.llm.exact_dedup import exact_duplicates
 from quotelake.llm.inputs import read_corpus, tokenizer_file
 from quotelake.llm.mixing import Recipe, plan_mix
+from quotelake.llm.near_dedup import near_duplicates
 from quotelake.llm.secret_scan import scan_secrets
 from quotelake.llm.token_counts import PieceCounter, with_token_count
+from quotelake.llm.toxicity import Scorer, fit_toxicity, with_toxicity
+from quotelake.llm.warc import page_index, read_archives, write_archives
+from quotelake.sources.files import fresh_location
 
 TRAINING_MIX = Recipe(weights=(5, 2, 1), scale=1.0, most_repeats=3)
+TOXIC_FROM = 0.3
+
+
+def is_held_out() -> Column:
+    """Whether a document is in the quarter whose labels are never learned from, so that they can measure accuracy."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def toxicity_scorer(spark: SparkSession, docs: DataFrame, data_dir: str) -> Scorer:
+    """The scorer learned from those of `docs` that the data folder has a label for and that are not held out."""
+    return fit_toxicity(docs, read_corpus(spark, data_dir, "labels").where(~is_held_out()))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, repeated payloads as revisits, and index what can be read back from the archives."""
+    folder = fresh_location(spark).path
+    write_archives(read_corpus(spark, data_dir, "pages"), folder)
+    return page_index(read_archives(spark, folder, payloads=False)).drop("path", "offset")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity from 0 to 1, and whether that is enough to reject it."""
+    docs = read_corpus(spark, data_dir, "documents")
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    scored = with_toxicity(docs, toxicity_scorer(spark, docs, data_dir))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the oldest document, by id, that a chain of near duplicates leads to."""
+    verdicts = near_duplicates(read_corpus(spark, data_dir, "documents"))
+    return verdicts.selectExpr("id AS doc_id", "n_shingles", "component_id", "kept")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
