@@ -1,6 +1,8 @@
 """The Spark session, the shared folder that holds intermediate results, and how work is cut into tasks."""
 
 import tempfile
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -29,6 +31,10 @@ _DEFAULT_SETTINGS = {
 # `spread` splits a task of a scan into at most this many.
 _MOST_SPREAD = 8
 
+# How many blocks of `default_settings` rely on each setting of each session just now.
+_borrowers: Counter[tuple[str, str]] = Counter()
+_borrowing = threading.Lock()
+
 
 def new_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with suitable settings. The jobs also run on any other session."""
@@ -40,13 +46,23 @@ def new_session(master: str | None = None, settings: Mapping[str, str] | None =
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Use `settings` for a while, except those for which the session has a value of its own."""
-    added = _set_missing(spark, settings)
+    """Use `settings` for a while, except those for which the session has a value of its own.
+
+    Threads share a session's settings, so one is unset only when the last of them has done with it.
+    """
+    session = spark._jsparkSession.sessionUUID()
+    with _borrowing:
+        in_use = [name for name in settings if _borrowers[session, name]]
+        borrowed = [(session, name) for name in in_use + _set_missing(spark, settings)]
+        _borrowers.update(borrowed)
     try:
         yield
     finally:
-        for name in added:
-            spark.conf.unset(name)
+        with _borrowing:
+            _borrowers.subtract(borrowed)
+            for setting in (setting for setting in borrowed if not _borrowers[setting]):
+                del _borrowers[setting]
+                spark.conf.unset(setting[1])
 
 
 def _set_missing(spark: SparkSession, settings: Mapping[str, object]) -> list[str]:

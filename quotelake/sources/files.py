@@ -1,14 +1,26 @@
 """Paths on any file system that Spark can reach."""
 
+import io
 import re
+import threading
 import uuid
+import zipfile
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
+from pathlib import Path
+from urllib.parse import quote
+from weakref import WeakSet
 
+from pyarrow.fs import FileSystem
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 from quotelake.session import shared_folder
 
+_PACKAGE = Path(__file__).parents[1]
+_supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Location:
@@ -58,9 +70,12 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         stream = self._file_system.create(self._path, True)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
@@ -102,3 +117,26 @@ class Bookmark:
 def fresh_location(spark: SparkSession) -> Location:
     """A path inside the cluster's shared folder that nothing has used yet."""
     return Location(spark, shared_folder(spark)) / f"quotelake-{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the tasks of this application import the package, even if the executors do not have it installed.
+
+    A package that was itself imported from an archive has come with `--py-files`, so they have it already.
+    """
+    with _supplying:
+        if spark.sparkContext in _supplied or not _PACKAGE.is_dir():
+            return
+        content, archive = io.BytesIO(), fresh_location(spark) / f"{_PACKAGE.name}-tasks.zip"
+        with zipfile.ZipFile(content, "w") as modules:
+            for module in _PACKAGE.rglob("*.py"):
+                modules.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+        archive.write_bytes(content.getvalue())
+        spark.sparkContext.addPyFile(quote(archive.qualified(), "/:@"))
+        _supplied.add(spark.sparkContext)
+
+
+@lru_cache(maxsize=64)
+def task_file_system(qualified: str) -> tuple[FileSystem, str]:
+    """For tasks, which have no JVM to ask: PyArrow's file system for a qualified path, and the path within it."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", qualified), "/:@"))
