@@ -1,5 +1,6 @@
 """Strict, fault-tolerant reading and writing of JSON documents, all inside the JVM."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,9 @@ _SPELLINGS = {"bigint": INTEGER, "double": NUMBER}
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "malformed"}
 _NUMERIC_FIELDS = tuple(name for name in QUOTE_TYPES if name != "symbol")
 
+# No text can know this, so none can close the envelope of `with_object` early and forge the rest of it.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+
 
 def spelled_as(text: str, pattern: str) -> str:
     """SQL for whether the whole of the expression `text` fits the pattern."""
@@ -29,15 +33,16 @@ def with_object(rows: DataFrame, text: str, object_type: str, name: str = "docum
     """Add the expression `text` parsed as `object_type`; null unless it is exactly one JSON object of that type.
 
     `from_json` stops after the first value and would accept trailing garbage. So the text is parsed
-    inside an envelope, which counts only if the parser has reached its seal: the text's own length.
+    as the first of two items in an envelope, and counts only if the second is the envelope's seal.
+    The type must have room for a `symbol`.
     """
-    seal = f"octet_length({text})"
-    envelope = F.expr(f"""concat('{{"items":[', {text}, '],"seal":', {seal}, '}}')""")
-    parsed = F.from_json(envelope, f"items array<{object_type}>, seal int, malformed string", _STRICT)
-    whole = f"{name}.malformed IS NULL AND {name}.seal = {seal} AND size({name}.items) = 1"
+    envelope = F.expr(f"""concat('{{"{_SEAL}":[', {text}, ',{{"symbol":"{_SEAL}"}}]}}')""")
+    parsed = F.from_json(envelope, f"{_SEAL} array<{object_type}>, malformed string", _STRICT)
+    items = f"{name}.{_SEAL}"
+    is_sealed = f"size({items}) = 2 AND CAST(get({items}, 1)['symbol'] AS STRING) = '{_SEAL}'"
     # Filters cannot be pushed through a generator, so they cannot repeat the parse.
     opened = rows.withColumn(name, F.explode_outer(F.array(parsed)))
-    return opened.withColumn(name, F.expr(f"CASE WHEN {whole} THEN get({name}.items, 0) END"))
+    return opened.withColumn(name, F.expr(f"IF({name}.malformed IS NULL AND {is_sealed}, get({items}, 0), NULL)"))
 
 
 def with_readable(rows: DataFrame, text: str) -> DataFrame:
