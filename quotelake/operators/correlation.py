@@ -3,18 +3,18 @@
 Pairs of symbols never become rows. Symbols are hashed into tiles of bounded size, a task
 correlates two tiles by matrix products, and it returns a few rows per symbol. Since every pair has
 its own set of dates, no bound can rule a pair out: exact links cost arithmetic that is quadratic
-in the number of symbols, though independent of the number of ticks. Peers may be approximate, so
-among many symbols they are only sought within buckets of a locality-sensitive hash.
+in the number of symbols, though independent of the number of ticks. Each tile is then stored once,
+and a task is only told which two to read. Peers may be approximate, so they are only sought within
+the buckets of a locality-sensitive hash.
 """
 
 import math
-import sys
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +23,7 @@ from quotelake.operators.indicators import with_log_return
 from quotelake.operators.joins import lookup
 from quotelake.operators.ranking import top_rows
 from quotelake.session import materialize, measured, task_count
-
-# Tasks carry this module's code, so that executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from quotelake.sources.files import fresh_location, ship_package, task_file_system
 
 MIN_DAYS = 60
 TILE_SIZE = 1024
@@ -39,13 +37,6 @@ _COMPARISONS_PER_TASK = 16
 Digest = Callable[[np.ndarray, np.ndarray, np.ndarray], pd.DataFrame]
 
 
-class _Buckets(NamedTuple):
-    """Series with their `bucket` and its number of `tiles`, and how many pairs of tiles all buckets make."""
-
-    series: DataFrame
-    comparisons: int
-
-
 def correlated_groups(
     bars: DataFrame, threshold: float = 0.6, min_days: int = MIN_DAYS, tile_size: int = TILE_SIZE, exact: bool = True
 ) -> DataFrame:
@@ -62,29 +53,27 @@ def correlated_groups(
         least = _least_connected(len(symbols), places[rows], places[len(left) + columns])
         return pd.DataFrame({"symbol": symbols, "parent": symbols[least]}).query("symbol != parent")
 
-    moving = series.where("moves")
-    buckets = _one_bucket(moving, tiles) if exact else _hashed_buckets(moving, tiles, tile_size, min_days)
-    links = _compare(buckets, min_days, spanning_links, "parent string")
+    compare = _compare_all if exact else partial(_compare_hashed, size=tile_size)
+    links = compare(series.where("moves"), tiles, min_days, spanning_links, "symbol string, parent string")
     return connected_groups(series.select("symbol"), links)
 
 
 def correlated_peers(
-    bars: DataFrame, count: int = 3, min_days: int = MIN_DAYS, tile_size: int = TILE_SIZE, exact_tiles: int = 48
+    bars: DataFrame, count: int = 3, min_days: int = MIN_DAYS, tile_size: int = TILE_SIZE, exact: bool = False
 ) -> DataFrame:
     """Up to `count` peers per symbol, with their true correlation.
 
-    Up to `exact_tiles` tiles of symbols, comparing them all costs less than hashing, and the peers
-    are the most correlated ones. Beyond, about 95% of such peers at 0.6 or more are found.
+    About 95% of the most correlated peers at 0.6 or more are found, among any number of symbols.
+    `exact` finds all, at a cost that is quadratic in that number.
     """
 
     def best_of_each(left: np.ndarray, right: np.ndarray, matrix: np.ndarray) -> pd.DataFrame:
         return pd.concat([_best(left, right, matrix, count), _best(right, left, matrix.T, count)])
 
     series, tiles = _return_series(bars, min_days, tile_size)
-    moving = series.where("moves")
-    exact = tiles <= exact_tiles
-    buckets = _one_bucket(moving, tiles) if exact else _hashed_buckets(moving, tiles, tile_size, min_days)
-    found = _compare(buckets, min_days, best_of_each, "peer string, correlation double")
+    compare = _compare_all if exact else partial(_compare_hashed, size=tile_size)
+    columns = "symbol string, peer string, correlation double"
+    found = compare(series.where("moves"), tiles, min_days, best_of_each, columns)
     once = found.groupBy("symbol", "peer").agg(F.max("correlation").alias("correlation"))
     return top_rows(once, ["symbol"], [F.desc("correlation"), "peer"], count).drop("place")
 
@@ -94,6 +83,7 @@ def _return_series(bars: DataFrame, min_days: int, tile_size: int) -> tuple[Data
 
     The arrays have one entry a day, so the calendar bounds them.
     """
+    ship_package(bars.sparkSession)
     points = F.sort_array(F.collect_list(F.struct(F.unix_date("trade_date").alias("day"), "log_return")))
     per_symbol = (
         with_log_return(bars)
@@ -107,54 +97,70 @@ def _return_series(bars: DataFrame, min_days: int, tile_size: int) -> tuple[Data
     return series, max(math.ceil(symbols["moving"] / tile_size), 1)
 
 
-def _one_bucket(series: DataFrame, tiles: int) -> _Buckets:
-    return _Buckets(series.withColumns({"bucket": F.lit(0), "tiles": F.lit(tiles)}), math.comb(tiles + 1, 2))
+def _compare_all(series: DataFrame, tiles: int, min_days: int, digest: Digest, columns: str) -> DataFrame:
+    """Store each tile once in the shared folder, and have tasks correlate the tiles two by two."""
+    spark, folder = series.sparkSession, fresh_location(series.sparkSession)
+    tiled = series.withColumn("tile", F.pmod(F.xxhash64("symbol"), F.lit(tiles))).drop("moves")
+    tiled.repartition("tile").write.partitionBy("tile").parquet(folder.path)
+    root, names = folder.qualified(), [name for name in folder.names() if name.startswith("tile=")]
+
+    def correlate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store, path = task_file_system(root)
+        read = lru_cache(2)(lambda tile: pq.read_table(f"{path}/{names[tile]}", filesystem=store).to_pandas())
+        for number in (number for batch in batches for number in batch["id"]):
+            # The comparisons are numbered along the rows of a triangle.
+            left = (math.isqrt(8 * number + 1) - 1) // 2
+            yield _digested(read(left), read(number - math.comb(left + 1, 2)), min_days, digest)
 
+    comparisons = math.comb(len(names) + 1, 2)
+    return spark.range(comparisons, numPartitions=_tasks(series, comparisons)).mapInPandas(correlate, columns)
 
-def _hashed_buckets(series: DataFrame, tiles: int, tile_size: int, min_days: int) -> _Buckets:
-    """A copy of each series for every bucket it falls in. An average bucket fills half a tile."""
+
+def _compare_hashed(series: DataFrame, tiles: int, min_days: int, digest: Digest, columns: str, size: int) -> DataFrame:
+    """Correlate within buckets. An average bucket fills half a tile; a crowded one has more tiles, never larger ones."""
     buckets = 2 * tiles
     # Two series at 0.6 share a bucket about once in buckets^0.45 tries.
-    tries = math.ceil(2 * buckets**0.45)
+    tries = math.ceil(2 * buckets**0.45) + 1
     directions = math.ceil(math.sqrt(buckets))
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield batch.assign(buckets=_bucket_numbers(batch, tries, directions, min_days // 2))
 
+    def correlate(key: tuple, members: pd.DataFrame) -> pd.DataFrame:
+        return _digested(*(members[members["tile"] == tile] for tile in key[1:]), min_days, digest)
+
     schema = "symbol string, days array<int>, returns array<double>, buckets array<bigint>"
     spread = series.drop("moves").repartition(task_count(series.sparkSession), "symbol")
     copies = materialize(spread.mapInPandas(assign, schema)).withColumn("bucket", F.explode("buckets")).drop("buckets")
-    sizes = copies.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    sizes = copies.groupBy("bucket").agg(F.ceil(F.count("*") / size).alias("tiles"))
     sizes, total = measured(sizes, comparisons=F.expr("coalesce(sum(tiles * (tiles + 1) DIV 2), 0)"))
-    return _Buckets(lookup(copies, sizes, ["bucket"], spread_by="symbol"), total["comparisons"])
-
-
-def _compare(buckets: _Buckets, min_days: int, digest: Digest, columns: str) -> DataFrame:
-    """Correlate the tiles of each bucket two by two. A crowded bucket has more tiles, never larger ones."""
-
-    def correlate(key: tuple, members: pd.DataFrame) -> pd.DataFrame:
-        _, returns = _as_matrix(members)
-        symbols = members["symbol"].to_numpy()
-        left, right = (np.flatnonzero(members["tile"] == tile) for tile in key[1:])
-        matrix = _correlations(returns[left], returns[right], min_days)
-        matrix[left[:, None] == right] = np.nan
-        return digest(symbols[left], symbols[right], matrix)
-
-    bucketed, comparisons = buckets
     keys = ["bucket", "left", "right"]
-    tasks = max(min(comparisons, task_count(bucketed.sparkSession)), comparisons // _COMPARISONS_PER_TASK, 1)
     return (
-        bucketed.withColumn("tile", F.pmod(F.xxhash64("symbol"), F.col("tiles")))
+        lookup(copies, sizes, ["bucket"], spread_by="symbol")
+        .withColumn("tile", F.pmod(F.xxhash64("symbol"), F.col("tiles")))
         .withColumn("other", F.expr("explode(sequence(0, tiles - 1))"))
         .withColumns({"left": F.least("tile", "other"), "right": F.greatest("tile", "other")})
         .select(*keys, "tile", "symbol", "days", "returns")
-        .repartition(tasks, *keys)
+        .repartition(_tasks(series, total["comparisons"]), *keys)
         .groupBy(*keys)
-        .applyInPandas(correlate, f"symbol string, {columns}")
+        .applyInPandas(correlate, columns)
     )
 
 
+def _tasks(series: DataFrame, comparisons: int) -> int:
+    return max(min(comparisons, task_count(series.sparkSession)), comparisons // _COMPARISONS_PER_TASK, 1)
+
+
+def _digested(left: pd.DataFrame, right: pd.DataFrame, min_days: int, digest: Digest) -> pd.DataFrame:
+    """What is worth keeping of the correlations between two tiles, which may be the same."""
+    _, returns = _as_matrix(pd.concat([left, right]))
+    matrix = _correlations(returns[: len(left)], returns[len(left) :], min_days)
+    if left["symbol"].equals(right["symbol"]):
+        np.fill_diagonal(matrix, np.nan)
+    return digest(left["symbol"].to_numpy(), right["symbol"].to_numpy(), matrix)
+
+
 def _as_matrix(series: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The days that occur, and a row of returns per symbol with NaN on the days it has none."""
     days, columns = np.unique(np.concatenate(series["days"].to_numpy()), return_inverse=True)
@@ -197,22 +203,28 @@ def _least_connected(nodes: int, sources: np.ndarray, targets: np.ndarray) -> np
     return least
 
 
-def _bucket_numbers(series: pd.DataFrame, tries: int, directions: int, min_days: int) -> list[np.ndarray]:
-    """Per symbol, one bucket for each try and each stretch in which it has `min_days` returns.
+def _bucket_numbers(series: pd.DataFrame, tries: int, directions: int, enough: int) -> list[np.ndarray]:
+    """Per symbol, one bucket for each try and each stretch in which it has `enough` returns.
 
-    A bucket is the nearest random direction out of each of two sets. Ranks stand in for the
-    returns, so that a single split or spike does not decide it.
+    For a thinly traded symbol, half as many as in its fullest stretch are enough, so every symbol
+    has buckets. A bucket is the nearest random direction out of each of two sets. In all tries but
+    the first, ranks stand in for the returns, so that a single split or spike does not decide it.
     """
     days, returns = _as_matrix(series)
-    ranks = (pd.DataFrame(returns).rank(axis=1, pct=True) - 0.5).fillna(0).to_numpy()
+    centred, ranks = (
+        np.nan_to_num(values - np.nanmean(values, axis=1, keepdims=True))
+        for values in (returns, pd.DataFrame(returns).rank(axis=1).to_numpy())
+    )
     numbers = []
     for attempt in range(tries):
-        random = np.random.default_rng(attempt)
+        random, values = np.random.default_rng(attempt), ranks if attempt else centred
         stretches, places = np.divmod(days + _STRETCH_DAYS + random.integers(_STRETCH_DAYS), _STRETCH_DAYS)
         axes = random.standard_normal((2, _STRETCH_DAYS, directions))
-        for stretch in np.unique(stretches):
+        counts = {stretch: np.isfinite(returns[:, stretches == stretch]).sum(axis=1) for stretch in set(stretches)}
+        needed = np.minimum(enough, np.max(list(counts.values()), axis=0) / 2)
+        for stretch, count in counts.items():
             inside = stretches == stretch
-            first, second = (ranks[:, inside] @ axes[:, places[inside]]).argmax(axis=2)
+            first, second = (values[:, inside] @ axes[:, places[inside]]).argmax(axis=2)
             number = ((int(stretch) * tries + attempt) * directions + first) * directions + second
-            numbers.append(np.where(np.isfinite(returns[:, inside]).sum(axis=1) >= min_days, number, -1))
+            numbers.append(np.where(count >= needed, number, -1))
     return [row[row >= 0] for row in np.transpose(numbers)]

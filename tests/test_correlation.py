@@ -5,10 +5,12 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from quotelake.operators.components import connected_groups
 from quotelake.operators.correlation import correlated_groups, correlated_peers
 from quotelake.plans import market, market_sql
+from quotelake.plans.common import bars_of
 from tests.builders import bars_table, rows_of, table, watchlist
 from tests.comparison import run_sql
 
@@ -86,15 +88,28 @@ def test_a_long_chain_and_a_hub_each_become_one_group(spark):
 
 
 def test_peers_are_exact_while_all_tiles_are_compared(spark, closes, pairs):
-    found = correlated_peers(as_bars(spark, closes), tile_size=40).toArrow().to_pandas()
+    found = correlated_peers(as_bars(spark, closes), tile_size=40, exact=True).toArrow().to_pandas()
     assert recall(found, pairs, threshold=-1) == 1
 
 
 def test_hashed_buckets_find_nine_in_ten_strong_peers(spark, closes, pairs):
-    found = correlated_peers(as_bars(spark, closes), tile_size=16, exact_tiles=0).toArrow().to_pandas()
+    found = correlated_peers(as_bars(spark, closes), tile_size=16).toArrow().to_pandas()
     assert recall(found, pairs, threshold=0.6) >= 0.9
 
 
-def test_peers_in_the_sample_tables_have_their_true_correlation(spark, data_dir):
-    found = market.approx_correlated_peers(spark, data_dir).toArrow().to_pandas()
+@pytest.mark.parametrize("days_apart", [7, 30])
+def test_symbols_that_trade_seldom_find_their_peers_too(spark, closes, pairs, days_apart):
+    spaced = F.date_from_unix_date((F.unix_date("trade_date") - 19_000) * days_apart)
+    found = correlated_peers(as_bars(spark, closes).withColumn("trade_date", spaced), tile_size=16)
+    assert recall(found.toArrow().to_pandas(), pairs, threshold=0.6) >= 0.9
+
+
+def test_exact_peers_in_the_sample_tables_have_their_true_correlation(spark, data_dir):
+    found = correlated_peers(bars_of(spark, data_dir), exact=True).toArrow().to_pandas()
     assert recall(found, run_sql(market_sql.PAIR_CORRELATIONS, data_dir).to_pandas(), threshold=-1) == 1
+
+
+def test_the_job_finds_nine_in_ten_strong_peers_in_the_largest_sample(spark, samples):
+    folder = str(samples / "sf0.1")
+    found = market.approx_correlated_peers(spark, folder).toArrow().to_pandas()
+    assert recall(found, run_sql(market_sql.PAIR_CORRELATIONS, folder).to_pandas(), threshold=0.6) >= 0.9
