@@ -36,20 +36,33 @@ def scored_ticks(silver: DataFrame, share: Fraction = Fraction(1, 100)) -> DataF
     return with_top_share(scored, "score", ["symbol", "t"], share, "flagged")
 
 
+def _with_neighbours(ticks: DataFrame) -> DataFrame:
+    """Add the symbol's price `before` and `after`. Its very first tick takes the previous close, its last the open.
+
+    A symbol has at most one quote a second, so a week of them always fits a task. Each week is
+    told the last price of the week before and the first of the week after.
+    """
+    week = ["symbol", "week"]
+    ticks = materialize(ticks.withColumn("week", F.floor(F.col("t") / (7 * SECONDS_PER_DAY))))
+    in_week, by_week = Window.partitionBy(*week).orderBy("t"), Window.partitionBy("symbol").orderBy("week")
+    ends = ticks.groupBy(*week).agg(F.min_by("price", "t").alias("first"), F.max_by("price", "t").alias("last"))
+    borders = ends.select(*week, F.lag("last").over(by_week).alias("before"), F.lead("first").over(by_week).alias("after"))
+    return ticks.join(borders, week).withColumns(
+        {
+            "before": F.coalesce(F.lag("price").over(in_week), "before", "prev_close"),
+            "after": F.coalesce(F.lead("price").over(in_week), "after", "day_open"),
+        }
+    )
+
+
 def _evidence(silver: DataFrame) -> DataFrame:
     """Per quote, log distances from what its own fields and its neighbours say the price should be."""
 
     def gap(other: Column | str) -> Column:
         return F.abs(F.log("price") - F.log(other))
 
-    # A symbol has at most one quote a second, so a week of them always fits a task.
-    in_week = Window.partitionBy("symbol", F.floor(F.col("t") / (7 * SECONDS_PER_DAY))).orderBy("t")
-    ticks = silver.withColumnsRenamed({"market_timestamp_raw": "t", "current_price": "price"}).withColumns(
-        {
-            "before": F.coalesce(F.lag("price").over(in_week), "prev_close"),
-            "after": F.coalesce(F.lead("price").over(in_week), "day_open"),
-        }
-    )
+    fields = ("symbol", "day_high", "day_low", "day_open", "prev_close", "change_amount")
+    ticks = _with_neighbours(silver.selectExpr(*fields, "market_timestamp_raw AS t", "current_price AS price"))
     tiny = F.col("price") * _SMALLEST_GAP
     nearest_in_range = F.greatest(F.least("price", "day_high"), "day_low", tiny)
     implied = F.greatest(F.coalesce(F.col("prev_close") + F.col("change_amount"), "price"), tiny)

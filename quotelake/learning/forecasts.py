@@ -42,10 +42,11 @@ def true_range_forecasts(bars: DataFrame, test_from: date) -> DataFrame:
     return test.select(*DAILY_KEY, "true_range", "baseline", forecast.alias("forecast"))
 
 
-def direction_forecasts(bars: DataFrame, test_from: date) -> DataFrame:
+def direction_forecasts(bars: DataFrame, test_from: date, most_passes: int = 100) -> DataFrame:
     """Whether each close from `test_from` on `went_up`, and the chance `p_up` given the bar before it.
 
-    Daily direction is mostly noise, so the logistic model is shrunk towards the share of rises.
+    Daily direction is mostly noise, so the logistic model is shrunk towards the share of rises. A fit
+    that has not settled after `most_passes` is used as it is, with a warning.
     """
     indicators = with_log_return(with_atr(with_rsi(with_sma(bars, [20]))))
     labelled = indicators.withColumn("label", (F.col("delta") > 0).cast("double"))
@@ -61,7 +62,9 @@ def direction_forecasts(bars: DataFrame, test_from: date) -> DataFrame:
     if train.isEmpty():
         log.warning("no cases before %s to learn from; every chance is one half", test_from)
         return test.select(*DAILY_KEY, "went_up", F.lit(0.5).alias("p_up"))
-    model = LogisticRegression(family="binomial", regParam=0.05, maxIter=20, tol=1e-4).fit(train)
+    model = LogisticRegression(family="binomial", regParam=0.05, maxIter=most_passes, tol=1e-4).fit(train)
+    if model.summary.totalIterations >= most_passes:
+        log.warning("the direction model has not converged after %d passes", most_passes)
     chance = 1 / (1 + F.exp(-_linear_part(model)))
     return test.select(*DAILY_KEY, "went_up", chance.alias("p_up"))
 

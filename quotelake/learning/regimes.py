@@ -4,13 +4,12 @@ The model is fitted by expectation maximisation. In each pass, tasks run the for
 recursion over their symbols' histories and return a few sums, which Spark adds up.
 """
 
-import sys
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,11 +17,10 @@ from quotelake.functions.series import clipped, last_bars
 from quotelake.learning.risk import LARGEST_MOVE
 from quotelake.operators.indicators import with_log_return, with_true_range
 from quotelake.session import measured
+from quotelake.sources.files import ship_package
 
-# Tasks carry this module's code, so that executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+log = logging.getLogger(__name__)
 
-_MOST_PASSES = 10
 _TOLERANCE = 0.005
 # One bar can shift the log odds by no more than this, so that a bad tick alone makes no regime.
 _STRONGEST_EVIDENCE = 4.0
@@ -56,18 +54,20 @@ class RegimeModel:
         return chances, taken
 
 
-def volatility_regimes(bars: DataFrame, atr_length: int = 5) -> DataFrame:
+def volatility_regimes(bars: DataFrame, atr_length: int = 5, most_passes: int = 50) -> DataFrame:
     """Each bar's `regime`, `calm` or `turbulent`, with the chance `p_turbulent` and the `stress` behind it.
 
     Stress is the day's return plus a short ATR, relative to what is usual for the symbol, so 1 is an
     ordinary day for any of them. The labels use the whole history: they describe the past and are no
     forecast. First bars have no stress; symbols that never move have none either, and are calm.
+    A fit that has not settled after `most_passes` is used as it is, with a warning.
     """
+    ship_package(bars.sparkSession)
     # One entry a day, so the calendar bounds the array.
     in_order = F.sort_array(F.collect_list(F.struct("trade_date", "stress"))).alias("bars")
     histories = _with_stress(bars, atr_length).groupBy("symbol").agg(in_order, F.var_pop("stress").alias("variance"))
     histories, typical = measured(histories, variance=F.avg("variance"))
-    model = _fit(histories.where("variance > 0"), typical["variance"] or 1.0)
+    model = _fit(histories.where("variance > 0"), typical["variance"] or 1.0, most_passes)
 
     @F.pandas_udf("array<double>")
     def turbulence(stress: pd.Series) -> pd.Series:
@@ -90,13 +90,14 @@ def _with_stress(bars: DataFrame, atr_length: int) -> DataFrame:
     return moves.withColumn("stress", F.try_divide("activity", F.avg("activity").over(Window.partitionBy("symbol"))))
 
 
-def _fit(histories: DataFrame, variance: float) -> RegimeModel:
+def _fit(histories: DataFrame, variance: float, most_passes: int) -> RegimeModel:
     """Start from two lasting states on either side of an ordinary day, and refit until their means settle."""
     model = RegimeModel(1 + np.sqrt(variance) * np.array([-0.5, 1]), variance, np.array([[0.97, 0.03], [0.05, 0.95]]))
-    for _ in range(_MOST_PASSES):
+    for _ in range(most_passes):
         earlier, model = model, _refitted(model, histories)
         if np.abs(model.means - earlier.means).max() < _TOLERANCE:
-            break
+            return model
+    log.warning("the regime model has not converged after %d passes", most_passes)
     return model
 
 

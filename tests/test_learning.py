@@ -9,7 +9,7 @@ import pytest
 
 from quotelake.learning import bad_ticks, forecasts, regimes, risk
 from quotelake.plans import learning, learning_sql
-from tests.builders import NOON, bars_table, by_day, day, quote, rows_of, silver_table
+from tests.builders import DAY, NOON, bars_table, by_day, day, quote, rows_of, silver_table
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -106,6 +106,25 @@ def test_a_spike_that_the_vendors_own_fields_hide_is_found_by_its_neighbours(spa
     assert rows_of(bad_ticks.scored_ticks(silver).where("flagged"), "t") == [(NOON + 40,)]
 
 
+def test_ticks_at_the_border_of_a_week_are_judged_by_their_true_neighbours(spark):
+    prices = walk(np.random.default_rng(3).normal(0, 0.01, 60))
+
+    def scores(seconds_apart: int) -> list[float]:
+        quotes = (quote(t=NOON + n * seconds_apart, c=price) for n, price in enumerate(prices))
+        return [score for _, score in rows_of(bad_ticks.scored_ticks(silver_table(spark, *quotes)), "t", "score")]
+
+    assert scores(5 * DAY) == pytest.approx(scores(1)) == scores(20 * DAY)
+
+
+def test_a_fit_that_has_not_converged_says_so(spark, caplog):
+    chance = np.random.default_rng(4)
+    bars = bars_table(spark, AAA=walk(chance.normal(0, 0.01, 200) * np.repeat([1, 8], 100)))
+    for most_passes, warnings in [(100, 0), (1, 2)]:
+        regimes.volatility_regimes(bars, most_passes=most_passes)
+        forecasts.direction_forecasts(bars, day(150), most_passes)
+        assert caplog.text.count("has not converged") == warnings
+
+
 def test_regime_chances_equal_those_from_weighing_every_path_of_states():
     model = regimes.RegimeModel(np.array([0.9, 1.2]), 0.04, np.array([[0.9, 0.1], [0.3, 0.7]]))
     stress = np.array([np.nan, 0.8, 1.3, 1.1, 1.4])
