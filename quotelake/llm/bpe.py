@@ -1,30 +1,30 @@
 """Byte-level byte-pair encoding (Sennrich et al., 2016; Radford et al., 2019), and its decoding.
 
-A text is split into words, and each word is merged on a contiguous array of ranks. Both directions
-are column functions: they shuffle nothing and leave all other columns in the JVM.
+Texts are split into words, and each distinct word is merged on a contiguous array of ranks, with
+all words of a length advancing together. Both directions are column functions: they shuffle
+nothing and leave all other columns in the JVM.
 """
 
 import heapq
 import json
-from array import array
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.batches import Memo, bound_batches, offsets, text_function
-
-# How byte-level tokenizers split a text before merging.
-_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+from quotelake.llm.batches import bound_batches, offsets, ranges, text_function
+from quotelake.llm.pretokens import pretokens
 
 # Scanning for the minimum is quadratic in a word's bytes, so beyond this many a heap finds it.
 _SHORT_WORD = 256
 
-_NO_MERGE = 1 << 29
+# The rank of a pair that does not merge: the -1 of a failed lookup, read without its sign.
+_NO_MERGE = np.iinfo(np.uint32).max
 
 
 def _byte_by_character() -> dict[str, int]:
@@ -40,15 +40,17 @@ class BytePairCodec:
     def __init__(self, tokens: Mapping[int, bytes], merges: Sequence[tuple[int, int]], special: Mapping[str, int]):
         self.tokens = dict(tokens)
         ids = {token: number for number, token in tokens.items()}
-        self._byte_ids = [ids[bytes([byte])] for byte in range(256)]
+        spelled = self.tokens | {number: text.encode() for text, number in special.items()}
+        # One id beyond the vocabulary spells nothing and merges with nothing.
+        self._blank = max(spelled) + 1
+        self._spellings = pa.array([spelled.get(number, b"") for number in range(self._blank + 1)], pa.binary())
+        self._byte_ids = np.array([ids[bytes([byte])] for byte in range(256)], np.int32)
         self._ranks = {pair: rank for rank, pair in enumerate(merges)}
-        self._merged = [ids[tokens[left] + tokens[right]] for left, right in merges]
-        self._special = {text: array("i", [number]).tobytes() for text, number in special.items()}
+        self._packed_pairs = pd.Index([left << 32 | right for left, right in merges], dtype=np.int64)
+        self._merged = np.array([ids[tokens[left] + tokens[right]] for left, right in merges], np.int32)
+        self._special = dict(special)
         longest_first = "|".join(map(regex.escape, sorted(special, key=len, reverse=True)))
         self._special_pattern = regex.compile(f"({longest_first or '(?!)'})")
-        spelled = self.tokens | {number: text.encode() for text, number in special.items()}
-        self._spellings = pa.array([spelled.get(number, b"") for number in range(max(spelled) + 2)], pa.binary())
-        self._words = Memo(self._encode_word)
 
     @classmethod
     def from_file(cls, path: str) -> "BytePairCodec":
@@ -71,48 +73,74 @@ class BytePairCodec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The token ids of texts without nulls."""
-        packed = [self._encode_text(text) for text in texts.to_pylist()]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return pa.ListArray.from_arrays(offsets([len(text) // ids.itemsize for text in packed]), ids)
-
-    def count(self, text: str) -> int:
-        """The number of tokens of one text."""
-        return len(self._encode_text(text)) // np.int32().itemsize
+        split = [self._special_pattern.split(text) for text in texts.to_pylist()]
+        pieces = [piece for text in split for piece in text]
+        words = pretokens(pieces, unsplit=np.array([place % 2 for text in split for place in range(len(text))], bool))
+        ids, starts, counts = self._encode_words(words.distinct)
+        counts = counts[words.codes]
+        bounds = offsets(counts)[words.bounds[offsets(list(map(len, split)))]]
+        return pa.ListArray.from_arrays(bounds, ids[ranges(starts[words.codes], counts)])
+
+    def count(self, texts: pa.Array) -> pa.Array:
+        """The number of tokens of each of some texts without nulls."""
+        return pc.list_value_length(self.encode(texts))
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The texts of lists of ids. Unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""
-        blank = len(self._spellings) - 1
-        ids = lists.flatten().fill_null(blank).to_numpy()
-        pieces = self._spellings.take(np.where((ids >= 0) & (ids < blank), ids, blank))
+        ids = lists.flatten().fill_null(self._blank).to_numpy()
+        pieces = self._spellings.take(np.where((ids >= 0) & (ids < self._blank), ids, self._blank))
         bounds = offsets(pc.list_value_length(lists).fill_null(0).to_numpy())
         joined = pc.binary_join(pa.ListArray.from_arrays(bounds, pieces), pa.scalar(b""))
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
-    def _encode_text(self, text: str) -> bytes:
-        # Every second part is a special token.
-        parts = self._special_pattern.split(text)
-        parts[1::2] = map(self._special.__getitem__, parts[1::2])
-        parts[::2] = (b"".join(map(self._words.__getitem__, _WORD.findall(part))) for part in parts[::2])
-        return b"".join(parts)
-
-    def _encode_word(self, word: str) -> bytes:
-        parts = list(map(self._byte_ids.__getitem__, word.encode()))
-        merge = self._merge_short if len(parts) <= _SHORT_WORD else self._merge_long
-        return array("i", merge(parts)).tobytes()
-
-    def _merge_short(self, parts: list[int]) -> list[int]:
-        """`ranks[i]` belongs to the boundary after part `i`. The lowest goes, and its two neighbours are refreshed."""
-        rank_of, merged = self._ranks.get, self._merged
-        ranks = [rank_of(pair, _NO_MERGE) for pair in zip(parts, parts[1:])]
-        while ranks and (lowest := min(ranks)) != _NO_MERGE:
-            at = ranks.index(lowest)
-            parts[at] = part = merged[lowest]
-            del parts[at + 1], ranks[at]
-            if at:
-                ranks[at - 1] = rank_of((parts[at - 1], part), _NO_MERGE)
-            if at < len(ranks):
-                ranks[at] = rank_of((part, parts[at + 1]), _NO_MERGE)
-        return parts
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array of ids, and where each word's start in it and how many they are. Words shrink in place."""
+        sizes = pc.binary_length(words).to_numpy()
+        ids = self._byte_ids[np.frombuffer(b"".join(words.to_numpy(zero_copy_only=False)), np.uint8)]
+        starts, counts = offsets(sizes)[:-1], sizes.copy()
+        is_ordinary = np.ones(len(words), bool)
+        for word in np.flatnonzero(pc.is_in(words, pa.array(list(self._special), words.type))):
+            ids[starts[word]], counts[word], is_ordinary[word] = self._special[words[word].as_py().decode()], 1, False
+        for word in np.flatnonzero(is_ordinary & (sizes > _SHORT_WORD)):
+            parts = self._merge_long(ids[starts[word] :][: sizes[word]].tolist())
+            ids[starts[word] :][: len(parts)], counts[word] = parts, len(parts)
+        for done, parts in self._merge_short(ids, starts, sizes * (is_ordinary & (sizes <= _SHORT_WORD))):
+            ids[starts[done, None] + np.arange(parts.shape[1])], counts[done] = parts, parts.shape[1]
+        return ids, starts, counts
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left.astype(np.int64) << 32 | right
+        return self._packed_pairs.get_indexer(pairs.ravel()).astype(np.uint32).reshape(pairs.shape)
+
+    def _merge_short(self, ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple]:
+        """Yield words and their parts as they run out of merges.
+
+        A row holds one word's parts between two blanks, and the rank of each boundary. A step
+        deletes the lowest boundary of every row and refreshes its two neighbours. The rows are then
+        one shorter, and the words that start at that length join them.
+        """
+        longest = sizes.max(initial=0)
+        words = np.empty(0, np.int64)
+        parts, ranks = np.empty((0, longest + 2), np.int32), np.empty((0, longest + 1), np.uint32)
+        for length in range(longest, 0, -1):
+            joining = np.flatnonzero(sizes == length)
+            fresh = np.full((len(joining), length + 2), self._blank, np.int32)
+            fresh[:, 1:-1] = ids[starts[joining, None] + np.arange(length)]
+            words, parts = np.concatenate([words, joining]), np.concatenate([parts, fresh])
+            ranks = np.concatenate([ranks, self._rank(fresh[:, :-1], fresh[:, 1:])])
+
+            at = ranks.argmin(axis=1)
+            lowest = ranks[np.arange(len(at)), at]
+            goes_on = lowest != _NO_MERGE
+            yield words[~goes_on], parts[~goes_on, 1:-1]
+
+            stays = goes_on[:, None] & (np.arange(length + 2) != at[:, None])
+            parts, ranks = parts[stays].reshape(-1, length + 1), ranks[stays[:, :-1]].reshape(-1, length)
+            words, at, merged = words[goes_on], at[goes_on], self._merged[lowest[goes_on]]
+            row = np.arange(len(at))
+            parts[row, at] = merged
+            ranks[row, at - 1] = self._rank(parts[row, at - 1], merged)
+            ranks[row, at] = self._rank(merged, parts[row, at + 1])
 
     def _merge_long(self, parts: list[int]) -> list[int]:
         """The same merges in the same order, on a linked list whose boundaries wait in a heap."""
@@ -126,7 +154,7 @@ class BytePairCodec:
         while waiting[0][0] != _NO_MERGE:
             rank, at = heapq.heappop(waiting)
             if rank == rank_after(at):
-                slots[at], slots[after[at]] = self._merged[rank], None
+                slots[at], slots[after[at]] = int(self._merged[rank]), None
                 after[at] = after[after[at]]
                 before[after[at]] = at
                 for changed in (before[at], at):

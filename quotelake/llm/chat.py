@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from quotelake.llm.batches import bound_batches
+from quotelake.llm.batches import bound_batches, slices
 from quotelake.llm.chat_template import render
 from quotelake.operators.joins import lookup
 from quotelake.operators.ranking import numbered
@@ -29,6 +29,9 @@ from quotelake.session import materialize, measured
 
 SYSTEM, ASSISTANT = "system", "assistant"
 
+# From an array of texts to the number of tokens of each.
+TokenCounter = Callable[[pa.Array], pa.Array]
+
 _WINDOWS = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -60,7 +63,7 @@ class Budget:
             raise ValueError("the history must fit in a section")
 
 
-def chat_windows(turns: DataFrame, count_tokens: Callable[[str], int], budget: Budget = Budget()) -> DataFrame:
+def chat_windows(turns: DataFrame, count_tokens: TokenCounter, budget: Budget = Budget()) -> DataFrame:
     """One row per window of the conversations in `turns` (`conv_id`, `turn`, `role`, `text`).
 
     A window's `text` starts with `repeated_turns` turns of context. Its own follow, from the
@@ -109,18 +112,25 @@ def _in_sections(turns: DataFrame, budget: Budget) -> DataFrame:
     return marked.where("length IS NULL").select(*turns.columns).withColumns(whole).unionByName(split)
 
 
+def _rendered(batch: pa.RecordBatch, count_tokens: TokenCounter) -> list[dict]:
+    """The turns, each with its rendered `parts` and their `tokens`."""
+    turns = [turn | {"parts": render(turn["role"], turn["text"])} for turn in batch.to_pylist()]
+    texts = pa.array(["".join(turn["parts"]) for turn in turns], pa.string())
+    counts = (count for part in slices(texts) for count in count_tokens(part).to_pylist())
+    return [turn | {"tokens": count} for turn, count in zip(turns, counts, strict=True)]
+
+
 def _pack_sections(count: Broadcast, budget: Budget, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in batch.to_pylist())
+    rows = (turn for batch in batches for turn in _rendered(batch, count.value))
     sections = groupby(rows, itemgetter("conv_id", "section"))
-    windows = (window for _, turns in sections for window in _windows(list(turns), count.value, budget))
+    windows = (window for _, turns in sections for window in _windows(list(turns), budget))
     while batch := list(islice(windows, _WINDOWS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(batch, _WINDOWS)
 
 
-def _windows(turns: list[dict], count_tokens: Callable[[str], int], budget: Budget) -> Iterator[dict]:
+def _windows(turns: list[dict], budget: Budget) -> Iterator[dict]:
     """Pack one section, whose context comes first."""
-    rendered = [render(turn["role"], turn["text"]) for turn in turns]
-    before = [0, *accumulate(count_tokens("".join(parts)) for parts in rendered)]
+    before = [0, *accumulate(turn["tokens"] for turn in turns)]
     start = context = sum(turn["context"] for turn in turns)
     first_turn = turns[0]["section"] * budget.section_turns
     # Context that is neither the whole past nor longer than the history does not reach back to the first turn.
@@ -139,7 +149,8 @@ def _windows(turns: list[dict], count_tokens: Callable[[str], int], budget: Budg
         end = max(bisect_right(before, before[since] + room) - 1, needed)
 
         shown = [*range(pinned), *range(since, end)]
-        ends = list(accumulate(len(part) for turn in shown for part in rendered[turn]))
+        parts = [part for turn in shown for part in turns[turn]["parts"]]
+        ends = list(accumulate(map(len, parts)))
         targets = (at for at, turn in enumerate(shown) if turn >= start and turns[turn]["role"] == ASSISTANT)
         n_tokens = before[pinned] + before[end] - before[since]
         yield {
@@ -148,7 +159,7 @@ def _windows(turns: list[dict], count_tokens: Callable[[str], int], budget: Budg
             "repeated_turns": len(shown) - (end - start),
             "n_tokens": n_tokens,
             "over_budget": n_tokens > budget.tokens,
-            "text": "".join(part for turn in shown for part in rendered[turn]),
+            "text": "".join(parts),
             "loss_spans": [{"start": ends[3 * at], "end": ends[3 * at + 1]} for at in targets],
         }
         start = end
