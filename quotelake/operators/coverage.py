@@ -1,6 +1,7 @@
 """Where quotes go missing: days without bars, misspelled symbols, and stages that fall behind."""
 
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,34 +18,51 @@ ASCII_CHARACTERS = "".join(map(chr, range(0x21, 0x7F)))
 FULL_WIDTH_CHARACTERS = "".join(chr(ord(character) + 0xFEE0) for character in ASCII_CHARACTERS)
 
 
-def trading_gaps(bars: DataFrame, min_days: int = 3) -> DataFrame:
-    """The stretches of at least `min_days` market days on which a symbol has no bar.
+def trading_gaps(bars: DataFrame, calendar: DataFrame, min_days: int = 3) -> DataFrame:
+    """The stretches of at least `min_days` market days on which a symbol has no bar, and the outages of the feed.
 
-    A market day has bars of at least half as many symbols as the fullest day. So weekends, holidays
-    and outages of the whole feed count against no symbol. A gap that lasts has no `resumed_on`.
+    An outage is any stretch of market days without a single bar. It has no `symbol`, and its days
+    count against none. A gap that lasts until the latest bar of all has no `resumed_on`.
     """
     dates = materialize(bars.select(*DAILY_KEY))
-    # One row per date, so the single window and the broadcast are bounded by the calendar.
+    fed = dates.select("trade_date").distinct()
+    # One row per date, so the single windows and the broadcast are bounded by the calendar.
     in_order = Window.orderBy("trade_date")
     all_dates = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    calendar = (
-        dates.groupBy("trade_date")
-        .count()
-        .withColumn("is_open", (2 * F.col("count") >= F.max("count").over(all_dates)).cast("int"))
-        .withColumn("open_so_far", F.sum("is_open").over(in_order))
-        .withColumn("open_in_all", F.sum("is_open").over(all_dates))
-    )
-    open_before_next_bar = F.lead(F.col("open_so_far") - F.col("is_open")).over(by_date())
-    return (
-        dates.join(F.broadcast(calendar), "trade_date")
-        .select(
+    days = materialize(_market_days(fed, calendar).join(fed.withColumn("is_fed", F.lit(True)), "trade_date", "left"))
+
+    def gaps(seen: DataFrame, counted: str, shortest: int) -> DataFrame:
+        numbered = days.select("trade_date", F.expr(f"int(({counted}) IS TRUE) AS counts")).withColumns(
+            {"so_far": F.sum("counts").over(in_order), "in_all": F.sum("counts").over(all_dates)}
+        )
+        before_next_bar = F.lead(F.col("so_far") - F.col("counts")).over(by_date())
+        pauses = seen.join(F.broadcast(numbered), "trade_date").select(
             "symbol",
             F.col("trade_date").alias("last_seen_on"),
             F.lead("trade_date").over(by_date()).alias("resumed_on"),
-            (F.coalesce(open_before_next_bar, "open_in_all") - F.col("open_so_far")).alias("missed_days"),
+            (F.coalesce(before_next_bar, "in_all") - F.col("so_far")).alias("missed_days"),
         )
-        .where(F.col("missed_days") >= min_days)
+        return pauses.where(F.col("missed_days") >= shortest)
+
+    whole_feed = fed.withColumn("symbol", F.lit(None).cast("string"))
+    return gaps(dates, "is_open AND is_fed", min_days).union(gaps(whole_feed, "is_open", 1))
+
+
+def _market_days(dates: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each date from the first of `dates` to the last, and whether the market `is_open`.
+
+    It is if most of the venues that have said so open, each by its latest entry. Where none has, weekdays are.
+    """
+    span = dates.agg(F.sequence(F.min("trade_date"), F.max("trade_date")).alias("days"))
+    announced = (
+        calendar.where("is_open IS NOT NULL")
+        .groupBy(F.col("calendar_date").alias("trade_date"), "venue")
+        .agg(F.max_by("is_open", "entry_id").alias("opens"))
+        .groupBy("trade_date")
+        .agg((2 * F.count_if("opens") > F.count("*")).alias("most_open"))
     )
+    days = span.select(F.explode("days").alias("trade_date")).join(announced, "trade_date", "left")
+    return days.select("trade_date", F.coalesce("most_open", F.weekday("trade_date") < 5).alias("is_open"))
 
 
 def unlisted_symbols(raw: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -67,7 +85,12 @@ def unlisted_symbols(raw: DataFrame, watchlist: DataFrame) -> DataFrame:
 def stage_progress(
     polls: DataFrame, messages: DataFrame, objects: DataFrame, raw: DataFrame, watchlist: DataFrame
 ) -> DataFrame:
-    """Per listed symbol, the newest fetch second that each stage holds, and how far the raw table is behind them."""
+    """Per listed symbol, the newest fetch second that each stage holds, and how far the raw table is behind them.
+
+    `stuck_at` is the step with the longest backlog: `publish`, `land` or `load`, the first on a tie.
+    It is `poll` if no stage has the symbol, and `nowhere` if all that was fetched is loaded. What
+    has never been passed on counts from second 0, as a missing cursor does, and so is furthest behind.
+    """
     answered = with_outcome(polls).where(F.col("outcome") == SUCCEEDED)
     stages = {
         "last_polled": answered.select("symbol", F.unix_seconds("polled_at")),
@@ -80,4 +103,11 @@ def stage_progress(
         for stage, fetches in stages.items()
     )
     progress = reduce(lambda known, stage: known.join(stage, "symbol", "left"), newest, watchlist)
-    return progress.withColumn("seconds_behind", F.greatest(*stages) - F.col("last_loaded"))
+    # Earlier stages forget, so a stage has also passed on whatever a later one holds.
+    names = list(stages)
+    reached = [F.greatest(F.lit(0), *names[place:]) for place in range(len(names))]
+    backlogs = [ahead - behind for ahead, behind in pairwise(reached)]
+    stuck_at = F.when(F.coalesce(*names).isNull(), "poll").when(reached[0] == reached[-1], "nowhere")
+    for step, backlog in zip(("publish", "land", "load"), backlogs):
+        stuck_at = stuck_at.when(backlog == F.greatest(*backlogs), step)
+    return progress.withColumns({"seconds_behind": reached[0] - reached[-1], "stuck_at": stuck_at})

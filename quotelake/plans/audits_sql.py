@@ -72,15 +72,27 @@ FROM ages
 
 TRADING_GAPS = f"""
 WITH {CLEAN},
-market_days AS (SELECT trade_date AS day FROM bars GROUP BY 1 QUALIFY count(*) >= max(count(*)) OVER () / 2),
+verdicts AS (
+    SELECT calendar_date AS day, avg(CAST(is_open AS INT)) > 0.5 AS is_open
+    FROM (SELECT DISTINCT ON (venue, calendar_date) * FROM exchange_calendar WHERE is_open NOTNULL ORDER BY -entry_id)
+    GROUP BY day
+),
+span AS (
+    SELECT CAST(unnest(generate_series(min(trade_date), max(trade_date), INTERVAL 1 DAY)) AS DATE) AS day FROM bars
+),
+market_days AS (
+    SELECT day, day IN (SELECT trade_date FROM bars) AS is_fed
+    FROM span LEFT JOIN verdicts USING (day) WHERE coalesce(is_open, isodow(day) <= 5)
+),
 pauses AS (
     SELECT symbol, trade_date AS last_seen_on,
         lead(trade_date) OVER (PARTITION BY symbol ORDER BY trade_date) AS resumed_on
-    FROM bars
+    FROM (SELECT symbol, trade_date FROM bars UNION SELECT NULL, trade_date FROM bars)
 )
 SELECT symbol, last_seen_on, resumed_on, count(*) AS missed_days
 FROM pauses JOIN market_days ON day > last_seen_on AND day < coalesce(resumed_on, DATE 'infinity')
-GROUP BY ALL HAVING missed_days >= 3
+WHERE is_fed OR symbol IS NULL
+GROUP BY ALL HAVING missed_days >= 3 OR symbol IS NULL
 """
 
 UNLISTED_SYMBOLS = """
@@ -108,8 +120,18 @@ progress AS (
         (SELECT max(object_time) FROM objects WHERE folder = w.symbol) AS last_landed,
         (SELECT max(fetched_at) FROM raw_quotes WHERE symbol = w.symbol) AS last_loaded
     FROM watchlist AS w
+),
+backlogs AS (
+    SELECT *, greatest(last_polled - greatest(last_published, last_landed, last_loaded, 0), 0) AS to_publish,
+        greatest(last_published - greatest(last_landed, last_loaded, 0), 0) AS to_land,
+        greatest(last_landed - coalesce(last_loaded, 0), 0) AS to_load
+    FROM progress
 )
-SELECT *, greatest(last_polled, last_published, last_landed, last_loaded) - last_loaded AS seconds_behind FROM progress
+SELECT * EXCLUDE (to_publish, to_land, to_load), to_publish + to_land + to_load AS seconds_behind,
+    CASE WHEN coalesce(last_polled, last_published, last_landed, last_loaded) IS NULL THEN 'poll'
+        WHEN seconds_behind = 0 THEN 'nowhere' WHEN to_publish >= greatest(to_land, to_load) THEN 'publish'
+        WHEN to_land >= to_load THEN 'land' ELSE 'load' END AS stuck_at
+FROM backlogs
 """
 
 # The exact delays and counts that the estimates are measured against.

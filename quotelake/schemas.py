@@ -24,3 +24,4 @@ LAKE_OBJECTS = "object_key string, modified_at timestamp, body string"
 RAW_QUOTES = f"arrival_seq bigint, {QUOTE}, loaded_at timestamp"
 LOAD_CURSORS = "symbol string, last_ts bigint"
 WATCHLIST = "symbol string"
+EXCHANGE_CALENDAR = "entry_id bigint, venue string, calendar_date date, is_open boolean"

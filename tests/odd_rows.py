@@ -1,5 +1,6 @@
 """Awkward rows, made up for the tests, that are added to the sample tables."""
 
+from datetime import date
 from pathlib import Path
 
 import pyarrow as pa
@@ -48,6 +49,7 @@ _DOCUMENTS = [
     document("BTC/USD", NOON),
     document("FOLD", NOON, meta={"c": 99, "symbol": "X"}, C=7).replace(", ", ",\n"),
     document(None, NOON),
+    document("7", NOON),
     document(7, NOON),
     document("Ｔ", NOON, d="1,204.50"),
     document(without=["symbol"]),
@@ -97,7 +99,12 @@ ODD_ROWS = {
         for m, status in enumerate([200, 399, 400, 429, None])
     ],
     "load_cursors": [{"symbol": "TIE", "last_ts": _IN_LAKE + 2}, {"symbol": "GONE", "last_ts": 5}],
-    "watchlist": [{"symbol": symbol} for symbol in ("TIE", "FOLD", "HELD", "SILENT", "BTC/USD")],
+    "watchlist": [{"symbol": symbol} for symbol in ("TIE", "FOLD", "HELD", "SILENT", "BTC/USD", "FOLD/deep", "7")],
+    # A venue that takes back what it has announced.
+    "exchange_calendar": [
+        {"entry_id": n, "venue": "ODD", "calendar_date": date(1990, 1, 6), "is_open": is_open}
+        for n, is_open in enumerate([False, True, None], -3)
+    ],
 }
 
 

@@ -1,25 +1,77 @@
-"""Gaps, misspelled symbols and splits."""
+"""Gaps, stuck stages, misspelled symbols and splits."""
 
+from quotelake import schemas
 from quotelake.operators import coverage
 from quotelake.operators.splits import split_adjusted_closes
-from tests.builders import DAY, NOON, bars_table, by_day, day, quote, raw_table, rows_of, silver_table, watchlist
+from tests.builders import (
+    DAY,
+    NOON,
+    bars_table,
+    by_day,
+    day,
+    document,
+    instant,
+    messages,
+    objects,
+    quote,
+    raw_table,
+    rows_of,
+    silver_table,
+    table,
+    watchlist,
+)
 
 
-def test_gaps_count_only_the_days_on_which_the_market_was_open(spark):
-    def traded(pattern: str) -> list[int | None]:
-        return [1 if mark == "x" else None for mark in pattern]
+def gaps(spark, announced: list[tuple], **traded: str) -> list[tuple]:
+    """The gaps of symbols that have a bar at each `x` from a Monday on, given (venue, day, is_open) in order."""
+    bars = bars_table(spark, **{symbol: [1 if x == "x" else None for x in days] for symbol, days in traded.items()})
+    entries = [(number, venue, day(offset), is_open) for number, (venue, offset, is_open) in enumerate(announced)]
+    return rows_of(coverage.trading_gaps(bars, table(spark, schemas.EXCHANGE_CALENDAR, entries), min_days=2))
+
 
-    bars = bars_table(
+def test_gaps_count_only_the_days_on_which_the_market_was_open(spark):
+    holidays = [("A", 3, False), ("A", 4, True), ("A", 4, False), ("A", 4, None), ("B", 4, False), ("C", 4, True)]
+    found = gaps(
         spark,
-        ALWAYS=traded("xxxxxxxx"),
-        AAA=traded("xxx..xxx"),
-        BBB=traded("xx...xxx"),
-        HALTED=traded("xx....xx"),
-        GONE=traded("xxx....."),
-        LATE=traded("......xx"),
+        [*holidays, ("A", 5, True), ("A", 6, True)],
+        ALWAYS="xxxxxxxx",
+        AAA="xxx..xxx",
+        BBB="xx...xxx",
+        HALTED="xx....xx",
+        GONE="xxx.....",
+        LATE="......xx",
+    )
+    assert found == [("GONE", day(2), None, 3), ("HALTED", day(1), day(6), 2)]
+
+
+def test_later_listings_never_erase_an_earlier_halt(spark):
+    listings = {f"NEW{number}": ".......x" for number in range(9)}
+    assert gaps(spark, [], AAA="xxxxx..x", HALTED="x......x", **listings) == [("HALTED", day(0), day(7), 4)]
+
+
+def test_an_outage_of_the_whole_feed_is_reported_once_and_a_holiday_not_at_all(spark):
+    assert gaps(spark, [("A", 8, False)], AAA="x...x..x.x", BBB="x...x..x.x") == [(None, day(0), day(4), 3)]
+
+
+def test_the_stuck_stage_is_named_and_a_symbol_that_was_never_loaded_is_furthest_behind(spark):
+    # The newest second polled, published, landed and loaded, then what is expected.
+    symbols = {
+        "CURRENT": (50, 50, 50, 50, 0, "nowhere"),
+        "EXPIRED": (None, None, None, 50, 0, "nowhere"),
+        "NEVER_LOADED": (90, 80, 70, None, 90, "load"),
+        "NEVER_POLLED": (None, None, None, None, 0, "poll"),
+        "UNLANDED": (90, 89, None, 50, 40, "land"),
+        "UNPUBLISHED": (90, 52, 51, 50, 40, "publish"),
+    }
+    polled, sent, landed, loaded = ([(s, row[stage]) for s, row in symbols.items() if row[stage]] for stage in range(4))
+    progress = coverage.stage_progress(
+        table(spark, schemas.POLL_RESPONSES, [(0, symbol, instant(second), 200, "{}") for symbol, second in polled]),
+        messages(spark, {offset: document(*stamp) for offset, stamp in enumerate(sent)}),
+        objects(spark, {f"{symbol}/{second}.json": "{}" for symbol, second in landed}),
+        raw_table(spark, *(quote(*stamp) for stamp in loaded)),
+        watchlist(spark, *symbols),
     )
-    gaps = coverage.trading_gaps(bars, min_days=2)
-    assert rows_of(gaps) == [("GONE", day(2), None, 3), ("HALTED", day(1), day(6), 2)]
+    assert rows_of(progress, "symbol", "seconds_behind", "stuck_at") == [(s, *row[4:]) for s, row in symbols.items()]
 
 
 def test_misspelled_symbols_are_traced_to_the_watchlist(spark):
