@@ -46,8 +46,8 @@ def _with_neighbours(ticks: DataFrame) -> DataFrame:
     ticks = materialize(ticks.withColumn("week", F.floor(F.col("t") / (7 * SECONDS_PER_DAY))))
     in_week, by_week = Window.partitionBy(*week).orderBy("t"), Window.partitionBy("symbol").orderBy("week")
     ends = ticks.groupBy(*week).agg(F.min_by("price", "t").alias("first"), F.max_by("price", "t").alias("last"))
-    borders = ends.select(*week, F.lag("last").over(by_week).alias("before"), F.lead("first").over(by_week).alias("after"))
-    return ticks.join(borders, week).withColumns(
+    before, after = F.lag("last").over(by_week).alias("before"), F.lead("first").over(by_week).alias("after")
+    return ticks.join(ends.select(*week, before, after), week).withColumns(
         {
             "before": F.coalesce(F.lag("price").over(in_week), "before", "prev_close"),
             "after": F.coalesce(F.lead("price").over(in_week), "after", "day_open"),

@@ -117,7 +117,7 @@ def _compare_all(series: DataFrame, tiles: int, min_days: int, digest: Digest, c
 
 
 def _compare_hashed(series: DataFrame, tiles: int, min_days: int, digest: Digest, columns: str, size: int) -> DataFrame:
-    """Correlate within buckets. An average bucket fills half a tile; a crowded one has more tiles, never larger ones."""
+    """Correlate within buckets. An average one fills half a tile; a crowded one has more tiles, never larger ones."""
     buckets = 2 * tiles
     # Two series at 0.6 share a bucket about once in buckets^0.45 tries.
     tries = math.ceil(2 * buckets**0.45) + 1

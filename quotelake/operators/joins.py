@@ -14,6 +14,9 @@ ROWS_PER_TASK = ("spark.quotelake.lookup.rowsPerTask", str(1_000_000))
 # than one in this many.
 _HOT_KEYS = 10_000
 
+# A sample tells a crowded key from others well enough if it expects this many rows of it.
+_TELLING_SAMPLE = 50
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: list[str], spread_by: str, how: str = "inner") -> DataFrame:
     """Join `rows` to a `table` with one row per key `on`, as an inner or left join, even if one key holds most rows.
@@ -44,6 +47,18 @@ def sifted(rows: DataFrame, sieve: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(values), sieve.columns, "left_semi") if is_small else rows
 
 
+def crowded_keys(rows: DataFrame, key: list[str]) -> DataFrame | None:
+    """The keys that have more rows than one task should take, marked for broadcast; none if there are none.
+
+    They are judged by a sample, so they may decide how work is spread, but never a result.
+    """
+    limit = int(rows.sparkSession.conf.get(*ROWS_PER_TASK))
+    share = min(_TELLING_SAMPLE / limit, 1.0)
+    counts = rows.select(*key).sample(share, seed=0).groupBy(*key).count().where(F.col("count") > limit * share)
+    busiest, found = measured(counts.orderBy(F.desc("count")).limit(_HOT_KEYS), keys=F.count("*"))
+    return F.broadcast(busiest.drop("count")) if found["keys"] else None
+
+
 def _weighed(table: DataFrame) -> tuple[DataFrame, bool]:
     """The table, materialized, and whether it is small enough to broadcast."""
     table, size = measured(table, bytes=F.sum(F.octet_length(F.to_json(F.struct(*table.columns)))))

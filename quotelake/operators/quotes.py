@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.clock import MARKET_ZONE, clock_date, clock_second, clock_time, tick_order
+from quotelake.functions.clock import MARKET_ZONE, clock_second, clock_time, market_date, tick_order
 from quotelake.functions.validation import NULL_KEY, first_fault, has_key, is_valid
+from quotelake.operators.joins import crowded_keys
 from quotelake.operators.ranking import first_row
 from quotelake.schemas import PRICE_NAMES, QUOTE_TYPES
 
@@ -51,9 +52,13 @@ def bronze_quotes(raw: DataFrame) -> DataFrame:
 
 def typed_quotes(raw: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
     """Every raw row in the shape of silver, with its epoch seconds as instants, clock time and date."""
+    return _typed(raw.withColumn("trade_date", market_date("t", zone)), zone)
+
+
+def _typed(dated: DataFrame, zone: str) -> DataFrame:
     clock = clock_second("t", zone)
-    local = {"market_time_us": clock_time(clock), "trade_date": clock_date(clock)}
-    return raw.withColumns({**local, "tick_order": tick_order(clock, F.col("t"))}).selectExpr(
+    local = {"market_time_us": clock_time(clock), "tick_order": tick_order(clock, F.col("t"))}
+    return dated.withColumns(local).selectExpr(
         "symbol",
         *(f"{field} AS {name}" for field, name in PRICE_NAMES.items()),
         "t AS market_timestamp_raw",
@@ -79,6 +84,34 @@ def silver_quotes(raw: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
     return typed_quotes(newest_fetches(raw).where("valid"), zone)
 
 
+def silver_quotes_by_day(raw: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
+    """The same quotes, with each symbol's trading day in one task, so that daily bars need no second shuffle.
+
+    A day has at most one quote a second, but any number of repeats. The rows of a crowded day are
+    therefore first reduced to its quotes, spread over all tasks. Finding those days takes a scan
+    of the two key columns.
+    """
+    day = ["symbol", "trade_date"]
+    dated = raw.where(has_key()).withColumns({"valid": is_valid(), "trade_date": market_date("t", zone)})
+    if (crowded := crowded_keys(dated, day)) is not None:
+        reduced = first_row(dated.join(crowded, day, "left_semi"), RAW_KEY, newest_first())
+        dated = dated.join(crowded, day, "left_anti").unionByName(reduced)
+    return _typed(first_row(dated.repartition(*day), ["t", *day], newest_first()).where("valid"), zone)
+
+
+def corrections(stored: DataFrame, right: DataFrame) -> DataFrame:
+    """What turns the `stored` quotes into the `right` ones: rows whose `action` is `replaced`, `added` or `removed`.
+
+    A quote is replaced if another arrival speaks for it now. It keeps the `run` that first stored it.
+    """
+    key = [*SILVER_KEY, "trade_date"]
+    before = stored.selectExpr(*key, "arrival_seq AS old_seq", "run AS old_run")
+    action = F.when(F.col("arrival_seq").isNull(), "removed").when(F.col("old_seq").isNull(), "added")
+    differing = right.join(before, key, "full").where("arrival_seq IS DISTINCT FROM old_seq")
+    marked = differing.withColumns({"run": F.coalesce("old_run", "run"), "action": action.otherwise("replaced")})
+    return marked.drop("old_seq", "old_run")
+
+
 def valid_quotes(raw: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
     """Every valid raw row in the shape of silver, repeats included."""
     return typed_quotes(raw.where(has_key() & is_valid()), zone)

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.series import bar_number, bars_so_far, by_date, exceeds, previous, prior_bars
-from quotelake.operators.bars import DAILY_KEY
+from quotelake.operators.bars import DAILY_KEY, at_close, daily_bars
 from quotelake.operators.indicators import ATR_LENGTH, RSI_LENGTH, with_rsi, with_sma, with_true_range
 from quotelake.operators.ranking import first_row
 
@@ -103,3 +103,34 @@ def max_drawdowns(bars: DataFrame) -> DataFrame:
             F.min(F.when(recovered, F.col("trade_date"))).alias("recovery_date"),
         )
     )
+
+
+def trend_backtest(silver: DataFrame, pairs: Sequence[tuple[int, int]] = ((20, 50), (20, 200), (50, 200))) -> DataFrame:
+    """Per symbol and pair of averages: what holding it only after the `fast` was above the `slow` would have made.
+
+    A bar's growth is its close, held within the vendor's day range, over the vendor's previous
+    close, so neither a spike nor a split passes for a gain. A signal is acted on one bar later, and
+    trading is free. `hold_growth` is that of holding throughout.
+    """
+    growth = at_close(F.expr("least(greatest(current_price, day_low), day_high) / prev_close")).alias("growth")
+    bars = with_sma(daily_bars(silver, growth), sorted({length for pair in pairs for length in pair}))
+    signals = {pair: exceeds(*(F.col(f"sma_{length}d") for length in pair)) for pair in pairs}
+    positions = {
+        f"held_{fast}_{slow}_{bars_ago}": F.lag(signal, bars_ago + 1, False).over(by_date())
+        for (fast, slow), signal in signals.items()
+        for bars_ago in (0, 1)
+    }
+
+    def outcome(fast: int, slow: int) -> Column:
+        held, held_before = (F.col(f"held_{fast}_{slow}_{bars_ago}") for bars_ago in (0, 1))
+        return F.struct(
+            F.lit(fast).alias("fast"),
+            F.lit(slow).alias("slow"),
+            F.count_if(held).alias("bars_held"),
+            F.count_if(held & ~held_before).alias("trades"),
+            F.product(F.when(held, F.col("growth")).otherwise(1.0)).alias("rule_growth"),
+            F.product("growth").alias("hold_growth"),
+        )
+
+    outcomes = F.array(*(outcome(*pair) for pair in pairs)).alias("outcomes")
+    return bars.withColumns(positions).groupBy("symbol").agg(outcomes).select("symbol", F.inline("outcomes"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.operators import audits, bars, coverage, kpis
-from quotelake.plans.common import MERGE_DATES, bars_of, quotes_of, raw_of
+from quotelake.plans.common import MERGE_DATES, bars_of, days_of, quotes_of, raw_of
 from quotelake.session import spread
 from quotelake.sources.inputs import read_table
 
@@ -40,7 +40,7 @@ def kpi_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_bar_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar against the vendor's previous close and day range, which exposes splits, missed closes and bad ticks."""
-    return bars.vendor_check(quotes_of(spark, data_dir))
+    return bars.vendor_check(days_of(spark, data_dir))
 
 
 def symbol_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +50,8 @@ def symbol_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When a symbol had no bar for three market days or more: its halts, its outages, and its end."""
-    return coverage.trading_gaps(bars_of(spark, data_dir))
+    """When a symbol had no bar for three market days or more, and the market days on which the whole feed was out."""
+    return coverage.trading_gaps(bars_of(spark, data_dir), read_table(spark, data_dir, "exchange_calendar"))
 
 
 def unlisted_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def unlisted_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each listed symbol has got in the polls, the topic, the lake and the raw table, to find a stuck stage."""
+    """How far each listed symbol has got in the polls, the topic, the lake and the raw table, and where it is stuck."""
     polls, messages = (spread(read_table(spark, data_dir, name)) for name in ("poll_responses", "topic_messages"))
     objects, watchlist = (read_table(spark, data_dir, name) for name in ("lake_objects", "watchlist"))
     return coverage.stage_progress(polls, messages, objects, raw_of(spark, data_dir), watchlist)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.clock import utc_midnight
 from quotelake.operators.bars import daily_bars, daily_summary
-from quotelake.operators.quotes import silver_quotes
+from quotelake.operators.quotes import silver_quotes, silver_quotes_by_day
 from quotelake.sources.inputs import read_table
 
 # The UTC dates at which the jobs that replay the raw table's history run their earlier merges.
@@ -30,14 +30,19 @@ def quotes_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_quotes(raw_of(spark, data_dir))
 
 
+def days_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same quotes, laid out for an aggregate per symbol and trading date."""
+    return silver_quotes_by_day(raw_of(spark, data_dir))
+
+
 def bars_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily bars of the clean quotes."""
-    return daily_bars(quotes_of(spark, data_dir))
+    return daily_bars(days_of(spark, data_dir))
 
 
 def summary_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily bars with the further figures that candles and the tree chart need."""
-    return daily_summary(quotes_of(spark, data_dir))
+    return daily_summary(days_of(spark, data_dir))
 
 
 def increments(raw: DataFrame, merge_dates: Sequence[date]) -> Iterator[DataFrame]:

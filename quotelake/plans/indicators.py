@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.operators import indicators, signals, smoothing
 from quotelake.operators.bars import DAILY_KEY
-from quotelake.plans.common import bars_of
+from quotelake.plans.common import bars_of, days_of
 
 
 def daily_gain_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +69,8 @@ def atr_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's worst fall from a peak close, with its dates and recovery."""
     return signals.max_drawdowns(bars_of(spark, data_dir))
+
+
+def backtest_trend_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holding a symbol only while a shorter moving average is above a longer one, against holding it throughout."""
+    return signals.trend_backtest(days_of(spark, data_dir))

@@ -97,3 +97,22 @@ SELECT symbol, coalesce(depth, 0) AS max_drawdown, min(trade_date) FILTER (close
     min(trade_date) FILTER (trade_date > trough_date AND close >= peak) AS recovery_date
 FROM bars LEFT JOIN troughs USING (symbol) GROUP BY symbol, depth, trough_date
 """
+
+TREND_BACKTEST = f"""
+WITH {CLEAN},
+growths AS (
+    SELECT symbol, trade_date, last(least(greatest(c, l), h) / pc ORDER BY clock, t) AS growth FROM quotes GROUP BY ALL
+),
+signals AS (
+    SELECT symbol, trade_date, growth, unnest([20, 20, 50]) AS fast, unnest([50, 200, 200]) AS slow,
+        unnest([sma_20d - sma_50d, sma_20d - sma_200d, sma_50d - sma_200d]) > 1e-9 * close AS signal
+    FROM panel JOIN growths USING (symbol, trade_date)
+),
+positions AS (
+    SELECT *, lag(signal, 1, false) OVER rule AS held, lag(signal, 2, false) OVER rule AS held_before
+    FROM signals WINDOW rule AS (PARTITION BY symbol, fast, slow ORDER BY trade_date)
+)
+SELECT symbol, fast, slow, count(*) FILTER (held) AS bars_held, count(*) FILTER (held AND NOT held_before) AS trades,
+    product(if(held, growth, 1)) AS rule_growth, product(growth) AS hold_growth
+FROM positions GROUP BY ALL
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.operators import correlation, market
-from quotelake.plans.common import bars_of, quotes_of
+from quotelake.plans.common import bars_of, days_of
 from quotelake.sources.inputs import read_table
 
 
@@ -14,7 +14,7 @@ def market_screener(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten biggest gainers and losers by the vendor's percent change."""
-    return market.top_movers(quotes_of(spark, data_dir))
+    return market.top_movers(days_of(spark, data_dir))
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,5 +33,5 @@ def correlated_symbol_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's three most correlated peers. Among very many symbols, a few may be missed."""
+    """Each symbol's three most correlated peers, found by hashing, so that a few may be missed."""
     return correlation.correlated_peers(bars_of(spark, data_dir))

@@ -100,7 +100,7 @@ def test_hashed_buckets_find_nine_in_ten_strong_peers(spark, closes, pairs):
 @pytest.mark.parametrize("days_apart", [7, 30])
 def test_symbols_that_trade_seldom_find_their_peers_too(spark, closes, pairs, days_apart):
     spaced = F.date_from_unix_date((F.unix_date("trade_date") - 19_000) * days_apart)
-    found = correlated_peers(as_bars(spark, closes).withColumn("trade_date", spaced), tile_size=16)
+    found = correlated_peers(as_bars(spark, closes).withColumn("trade_date", spaced), tile_size=40)
     assert recall(found.toArrow().to_pandas(), pairs, threshold=0.6) >= 0.9
 
 

@@ -16,7 +16,8 @@ VALUES = [
 NOT_ONE_OBJECT = [
     *("", " ", "7", "null", '"text"', "<html>", "[]", '[{"c": 1}]', '{"c": 1', '{"c": 1,}', "{'c': 1}", "{c: 1}"),
     *('{"c": NaN}', '{"c": 01}', '{"c": 1} x', '{"c": 1}{"c": 2}', '{"c": 1}, {"c": 2}', '{}], "seal": 2}'),
-    *('{"symbol":"A","c":1}],"x":[0', '{"symbol":"A","c":1}],"items":[{"symbol":"B","c":2}', '{},{}],"x":[0', "{},{}]}"),
+    *('{"symbol":"A","c":1}],"x":[0', '{"symbol":"A","c":1}],"items":[{"symbol":"B","c":2}'),
+    *('{},{}],"x":[0', "{},{}]}"),
 ]
 
 

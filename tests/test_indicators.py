@@ -7,7 +7,7 @@ from itertools import accumulate
 import pytest
 
 from quotelake.operators import indicators, market, signals, smoothing
-from tests.builders import bars_table, by_day, day, rows_of
+from tests.builders import DAY, NOON, bars_table, by_day, day, quote, rows_of, silver_table
 
 
 def random_closes(count: int, seed: int) -> list[float]:
@@ -110,3 +110,10 @@ def test_a_flat_symbol_has_a_beta_of_zero_and_no_correlation(spark):
     moving, flat = rows_of(market.betas(bars_table(spark, AAA=random_closes(21, 3), FLAT=[2] * 21, NEW=[1])))
     assert moving == pytest.approx(("AAA", 20, 2, 1))
     assert flat == ("FLAT", 20, 0, None)
+
+
+def test_a_backtest_acts_one_bar_after_each_signal_and_takes_no_spike_for_a_gain(spark):
+    closes = [1.0, 2.0, 4.0, 2.0, 2.0, 4.0, 400.0]
+    quotes = [quote(t=NOON + n * DAY, c=close, pc=closes[max(n - 1, 0)], h=12.0) for n, close in enumerate(closes)]
+    # Held: the doubling after the first rise, the halving after that, and the last bar, which ends at its high.
+    assert rows_of(signals.trend_backtest(silver_table(spark, *quotes), [(1, 2)])) == [("AAA", 1, 2, 3, 2, 3, 12)]

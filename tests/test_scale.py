@@ -1,17 +1,19 @@
 """What must hold for the jobs to scale: the shape of their plans, other join strategies, and failing tasks."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from quotelake.operators.bars import daily_bars
-from quotelake.operators.quotes import silver_quotes
-from quotelake.plans import audits, charts, gold_sql, indicators, lake, loads, market, streams
+from quotelake.operators.quotes import silver_quotes, silver_quotes_by_day
+from quotelake.plans import audits, charts, gold_sql, indicators, ingest, lake, loads, market, streams
 from quotelake.plans.common import raw_of
 from quotelake.warehouse import followers
 from quotelake.warehouse.silver import Silver
-from tests.builders import as_if_large, plan_of
+from tests.builders import DAY, NOON, as_if_large, plan_of, quote, raw_table
 from tests.comparison import assert_same_rows, run_sql
 from tests.statements import STATEMENTS
 
@@ -19,10 +21,11 @@ from tests.statements import STATEMENTS
 @pytest.mark.parametrize(
     ("job", "shuffles"),
     [
-        (indicators.indicator_panel, 3),
-        (indicators.smoothed_rsi_atr, 3),
-        (indicators.max_drawdown, 3),
-        (market.top_movers, 3),
+        (indicators.indicator_panel, 2),
+        (indicators.smoothed_rsi_atr, 2),
+        (indicators.max_drawdown, 2),
+        (indicators.backtest_trend_rules, 2),
+        (market.top_movers, 2),
         (charts.symbol_volatility, 2),
         (audits.incremental_drift, 1),
         (lake.lake_listing, 1),
@@ -44,7 +47,33 @@ def test_ticks_are_reduced_in_each_task_before_any_shuffle_and_unused_columns_ar
     assert not {"d", "dp", "loaded_at"} & set(re.findall(r"(\w+):", re.search("ReadSchema: (.*)", details)[1]))
 
 
+def test_quotes_laid_out_by_day_become_bars_without_another_shuffle_however_many_partitions(spark, data_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2000")
+    plan = plan_of(daily_bars(silver_quotes_by_day(raw_of(session, data_dir))))
+    assert re.findall(r"Exchange \w+\((.*?)\)", re.sub(r"#\d+", "", plan)) == ["symbol, trade_date, 2000"]
+
+
+def test_a_quote_that_holds_a_third_of_the_rows_is_reduced_before_its_day_is_gathered(large_scale):
+    ordinary = [quote(f"S{n % 40}", NOON + n // 80 * DAY + n, float(n + 1)) for n in range(600)]
+    repeats = [quote("HOT", c=float(n + 1), fetched_at=NOON + n) for n in range(300)]
+    raw = raw_table(large_scale, *ordinary, *repeats)
+    gathered, repartition = [], type(raw).repartition
+
+    def watched(rows, *keys):
+        gathered.append(rows.groupBy(*keys).count().agg(F.max("count")).first()[0])
+        return repartition(rows, *keys)
+
+    with mock.patch.object(type(raw), "repartition", watched):
+        by_day = silver_quotes_by_day(raw)
+
+    assert gathered == [2]
+    assert_same_rows(by_day, silver_quotes(raw))
+
+
 JOBS_WITH_LOOKUPS = [
+    indicators.indicator_panel,
+    ingest.reland_topic_into_lake,
     loads.load_new_objects,
     loads.backfill_missed_objects,
     lake.quarantine_lake_objects,
