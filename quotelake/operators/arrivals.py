@@ -56,16 +56,16 @@ def sessions(slots: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
-def late_messages(messages: DataFrame, marks: DataFrame) -> DataFrame:
-    """The messages fetched no later than an earlier message of their symbol, in this batch or behind `marks`.
+def with_marks(messages: DataFrame, marks: DataFrame) -> DataFrame:
+    """Add each symbol's `high_water` so far, and whether a message is `overtaken`: at or behind its last offset."""
+    marked = lookup(messages, marks, ["symbol"], spread_by="msg_offset", how="left")
+    return marked.withColumn("overtaken", F.expr("(msg_offset <= last_offset) IS TRUE"))
 
-    Messages up to a symbol's `last_offset` are redeliveries, which an earlier batch has dealt with.
-    """
-    unseen = lookup(messages, marks, ["symbol"], spread_by="msg_offset", how="left").where(
-        "last_offset IS NULL OR msg_offset > last_offset"
-    )
+
+def late_messages(marked: DataFrame) -> DataFrame:
+    """Of messages `with_marks` that are not overtaken, those fetched no later than an earlier one of the symbol."""
     return (
-        with_earlier_max(unseen, "symbol", "msg_offset", "fetched_at", "in_batch")
+        with_earlier_max(marked.where("NOT overtaken"), "symbol", "msg_offset", "fetched_at", "in_batch")
         .withColumn("high_water", F.greatest("high_water", "in_batch"))
         .where("fetched_at <= high_water")
         .selectExpr("msg_offset", "symbol", "fetched_at", "high_water", "high_water - fetched_at AS seconds_late")

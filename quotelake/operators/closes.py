@@ -29,16 +29,16 @@ def closing_ticks(raw: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
     return first_row(ticks, DAILY_KEY, [F.desc("tick_order"), "arrival_seq"])
 
 
-def closes_within_reach(closes: DataFrame, changed: Column, first_changed: date) -> DataFrame:
-    """Enough of the history to work out the indicators around all `changed` closes.
+def within_reach(bars: DataFrame, since: date, reach: int = _REACH, wanted: Column | None = None) -> DataFrame:
+    """Enough of the history for frames of `reach` bars around the `wanted` bars: by default, all from `since` on.
 
-    The weeks before the first change are enough for most symbols. Only those that have too few
-    bars in them, being new or thinly traded, are followed all the way back.
+    The weeks before that date are enough for most symbols. Only those that have too few bars in
+    them, being new or thinly traded, are followed all the way back.
     """
-    is_recent = F.col("trade_date") >= first_changed - timedelta(days=3 * _REACH)
-    lead_in = F.count_if(F.col("trade_date") < first_changed)
-    symbols = closes.where(is_recent).groupBy("symbol").agg((F.bool_or(changed) & (lead_in < _REACH)).alias("thin"))
-    return closes.where(is_recent).unionByName(sifted(closes.where(~is_recent), symbols.where("thin").select("symbol")))
+    is_recent, is_earlier = F.col("trade_date") >= since - timedelta(days=2 * reach), F.col("trade_date") < since
+    is_thin = F.bool_or(~is_earlier if wanted is None else wanted) & (F.count_if(is_earlier) < reach)
+    symbols = bars.where(is_recent).groupBy("symbol").agg(is_thin.alias("thin"))
+    return bars.where(is_recent).unionByName(sifted(bars.where(~is_recent), symbols.where("thin").select("symbol")))
 
 
 def affected_indicators(closes: DataFrame, changed: Column) -> DataFrame:

@@ -12,6 +12,7 @@ INPUT_SCHEMAS = {
     "raw_quotes": schemas.RAW_QUOTES,
     "load_cursors": schemas.LOAD_CURSORS,
     "watchlist": schemas.WATCHLIST,
+    "exchange_calendar": schemas.EXCHANGE_CALENDAR,
 }
 
 # A session setting, with its default: how much of a backlog of files one batch of a stream takes.
@@ -27,16 +28,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, in_any_order: bool = False) -> DataFrame:
-    """An input table as a stream of the files that appear in it.
+def stream_files(spark: SparkSession, schema: str, pattern: str) -> DataFrame:
+    """The Parquet files that appear under a pattern, as a stream that takes a backlog in batches of bounded size."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", spark.conf.get(*BATCH_BYTES)).parquet(pattern)
 
-    Nothing says that a table's files are in offset order. So a backlog is cut into batches of
-    bounded size only for a job that can take them `in_any_order`; the others get it as one batch.
-    """
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table as a stream. Nothing says that its files, or the rows in them, are in offset order."""
     if not Location(spark, table_path(data_dir, name)).exists():
         raise FileNotFoundError(f"there is no table {table_path(data_dir, name)}")
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    if in_any_order:
-        reader = reader.option("maxBytesPerTrigger", spark.conf.get(*BATCH_BYTES))
     # A file stream takes a plain path for a folder; a pattern may also match a single file.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return stream_files(spark, INPUT_SCHEMAS[name], table_path(data_dir, f"{{{name}}}"))

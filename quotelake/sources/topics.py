@@ -14,6 +14,7 @@ from quotelake.operators.polls import SUCCEEDED, outcome_counts, stamp_answers
 from quotelake.schemas import TOPIC_MESSAGES
 from quotelake.session import task_count
 from quotelake.sources.files import Location
+from quotelake.sources.inputs import stream_files
 from quotelake.sources.tables import Batches
 
 log = logging.getLogger(__name__)
@@ -37,9 +38,9 @@ class FolderTopic:
         return self._segments.read().drop("batch")
 
     def stream(self) -> DataFrame:
-        """The messages from the earliest on, in whole segments."""
+        """The messages from the earliest on, in batches of bounded size."""
         location = self._segments.location
-        return location.spark.readStream.schema(TOPIC_MESSAGES).parquet((location / "batch=*").path)
+        return stream_files(location.spark, TOPIC_MESSAGES, (location / "batch=*").path)
 
 
 @dataclass(frozen=True)

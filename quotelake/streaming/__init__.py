@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
 Redeliveries, restarts and late market times do not change their results. No watermark is set, so
-no message is dropped for being late. `SilverStream` and `LateMessages` need their batches in offset
-order, as a topic delivers them; the other jobs take them in any order.
+no message is dropped for being late. `SilverStream` and `LateMessages` depend on the order of
+offsets, and put a backlog into it themselves; the other jobs take batches in any order.
 """

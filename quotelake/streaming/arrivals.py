@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.functions.clock import utc_date
 from quotelake.operators import arrivals
 from quotelake.operators.dates import distinct_days
 from quotelake.operators.documents import with_quote
@@ -10,9 +11,12 @@ from quotelake.session import cached, materialize, side_by_side, spread
 from quotelake.sources.files import Location
 from quotelake.sources.tables import Batches, DatedTable, VersionedTable
 from quotelake.streaming.job import StreamJob
+from quotelake.streaming.ordered import OrderedJob
 
 LATE_MESSAGES = "msg_offset bigint, symbol string, fetched_at bigint, high_water bigint, seconds_late bigint"
 MARKS = "symbol string, high_water bigint, last_offset bigint"
+# A message was `overtaken` if a higher offset of its symbol had been delivered before it.
+SEEN = "msg_offset bigint, symbol string, fetched_at bigint, sent_date date, overtaken boolean"
 # An arrival records the `batch` that brought it, and a slot the last batch that it has counted.
 ARRIVALS = "symbol string, sent_date date, slot bigint, msg_offset bigint, sent_at timestamp, batch bigint"
 SLOTS = (
@@ -21,31 +25,38 @@ SLOTS = (
 )
 
 
-class LateMessages(StreamJob):
+class LateMessages(OrderedJob):
     """Diverts messages at or behind their own symbol's high-water mark.
 
     A watermark could not do this: it is one mark for all symbols.
     """
 
     def __init__(self, root: Location):
-        super().__init__(root / "checkpoints/late_messages")
+        super().__init__(root, "late_messages")
         self._late = Batches(root / "late_messages", LATE_MESSAGES)
         self._marks = VersionedTable(root / "high_water_marks", MARKS)
+        self._seen = DatedTable(root / "seen_messages", SEEN, ["msg_offset"], day="sent_date")
 
-    def process(self, batch: DataFrame, number: int) -> None:
-        stamped = with_quote(spread(batch), "payload", ["fetched_at"]).select("msg_offset", "symbol", "fetched_at")
-        messages = materialize(stamped.dropna().distinct())
+    def process_range(self, messages: DataFrame, number: int) -> None:
+        decoded = with_quote(spread(messages), "payload", ["fetched_at"]).withColumn("sent_date", utc_date("sent_at"))
+        stamped = materialize(decoded.select("msg_offset", "symbol", "fetched_at", "sent_date").dropna().distinct())
         marks = self._marks.read(before=number)
+        marked, sieve = arrivals.with_marks(stamped, marks), stamped.select("fetched_at")
         side_by_side(
-            batch.sparkSession,
-            lambda: self._late.add(number, arrivals.late_messages(messages, marks)),
-            lambda: self._marks.write(number, arrivals.advanced_marks(messages, marks)),
+            messages.sparkSession,
+            lambda: self._late.add(number, arrivals.late_messages(marked)),
+            lambda: self._seen.insert_missing(marked, distinct_days(stamped, "sent_date"), sieve),
+            lambda: self._marks.write(number, arrivals.advanced_marks(stamped, marks)),
         )
 
     def read(self) -> DataFrame:
         """The late messages so far, each with the mark that it came behind."""
         return self._late.read().drop("batch")
 
+    def overtaken(self) -> DataFrame:
+        """The messages that could not be judged, being first delivered behind their symbol's last offset."""
+        return self._seen.read().where("overtaken").select("msg_offset", "symbol", "fetched_at")
+
 
 class FeedSessions(StreamJob):
     """Keeps each symbol's activity per time slot. A late message may close a gap and so join two sessions."""

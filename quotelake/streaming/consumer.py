@@ -9,11 +9,16 @@ from quotelake.streaming.job import StreamJob
 
 
 class LakeConsumer(StreamJob):
-    """Lands each message in the lake at `root`. A new consumer `group` replays the topic from its start."""
+    """Lands each message in the lake at `root`. A new consumer `group` replays the topic from its start.
 
-    def __init__(self, root: Location, group: str = "lake"):
+    Every `compact_every` landings, an hour's worth at the usual pace, are folded into one.
+    """
+
+    def __init__(self, root: Location, group: str = "lake", strict: bool = False, compact_every: int = 360):
         super().__init__(root / f"checkpoints/{group}")
-        self.lake = Lake(root)
+        self.lake = Lake(root, strict)
+        self._compact_every = compact_every
 
     def process(self, batch: DataFrame, number: int) -> None:
+        self.lake.compact(self._compact_every)
         self.lake.land(spread(batch))

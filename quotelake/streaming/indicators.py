@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.clock import MARKET_ZONE
 from quotelake.operators.bars import DAILY_KEY
-from quotelake.operators.closes import DISPLACES_CLOSE, affected_indicators, closes_within_reach, closing_ticks
+from quotelake.operators.closes import DISPLACES_CLOSE, affected_indicators, closing_ticks, within_reach
 from quotelake.operators.dates import distinct_days
 from quotelake.session import materialize
 from quotelake.sources.files import Location
@@ -38,6 +38,6 @@ class LiveIndicators(StreamJob):
             # The first batch is the whole history.
             self.table.upsert(affected_indicators(offered, changed), days)
         elif changed_days := distinct_days(self._closes.read(days).where(changed), "trade_date"):
-            history = closes_within_reach(self._closes.read(), changed, changed_days[0])
+            history = within_reach(self._closes.read(), changed_days[0], wanted=changed)
             affected = materialize(affected_indicators(history, changed))
             self.table.upsert(affected, distinct_days(affected, "trade_date"))

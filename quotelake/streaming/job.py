@@ -1,6 +1,7 @@
 """What all streaming jobs share: a checkpoint, and a trigger that either keeps running or drains a backlog."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -20,9 +21,12 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Take a batch at each interval such as `1 minute`; without one, take what is there and end."""
-        writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", self._checkpoint.path)
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        return self._start(stream, self.process, every)
 
     def drain(self, stream: DataFrame) -> None:
         """Process all that has arrived since the last time, and return."""
         self.start(stream).awaitTermination()
+
+    def _start(self, stream: DataFrame, handle: Callable, every: str | None = None) -> StreamingQuery:
+        writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", self._checkpoint.path)
+        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

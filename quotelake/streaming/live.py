@@ -22,16 +22,18 @@ class Schedule:
     load_every: str = "1 minute"
     retries: int = 1
     retry_after_seconds: float = 120
+    failed_cycles_in_a_row: int = 5
 
 
 class Cycles:
     """Runs a cycle at each trigger and counts how they ended.
 
-    A cycle that fails on its retries too is logged and given up; the next one does its work.
+    A cycle that fails on its retries too is logged and given up; the next one does its work. Once
+    too many in a row have been given up, the service `is_broken`.
     """
 
     def __init__(self, cycle: Callable[[], object], schedule: Schedule):
-        self.ended = 0
+        self.ended = self._failed_in_a_row = 0
         self.last_error: Exception | None = None
         self.stopping = threading.Event()
         self._cycle = cycle
@@ -49,8 +51,12 @@ class Cycles:
             else:
                 self.last_error = None
                 break
+        self._failed_in_a_row = self._failed_in_a_row + 1 if self.last_error else 0
         self.ended += 1
 
+    def is_broken(self) -> bool:
+        return self._failed_in_a_row >= self._schedule.failed_cycles_in_a_row
+
 
 @dataclass(frozen=True)
 class Service:
@@ -59,8 +65,8 @@ class Service:
     cycles: Cycles
 
     def wait(self, cycles: float = float("inf")) -> None:
-        """Wait until that many cycles have ended. Raises if a stream dies or the last cycle has failed."""
-        while self.cycles.ended < cycles:
+        """Wait for that many cycles to end. Raises if the last one failed, a stream dies, or cycles keep failing."""
+        while self.cycles.ended < cycles and not self.cycles.is_broken():
             if any(query.awaitTermination(0.1) for query in (self.consuming, self.loading)):
                 break
         if self.cycles.last_error:

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.clock import MARKET_ZONE, market_date
 from quotelake.functions.validation import first_fault
-from quotelake.operators.dates import distinct_days
 from quotelake.operators.documents import with_quote
 from quotelake.operators.kpis import live_tiles
-from quotelake.operators.quotes import first_valid_quotes, valid_quotes
+from quotelake.operators.quotes import RAW_KEY, first_valid_quotes, valid_quotes
 from quotelake.schemas import TOPIC_MESSAGES
 from quotelake.session import cached, side_by_side, spread
 from quotelake.sources.files import Location
 from quotelake.sources.tables import Batches, VersionedTable
 from quotelake.streaming.job import StreamJob
+from quotelake.streaming.ordered import OrderedJob
 from quotelake.warehouse.followers import Follower
 from quotelake.warehouse.silver import Silver
 
@@ -30,7 +30,7 @@ def _decoded(messages: DataFrame) -> DataFrame:
     return with_quote(spread(messages), "payload").withColumn("arrival_seq", F.col("msg_offset"))
 
 
-class SilverStream(StreamJob):
+class SilverStream(OrderedJob):
     """Adds the first valid message of each symbol and market time to silver, and updates its `followers`.
 
     The stored days that a batch touches serve as the memory of what has been seen, so a repeat is
@@ -38,24 +38,36 @@ class SilverStream(StreamJob):
     """
 
     def __init__(self, root: Location, followers: Sequence[Follower] = (), zone: str = MARKET_ZONE):
-        super().__init__(root / "checkpoints/silver")
+        super().__init__(root, "silver")
         self.silver = Silver(root, followers, "day", zone)
         self._set_aside = Batches(root / "rejected_messages", f"{TOPIC_MESSAGES}, reason string")
 
-    def process(self, batch: DataFrame, number: int) -> None:
-        checked = _decoded(batch).withColumn("reason", F.when(F.col("readable"), first_fault()).otherwise("unreadable"))
+    def process_range(self, messages: DataFrame, number: int) -> None:
+        reason = F.when(F.col("readable"), first_fault()).otherwise("unreadable")
+        checked = _decoded(messages).withColumn("reason", reason)
         # Only the messages to be set aside still need their text.
         with cached(checked.withColumn("payload", F.expr("IF(reason IS NULL, NULL, payload)"))) as rows:
-            ticks = rows.where("reason IS NULL")
-            days = distinct_days(ticks, market_date("t", self.silver.zone))
+            ticks, faulty = rows.where("reason IS NULL"), rows.where("reason IS NOT NULL")
+            # A set of dates, so its size is bounded by the calendar.
+            days, first = ticks.agg(F.collect_set(market_date("t", self.silver.zone)), F.min("msg_offset")).first()
+            # In offset order there is no such quote, as the statistics of the stored files show.
+            later = self.silver.table.read(days).where(F.col("arrival_seq") > first)
+            taken = later.selectExpr("symbol", "market_timestamp_raw AS t", "arrival_seq AS taken")
+            overtaken = ticks.join(taken, RAW_KEY).where("msg_offset < taken")
+            too_late = messages.join(overtaken, "msg_offset", "left_semi")
+            aside = faulty.select(*messages.columns, "reason").union(too_late.withColumn("reason", F.lit("overtaken")))
             side_by_side(
-                batch.sparkSession,
+                messages.sparkSession,
                 lambda: self.silver.admit(first_valid_quotes(ticks, self.silver.zone), days, ticks.select("t")),
-                lambda: self._set_aside.add(number, rows.where("reason IS NOT NULL")),
+                lambda: self._set_aside.add(number, aside),
             )
 
     def rejected(self) -> DataFrame:
-        """The unreadable and invalid messages, text unchanged, with the `reason`."""
+        """The messages that were set aside, text unchanged, with the `reason`.
+
+        Besides unreadable and invalid ones, a tick is `overtaken` if its offset would have won but
+        it was delivered after a later one had been stored.
+        """
         return self._set_aside.read().drop("batch").distinct()
 
 

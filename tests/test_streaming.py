@@ -1,5 +1,6 @@
 """Batch boundaries, redeliveries and restarts must not change what a stream ends up with."""
 
+import random
 from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
@@ -19,6 +20,7 @@ from quotelake.streaming.arrivals import FeedSessions, LateMessages
 from quotelake.streaming.consumer import LakeConsumer
 from quotelake.streaming.indicators import LiveIndicators
 from quotelake.streaming.job import StreamJob
+from quotelake.streaming.ordered import RANGE_MESSAGES, OrderedJob
 from quotelake.streaming.ticks import LiveTiles, SilverStream
 from quotelake.warehouse.followers import daily_bars, interval_bars, price_alerts
 from tests.builders import DAY, NOON, document, messages, quote, raw_table, rows_of, silver_table
@@ -70,14 +72,16 @@ def deliveries(rows: pa.Table, in_any_order: bool) -> list[pa.Table]:
 
 
 def stopping_before_its_commit(job: StreamJob) -> StreamJob:
-    """The job, made to fail when it has written a batch but its checkpoint does not know yet."""
-    process = job.process
+    """The job, made to fail when it has written a batch after its first, but its checkpoint does not know yet."""
+    step = "process_range" if isinstance(job, OrderedJob) else "process"
+    process = getattr(job, step)
 
     def process_and_stop(batch: DataFrame, number: int) -> None:
         process(batch, number)
-        raise RuntimeError(MESSAGE)
+        if number:
+            raise RuntimeError(MESSAGE)
 
-    job.process = process_and_stop
+    setattr(job, step, process_and_stop)
     return job
 
 
@@ -102,15 +106,51 @@ def roots(head_start, data_dir, tmp_path_factory):
     return head_start(test_a_stream_fed_in_parts_and_restarted_matches_its_sql, "name", feed)
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_fed_in_parts_and_restarted_matches_its_sql(name, roots, data_dir):
-    root = roots[name].result()
-    for statement, read in STREAMS[name].tables.items():
+def assert_matches_its_sql(stream: Stream, root: Location, data_dir: str) -> None:
+    for statement, read in stream.tables.items():
         expected = run_sql(statement, data_dir)
         stored = read(root).withColumnRenamed("arrival_seq", "msg_offset")
         assert_same_rows(stored.select(*expected.column_names), expected)
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_fed_in_parts_and_restarted_matches_its_sql(name, roots, data_dir):
+    assert_matches_its_sql(STREAMS[name], roots[name].result(), data_dir)
+
+
+@pytest.mark.parametrize("name", [name for name, stream in STREAMS.items() if not stream.in_any_order])
+def test_a_shuffled_backlog_is_drained_in_offset_ranges_and_resumes_between_them(spark, name, data_dir, tmp_path):
+    session, stream = spark.newSession(), STREAMS[name]
+    rows, inbox = pq.read_table(table_path(data_dir, stream.source)), Path(table_path(tmp_path, stream.source))
+    rows = rows.take(random.Random(1).sample(range(len(rows)), len(rows)))
+    inbox.mkdir()
+    for half in (0, 1):
+        pq.write_table(rows[half::2], inbox / f"{half}.parquet")
+    session.conf.set("spark.quotelake.stream.batchBytes", "1")
+    session.conf.set(RANGE_MESSAGES, str(len(rows) // 3 + 1))
+    root, source = Location(session, str(tmp_path / "store")), stream_table(session, tmp_path, stream.source)
+
+    with stops():
+        stopping_before_its_commit(stream.make(root)).drain(source)
+    assert stream.make(root).ranges_done() == 1
+    stream.make(root).drain(source)
+
+    assert stream.make(root).ranges_done() == 3
+    assert_matches_its_sql(stream, root, data_dir)
+
+
+def test_an_unseen_offset_that_is_delivered_behind_the_mark_is_set_aside_but_a_redelivery_is_not(spark, root):
+    topic, ticks, late = FolderTopic(root / "topic"), SilverStream(root), LateMessages(root)
+    for payloads in [{5: document(c=5)}, {3: document(c=3), 4: document("BBB"), 5: document(c=5), 6: document(c=6)}]:
+        topic.send(messages(spark, payloads))
+        for job in (ticks, late):
+            job.drain(topic.stream())
+
+    assert rows_of(ticks.silver.table.read(), "arrival_seq") == [(4,), (5,)]
+    assert rows_of(ticks.rejected(), "reason", "payload") == [("overtaken", document(c=3))]
+    assert (rows_of(late.overtaken(), "msg_offset"), rows_of(late.read(), "msg_offset")) == ([(3,)], [(6,)])
+
+
 def test_faulty_messages_are_set_aside_and_do_not_block_a_later_valid_one(spark, root):
     topic, job = FolderTopic(root / "topic"), SilverStream(root)
     # The cut-off text is made up for the test.
@@ -141,15 +181,18 @@ def test_a_late_close_revises_later_indicators_even_of_a_symbol_that_trades_once
     assert older_files and older_files <= set(job.table.read().inputFiles())
 
 
-def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, root, tmp_path):
+@pytest.mark.parametrize("source", ["table", "topic"])
+def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, root, tmp_path, source):
     session = spark.newSession()
     session.conf.set("spark.quotelake.stream.batchBytes", "1")
+    topic = FolderTopic(Location(session, str(tmp_path / "topic")))
     for offset in (3, 1, 2):
-        message = messages(session, {offset: document(t=NOON + offset)})
-        message.coalesce(1).write.parquet(table_path(tmp_path, "topic_messages"), mode="append")
+        message = messages(session, {offset: document(t=NOON + offset)}).coalesce(1)
+        message.write.parquet(table_path(tmp_path, "topic_messages"), mode="append")
+        topic.send(message)
     job = LiveTiles(root)
 
-    job.drain(stream_table(session, tmp_path, "topic_messages", in_any_order=True))
+    job.drain(topic.stream() if source == "topic" else stream_table(session, tmp_path, "topic_messages"))
 
     assert job.table.version() == 2 and rows_of(job.table.read(), "arrival_seq") == [(3,)]
 
