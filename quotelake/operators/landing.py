@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.object_keys import object_key
-from quotelake.operators.documents import STAMPS, with_object
+from quotelake.operators.documents import INTEGER, STAMPS, with_object
+from quotelake.operators.joins import lookup
 from quotelake.operators.ranking import first_row
 
 # How a key spells a part that the message does not give.
@@ -19,18 +20,21 @@ def _key_part(field: Column) -> Column:
     return F.when(lost_its_point, F.concat(text, F.lit(".0"))).otherwise(F.coalesce(text, F.lit(ABSENT)))
 
 
-def with_object_key(messages: DataFrame) -> DataFrame:
+def with_object_key(messages: DataFrame, strict: bool = False) -> DataFrame:
     """Add the `folder` and `object_key` that each message lands under; null if it is not one JSON object.
 
     A message without `fetched_at` is filed under the second it was sent, so that a replay gives
-    the same key. Its body is never changed.
+    the same key. Its body is never changed. The number 7 and the string "7" spell the same folder,
+    as do null and "None". With `strict`, only a string symbol and an integer second make a key, so
+    that a mistyped message cannot replace a sound one.
     """
     document = F.col("document")
     sent = F.unix_seconds("sent_at").cast("string")
     second = F.when(document["fetched_at"].isNull(), sent).otherwise(_key_part(document["fetched_at"]))
+    is_typed = (F.schema_of_variant(document["symbol"]) == "STRING") & second.rlike(rf"\A{INTEGER}\z")
     return (
         with_object(messages, "payload", STAMPS)
-        .withColumn("folder", F.when(document.isNotNull(), _key_part(document["symbol"])))
+        .withColumn("folder", F.when(is_typed if strict else document.isNotNull(), _key_part(document["symbol"])))
         .withColumn("object_key", object_key(F.col("folder"), second))
         .drop("document")
     )
@@ -48,6 +52,14 @@ def last_writes(writes: DataFrame) -> DataFrame:
     return first_row(writes, ["object_key"], [F.desc_nulls_last("msg_offset")])
 
 
+def without_replaced(writes: DataFrame) -> DataFrame:
+    """Like `last_writes`, for stored writes whose keys are unique within a `batch`. Only keys need to be shuffled."""
+    turn = F.struct("msg_offset", "batch")
+    keys = writes.groupBy("object_key").agg(F.max(turn).alias("last_turn"), F.count("*").alias("writes"))
+    marked = lookup(writes, keys.where("writes > 1").drop("writes"), ["object_key"], spread_by="batch", how="left")
+    return marked.where(F.col("last_turn").isNull() | (turn == F.col("last_turn"))).drop("last_turn")
+
+
 def landing_actions(before: DataFrame, after: DataFrame) -> DataFrame:
     """The objects of the lake `after` a replay, each marked `kept`, `replaced` or `inserted`."""
     existed = before.select("object_key", F.lit(True).alias("existed"))

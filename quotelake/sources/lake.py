@@ -2,16 +2,16 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import utc_date
 from quotelake.functions.object_keys import directory_name, key_folder
-from quotelake.operators.landing import as_objects, last_writes, with_object_key
+from quotelake.operators.landing import as_objects, last_writes, with_object_key, without_replaced
 from quotelake.schemas import LAKE_OBJECTS, TOPIC_MESSAGES
 from quotelake.session import cached, side_by_side
 from quotelake.sources.files import Bookmark, Location
-from quotelake.sources.tables import Batches, scan
+from quotelake.sources.tables import Batches, PackedBatches, scan
 
 # `folder` is the exact symbol that an object is filed under; `symbol` is the name of its directory.
 DOCUMENTS = f"{LAKE_OBJECTS}, folder string, msg_offset bigint, symbol string"
@@ -21,43 +21,51 @@ class Lake:
     """Landed documents as JSON lines, under `documents/batch=<landing>/symbol=<symbol>`.
 
     A landing holds each of its keys once. It only adds files, so its cost does not grow with the
-    lake; when a key comes again in another landing, readers get its last write. In a landing of
-    more than `max_directories` symbols they share that many directories by hash, which keeps the
-    files few and large.
+    lake; when a key comes again in another landing, readers get its last write. A `strict` lake
+    takes only messages whose key is spelled by a string symbol and an integer second.
     """
 
-    def __init__(self, root: Location, max_directories: int = 64):
-        self._documents = Batches(root / "documents", DOCUMENTS, "json", split_by=["symbol"])
-        self._unreadable = Batches(root / "unreadable", TOPIC_MESSAGES)
+    def __init__(self, root: Location, strict: bool = False):
+        self._documents = PackedBatches(Batches(root / "documents", DOCUMENTS, "json", split_by=["symbol"]))
+        self._unreadable = PackedBatches(Batches(root / "unreadable", TOPIC_MESSAGES))
         self._last_landed = Bookmark(root / "last_landed")
-        self._max_directories = max_directories
+        self._strict = strict
 
     def adopt(self, objects: DataFrame) -> None:
         """Start from the objects of another store. Any message replaces an adopted object of its key."""
         filed = objects.withColumns({"folder": key_folder(), "msg_offset": F.lit(None).cast("bigint")})
-        self._write(0, filed, symbols=filed.agg(F.approx_count_distinct("folder")).first()[0])
+        self._documents.add(0, _by_symbol(filed))
 
     def land(self, messages: DataFrame) -> None:
         """Land the messages that are JSON objects and set the others aside. Repeats change nothing."""
-        with cached(with_object_key(messages)) as keyed:
+        with cached(with_object_key(messages, self._strict)) as keyed:
             batch = keyed.agg(
                 F.sum(F.xxhash64("msg_offset", "sent_at").cast("decimal(20)")).alias("fingerprint"),
-                F.approx_count_distinct("folder").alias("symbols"),
+                F.count("object_key").alias("readable"),
                 F.count_if(F.col("object_key").isNull()).alias("unreadable"),
             ).first()
             # Nothing has come, or a restarted stream repeats its last batch.
             if batch.fingerprint in (None, self._last_landed.get()):
                 return
             writes = []
-            if batch.symbols:
-                objects = last_writes(as_objects(keyed))
-                writes.append(lambda: self._write(self._documents.next_number(), objects, batch.symbols))
+            if batch.readable:
+                objects = _by_symbol(last_writes(as_objects(keyed)))
+                writes.append(lambda: self._documents.add(self._documents.next_number(), objects))
             if batch.unreadable:
                 faulty = keyed.where("object_key IS NULL").distinct()
                 writes.append(lambda: self._unreadable.add(self._unreadable.next_number(), faulty))
             side_by_side(messages.sparkSession, *writes)
         self._last_landed.set(int(batch.fingerprint))
 
+    def compact(self, from_landings: int = 0) -> None:
+        """Fold the landings since the last compaction into one, without the objects that they replaced.
+
+        Nothing is done while they are fewer than `from_landings`. Only the lake's one writer may call this.
+        """
+        if self._documents.unpacked() >= from_landings:
+            self._unreadable.pack(DataFrame.distinct)
+            self._documents.pack(lambda writes: _by_symbol(last_writes(writes)))
+
     def landings(self, after: int | None = None) -> list[int]:
         """The numbers of all landings, or of those `after` one; 0 holds the adopted objects."""
         return self._documents.numbers(after)
@@ -67,24 +75,18 @@ class Lake:
         landings = self.landings() if landings is None else landings
         documents = self._documents.read(landings)
         if symbol is not None:
-            name = F.lit(symbol)
-            in_its_directories = F.col("symbol").isin(directory_name(name), self._shared_directory(name))
-            documents = documents.where(in_its_directories & (F.col("folder") == name))
-        writes = documents.drop("symbol", "batch")
-        return last_writes(writes) if len(landings) > 1 else writes
+            in_its_directory = F.col("symbol") == directory_name(F.lit(symbol))
+            documents = documents.where(in_its_directory & (F.col("folder") == symbol))
+        return (without_replaced(documents) if len(landings) > 1 else documents).drop("symbol", "batch")
 
     def unreadable(self) -> DataFrame:
         """The messages that were set aside, text unchanged."""
         return self._unreadable.read().drop("batch").distinct()
 
-    def _shared_directory(self, symbol: Column) -> Column:
-        return F.concat(F.lit("~"), F.pmod(F.xxhash64(symbol), F.lit(self._max_directories)).cast("string"))
 
-    def _write(self, landing: int, objects: DataFrame, symbols: int) -> None:
-        directory = directory_name if symbols <= self._max_directories else self._shared_directory
-        placed = objects.withColumn("symbol", directory(F.col("folder")))
-        # Rebalancing gives a small directory one file, and splits a busy symbol's over many tasks.
-        self._documents.add(landing, placed.hint("rebalance", "symbol"))
+def _by_symbol(objects: DataFrame) -> DataFrame:
+    """Rebalancing gives a small directory one file, and splits a busy symbol's over many tasks."""
+    return objects.withColumn("symbol", directory_name(F.col("folder"))).hint("rebalance", "symbol")
 
 
 class Archive:

@@ -5,16 +5,19 @@ There is one class for each way in which the jobs change a table:
 * `Table` is rewritten whole.
 * `DatedTable` is partitioned by date, and merges touch only the partitions of their rows.
 * `Batches` only grows, by batches that appear whole or not at all.
+  `PackedBatches` can also fold many small batches into one.
 * `VersionedTable` is rewritten from its own earlier version, which stays readable meanwhile.
 
 Each table has one writer at a time, on a file system that renames folders atomically.
 """
 
+import re
 import secrets
+import string
 import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cache
 from typing import Literal
@@ -23,11 +26,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotelake.operators.dates import date_list
+from quotelake.operators.dates import date_list, distinct_days
 from quotelake.operators.joins import sifted
 from quotelake.operators.merging import upserted
 from quotelake.session import default_settings, task_count, task_sizing
 from quotelake.sources.files import Bookmark, Location
+from quotelake.sources.views import live_relation
 
 # The stretch of dates that one partition holds. Days suit a large feed; months keep a small one's files few.
 Grain = Literal["day", "month"]
@@ -86,6 +90,10 @@ class Table:
         """All rows; none before the first write."""
         return scan(self.location.spark, self.schema, [self.location.path] if self.location.exists() else [])
 
+    def relation(self, declarations: Location) -> str:
+        """SQL for all rows, whenever it is used. See `live_relation`."""
+        return live_relation(declarations, self.schema, self.location.qualified() if self.location.exists() else None)
+
     def replace(self, rows: DataFrame) -> None:
         _save(_declared(rows, self.schema), self.location, mode="overwrite")
 
@@ -111,6 +119,18 @@ class DatedTable:
             return self._scan([self.location] if self.location.exists() else [])
         return self._scan(self._partitions_holding(days)).where(f"{self.day} IN ({date_list(days)})")
 
+    def relation(self, declarations: Location, days: Collection[date] | None = None) -> str:
+        """SQL for all rows or those of some days, whenever it is used."""
+        stored = Table(self.location, self.schema + ", month date" * (self.grain == "month")).relation(declarations)
+        if days is not None:
+            partitions = date_list(sorted(set(map(self.partition_of, days))))
+            stored += f" WHERE {self._partition} IN ({partitions}) AND {self.day} IN ({date_list(days)})"
+        return f"(SELECT {', '.join(_column_names(self.schema))} FROM {stored})"
+
+    def partition_of(self, day: date) -> date:
+        """The first date of the partition that holds `day`."""
+        return day if self.grain == "day" else day.replace(day=1)
+
     def replace(self, rows: DataFrame, clustered: bool = False) -> None:
         """Write the table anew. Partitions without any of `rows` go too."""
         # With a folder per day, opening files is the work, however few bytes go into them.
@@ -118,6 +138,20 @@ class DatedTable:
         ranged = rows if clustered else self._in_ranges(rows, tasks)
         self._write(ranged, mode="overwrite", partitionOverwriteMode="static")
 
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that `rows` fall in. A stop may lose some of them, until this is repeated."""
+        self._write(self._in_ranges(rows), mode="overwrite", partitionOverwriteMode="dynamic")
+
+    def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
+        """Make `rows` the only rows of `days`. They may be read from this table."""
+        self.recover()
+        partitions = self._partitions_holding(days)
+        others = self._scan(partitions).where(f"{self.day} NOT IN ({date_list(days)})")
+        self._rewrite_partitions(others.unionByName(_declared(rows, self.schema)))
+        filled = self._partitions_holding(distinct_days(self._staged.read(), self.day))
+        for emptied in (partition for partition in partitions if partition not in filled):
+            _save(self._scan([]).drop(self._partition), emptied, mode="overwrite")
+
     def append(self, rows: DataFrame, clustered: bool = False) -> None:
         """Add `rows`, whose keys must be new."""
         self.recover()
@@ -157,7 +191,7 @@ class DatedTable:
     def recover(self) -> None:
         """Swap in the partitions that are staged, if any. Every change begins with this."""
         if self._swap_due.get():
-            self._write(self._in_ranges(self._staged.read()), mode="overwrite", partitionOverwriteMode="dynamic")
+            self.replace_partitions(self._staged.read())
             self._swap_due.set(None)
 
     @property
@@ -190,7 +224,7 @@ class DatedTable:
         present = {name for name in self.location.names() if "=" in name}
         if any(not name.startswith(f"{self._partition}=") for name in present):
             raise ValueError(f"{self.location.path} was not written with one partition per {self.grain}")
-        wanted = {f"{self._partition}={day if self.grain == 'day' else day.replace(day=1)}" for day in days}
+        wanted = {f"{self._partition}={self.partition_of(day)}" for day in days}
         return [self.location / name for name in sorted(wanted & present)]
 
     def _scan(self, folders: Sequence[Location]) -> DataFrame:
@@ -263,16 +297,85 @@ class Batches:
         return [number for number in numbers if self.folder(number).exists()]
 
 
+@dataclass(frozen=True)
+class PackedBatches:
+    """Batches that their writer can fold into a pack, which takes the number of the last of them.
+
+    Packs lie in `<table>.packs`, and the batches that follow pack N in `<table>.after-N`. So the
+    folded batches are never listed again, yet stay readable for whoever has listed them before.
+    Their folder may be expired later.
+    """
+
+    first: Batches
+
+    def numbers(self, after: int | None = None) -> list[int]:
+        """The numbers of the packs and of the batches since, in order: all, or those `after` one."""
+        packs, loose = self._current()
+        return [number for number in packs if after is None or number > after] + loose.numbers(after)
+
+    def next_number(self) -> int:
+        packs, loose = self._current()
+        return max(loose.next_number(), max(packs, default=0) + 1)
+
+    def unpacked(self) -> int:
+        """How many numbers have been used since the last pack."""
+        return self.next_number() - 1 - max(self._packs.numbers(), default=0)
+
+    def add(self, number: int, rows: DataFrame) -> None:
+        """Store `rows` as batch `number`, unless that batch is there already or has been packed."""
+        packs, loose = self._current()
+        if not packs or number > packs[-1]:
+            loose.add(number, rows)
+
+    def read(self, numbers: Collection[int] | None = None) -> DataFrame:
+        """The rows of all batches or of some. For a batch that has been folded, that is its whole pack."""
+        packs, loose = self._current()
+        if numbers is not None:
+            packs = [pack for below, pack in zip([-1, *packs], packs) if any(below < x <= pack for x in numbers)]
+        return loose.read(numbers).unionByName(self._packs.read(packs)) if packs else loose.read(numbers)
+
+    def relation(self, declarations: Location) -> str:
+        """SQL for all rows, which shows later batches too until the next pack is made."""
+        packs, loose = self._current()
+        folders = [*map(self._packs.folder, packs), *[loose.location] * loose.location.exists()]
+        own = self.first.location.qualified()
+        endings = ",".join(folder.qualified().removeprefix(own) for folder in folders)
+        pattern = re.sub(r"[][{}*?\\]", r"\\\g<0>", own) + f"{{{endings}}}" * bool(packs)
+        return live_relation(declarations, self.first.schema, pattern if folders else None, recursiveFileLookup="true")
+
+    def pack(self, arrange: Callable[[DataFrame], DataFrame]) -> None:
+        """Fold the batches since the last pack into one, as `arrange` lays their rows out."""
+        _, loose = self._current()
+        if len(numbers := loose.numbers()) > 1:
+            # Views can only name a folder that exists.
+            (self._after(numbers[-1]).location / "_begun").write_text("")
+            self._packs.add(numbers[-1], arrange(loose.read(numbers).drop("batch")))
+
+    @property
+    def _packs(self) -> Batches:
+        return self._beside(".packs")
+
+    def _after(self, pack: int) -> Batches:
+        return self._beside(f".after-{pack}")
+
+    def _beside(self, suffix: str) -> Batches:
+        own = self.first.location
+        return replace(self.first, location=Location(own.spark, own.path.rstrip("/") + suffix))
+
+    def _current(self) -> tuple[list[int], Batches]:
+        packs = self._packs.numbers()
+        return packs, self._after(packs[-1]) if packs else self.first
+
+
 @dataclass(frozen=True)
 class Versions:
-    """Two folders that take turns holding the current version of some tables.
+    """Some folders, two or more, that take turns holding the current version of some tables.
 
     The current version stays readable while the next is written, and after that write has failed.
     """
 
     location: Location
-
-    _COPIES = ("a", "b")
+    copies: int = 2
 
     def latest(self) -> int | None:
         """The number of the current version."""
@@ -281,7 +384,7 @@ class Versions:
     def folder(self, before: int | None = None) -> Location:
         """Where the current version lies, or the one from which version `before` is made.
 
-        The folder is valid until the second next write begins. Before the first, it does not exist.
+        The folder is valid until its turn comes again. Before the first write, it does not exist.
         """
         return self.location / (self._copy_holding(before) or "unwritten")
 
@@ -290,17 +393,21 @@ class Versions:
         """The folder for the next version, or for the current one once more. It counts when the block ends."""
         if version < (self.latest() or 0):
             raise ValueError(f"{self.location.path} is already beyond version {version}")
-        in_use = self._copy_holding(before=version)
-        spare = next(copy for copy in self._COPIES if copy != in_use)
+        numbers = self._numbers()
+        spare = min(self._names, key=lambda copy: (numbers.get(copy) != version, numbers.get(copy, -1)))
         self._label(spare).set(None)
         yield self.location / spare
         self._label(spare).set(version)
 
+    @property
+    def _names(self) -> str:
+        return string.ascii_lowercase[: self.copies]
+
     def _label(self, copy: str) -> Bookmark:
         return Bookmark(self.location / f"{copy}.version")
 
     def _numbers(self) -> dict[str, int]:
-        return {copy: number for copy in self._COPIES if (number := self._label(copy).get()) is not None}
+        return {copy: number for copy in self._names if (number := self._label(copy).get()) is not None}
 
     def _copy_holding(self, before: int | None) -> str | None:
         numbers = {copy: number for copy, number in self._numbers().items() if before is None or number < before}

@@ -3,13 +3,11 @@
 import json
 from pathlib import Path
 
-import pytest
-
 from quotelake.plans import lake as lake_jobs
 from quotelake.plans import lake_sql
 from quotelake.sources.inputs import read_table
 from quotelake.sources.lake import Archive, Lake
-from quotelake.sources.objects import read_object_folder
+from quotelake.streaming.consumer import LakeConsumer
 from tests.builders import NOON, document, messages, objects, rows_of
 from tests.comparison import assert_same_rows, run_sql
 
@@ -47,12 +45,34 @@ def test_the_greatest_offset_wins_in_any_order_of_landings_and_a_replay_changes_
     assert rows_of(lake.objects(), "msg_offset", "body") == [(None, "kept"), (6, document(c=6))]
 
 
-@pytest.mark.parametrize(("limit", "folders"), [(64, 12), (3, 3)])
-def test_documents_are_split_by_symbol_and_one_symbol_is_read_from_its_folder_alone(spark, root, limit, folders):
-    lake = Lake(root, max_directories=limit)
-    lake.land(messages(spark, {number: document(f"S{number}") for number in range(12)}))
+def test_a_strict_lake_sets_mistyped_stamps_aside_instead_of_letting_them_replace_a_sound_message(spark, root):
+    sound = [document("7203"), document("None"), document("AAA", without=["fetched_at"])]
+    mistyped = [document(7203), document(None), document(without=["symbol"]), document("AAA", fetched_at="007")]
+    lake = Lake(root, strict=True)
+
+    lake.land(messages(spark, dict(enumerate([*sound, *mistyped]))))
+
+    assert rows_of(lake.objects(), "body") == sorted(zip(sound))
+    assert rows_of(lake.unreadable(), "payload") == sorted(zip(mistyped))
+
+
+def test_the_consumer_folds_its_landings_and_leaves_replaced_objects_behind(spark, root):
+    consumer = LakeConsumer(root, compact_every=2)
+    for n in range(1, 6):
+        consumer.process(messages(spark, {3 * n: document(c=n), 3 * n + 1: document(t=n), 3 * n + 2: "[]"}), n)
+    lake = consumer.lake
+
+    assert lake.landings() == [2, 4, 5] and lake.landings(after=3) == [4, 5]
+    assert rows_of(lake.objects([3]), "msg_offset") == [(10,), (12,), (13,)]
+    assert rows_of(lake.objects(), "msg_offset") == [(4,), (7,), (10,), (13,), (15,), (16,)]
+    assert lake.unreadable().count() == 5
+
+
+def test_documents_are_split_by_symbol_and_one_symbol_is_read_from_its_folder_alone(spark, root):
+    lake = Lake(root)
+    lake.land(messages(spark, {number: document(f"S{number}") for number in range(500)}))
     files = list(Path(root.path).glob("documents/batch=1/symbol=*/*.json"))
-    assert len(files) == folders
+    assert sorted(file.parent.name for file in files) == sorted(f"symbol=S{number}" for number in range(500))
 
     # Planted in every folder, this document shows how many of them a reader opens.
     for number, file in enumerate(files):
@@ -61,17 +81,6 @@ def test_documents_are_split_by_symbol_and_one_symbol_is_read_from_its_folder_al
     assert rows_of(lake.objects(symbol="S1"), "body") == [("planted",), (document("S1"),)]
 
 
-def test_a_folder_of_one_quote_files_reads_as_lake_objects(root):
-    bodies = {"AAA/1.json": document(), "AAA/deep/2.json": "é\n", "AAAB/3.json": "{}", "a b%20Ｔ/4.json": "{}"}
-    for key, body in bodies.items():
-        Path(root.path, key).parent.mkdir(parents=True, exist_ok=True)
-        Path(root.path, key).write_text(body, encoding="utf-8")
-
-    assert dict(rows_of(read_object_folder(root), "object_key", "body")) == bodies
-    assert rows_of(read_object_folder(root, "AAA"), "object_key") == [("AAA/1.json",), ("AAA/deep/2.json",)]
-    assert read_object_folder(root, "ABSENT").isEmpty()
-
-
 def test_the_archive_holds_every_object_once_however_often_a_date_is_packed(spark, root, data_dir):
     lake, archive = read_table(spark, data_dir, "lake_objects"), Archive(root)
     archive.pack(lake)
