@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import utc_midnight
-from quotelake.operators.loading import cursor_changes, gate, located
+from quotelake.operators.joins import lookup
+from quotelake.operators.loading import cursor_changes, gate, located, new_objects
 from quotelake.plans.common import load_inputs, raw_of
 from quotelake.schemas import QUOTE_TYPES
 from quotelake.sources.files import fresh_location
 from quotelake.sources.inputs import read_table
+from quotelake.sources.objects import Bucket
 from quotelake.warehouse.loader import Loader
 
 # The UTC dates at which a replay of the lake's growth runs its earlier loads.
@@ -28,6 +30,29 @@ def load_new_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return _after_one_load(spark, data_dir).raw.read().select("object_key", *QUOTE_TYPES)
 
 
+def load_from_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the lake to a bucket of one file per quote, and load from it, opening only what is beyond each cursor.
+
+    Returns each listed symbol's new objects, whether they were loaded, and the symbol's cursor afterwards.
+    """
+    objects, watchlist, cursors = load_inputs(spark, data_dir)
+    root = fresh_location(spark)
+    bucket, loader = Bucket(root / "bucket"), Loader(root)
+    bucket.write(objects)
+    loader.adopt(cursors)
+    listing = bucket.listing(watchlist)
+    loader.load(listing, watchlist, opener=bucket.with_body)
+
+    appended = loader.raw.read().selectExpr("folder AS symbol", "object_key", "true AS loaded", "c", "t")
+    return (
+        new_objects(listing, watchlist, cursors)
+        .selectExpr("folder AS symbol", "object_key", "object_time", "body_bytes")
+        .join(appended, ["symbol", "object_key"], "left")
+        .fillna({"loaded": False})
+        .transform(lookup, loader.cursors.read().toDF("symbol", "cursor_after"), ["symbol"], "object_key", "left")
+    )
+
+
 def advance_load_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the new objects, and return each cursor before and after."""
     return cursor_changes(read_table(spark, data_dir, "load_cursors"), _after_one_load(spark, data_dir).cursors.read())

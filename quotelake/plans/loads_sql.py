@@ -12,6 +12,14 @@ GROUP BY w.symbol
 
 LOADED_ROWS = f"WITH {OBJECTS} SELECT object_key, {QUOTE_FIELDS} FROM new_objects WHERE readable"
 
+NEW_BUCKET_OBJECTS = f"""
+WITH {OBJECTS}
+SELECT w.symbol, object_key, object_time, strlen(body) AS body_bytes, readable AS loaded, c, t,
+    if(bool_or(readable) OVER own, max(object_time) OVER own, last_ts) AS cursor_after
+FROM watchlist AS w LEFT JOIN load_cursors USING (symbol) JOIN objects ON starts_with(object_key, w.symbol || '/')
+WHERE object_time > coalesce(last_ts, 0) WINDOW own AS (PARTITION BY w.symbol)
+"""
+
 ADVANCED_CURSORS = f"""
 WITH {OBJECTS},
 marks AS (SELECT folder AS symbol, max(object_time) AS mark FROM new_objects GROUP BY folder HAVING bool_or(readable))

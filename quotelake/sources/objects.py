@@ -1,25 +1,136 @@
-"""Object stores that hold one file per quote."""
+"""A bucket that holds one file per quote. Tasks list it and open its files; they reach it through PyArrow.
 
+Spark's own file sources would gather every name in one place, skip empty files and names that
+start with a dot, and open files before a cursor can rule them out.
+"""
+
+import re
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from itertools import islice
+from posixpath import dirname
+from urllib.parse import quote, unquote
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from quotelake.session import materialize, measured, task_count
+from quotelake.sources.files import Location, ship_package, task_file_system
+
+_INSTANT = pa.timestamp("us", "UTC")
+_LISTING = pa.schema({"folder": "string", "object_key": "string", "modified_at": _INSTANT, "body_bytes": "int64"})
+_SYMBOLS_PER_TASK = 100
+_FILES_PER_TASK = 10_000
+_ROWS_PER_BATCH = 1_000
+
+# A key may have segments that no file can be named: empty ones, dots, very long ones, or the name
+# of a folder beside it. Those are stored percent-encoded behind a mark, cut into nested folders.
+_ESCAPED, _CONTINUED = "%%", "%+/"
+_LONGEST_NAME = 200
+
+
+class Bucket:
+    """The objects under `location`, each in the file that its key names."""
+
+    def __init__(self, location: Location):
+        ship_package(location.spark)
+        self._files = _Files(location.qualified())
+
+    def write(self, objects: DataFrame) -> None:
+        """Store each object's `body` unchanged. A key that ends in a slash is only a folder."""
+        spread = _in_tasks(objects.select("object_key", "body"), _FILES_PER_TASK)
+        for step in (self._files.make_folders, self._files.write):
+            spread.mapInArrow(step, "objects bigint").write.format("noop").mode("append").save()
+
+    def listing(self, watchlist: DataFrame) -> DataFrame:
+        """The objects whose key starts with a listed symbol and a slash, with that symbol as `folder`.
+
+        No other prefix is listed, and no file is opened.
+        """
+        symbols = _in_tasks(watchlist.select("symbol"), _SYMBOLS_PER_TASK)
+        return materialize(symbols.mapInArrow(self._files.list, from_arrow_schema(_LISTING)))
+
+    def with_body(self, chosen: DataFrame) -> DataFrame:
+        """Open the `chosen` objects. They are dealt out afresh, so a busy symbol's are opened by many tasks."""
+        return _in_tasks(chosen, _FILES_PER_TASK).mapInArrow(self._files.read, f"{chosen.schema.toDDL()}, body string")
+
+
+def _in_tasks(rows: DataFrame, rows_per_task: int) -> DataFrame:
+    """The work is in the calls to the store, which Spark cannot tell from the size of the rows."""
+    stored, found = measured(rows, count=F.count("*"))
+    return stored.repartition(max(task_count(rows.sparkSession), found["count"] // rows_per_task))
+
+
+def _file_name(segment: str, escape: bool = False) -> str:
+    is_odd = segment in ("", ".", "..") or "\0" in segment or len(segment.encode()) > _LONGEST_NAME
+    if not (escape or is_odd or segment.startswith(_ESCAPED) or f"{segment}/".endswith(_CONTINUED)):
+        return segment
+    return _CONTINUED.join(re.findall(f".{{1,{_LONGEST_NAME}}}", _ESCAPED + quote(segment)))
+
+
+def _key(relative_path: str) -> str:
+    names = relative_path.replace(_CONTINUED, "").split("/")
+    return "/".join(unquote(name.removeprefix(_ESCAPED)) if name.startswith(_ESCAPED) else name for name in names)
+
+
+def _values(batches: Iterable[pa.RecordBatch], column: str) -> Iterator:
+    return (value for batch in batches for value in batch[column].to_pylist())
+
+
+@dataclass(frozen=True)
+class _Files:
+    """The work inside tasks. Each step can be repeated."""
+
+    root: str
+
+    def _path(self, key: str, beside_folder: bool = False) -> str:
+        *folders, name = key.split("/")
+        return "/".join([task_file_system(self.root)[1], *map(_file_name, folders), _file_name(name, beside_folder)])
+
+    def _open(self, key: str, opener):
+        try:
+            return opener(self._path(key), compression=None)
+        except OSError:
+            if task_file_system(self.root)[0].get_file_info(self._path(key)).type != FileType.Directory:
+                raise
+            return opener(self._path(key, beside_folder=True), compression=None)
+
+    def make_folders(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in {dirname(self._path(key)) for key in _values(batches, "object_key")}:
+            task_file_system(self.root)[0].create_dir(folder)
+        return iter(())
 
-from quotelake.sources.files import Location
-from quotelake.sources.tables import scan
+    def write(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, _ = task_file_system(self.root)
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            if not row["object_key"].endswith("/"):
+                with self._open(row["object_key"], store.open_output_stream) as file:
+                    file.write(row["body"].encode())
+        return iter(())
 
-_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+    def list(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (entry for symbol in _values(batches, "symbol") for entry in self._under(symbol))
+        while rows := [*islice(found, _ROWS_PER_BATCH)]:
+            yield pa.RecordBatch.from_pylist(rows, _LISTING)
 
+    def _under(self, symbol: str) -> Iterator[dict]:
+        store, root = task_file_system(self.root)
+        if store.get_file_info(self._path(symbol)).type != FileType.Directory:
+            return
+        for file in store.get_file_info(FileSelector(self._path(symbol), recursive=True)):
+            if file.is_file:
+                key = _key(file.path[len(root) + 1 :])
+                yield {"folder": symbol, "object_key": key, "modified_at": file.mtime, "body_bytes": file.size}
 
-def read_object_folder(bucket: Location, folder: str | None = None) -> DataFrame:
-    """The files under `bucket` as lake objects, keyed by their path within it.
+    def read(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def body(key: str) -> str:
+            with self._open(key, task_file_system(self.root)[0].open_input_stream) as file:
+                return file.read().decode(errors="replace")
 
-    With `folder`, only that symbol's prefix is listed. Files are opened only if `body` is used.
-    Spark skips empty files and names that start with a dot or an underscore.
-    """
-    start = bucket / folder if folder else bucket
-    paths = [start.path] if start.exists() else []
-    files = scan(bucket.spark, _FILES, paths, "binaryFile", recursiveFileLookup="true")
-    return files.select(
-        F.substr("path", F.lit(len(bucket.qualified().rstrip("/")) + 2)).alias("object_key"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").cast("string").alias("body"),
-    )
+        for batch in batches:
+            for first in range(0, len(batch), _ROWS_PER_BATCH):
+                part = batch.slice(first, _ROWS_PER_BATCH)
+                yield part.append_column("body", pa.array(map(body, _values([part], "object_key")), pa.string()))

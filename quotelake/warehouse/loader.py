@@ -1,24 +1,33 @@
 """Loading lake objects into the raw table, each exactly once, behind a cursor per symbol."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.functions.clock import clock_date
 from quotelake.operators.documents import decode
 from quotelake.operators.loading import advanced_cursors, missed_objects, new_objects
 from quotelake.operators.ranking import with_rising_ids
 from quotelake.schemas import LAKE_OBJECTS, LOAD_CURSORS, RAW_QUOTES
-from quotelake.session import cached, task_count
+from quotelake.session import cached, side_by_side, task_count
 from quotelake.sources.files import Bookmark, Location
-from quotelake.sources.tables import Batches, Table, VersionedTable
+from quotelake.sources.tables import Batches, DatedTable, PackedBatches, Table, VersionedTable
 
 log = logging.getLogger(__name__)
 
 # A raw row remembers the object that it came from; an adopted row has none.
 LOADED_QUOTES = f"{RAW_QUOTES}, object_key string, folder string"
-UNREADABLE_OBJECTS = f"{LAKE_OBJECTS}, folder string"
+UNREADABLE_OBJECTS = f"{LAKE_OBJECTS}, folder string, object_date date"
+PASSED_KEYS = "object_key string, folder string"
+
+# A name may hold any number. From the year 2100 on, all are filed under one date.
+_LAST_SECOND = 4_102_444_800
+
+# Adds the `body` to objects that were chosen from a listing without one.
+Opener = Callable[[DataFrame], DataFrame]
 
 # A load is written by all cores, as long as that keeps the rows of a file within these bounds.
 _FEWEST_ROWS_PER_FILE = 50_000
@@ -27,7 +36,7 @@ _MOST_ROWS_PER_FILE = 2_000_000
 
 @dataclass(frozen=True)
 class Load:
-    """What one run appended to the raw table, as batch `run`, and what it set aside."""
+    """What one run appended to the raw table, as batch `run`, and how many new objects it could not read."""
 
     run: int
     loaded: int = 0
@@ -40,37 +49,54 @@ class Loader:
     A run's rows appear as one batch of the raw table. The cursors are then worked out from what
     was stored and carry that batch's number as their version. So they never run ahead of the data,
     and after a stop between the two steps they catch up before anything else is loaded.
+
+    An unreadable object stays new until its symbol loads something. It is set aside only once, and
+    a run that finds nothing else adds no batch.
     """
 
     def __init__(self, root: Location):
-        self.raw = Batches(root / "raw_quotes", LOADED_QUOTES)
+        self.raw = PackedBatches(Batches(root / "raw_quotes", LOADED_QUOTES))
         self.cursors = VersionedTable(root / "load_cursors", LOAD_CURSORS)
-        self.unreadable = Batches(root / "unreadable_objects", UNREADABLE_OBJECTS)
+        self.unreadable = DatedTable(
+            root / "set_aside_objects", UNREADABLE_OBJECTS, ["folder", "object_key"], "month", "object_date"
+        )
+        self._passed = Batches(root / "unreadable_objects", PASSED_KEYS)
         self._last_arrival = Bookmark(root / "last_arrival_seq")
 
     def adopt(self, cursors: DataFrame, raw: DataFrame | None = None) -> None:
         """Start from the cursors and, if given, the raw rows of another store."""
         if raw is not None:
-            self.raw.add(0, raw.withColumns(dict.fromkeys(["object_key", "folder"], F.lit(None).cast("string"))))
+            self.take(raw, run=0)
         self.cursors.write(0, cursors)
 
-    def load(self, objects: DataFrame, watchlist: DataFrame, run: int | None = None) -> Load:
-        """Append the new objects, then advance the cursors."""
-        load = self.append(objects, watchlist, run)
+    def take(self, raw: DataFrame, run: int | None = None) -> None:
+        """Append rows that come from no object, with the arrival numbers that they have."""
+        self._last_arrival.set(None)
+        unfiled = raw.withColumns(dict.fromkeys(["object_key", "folder"], F.lit(None).cast("string")))
+        self.raw.add(self.raw.next_number() if run is None else run, unfiled)
+
+    def load(
+        self, objects: DataFrame, watchlist: DataFrame, run: int | None = None, opener: Opener | None = None
+    ) -> Load:
+        """Append the new objects, then advance the cursors. An `opener` is given the new objects only."""
+        load = self.append(objects, watchlist, run, opener)
         self.advance_cursors()
         return load
 
-    def append(self, objects: DataFrame, watchlist: DataFrame, run: int | None = None) -> Load:
+    def append(
+        self, objects: DataFrame, watchlist: DataFrame, run: int | None = None, opener: Opener | None = None
+    ) -> Load:
         """The first half of `load`. A scheduler may number its runs; one that was appended is not repeated."""
         self.advance_cursors()
         if run is not None and run < self.raw.next_number():
             return Load(run)
-        return self._append(decode(new_objects(objects, watchlist, self.cursors.read()), "body"), run)
+        chosen = new_objects(objects, watchlist, self.cursors.read())
+        return self._append(decode(opener(chosen) if opener else chosen, "body"), run)
 
     def advance_cursors(self) -> None:
         """The second half of `load`: move the cursors past the batches that they do not cover yet."""
         if pending := self.raw.numbers(after=self.cursors.version() or 0):
-            advanced = advanced_cursors(self.cursors.read(), self.raw.read(pending), self.unreadable.read(pending))
+            advanced = advanced_cursors(self.cursors.read(), self.raw.read(pending), self._passed.read(pending))
             self.cursors.write(pending[-1], advanced)
 
     def backfill(self, objects: DataFrame, watchlist: DataFrame) -> Load:
@@ -78,15 +104,26 @@ class Loader:
         self.advance_cursors()
         return self._append(missed_objects(objects, watchlist, self.cursors.read(), self.raw.read()))
 
+    def compact(self) -> None:
+        """Fold the raw batches since the last compaction into a few large files."""
+        self.advance_cursors()
+        self.raw.pack(lambda rows: rows.repartitionByRange("arrival_seq").sortWithinPartitions("arrival_seq"))
+
     def _append(self, documents: DataFrame, run: int | None = None) -> Load:
-        with cached(documents):
-            counts = documents.selectExpr("count_if(readable)", "count_if(NOT readable)").first()
-            load = Load(run or self.raw.next_number(), *counts)
+        dated = documents.withColumn("object_date", clock_date(F.least("object_time", F.lit(_LAST_SECOND))))
+        with cached(dated):
+            # A set of dates, so its size is bounded by the calendar.
+            faulty_days = "collect_set(IF(readable, NULL, object_date))"
+            *counts, days = dated.selectExpr("count_if(readable)", "count_if(NOT readable)", faulty_days).first()
+            load, faulty = Load(run or self.raw.next_number(), *counts), dated.where("NOT readable")
             if load.unreadable:
-                Table(self.unreadable.folder(load.run), UNREADABLE_OBJECTS).replace(documents.where("NOT readable"))
-            if load.loaded or load.unreadable:
-                self.raw.add(load.run, self._stamped(documents.where("readable"), load.loaded))
-        log.info("run %d loaded %d objects and set %d aside", load.run, load.loaded, load.unreadable)
+                writes = [lambda: self.unreadable.insert_missing(faulty, days)]
+                if load.loaded:
+                    writes.append(lambda: Table(self._passed.folder(load.run), PASSED_KEYS).replace(faulty))
+                side_by_side(dated.sparkSession, *writes)
+            if load.loaded:
+                self.raw.add(load.run, self._stamped(dated.where("readable"), load.loaded))
+        log.info("run %d loaded %d objects and could not read %d", load.run, load.loaded, load.unreadable)
         return load
 
     def _stamped(self, documents: DataFrame, count: int) -> DataFrame:

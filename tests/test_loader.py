@@ -36,9 +36,10 @@ def lake_and_watchlist(spark):
 
 def test_a_load_takes_what_is_new_and_listed_and_a_second_one_nothing(loader, lake_and_watchlist):
     assert loader.load(*lake_and_watchlist) == Load(run=1, loaded=2, unreadable=2)
-    assert rows_of(loader.unreadable.read(), "object_key", "body") == [("AAA/12.json", "<html>"), ("CCC/5.json", "")]
-
     assert loader.load(*lake_and_watchlist).loaded == 0
+
+    assert rows_of(loader.unreadable.read(), "object_key", "body") == [("AAA/12.json", "<html>"), ("CCC/5.json", "")]
+    assert loader.raw.numbers() == [0, 1]
     assert rows_of(loader.raw.read(), "arrival_seq", "object_key") == LOADED
     assert rows_of(loader.cursors.read()) == ADVANCED
 
