@@ -14,7 +14,7 @@ from quotelake.operators.quotes import as_raw
 from quotelake.plans.catalog import JOBS
 from quotelake.session import new_session
 from quotelake.sources.files import Location
-from quotelake.sources.objects import read_object_folder
+from quotelake.sources.objects import Bucket
 from quotelake.sources.tables import scan
 from quotelake.sources.topics import FolderTopic, KafkaTopic, Topic, publish
 from quotelake.streaming.consumer import LakeConsumer
@@ -71,7 +71,8 @@ def _adopt(spark: SparkSession, args: Arguments) -> None:
 def _cycle(spark: SparkSession, args: Arguments) -> Load | None:
     """load what is new, advance the cursors and refresh the models"""
     if args.bucket:
-        return _warehouse(spark, args).run_cycle(_objects(spark, args), _watchlist(spark, args))
+        bucket, watchlist = Bucket(Location(spark, args.bucket)), _watchlist(spark, args)
+        return _warehouse(spark, args).run_cycle(bucket.listing(watchlist), watchlist, bucket.with_body)
     return _warehouse(spark, args).run_lake_cycle(_consumer(spark, args).lake, _watchlist(spark, args))
 
 
@@ -97,8 +98,13 @@ def _rebuild(spark: SparkSession, args: Arguments) -> None:
     _warehouse(spark, args).rebuild_models()
 
 
+def _repair(spark: SparkSession, args: Arguments) -> DataFrame:
+    """take in the vendor's corrections, and show the quotes that they replace or remove"""
+    return _warehouse(spark, args).repair().select("action", "symbol", "trade_date", "market_timestamp_raw")
+
+
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """pack the small files that cycles have left in a range of dates"""
+    """pack the small files that cycles have left: in the raw table, and in the models for a range of dates"""
     _warehouse(spark, args).compact(days_between(args.first, args.last))
 
 
@@ -112,10 +118,17 @@ def _check(spark: SparkSession, args: Arguments) -> None:
 
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """query the store's models by name"""
-    _warehouse(spark, args).models.register_views([name for name in MODEL_NAMES if name in args.query.lower()])
+    models = _warehouse(spark, args).models
+    for name in (name for name in MODEL_NAMES if name in args.query.lower()):
+        models.read(name).createOrReplaceTempView(name)
     return spark.sql(args.query)
 
 
+def _expose(spark: SparkSession, args: Arguments) -> None:
+    """keep the store's models as views in a database, for dashboards that share the catalog"""
+    _warehouse(spark, args).models.register_views(args.database)
+
+
 def _chart(spark: SparkSession, args: Arguments) -> DataFrame:
     """read one symbol's bars and ATR for a range of dates"""
     return _warehouse(spark, args).models.chart_range(args.symbol, args.first, args.last)
@@ -140,7 +153,10 @@ def _watchlist(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _objects(spark: SparkSession, args: Arguments) -> DataFrame:
-    return read_object_folder(Location(spark, args.bucket)) if args.bucket else _consumer(spark, args).lake.objects()
+    if not args.bucket:
+        return _consumer(spark, args).lake.objects()
+    bucket = Bucket(Location(spark, args.bucket))
+    return bucket.with_body(bucket.listing(_watchlist(spark, args)))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -181,8 +197,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_status, store)
     command(_backfill, store, listed, bucket)
     command(_rebuild, store)
+    command(_repair, store, output)
     command(_compact, store, dates)
     command(_check, store)
     command(_sql, store, output).add_argument("query", help=f"Spark SQL over {', '.join(MODEL_NAMES)}")
+    command(_expose, store).add_argument("database", help="an existing database of the catalog")
     command(_chart, store, dates, output).add_argument("symbol")
     return parser

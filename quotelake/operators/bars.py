@@ -39,6 +39,8 @@ MERGED_SUMMARY = {
         "(old.ticks * old.price_variance + new.ticks * new.price_variance) / (old.ticks + new.ticks)"
         " + power((new.mean_price - old.mean_price) / (old.ticks + new.ticks), 2) * old.ticks * new.ticks"
     ),
+    "last_second": "greatest(old.last_second, new.last_second)",
+    "last_price": "IF(new.last_second > old.last_second, new.last_price, old.last_price)",
     "last_fetch": "greatest(old.last_fetch, new.last_fetch)",
     "last_fetched_quote": "IF(new.last_fetch > old.last_fetch, new.last_fetched_quote, old.last_fetched_quote)",
 }
@@ -85,6 +87,9 @@ def daily_summary(silver: DataFrame, *extra: Column) -> DataFrame:
         # Held within the day's range, so that a constant price is exactly its own mean.
         F.expr("least(greatest(avg(current_price), min(current_price)), max(current_price)) AS mean_price"),
         F.expr("var_pop(current_price) AS price_variance"),
+        # The latest tick is the close, except in the hour that comes twice.
+        F.expr("max(market_timestamp_raw) AS last_second"),
+        F.expr("max_by(current_price, market_timestamp_raw) AS last_price"),
         F.expr("max(fetch_order) AS last_fetch"),
         F.struct(*(F.max_by(name, "fetch_order").alias(name) for name in tile)).alias("last_fetched_quote"),
         *extra,

@@ -1,6 +1,7 @@
 """Per-symbol figures for dashboard tiles."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,6 +38,11 @@ def last_traded(history: DataFrame) -> DataFrame:
     return first_row(history, ["symbol"], [F.desc("market_time_utc")]).select(*TILE_COLUMNS)
 
 
+def last_days(rows: DataFrame) -> list[date]:
+    """The trading dates on which some symbol has its latest row."""
+    return distinct_days(rows.groupBy("symbol").agg(F.max("trade_date").alias("last_day")), "last_day")
+
+
 def live_tiles(tiles: DataFrame, ticks: DataFrame) -> DataFrame:
     """The `tiles` after `ticks` have come in. Only a later market time, or its earlier arrival, moves a tile."""
     both = tiles.unionByName(ticks.select(*tiles.columns))
@@ -153,13 +159,18 @@ def month_end_quotes(raw: DataFrame) -> DataFrame:
     )
 
 
-def quote_summary(silver: DataFrame, *extra: Column) -> DataFrame:
-    """Per symbol: its quotes, the days they cover, and its latest price and market time."""
-    return silver.groupBy("symbol").agg(
-        F.count("*").alias("quotes"),
-        *extra,
-        # A set of dates, so its size is bounded by the calendar.
-        F.size(F.collect_set("trade_date")).cast("bigint").alias("trade_days"),
-        F.max_by("current_price", "market_timestamp_raw").alias("current_price"),
-        F.max("market_time_utc").alias("market_time_utc"),
+def quote_totals(summary: DataFrame) -> DataFrame:
+    """Per symbol of a daily summary: its quotes, the days they cover, and its latest price and market time."""
+    return summary.groupBy("symbol").agg(
+        F.sum("ticks").alias("quotes"),
+        F.count("*").alias("trade_days"),
+        F.max_by("last_price", "last_second").alias("current_price"),
+        F.timestamp_seconds(F.max("last_second")).alias("market_time_utc"),
     )
+
+
+def growth_report(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The `quote_totals` from `after` some runs, with the quotes that those runs added."""
+    joined = after.join(before.select("symbol", F.col("quotes").alias("had")), "symbol", "left")
+    added = "quotes - coalesce(had, 0) AS quotes_added"
+    return joined.selectExpr("symbol", "quotes", added, "trade_days", "current_price", "market_time_utc")

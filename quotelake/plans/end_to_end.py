@@ -1,10 +1,16 @@
 """Jobs that run several stages in a row, from a fresh store."""
 
+from collections.abc import Sequence
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake.operators.bars import DAILY_KEY, PRICES
-from quotelake.plans.common import load_inputs, raw_of
-from quotelake.session import side_by_side
+from quotelake.operators.kpis import growth_report
+from quotelake.plans.common import MERGE_DATES, increments, load_inputs, raw_of
+from quotelake.session import materialize, side_by_side
 from quotelake.sources.files import Location, fresh_location
 from quotelake.sources.inputs import read_table, stream_table, table_path
 from quotelake.streaming.consumer import LakeConsumer
@@ -16,6 +22,17 @@ from quotelake.warehouse.loader import Loader
 from quotelake.warehouse.models import Models
 from quotelake.warehouse.silver import Silver
 
+# What a dashboard might ask of the models, by name.
+_DASHBOARD = """
+SELECT :run AS load_run, symbol, raw_rows, quotes, bars, latest_price, fetched_price, sma_20d
+FROM (SELECT symbol, count(*) AS raw_rows FROM bronze_quotes GROUP BY symbol)
+JOIN (SELECT symbol, count(*) AS quotes FROM silver_quotes GROUP BY symbol) USING (symbol)
+JOIN (SELECT symbol, count(*) AS bars FROM gold_ohlc_daily GROUP BY symbol) USING (symbol)
+JOIN (SELECT symbol, current_price AS latest_price FROM gold_kpi_latest) USING (symbol)
+JOIN (SELECT symbol, current_price AS fetched_price FROM gold_kpi) USING (symbol)
+JOIN (SELECT symbol, max_by(sma_20d, trade_date) AS sma_20d FROM gold_sma_daily GROUP BY symbol) USING (symbol)
+"""
+
 
 def build_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build bronze, silver and all gold models from the raw table, and count the rows and symbols of each."""
@@ -32,17 +49,41 @@ def scheduled_load_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     objects, watchlist, cursors = load_inputs(spark, data_dir)
     warehouse = Warehouse(fresh_location(spark))
     warehouse.adopt(cursors, raw_of(spark, data_dir))
-    adopted = warehouse.models.silver.last_run()
+    adopted = warehouse.models.symbol_totals()
     warehouse.run_cycle(objects, watchlist)
-    return warehouse.models.symbol_report(since_run=adopted)
+    return growth_report(adopted, warehouse.models.symbol_totals())
+
+
+def serve_current_models(spark: SparkSession, data_dir: str, merge_dates: Sequence[date] = MERGE_DATES) -> DataFrame:
+    """Register the models by name once, and show what a dashboard reads through those names after each run."""
+    warehouse, readings = Warehouse(fresh_location(spark)), []
+    warehouse.models.register_views()
+    for run, new_rows in enumerate(increments(raw_of(spark, data_dir), merge_dates), 1):
+        warehouse.take(new_rows)
+        readings.append(materialize(spark.sql(_DASHBOARD, {"run": run})))
+    return reduce(DataFrame.union, readings)
+
+
+def apply_quote_corrections(spark: SparkSession, data_dir: str, merge_dates: Sequence[date] = MERGE_DATES) -> DataFrame:
+    """Build the models run by run, repair them with the corrections that merging ignored, and report the bars hit."""
+    models = _models(spark, data_dir)
+    for new_rows in increments(raw_of(spark, data_dir), merge_dates):
+        models.silver.merge(new_rows)
+    models.publish()
+    # The copy of gold that this reads outlives the repair.
+    before = models.read("gold_ohlc_daily").select(*DAILY_KEY, F.col("close").alias("old_close"))
+    counts = (F.count_if(F.col("action") == action).alias(action) for action in ("replaced", "removed"))
+    corrected = models.repair().groupBy(*DAILY_KEY).agg(*counts)
+    after = models.read("gold_ohlc_daily").select(*DAILY_KEY, "close")
+    return corrected.join(before, DAILY_KEY).join(after, DAILY_KEY, "left")
 
 
 def topic_to_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """From an empty store: the topic to the lake, to the raw table, to silver, to the daily bars."""
     root = fresh_location(spark)
-    consumer, loader, bars = LakeConsumer(root / "lake"), Loader(root), followers.daily_bars(root)
+    consumer, loader, bars = LakeConsumer(root / "lake", strict=True), Loader(root), followers.daily_bars(root)
     watchlist = read_table(spark, data_dir, "watchlist")
-    consumer.drain(stream_table(spark, data_dir, "topic_messages", in_any_order=True))
+    consumer.drain(stream_table(spark, data_dir, "topic_messages"))
     loader.load(consumer.lake.objects(), watchlist)
     Silver(root, [bars], "day").merge(loader.raw.read())
     return bars.table.read().select(*DAILY_KEY, *PRICES, "ticks")
@@ -58,14 +99,18 @@ def live_minute_schedule(spark: SparkSession, data_dir: str, cycles: int = 1) ->
     root = fresh_location(spark)
     consumer, warehouse = LakeConsumer(root / "lake"), Warehouse(root)
     side_by_side(spark, lambda: consumer.lake.adopt(objects), lambda: warehouse.adopt(cursors, raw_of(spark, data_dir)))
-    adopted = warehouse.models.silver.last_run()
-    messages = stream_table(spark, data_dir, "topic_messages", in_any_order=True)
+    adopted = warehouse.models.symbol_totals()
+    messages = stream_table(spark, data_dir, "topic_messages")
     with serve(messages, consumer, warehouse, lambda: read_table(spark, data_dir, "watchlist")) as service:
         service.wait(cycles)
-    return warehouse.models.symbol_report(since_run=adopted)
+    return growth_report(adopted, warehouse.models.symbol_totals())
+
+
+def _models(spark: SparkSession, data_dir: str) -> Models:
+    return Models(fresh_location(spark), Location(spark, table_path(data_dir, "raw_quotes")))
 
 
 def _built_models(spark: SparkSession, data_dir: str) -> Models:
-    models = Models(fresh_location(spark), Location(spark, table_path(data_dir, "raw_quotes")))
+    models = _models(spark, data_dir)
     models.build()
     return models

@@ -2,12 +2,14 @@
 
 from quotelake.plans.common_sql import (
     CLEAN,
+    CLOCK,
     MESSAGES,
     OBJECTS,
     QUOTE_FIELDS,
     beyond_cursors,
     clean,
     located,
+    merge_runs,
     merged,
     with_bars,
 )
@@ -65,3 +67,34 @@ loaded AS (
 {with_bars(clean("loaded"))}
 SELECT * EXCLUDE (last_tick_time) FROM bars
 """
+
+_RUN_ENDS = ("2024-07-01", "2025-01-01")
+
+
+def _reading(run: int, loaded_before: str) -> str:
+    return f"""(
+WITH {with_bars(f"FROM run_{run}")}
+SELECT {run} AS load_run, symbol,
+    (SELECT count(*) FROM raw_quotes WHERE symbol = q.symbol AND loaded_at < TIMESTAMPTZ '{loaded_before}') AS raw_rows,
+    count(*) AS quotes, count(DISTINCT trade_date) AS bars, arg_max(c, t) AS latest_price,
+    last(c ORDER BY fetched_at NULLS FIRST, t) AS fetched_price,
+    (SELECT arg_max(sma_20d, trade_date) FROM panel WHERE symbol = q.symbol) AS sma_20d
+FROM quotes AS q GROUP BY symbol)"""
+
+
+DASHBOARD_READINGS = f"WITH {merge_runs(*_RUN_ENDS)} " + " UNION ALL ".join(
+    _reading(*run) for run in enumerate([*_RUN_ENDS, "infinity"], 1)
+)
+
+CORRECTED_BARS = f"""
+WITH {merge_runs(*_RUN_ENDS)},
+compared AS (
+    SELECT symbol, t, {CLOCK} AS clock, stored.c AS old_price, fresh.c AS price,
+        stored.arrival_seq != fresh.arrival_seq AS is_replaced
+    FROM run_3 AS stored LEFT JOIN ({clean("raw_quotes")}) AS fresh USING (symbol, t)
+)
+SELECT symbol, CAST(clock AS DATE) AS trade_date, count(*) FILTER (is_replaced) AS replaced,
+    count(*) - count(price) AS removed, last(old_price ORDER BY clock, t) AS old_close,
+    last(price ORDER BY clock, t) FILTER (price IS NOT NULL) AS close
+FROM compared GROUP BY symbol, trade_date HAVING replaced + removed > 0
+"""

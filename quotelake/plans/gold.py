@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake.operators import kpis
 from quotelake.plans.common import MERGE_DATES, bars_of, increments, quotes_of, raw_of, summary_of
@@ -32,8 +33,10 @@ def gold_kpi_history(spark: SparkSession, data_dir: str, merge_dates: Sequence[d
 
 
 def gold_kpi_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's KPI row with the latest market time, as a view over the KPI history."""
-    return latest_view(kpis.history_rows(quotes_of(spark, data_dir)))
+    """Each symbol's KPI row with the latest market time, as a view over the stored KPI history."""
+    history = followers.kpi_history(fresh_location(spark), "month")
+    history.table.replace(history.derive(quotes_of(spark, data_dir)).withColumn("run", F.lit(1).cast("bigint")))
+    return latest_view(history.table)
 
 
 def gold_ohlc_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from quotelake.sources.files import Bookmark, Location
 from quotelake.sources.lake import Lake
 from quotelake.sources.tables import Grain
 from quotelake.warehouse.lease import exclusive
-from quotelake.warehouse.loader import Load, Loader
+from quotelake.warehouse.loader import Load, Loader, Opener
 from quotelake.warehouse.models import Models
 
 log = logging.getLogger(__name__)
@@ -38,7 +38,7 @@ class Warehouse:
 
     def __init__(self, root: Location, grain: Grain = "month", zone: str = MARKET_ZONE):
         self.loader = Loader(root)
-        self.models = Models(root, self.loader.raw.location, grain, zone)
+        self.models = Models(root, self.loader.raw, grain, zone)
         self._root = root
         self._lease = root / "lease"
         self._merged = Bookmark(root / "merged_batch")
@@ -52,10 +52,17 @@ class Warehouse:
             self.loader.adopt(cursors, raw)
             self._merge_new_batches()
 
-    def run_cycle(self, objects: DataFrame, watchlist: DataFrame) -> Load:
-        """One cycle for all symbols, over a listing of lake objects."""
+    def take(self, raw: DataFrame) -> None:
+        """Append raw rows that another loader has made, and refresh the models."""
         with exclusive(self._lease):
-            load = self.loader.load(objects, watchlist)
+            self.loader.take(raw)
+            self.loader.advance_cursors()
+            self._refresh_models()
+
+    def run_cycle(self, objects: DataFrame, watchlist: DataFrame, opener: Opener | None = None) -> Load:
+        """One cycle for all symbols, over lake objects, or over a listing whose new objects the `opener` reads."""
+        with exclusive(self._lease):
+            load = self.loader.load(objects, watchlist, opener=opener)
             self._refresh_models()
         return load
 
@@ -86,9 +93,17 @@ class Warehouse:
             self._rebuild_silver()
             self._refresh_models()
 
+    def repair(self) -> DataFrame:
+        """Take in the vendor's corrections, rewriting only the days that they touch, and return them."""
+        with exclusive(self._lease):
+            self._refresh_models()
+            return self.models.repair()
+
     def compact(self, days: Collection[date]) -> None:
-        """Pack the small files that the cycles have left on `days`. No row changes."""
+        """Pack the small files that the cycles have left: in the raw table, and in the models on `days`."""
         with exclusive(self._lease):
+            self.loader.compact()
+            self.models.repoint_views()
             self.models.silver.compact(days)
 
     def progress(self) -> Progress:
@@ -100,11 +115,14 @@ class Warehouse:
         """Do whatever the models are behind on. With nothing new, that starts no Spark job."""
         if self.models.silver.needs_refresh():
             self._rebuild_silver()
+        self.models.silver.recover()
         self._merge_new_batches()
         if unpublished := self.loader.raw.numbers(after=self._published.get()):
             self.models.publish()
             self._published.set(unpublished[-1])
             log.info("gold covers the raw table up to batch %d", unpublished[-1])
+        elif not self.models.is_published():
+            self.models.publish()
 
     def _rebuild_silver(self) -> None:
         self._published.set(None)

@@ -1,8 +1,9 @@
 """Followers: the tables that are kept in step with silver, in batch and in streams alike.
 
 After a full refresh, silver calls each follower's `rebuild` with all its quotes. After any other
-run it calls `follow` with the quotes that the run added and the days that they fall on. After a
-stop, the same call comes again and must change nothing twice.
+run it calls `follow` with the quotes that the run added and the days that they fall on, and after
+a repair `redo` with all quotes of the repaired days. After a stop, the same call comes again and
+must change nothing twice.
 """
 
 from collections.abc import Callable, Collection, Mapping
@@ -28,7 +29,7 @@ DAILY_BARS = f"{BARS}, last_tick_time timestamp_ntz"
 INTERVAL_BARS = f"{BARS}, bar_start timestamp"
 DAILY_SUMMARY = (
     f"{DAILY_BARS}, vendor_low double, vendor_high double, mean_price double, price_variance double, "
-    "last_fetch bigint, last_fetched_quote "
+    "last_second bigint, last_price double, last_fetch bigint, last_fetched_quote "
     f"struct<fetched_at timestamp, market_time_utc timestamp, market_time_us timestamp_ntz, {NAMED_PRICES}>"
 )
 KPI_HISTORY = (
@@ -62,6 +63,9 @@ class RowPerQuote:
         else:
             self.table.append(self.derive(quotes), clustered=True)
 
+    def redo(self, quotes: DataFrame, days: Collection[date]) -> None:
+        self.table.replace_days(self.derive(quotes), days)
+
 
 @dataclass(frozen=True)
 class FirstPerKey:
@@ -76,6 +80,9 @@ class FirstPerKey:
     def follow(self, quotes: DataFrame, run: int, days: Collection[date]) -> None:
         self.table.insert_missing(self.derive(quotes), days)
 
+    def redo(self, quotes: DataFrame, days: Collection[date]) -> None:
+        self.table.replace_days(self.derive(quotes), days)
+
 
 @dataclass(frozen=True)
 class TouchedBars:
@@ -91,6 +98,9 @@ class TouchedBars:
     def follow(self, quotes: DataFrame, run: int, days: Collection[date]) -> None:
         self.table.upsert(self._bars(quotes), days, only_if=f"old.run < {run}", updates=self.merged)
 
+    def redo(self, quotes: DataFrame, days: Collection[date]) -> None:
+        self.table.replace_days(self._bars(quotes), days)
+
     def touched_by(self, run: int) -> DataFrame:
         """The bars that `run` touched last, each marked `inserted` or `updated`."""
         action = F.when(F.col("ticks") > F.col("new_quotes"), "updated").otherwise("inserted")

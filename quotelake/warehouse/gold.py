@@ -1,4 +1,4 @@
-"""The gold tables that are written whole. All of them derive from the daily summary, not from ticks."""
+"""The gold tables that derive from the daily summary, and never from ticks."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -13,6 +13,9 @@ from quotelake.operators.dates import days_between
 from quotelake.sources.files import Location
 from quotelake.sources.tables import DatedTable, Grain, Table
 
+# The most bars that a row of a dated gold table depends on.
+REACH = max(*indicators.SMA_LENGTHS, indicators.RSI_LENGTH + 1, indicators.ATR_LENGTH + 1)
+
 
 @dataclass(frozen=True)
 class GoldModel:
@@ -22,10 +25,12 @@ class GoldModel:
     schema: str
     derive: Callable[[DataFrame], DataFrame]
     grain: Grain | None = None
+    day: str = "trade_date"
 
     def table(self, root: Location) -> Table | DatedTable:
-        location = root / self.name
-        return DatedTable(location, self.schema, DAILY_KEY, self.grain) if self.grain else Table(location, self.schema)
+        if self.grain:
+            return DatedTable(root / self.name, self.schema, ["symbol", self.day], self.grain, self.day)
+        return Table(root / self.name, self.schema)
 
     def build(self, root: Location, summary: DataFrame) -> Table | DatedTable:
         """Write the table from a daily summary, replacing any earlier one."""
@@ -33,6 +38,11 @@ class GoldModel:
         table.replace(self.derive(summary))
         return table
 
+    def update(self, root: Location, summary: DataFrame, since: date) -> None:
+        """Rewrite a dated table from the partition of `since` on. The summary must reach `REACH` bars before that."""
+        table = self.table(root)
+        table.replace_partitions(self.derive(summary).where(F.col(self.day) >= table.partition_of(since)))
+
 
 _DAY = "symbol string, trade_date date"
 
@@ -49,7 +59,10 @@ OHLC = GoldModel(
     "month",
 )
 SMA = GoldModel(
-    "gold_sma_daily", f"{_DAY}, close double, sma_20d double, sma_50d double, sma_200d double", indicators.with_sma
+    "gold_sma_daily",
+    f"{_DAY}, close double, sma_20d double, sma_50d double, sma_200d double",
+    indicators.with_sma,
+    "month",
 )
 RSI = GoldModel("gold_rsi_daily", f"{_DAY}, rsi_14 double", indicators.with_rsi, "day")
 ATR = GoldModel("gold_atr_daily", f"{_DAY}, atr_14 double", indicators.with_atr, "day")
@@ -58,6 +71,8 @@ CANDLESTICK = GoldModel(
     "symbol string, candle_time date, candle_low double, candle_high double, candle_open double, "
     "candle_close double, trend_line double",
     bars.candles,
+    "month",
+    "candle_time",
 )
 TREECHART = GoldModel(
     "gold_treechart", "symbol string, avg_price double, volatility double, relative_volatility double", kpis.treechart

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import MARKET_ZONE
-from quotelake.operators.kpis import HISTORY_COLUMNS, last_traded, quote_summary
-from quotelake.operators.quotes import BRONZE_NAMES, SILVER_COLUMNS, bronze_quotes
-from quotelake.schemas import QUOTE_TYPES, RAW_QUOTES
-from quotelake.session import side_by_side
-from quotelake.sources.files import Location
-from quotelake.sources.tables import Grain, Table, Versions
+from quotelake.operators.closes import within_reach
+from quotelake.operators.kpis import HISTORY_COLUMNS, TILE_COLUMNS, last_days, quote_totals
+from quotelake.operators.quotes import BRONZE_NAMES, SILVER_COLUMNS
+from quotelake.schemas import RAW_QUOTES
+from quotelake.session import materialize, side_by_side
+from quotelake.sources.files import Bookmark, Location, fresh_location
+from quotelake.sources.tables import DatedTable, Grain, PackedBatches, Table, Versions
+from quotelake.sources.views import define_view
 from quotelake.warehouse import followers, gold
 from quotelake.warehouse.silver import Silver
 
@@ -21,74 +23,133 @@ BRONZE_VIEW = "bronze_quotes"
 LATEST_VIEW = "gold_kpi_latest"
 MODEL_NAMES = (BRONZE_VIEW, "silver_quotes", "gold_kpi_history", LATEST_VIEW, *gold.MODELS)
 
+# A read of gold is safe until the fourth publication after it has begun.
+_GOLD_COPIES = 4
 
-def bronze_view(raw: Location) -> DataFrame:
-    """Register the raw table, with its declared types and readable names, as a view of the session.
+# The session setting that names the store whose models the session's own views show.
+_VIEWED_STORE = "spark.quotelake.views.store"
 
-    A view made of SQL text lists its files anew at each use, so it shows later appends by anyone.
-    """
-    columns = ", ".join(f"CAST({field} AS {QUOTE_TYPES[field]}) AS {name}" for field, name in BRONZE_NAMES.items())
-    path = raw.path.replace("`", "``")
-    raw.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {BRONZE_VIEW} AS SELECT {columns} FROM parquet.`{path}`")
+
+def bronze_view(raw: Location) -> DataFrame:
+    """Register the raw table, with its declared schema and readable names, as a view that shows later appends."""
+    define_view(raw.spark, BRONZE_VIEW, _bronze_query(Table(raw, RAW_QUOTES).relation(fresh_location(raw.spark))))
     return raw.spark.table(BRONZE_VIEW)
 
 
-def latest_view(history: DataFrame) -> DataFrame:
-    """Register each symbol's latest row of the KPI `history` as a view of the session."""
-    last_traded(history).createOrReplaceTempView(LATEST_VIEW)
-    return history.sparkSession.table(LATEST_VIEW)
+def latest_view(history: DatedTable) -> DataFrame:
+    """Register each symbol's latest row of the stored KPI `history` as a view. `Models` keeps such a view current."""
+    spark = history.location.spark
+    rows = history.relation(fresh_location(spark), last_days(history.read()))
+    define_view(spark, LATEST_VIEW, _latest_query(rows))
+    return spark.table(LATEST_VIEW)
+
+
+def _bronze_query(raw: str) -> str:
+    return f"SELECT {', '.join(f'{field} AS {name}' for field, name in BRONZE_NAMES.items())} FROM {raw}"
+
+
+def _latest_query(history: str) -> str:
+    place = "row_number() OVER (PARTITION BY symbol ORDER BY market_time_utc DESC)"
+    return f"SELECT {', '.join(TILE_COLUMNS)} FROM (SELECT *, {place} AS place FROM {history}) WHERE place = 1"
+
+
+class _Publication:
+    """One copy of the gold tables, with notes on the state of silver that it shows."""
+
+    def __init__(self, folder: Location):
+        self.folder = folder
+        self.run = Bookmark(folder / "silver_run")
+        self.rewrites = Bookmark(folder / "silver_rewrites")
+        self._last_days = folder / "last_days"
+
+    def last_days(self) -> list[date]:
+        """The dates on which some symbol has its latest quote."""
+        return list(map(date.fromisoformat, self._last_days.read_text().split())) if self._last_days.exists() else []
+
+    def note_last_days(self, summary: DataFrame) -> None:
+        self._last_days.write_text("\n".join(map(str, last_days(summary))))
 
 
 class Models:
-    """All models of the raw table at `raw`, stored under `root`.
+    """All models of the `raw` table, stored under `root`.
 
     Silver, the KPI history and a daily summary are kept up incrementally, partitioned by `grain`.
-    The other gold tables are written whole from that summary, so no build reads old ticks. Readers
-    switch to the new gold tables all at once, after the last of them is complete.
+    The other gold tables derive from that summary, so no build reads old ticks. A run shows in the
+    models all at once, when it is published.
     """
 
-    def __init__(self, root: Location, raw: Location, grain: Grain = "month", zone: str = MARKET_ZONE):
-        self._spark = root.spark
-        self._raw = Table(raw, RAW_QUOTES)
+    def __init__(self, root: Location, raw: Location | PackedBatches, grain: Grain = "month", zone: str = MARKET_ZONE):
+        self._root, self._spark = root, root.spark
+        self._raw = Table(raw, RAW_QUOTES) if isinstance(raw, Location) else raw
         self._history = followers.kpi_history(root, grain)
         self._summary = followers.daily_summary(root, grain)
-        self._gold = Versions(root / "gold")
+        self._gold = Versions(root / "gold", _GOLD_COPIES)
+        self._databases = root / "views/databases"
         self.silver = Silver(root, [self._history, self._summary], grain, zone)
 
     def build(self, full_refresh: bool = False) -> None:
-        """Bring every table up to date with the whole raw table, and register the two models that are views.
+        """Bring every table up to date with the whole raw table, and register the models as views of the session.
 
         Stored quotes are kept, unless this is a `full_refresh`.
         """
         update = self.silver.refresh if full_refresh or self.silver.needs_refresh() else self.silver.merge
         update(self._raw.read())
-        self.publish()
-        bronze_view(self._raw.location)
-        latest_view(self._history.table.read())
-
-    def publish(self) -> None:
-        """Write the gold tables from silver as it stands."""
+        self._spark.conf.set(_VIEWED_STORE, self._root.qualified())
+        self.publish(whole=True)
+
+    def repair(self) -> DataFrame:
+        """Take in and return the corrections that merging has ignored, so that all models equal a full refresh."""
+        corrections = self.silver.repair(self._raw.read())
+        if not self.is_published():
+            self.publish()
+        return corrections
+
+    def is_published(self) -> bool:
+        """Whether the models show silver as it stands."""
+        shown = _Publication(self._gold.folder())
+        return (shown.run.get() or 0, shown.rewrites.get() or 0) == (self.silver.last_run(), self.silver.rewrites())
+
+    def publish(self, whole: bool = False) -> None:
+        """Bring the oldest copy of the gold tables up to date with silver, and switch all readers to it.
+
+        Unless `whole` is asked for, dated tables are rewritten only from the first date that has
+        changed since that copy was made. They equal a rebuild either way.
+        """
         summary = self._summary.table.read()
         with self._gold.writing((self._gold.latest() or 0) + 1) as folder:
-            side_by_side(self._spark, *(partial(model.build, folder, summary) for model in gold.MODELS.values()))
+            copy = _Publication(folder)
+            steps = {name: partial(model.build, folder, summary) for name, model in gold.MODELS.items()}
+            if not whole and (since := self._first_change(copy, summary)):
+                recent = materialize(within_reach(summary, since.replace(day=1), gold.REACH))
+                steps |= {name: partial(x.update, folder, recent, since) for name, x in gold.MODELS.items() if x.grain}
+            copy.run.set(None)
+            side_by_side(self._spark, *steps.values(), partial(copy.note_last_days, summary))
+            copy.rewrites.set(self.silver.rewrites())
+            copy.run.set(self.silver.last_run())
+        self.repoint_views()
 
     def read(self, name: str) -> DataFrame:
-        """One of `MODEL_NAMES`, as it is stored now."""
-        match name:
-            case "bronze_quotes":
-                return bronze_quotes(self._raw.read())
-            case "silver_quotes":
-                return self.silver.table.read().select(*SILVER_COLUMNS)
-            case "gold_kpi_history":
-                return self._history.table.read().select(*HISTORY_COLUMNS)
-            case "gold_kpi_latest":
-                return last_traded(self._history.table.read())
-        return gold.MODELS[name].table(self._gold.folder()).read()
-
-    def register_views(self, names: Collection[str] = MODEL_NAMES) -> None:
-        """Let SQL in this session query the models by name, as they are stored now."""
-        for name in names:
-            self.read(name).createOrReplaceTempView(name)
+        """One of `MODEL_NAMES`: the raw rows as they are now, and any other model as it was last published."""
+        return self._spark.sql(self._queries([name])[name])
+
+    def register_views(self, database: str | None = None) -> None:
+        """Let SQL query the models by name from now on. Each publication moves the names on to its own data.
+
+        The views belong to this session or, in an existing `database`, to everyone who shares its
+        catalog; those follow the publications of any process.
+        """
+        if database:
+            (self._databases / database).write_text("")
+        else:
+            self._spark.conf.set(_VIEWED_STORE, self._root.qualified())
+        self.repoint_views()
+
+    def repoint_views(self) -> None:
+        """Have the registered names, if any, show what `read` shows now."""
+        is_viewed = self._spark.conf.get(_VIEWED_STORE, None) == self._root.qualified()
+        for database in [None] * is_viewed + self._databases.names():
+            views = self._queries(MODEL_NAMES).items()
+            side_by_side(self._spark, *(partial(define_view, self._spark, *view, database) for view in views))
 
     def chart_range(self, symbol: str, first: date, last: date) -> DataFrame:
         """One symbol's bars and ATR from `first` to `last`."""
@@ -103,7 +164,33 @@ class Models:
         counts = F.sum("weight").alias("row_count"), F.count_distinct("symbol").alias("symbols")
         return rows.groupBy("model").agg(*counts)
 
-    def symbol_report(self, since_run: int) -> DataFrame:
-        """Per symbol: its quotes, those added after run `since_run`, its trading days and its latest price."""
-        added = F.count_if(F.col("run") > since_run).alias("quotes_added")
-        return quote_summary(self.silver.table.read(), added)
+    def symbol_totals(self) -> DataFrame:
+        """Per symbol: its quotes, its trading days and its latest price, as they are now. Reads no ticks."""
+        return materialize(quote_totals(self._summary.table.read()))
+
+    def _first_change(self, copy: _Publication, summary: DataFrame) -> date | None:
+        """The first date that runs have touched since the copy was made; none if it has to be made anew."""
+        if copy.run.get() is None or copy.rewrites.get() != self.silver.rewrites():
+            return None
+        return summary.where(F.col("run") > copy.run.get()).agg(F.min("trade_date")).first()[0] or date.max
+
+    def _queries(self, names: Collection[str]) -> dict[str, str]:
+        shown, declarations = _Publication(self._gold.folder()), self._root / "views/schemas"
+
+        def published(table: DatedTable, days: list[date] | None = None) -> str:
+            # A run that is being appended stays hidden.
+            return f"{table.relation(declarations, days)} WHERE run <= {shown.run.get() or 0}"
+
+        def query(name: str) -> str:
+            match name:
+                case "bronze_quotes":
+                    return _bronze_query(self._raw.relation(declarations))
+                case "silver_quotes":
+                    return f"SELECT {', '.join(SILVER_COLUMNS)} FROM {published(self.silver.table)}"
+                case "gold_kpi_history":
+                    return f"SELECT {', '.join(HISTORY_COLUMNS)} FROM {published(self._history.table)}"
+                case "gold_kpi_latest":
+                    return _latest_query(published(self._history.table, shown.last_days()))
+            return f"SELECT * FROM {gold.MODELS[name].table(shown.folder).relation(declarations)}"
+
+        return {name: query(name) for name in names}

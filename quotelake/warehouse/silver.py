@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from quotelake.functions.clock import MARKET_ZONE, market_date
 from quotelake.functions.validation import has_key, is_valid
 from quotelake.operators.dates import distinct_days
-from quotelake.operators.quotes import SILVER_KEY, newest_fetches, silver_quotes
+from quotelake.operators.quotes import SILVER_KEY, corrections, newest_fetches, silver_quotes
 from quotelake.schemas import NAMED_PRICES
-from quotelake.session import side_by_side
+from quotelake.session import materialize, side_by_side
 from quotelake.sources.files import Bookmark, Location
-from quotelake.sources.tables import DatedTable, Grain
+from quotelake.sources.tables import DatedTable, Grain, Table
 from quotelake.warehouse.followers import Follower
 
 SILVER = (
@@ -27,7 +27,7 @@ INVALID_FETCHES = "symbol string, t bigint, fetched_at bigint, arrival_seq bigin
 
 
 class Silver:
-    """Silver and the tables that follow it. A stored quote never changes, and records the `run` that added it.
+    """Silver and the tables that follow it. No merge changes a stored quote, which records the `run` that added it.
 
     A run first stores its quotes, reading only the trading days that they fall on, and then hands
     them to the followers. If it stops in the first step, the next attempt, given at least the same
@@ -46,11 +46,18 @@ class Silver:
         self._stored = Bookmark(root / "silver_runs/stored")
         self._followed = Bookmark(root / "silver_runs/followed")
         self._refreshing = Bookmark(root / "silver_runs/refreshing")
+        self._rewrites = Bookmark(root / "silver_runs/rewrites")
+        self._repairing = Bookmark(root / "silver_runs/repairing")
+        self._corrections = Table(root / "silver_runs/corrections", f"{SILVER}, action string")
 
     def last_run(self) -> int:
         """The number of the last run that has stored all its quotes; 0 before the first."""
         return self._stored.get() or self._followed.get() or 0
 
+    def rewrites(self) -> int:
+        """A number that rises whenever a refresh or a repair may have changed stored quotes."""
+        return self._rewrites.get() or 0
+
     def needs_refresh(self) -> bool:
         """Whether a full refresh was cut short, so that only another one can put the tables right."""
         return self._refreshing.get() is not None
@@ -59,6 +66,8 @@ class Silver:
         """Replace silver and its followers by what all of `raw` gives."""
         run = self.last_run() + 1
         self._refreshing.set(run)
+        self._rewrites.set(self.rewrites() + 1)
+        self._repairing.set(None)
         side_by_side(
             self._spark,
             lambda: self.table.replace(_added_by(run, silver_quotes(raw, self.zone))),
@@ -91,15 +100,41 @@ class Silver:
 
         The caller knows from their raw rows, more cheaply, all `days` and market `seconds` that they can fall on.
         """
-        if self.needs_refresh():
-            raise RuntimeError(f"a full refresh of {self.table.location.path} was cut short; run it again")
-        self.table.recover()
-        self._update_followers()
+        self.recover()
         run = self.last_run() + 1
         self.table.insert_missing(_added_by(run, quotes), days, sieve=seconds.toDF("market_timestamp_raw"))
         self._stored.set(run)
         self._update_followers(days)
 
+    def repair(self, raw: DataFrame) -> DataFrame:
+        """Make the stored quotes equal to what all of `raw` gives, and return those that differed, with their `action`.
+
+        Only the days with such a quote are rewritten. The corrections are stored before anything
+        else, so whichever change comes after a stop can finish the repair.
+        """
+        self.recover()
+        found = materialize(corrections(self.table.read(), _added_by(self.last_run(), silver_quotes(raw, self.zone))))
+        if not found.isEmpty():
+            self._corrections.replace(found)
+            self._repairing.set(self.rewrites() + 1)
+            self.recover()
+        return found
+
+    def recover(self) -> None:
+        """Finish the run or the repair that was cut short, if any."""
+        if self.needs_refresh():
+            raise RuntimeError(f"a full refresh of {self.table.location.path} was cut short; run it again")
+        self.table.recover()
+        self._update_followers()
+        if rewrite := self._repairing.get():
+            found = self._corrections.read()
+            days = distinct_days(found, "trade_date")
+            untouched = self.table.read(days).join(found, SILVER_KEY, "left_anti")
+            self.table.replace_days(untouched.unionByName(found.where("action != 'removed'").drop("action")), days)
+            side_by_side(self._spark, *(partial(each.redo, self.table.read(days), days) for each in self._followers))
+            self._rewrites.set(rewrite)
+            self._repairing.set(None)
+
     def compact(self, days: Collection[date]) -> None:
         """Pack the small files that the runs have left on `days`, in silver and its followers."""
         tables = [self.table, *(each.table for each in self._followers)]

@@ -32,6 +32,7 @@ STATEMENTS = {
     ingest.encode_quotes: ingest_sql.REPLAYED_QUOTES,
     ingest.poll_failure_rates: ingest_sql.POLL_FAILURE_RATES,
     loads.load_new_objects: loads_sql.LOADED_ROWS,
+    loads.load_from_bucket: loads_sql.NEW_BUCKET_OBJECTS,
     loads.advance_load_cursors: loads_sql.ADVANCED_CURSORS,
     loads.new_data_gate: loads_sql.NEW_OBJECT_COUNTS,
     loads.load_resume_after_stop: loads_sql.OBJECTS_BY_LOAD_RUN,
@@ -55,6 +56,8 @@ STATEMENTS = {
     gold.dashboard_range_read: gold_sql.CHART_RANGE,
     end_to_end.build_all_models: end_to_end_sql.MODEL_SIZES,
     end_to_end.scheduled_load_cycle: end_to_end_sql.CYCLE_REPORT,
+    end_to_end.serve_current_models: end_to_end_sql.DASHBOARD_READINGS,
+    end_to_end.apply_quote_corrections: end_to_end_sql.CORRECTED_BARS,
     end_to_end.topic_to_daily_bars: end_to_end_sql.BARS_FROM_TOPIC,
     end_to_end.live_minute_schedule: end_to_end_sql.LIVE_CYCLE_REPORT,
     lake.lake_listing: lake_sql.FOLDER_LISTING,
@@ -90,6 +93,7 @@ STATEMENTS = {
     indicators.max_drawdown: indicators_sql.MAX_DRAWDOWNS,
     indicators.ema_macd: indicators_sql.MACD,
     indicators.smoothed_rsi_atr: indicators_sql.SMOOTHED_RSI_ATR,
+    indicators.backtest_trend_rules: indicators_sql.TREND_BACKTEST,
     market.market_screener: market_sql.SCREENER,
     market.top_movers: market_sql.TOP_MOVERS,
     market.market_breadth: market_sql.BREADTH,

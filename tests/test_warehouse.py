@@ -73,6 +73,13 @@ def test_the_bronze_view_shows_later_appends(spark, root):
     assert rows_of(spark.sql("SELECT symbol FROM bronze_quotes")) == [("AAA",), ("BBB",)]
 
 
+def test_the_bronze_view_keeps_its_declared_columns_when_a_file_lacks_one(spark, root):
+    raw_table(spark, quote()).drop("dp").write.parquet(root.path)
+    assert rows_of(bronze_view(root), "change_percent") == [(None,)]
+    raw_table(spark, quote(dp=2.0)).write.parquet(root.path, mode="append")
+    assert rows_of(spark.table("bronze_quotes"), "change_percent") == [(None,), (2,)]
+
+
 def test_the_built_models_pass_all_their_checks(spark, data_dir):
     report = end_to_end.model_checks(spark, data_dir).collect()
     assert {row.model for row in report} == set(EXPECTATIONS)
@@ -113,6 +120,21 @@ def test_a_cycle_stopped_at_any_stage_leaves_gold_readable_and_the_next_one_fini
         warehouse.adopt(cursors(spark), raw_table(spark))
 
 
+def test_cycles_that_find_only_an_unreadable_object_are_idle_and_set_it_aside_once(spark, root):
+    warehouse, listed = Warehouse(root), watchlist(spark, "AAA")
+    warehouse.take(raw_table(spark, quote()))
+    # The broken body is made up for the test.
+    broken = objects(spark, {"AAA/5.json": "<html>"})
+
+    with mock.patch.object(Silver, "merge") as merge, mock.patch.object(Models, "publish") as publish:
+        for _ in range(3):
+            warehouse.run_cycle(broken, listed)
+
+    assert not merge.called and not publish.called
+    assert warehouse.progress() == Progress(raw=1, cursors=1, silver=1, gold=1)
+    assert rows_of(warehouse.loader.unreadable.read(), "object_key") == [("AAA/5.json",)]
+
+
 def test_a_rebuild_that_was_cut_short_is_completed_by_the_next_cycle(spark, root):
     warehouse, listed = Warehouse(root), watchlist(spark, "AAA")
     warehouse.adopt(cursors(spark), raw_table(spark, quote(c=1.0)))
