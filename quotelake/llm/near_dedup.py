@@ -6,9 +6,11 @@ bucket is ever expanded into its pairs:
 1. Documents with equal sets collapse to one representative.
 2. In each bucket, every member is compared with one pivot. That joins up a mass of near copies in
    linear time.
-3. Only buckets that still hold several groups are looked at again. Their documents are packed into
-   blocks of bounded weight, and two blocks meet in a task if they share such a bucket and are not
-   one group already. A task reports only the links that join groups.
+3. Only buckets that still hold several groups are looked at again. In a crowded one, a document is
+   ruled out if too few of its shingles occur in any other group. That settles, again in linear
+   time, a mass of documents that only share a passage.
+4. The rest are packed into blocks of bounded weight, and two blocks meet in a task if they share a
+   bucket and are not one group already. A task reports only the links that join groups.
 
 No bucket is capped or skipped, and no task receives more than two blocks.
 """
@@ -37,6 +39,9 @@ _LINKS = pa.schema({"node": pa.int64(), "parent": pa.int64()})
 # What a document weighs in a block besides its shingles, so that a block of tiny ones is bounded too.
 _DOCUMENT_WEIGHT = 100
 
+# Counting shared shingles pays only in buckets with more members than this. It never changes the result.
+_CROWD = 32
+
 # A member of a tile is on one side or on both. Only documents on opposite sides are compared.
 _LEFT, _RIGHT = 1, 2
 
@@ -49,10 +54,15 @@ class Similarity:
     """
 
     words: int = 5
-    threshold: Fraction = Fraction(3, 4)
+    threshold: float = 0.75
     minhash: CirculantMinHash = CirculantMinHash()
     block_shingles: int = 250_000
 
+    @property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as a fraction of small integers, so that a similarity right at it counts."""
+        return Fraction(self.threshold).limit_denominator(10_000).as_integer_ratio()
+
 
 def near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), key: str = "doc_id", text: str = "text"
@@ -115,8 +125,13 @@ def _similar_links(sets: DataFrame, texts: DataFrame, similarity: Similarity) ->
         return joined.withColumn("group", F.coalesce("parent", "id")).drop("id", "parent")
 
     groups = with_group(candidates.select("set", "id"))
-    block_tiles = _block_tiles(members.join(groups, "set"), similarity.block_shingles)
-    return roots.union(verified(block_tiles, bodies.drop("id").join(groups, "set")))
+    grouped = bodies.drop("id").join(groups, "set")
+    unsettled, found = measured(_in_mixed_buckets(members.drop("id").join(groups, "set")), crowd=F.max("crowd"))
+    if not found["crowd"]:
+        return roots
+    if found["crowd"] > _CROWD:
+        unsettled = materialize(_without_hopeless(unsettled, grouped, similarity))
+    return roots.union(verified(_block_tiles(unsettled, similarity.block_shingles), grouped))
 
 
 def _in_blocks(rows: DataFrame, family: list[str], limit: int) -> DataFrame:
@@ -143,13 +158,37 @@ def _pivot_tiles(members: DataFrame, limit: int) -> DataFrame:
     return _in_blocks(pairs, ["pivot"], limit).select(F.col("block").alias("tile"), seats)
 
 
-def _block_tiles(members: DataFrame, limit: int) -> DataFrame:
-    """Seat each member of a bucket with several groups opposite every block that has another group there."""
-    members = materialize(members.drop("id"))
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of the buckets that hold several groups, with the group that leads each bucket as `anchor`."""
+    members = materialize(members)
     mixed = members.groupBy("bucket").agg(_most_central("group").alias("anchor"), _only("group").alias("only"))
-    mixed = mixed.where(F.col("only").isNull()).drop("only")
-    unsettled = materialize(lookup(members, mixed, ["bucket"], spread_by="set"))
+    return lookup(members, mixed.where(F.col("only").isNull()).drop("only"), ["bucket"], spread_by="set")
+
 
+def _without_hopeless(unsettled: DataFrame, grouped: DataFrame, similarity: Similarity) -> DataFrame:
+    """Drop the members of crowded buckets that provably have no link there to another group.
+
+    Sets of sizes a and b are linked only if they have t / (1 + t) * (a + b) shingles in common. A
+    set can count only on those that occur in other groups, which limits the size of its partners.
+    """
+    is_crowded = F.col("crowd") > _CROWD
+    shingles = text_function(grouped.sparkSession, _Comparer(similarity).shingles, "array<bigint>")
+    chosen = grouped.join(unsettled.where(is_crowded).select("set").distinct(), "set")
+    uses = materialize(chosen.select("set", "group", shingles("text").alias("shingles")))
+    uses = uses.select("set", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    widespread = uses.groupBy("shingle").agg(_only("group").alias("only")).where(F.col("only").isNull())
+    counted = lookup(uses, widespread.drop("only"), ["shingle"], spread_by="set").groupBy("set", "size").count()
+
+    least, whole = similarity.ratio
+    limits = counted.selectExpr("set", "size", f"count * {least + whole} DIV {least} - size AS reach")
+    rated = materialize(unsettled.where(is_crowded).join(limits.where(f"{whole} * reach >= {least}L * size"), "set"))
+    extremes = rated.groupBy("bucket").agg(F.min("size").alias("smallest"), F.max("reach").alias("furthest"))
+    hopeful = lookup(rated, extremes, ["bucket"], spread_by="set").where("reach >= smallest AND size <= furthest")
+    return unsettled.where(~is_crowded).unionByName(hopeful.select(*unsettled.columns))
+
+
+def _block_tiles(unsettled: DataFrame, limit: int) -> DataFrame:
+    """Seat each member of a bucket opposite every block that has another group there."""
     # Sets are packed by the group that leads their fullest bucket, its outsiders apart from its members.
     home = F.max_by("anchor", F.struct("crowd", "bucket")).alias("home")
     homes = unsettled.groupBy("set", "group", "weight").agg(home).withColumn("inside", F.expr("home = group"))
@@ -189,6 +228,9 @@ class _Comparer:
         }
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
+    def shingles(self, texts: pa.Array) -> pa.Array:
+        return pa.array([x.view(np.int64) for x in shingle_sets(texts, self.similarity.words)], pa.list_(pa.int64()))
+
     def links(self, tile: pa.Table) -> pa.Table:
         parts = (part for chunk in tile["text"].chunks for part in slices(chunk))
         sets = [shingles for part in parts for shingles in shingle_sets(part, self.similarity.words)]
@@ -200,7 +242,7 @@ class _Comparer:
         keys, sizes = self.similarity.minhash.band_keys(sets), np.array([len(shingles) for shingles in sets])
         shingles, codes = np.unique(np.concatenate(sets), return_inverse=True)
         starts, is_own = offsets(sizes), np.zeros(len(shingles), bool)
-        least, whole = self.similarity.threshold.as_integer_ratio()
+        least, whole = self.similarity.ratio
         waiting = sides & _RIGHT > 0
         for one in np.flatnonzero(sides & _LEFT):
             fits = whole * np.minimum(sizes, sizes[one]) >= least * np.maximum(sizes, sizes[one])
