@@ -7,21 +7,41 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.sources.files import ship_package
+
 # NumPy work takes some tens of bytes per byte of text, so a batch is taken in slices of about this size.
 SLICE_BYTES = 1 << 20
 
 _BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
 
 
-def bound_batches(spark: SparkSession) -> None:
-    """Have Spark send Python a few megabytes at a time from now on, unless the session sets its own limit."""
+def prepare_tasks(spark: SparkSession) -> None:
+    """Give tasks this package and, unless the session sets its own limit, a few megabytes of rows at a time."""
+    ship_package(spark)
     if spark.conf.get(_BATCH_BYTES[0], None) is None:
         spark.conf.set(*_BATCH_BYTES)
 
 
+def share(spark: SparkSession, work: Callable) -> Broadcast:
+    """Broadcast a function with the model behind it, whose size must not depend on the data.
+
+    A worker process then unpacks it once, and keeps its caches from task to task.
+    """
+    prepare_tasks(spark)
+    return spark.sparkContext.broadcast(_Packed(cloudpickle.dumps(work)))
+
+
+class _Packed(bytes):
+    """Unpickles to the function. A broadcast alone would refuse a lambda or a closure."""
+
+    def __reduce__(self):
+        return cloudpickle.loads, (bytes(self),)
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of about `size` bytes, with nulls as empty texts. No text is cut."""
     texts = texts.fill_null("")
@@ -32,13 +52,8 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
 
 
 def text_function(spark: SparkSession, work: Callable[[pa.Array], pa.Array], result: str) -> Callable[..., Column]:
-    """A column function of type `result` that applies `work` to slices of texts.
-
-    `work` is broadcast, so a worker process unpacks the model behind it once and keeps its caches
-    from task to task. The model's size must not depend on the data.
-    """
-    bound_batches(spark)
-    shared = spark.sparkContext.broadcast(work)
+    """A column function of type `result` that applies the shared `work` to slices of texts."""
+    shared = share(spark, work)
 
     def apply_to_texts(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([shared.value(part) for part in slices(texts)])

@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.batches import bound_batches, offsets, ranges, text_function
+from quotelake.llm.batches import offsets, ranges, share, text_function
 from quotelake.llm.pretokens import pretokens
 
 # Scanning for the minimum is quadratic in a word's bytes, so beyond this many a heap finds it.
@@ -61,7 +61,8 @@ class BytePairCodec:
         options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
         extras = [spec["normalizer"], splitter.get("add_prefix_space"), *map(model.get, options)]
         extras += [token[option] for token in added for option in ("single_word", "lstrip", "rstrip")]
-        if (model["type"], splitter.get("type"), splitter.get("use_regex")) != ("BPE", "ByteLevel", True) or any(extras):
+        kind = model["type"], splitter.get("type"), splitter.get("use_regex")
+        if kind != ("BPE", "ByteLevel", True) or any(extras):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         byte_of, vocabulary = _byte_by_character(), model["vocab"]
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
@@ -173,10 +174,9 @@ def with_token_ids(docs: DataFrame, codec: BytePairCodec, text: str = "text", na
 
 def with_decoded_text(docs: DataFrame, codec: BytePairCodec, ids: str = "token_ids", name: str = "text") -> DataFrame:
     """Add the text that each list of ids spells, special tokens included. A null list spells the empty text."""
-    bound_batches(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(codec)
+    shared = share(docs.sparkSession, codec.decode)
 
     def decode(lists: pa.Array) -> pa.Array:
-        return shared.value.decode(lists)
+        return shared.value(lists)
 
     return docs.withColumn(name, F.arrow_udf(decode, "string")(ids))

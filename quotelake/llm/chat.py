@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from quotelake.llm.batches import bound_batches, slices
+from quotelake.llm.batches import share, slices
 from quotelake.llm.chat_template import render
 from quotelake.operators.joins import lookup
 from quotelake.operators.ranking import numbered
@@ -75,12 +75,10 @@ def chat_windows(turns: DataFrame, count_tokens: TokenCounter, budget: Budget =
     other. A null role or text is empty, and the rows without a `conv_id` are one conversation. The
     system turn is the first turn, if it has that role. Other columns are ignored.
     """
-    spark = turns.sparkSession
-    bound_batches(spark)
     strings = (F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text"))
     sections = _in_sections(turns.select(F.col("conv_id").cast("bigint"), "turn", *strings), budget)
     ordered = sections.repartition("conv_id", "section").sortWithinPartitions("conv_id", "section", *_turn_order())
-    pack = partial(_pack_sections, spark.sparkContext.broadcast(count_tokens), budget)
+    pack = partial(_pack_sections, share(turns.sparkSession, count_tokens), budget)
     return ordered.drop("turn").mapInArrow(pack, from_arrow_schema(_WINDOWS))
 
 

@@ -183,7 +183,8 @@ def _without_near_copies(sample: pa.Table) -> pa.Table:
 def _texts_using(words: Words, labels: np.ndarray) -> np.ndarray:
     """For each label and distinct word, the number of texts that use it."""
     size = max(len(words.distinct), 1)
-    text, word = np.divmod(np.unique(np.repeat(np.arange(len(labels)), np.diff(words.bounds)) * size + words.codes), size)
+    uses = np.repeat(np.arange(len(labels)), np.diff(words.bounds)) * size + words.codes
+    text, word = np.divmod(np.unique(uses), size)
     return np.array([np.bincount(word[labels[text] == label], minlength=len(words.distinct)) for label in (0, 1)], "f4")
 
 
@@ -222,7 +223,8 @@ def _descend(
             worst = np.lexsort((-logits, windows.text))[bounds[:-1]]
         for rate in phase_rates:
             texts = np.concatenate([random.choice(members, training.batch // 2) for members in by_label])
-            codes, lengths = windows.padded(worst[texts] if phase else random.integers(bounds[texts], bounds[texts + 1]))
+            chosen = worst[texts] if phase else random.integers(bounds[texts], bounds[texts + 1])
+            codes, lengths = windows.padded(chosen)
             rows, places = np.unique(codes, return_inverse=True)
             used = spellings.take(rows)
             inputs = network_inputs(embeddings, used, evidence[rows])

@@ -9,16 +9,16 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from quotelake.llm.batches import SLICE_BYTES, bound_batches
+from quotelake.llm.batches import SLICE_BYTES, prepare_tasks
 from quotelake.llm.warc_salvage import BLANK_LINE, GZIP_WINDOW, Gap, Record, digest_of, salvage
 from quotelake.operators.joins import lookup
 from quotelake.operators.ranking import first_row
 from quotelake.session import materialize
+from quotelake.sources.files import task_file_system
 
 _ENTRIES = pa.schema(
     {
@@ -59,9 +59,9 @@ def write_archives(
     least `revisit_from_bytes`, the one with the smallest id is a response and the others revisit
     it. A repeated row gives its record again. A page without an id is always a response, and one
     without a URL is `about:blank`. Other columns are ignored. With `compress`, each record is a
-    gzip member of its own.
+    gzip member of its own. The files have the names that Spark gives, which end in `.txt`.
     """
-    bound_batches(pages.sparkSession)
+    prepare_tasks(pages.sparkSession)
     payload = F.coalesce("html", F.lit("")).cast("binary")
     may_repeat = F.col("page_id").isNotNull() & (F.length(payload) >= revisit_from_bytes)
     rows = pages.select(
@@ -94,7 +94,7 @@ def read_archives(
     Spark hands each file to a task whole, from any store that it can read. For very large files use
     `streamed`: tasks then open them through PyArrow and hold one record at a time.
     """
-    bound_batches(spark)
+    prepare_tasks(spark)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     files = files.select("path") if streamed else files.select("path", "content")
     return files.mapInArrow(partial(_read_files, payloads, largest), from_arrow_schema(_ENTRIES))
@@ -174,7 +174,7 @@ def _opened(files: pa.RecordBatch) -> Iterator[tuple[str, BinaryIO]]:
         if "content" in files.column_names:
             yield path, pa.BufferReader(files["content"][row].as_buffer())
         else:
-            file_system, name = FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), "/:@"))
+            file_system, name = task_file_system(path)
             with file_system.open_input_file(name) as file:
                 yield path, file
 
