@@ -15,6 +15,7 @@ import re
 import secrets
 import string
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -310,34 +311,34 @@ class PackedBatches:
 
     def numbers(self, after: int | None = None) -> list[int]:
         """The numbers of the packs and of the batches since, in order: all, or those `after` one."""
-        packs, loose = self._current()
-        return [number for number in packs if after is None or number > after] + loose.numbers(after)
+        # The batches are listed first, so that a pack which is made meanwhile cannot hide them.
+        return sorted({*self._loose.numbers(after), *self._packs.numbers(after)})
 
     def next_number(self) -> int:
-        packs, loose = self._current()
-        return max(loose.next_number(), max(packs, default=0) + 1)
+        return max(self._loose.next_number(), self._packs.next_number())
 
     def unpacked(self) -> int:
         """How many numbers have been used since the last pack."""
-        return self.next_number() - 1 - max(self._packs.numbers(), default=0)
+        return self.next_number() - self._packs.next_number()
 
     def add(self, number: int, rows: DataFrame) -> None:
         """Store `rows` as batch `number`, unless that batch is there already or has been packed."""
-        packs, loose = self._current()
-        if not packs or number > packs[-1]:
-            loose.add(number, rows)
+        if not self._packs.numbers(after=number - 1):
+            self._loose.add(number, rows)
 
     def read(self, numbers: Collection[int] | None = None) -> DataFrame:
         """The rows of all batches or of some. For a batch that has been folded, that is its whole pack."""
-        packs, loose = self._current()
+        last_pack = self._packs.next_number() - 1
+        packs = [pack for pack in self._packs.numbers(after=min(numbers or [0]) - 1) if pack <= last_pack]
         if numbers is not None:
-            packs = [pack for below, pack in zip([-1, *packs], packs) if any(below < x <= pack for x in numbers)]
-        return loose.read(numbers).unionByName(self._packs.read(packs)) if packs else loose.read(numbers)
+            packs = sorted({packs[bisect_left(packs, number)] for number in numbers if packs and number <= last_pack})
+        loose = self._after(last_pack).read(numbers)
+        return loose.unionByName(self._packs.read(packs)) if packs else loose
 
     def relation(self, declarations: Location) -> str:
         """SQL for all rows, which shows later batches too until the next pack is made."""
-        packs, loose = self._current()
-        folders = [*map(self._packs.folder, packs), *[loose.location] * loose.location.exists()]
+        packs, loose = self._packs.numbers(), self._loose.location
+        folders = [*map(self._packs.folder, packs), *[loose] * loose.exists()]
         own = self.first.location.qualified()
         endings = ",".join(folder.qualified().removeprefix(own) for folder in folders)
         pattern = re.sub(r"[][{}*?\\]", r"\\\g<0>", own) + f"{{{endings}}}" * bool(packs)
@@ -345,7 +346,7 @@ class PackedBatches:
 
     def pack(self, arrange: Callable[[DataFrame], DataFrame]) -> None:
         """Fold the batches since the last pack into one, as `arrange` lays their rows out."""
-        _, loose = self._current()
+        loose = self._loose
         if len(numbers := loose.numbers()) > 1:
             # Views can only name a folder that exists.
             (self._after(numbers[-1]).location / "_begun").write_text("")
@@ -355,17 +356,17 @@ class PackedBatches:
     def _packs(self) -> Batches:
         return self._beside(".packs")
 
+    @property
+    def _loose(self) -> Batches:
+        return self._after(self._packs.next_number() - 1)
+
     def _after(self, pack: int) -> Batches:
-        return self._beside(f".after-{pack}")
+        return self._beside(f".after-{pack}") if pack else self.first
 
     def _beside(self, suffix: str) -> Batches:
         own = self.first.location
         return replace(self.first, location=Location(own.spark, own.path.rstrip("/") + suffix))
 
-    def _current(self) -> tuple[list[int], Batches]:
-        packs = self._packs.numbers()
-        return packs, self._after(packs[-1]) if packs else self.first
-
 
 @dataclass(frozen=True)
 class Versions:

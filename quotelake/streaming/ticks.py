@@ -30,6 +30,13 @@ def _decoded(messages: DataFrame) -> DataFrame:
     return with_quote(spread(messages), "payload").withColumn("arrival_seq", F.col("msg_offset"))
 
 
+def _overtaken(messages: DataFrame, ticks: DataFrame, stored: DataFrame) -> DataFrame:
+    """The messages of those `ticks` whose quote is `stored` already with a higher offset."""
+    taken = stored.selectExpr("symbol", "market_timestamp_raw AS t", "arrival_seq AS taken")
+    too_late = ticks.join(taken, RAW_KEY).where("msg_offset < taken")
+    return messages.join(too_late, "msg_offset", "left_semi").withColumn("reason", F.lit("overtaken"))
+
+
 class SilverStream(OrderedJob):
     """Adds the first valid message of each symbol and market time to silver, and updates its `followers`.
 
@@ -50,12 +57,10 @@ class SilverStream(OrderedJob):
             ticks, faulty = rows.where("reason IS NULL"), rows.where("reason IS NOT NULL")
             # A set of dates, so its size is bounded by the calendar.
             days, first = ticks.agg(F.collect_set(market_date("t", self.silver.zone)), F.min("msg_offset")).first()
-            # In offset order there is no such quote, as the statistics of the stored files show.
-            later = self.silver.table.read(days).where(F.col("arrival_seq") > first)
-            taken = later.selectExpr("symbol", "market_timestamp_raw AS t", "arrival_seq AS taken")
-            overtaken = ticks.join(taken, RAW_KEY).where("msg_offset < taken")
-            too_late = messages.join(overtaken, "msg_offset", "left_semi")
-            aside = faulty.select(*messages.columns, "reason").union(too_late.withColumn("reason", F.lit("overtaken")))
+            aside = faulty.select(*messages.columns, "reason")
+            # In offset order there is no such quote, which the statistics of the stored files show at once.
+            if not (later := self.silver.table.read(days).where(F.col("arrival_seq") > first)).isEmpty():
+                aside = aside.union(_overtaken(messages, ticks, later))
             side_by_side(
                 messages.sparkSession,
                 lambda: self.silver.admit(first_valid_quotes(ticks, self.silver.zone), days, ticks.select("t")),

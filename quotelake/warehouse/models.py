@@ -37,9 +37,14 @@ def bronze_view(raw: Location) -> DataFrame:
 
 
 def latest_view(history: DatedTable) -> DataFrame:
-    """Register each symbol's latest row of the stored KPI `history` as a view. `Models` keeps such a view current."""
-    spark = history.location.spark
-    rows = history.relation(fresh_location(spark), last_days(history.read()))
+    """Register each symbol's latest row of the stored KPI `history` as a view that shows later runs too.
+
+    Of the runs so far, it reads only the dates on which some symbol ends.
+    """
+    spark, declarations = history.location.spark, fresh_location(history.location.spark)
+    run = history.read().agg(F.max("run")).first()[0] or 0
+    so_far, later = history.relation(declarations, last_days(history.read())), history.relation(declarations)
+    rows = f"(SELECT * FROM {so_far} UNION ALL SELECT * FROM {later} WHERE run > {run})"
     define_view(spark, LATEST_VIEW, _latest_query(rows))
     return spark.table(LATEST_VIEW)
 
@@ -130,6 +135,8 @@ class Models:
 
     def read(self, name: str) -> DataFrame:
         """One of `MODEL_NAMES`: the raw rows as they are now, and any other model as it was last published."""
+        if name in gold.MODELS:
+            return gold.MODELS[name].table(self._gold.folder()).read()
         return self._spark.sql(self._queries([name])[name])
 
     def register_views(self, database: str | None = None) -> None:
@@ -147,8 +154,8 @@ class Models:
     def repoint_views(self) -> None:
         """Have the registered names, if any, show what `read` shows now."""
         is_viewed = self._spark.conf.get(_VIEWED_STORE, None) == self._root.qualified()
+        views = self._queries(MODEL_NAMES).items()
         for database in [None] * is_viewed + self._databases.names():
-            views = self._queries(MODEL_NAMES).items()
             side_by_side(self._spark, *(partial(define_view, self._spark, *view, database) for view in views))
 
     def chart_range(self, symbol: str, first: date, last: date) -> DataFrame:

@@ -13,11 +13,11 @@ from quotelake.sources.inputs import table_path
 from quotelake.sources.lake import Lake
 from quotelake.warehouse.checks import EXPECTATIONS, Expectation
 from quotelake.warehouse.cycle import Progress, Warehouse
-from quotelake.warehouse.followers import TouchedBars
+from quotelake.warehouse.followers import TouchedBars, kpi_history
 from quotelake.warehouse.gold import GoldModel
 from quotelake.warehouse.lease import AlreadyRunning
 from quotelake.warehouse.loader import Loader
-from quotelake.warehouse.models import Models, bronze_view
+from quotelake.warehouse.models import Models, bronze_view, latest_view
 from quotelake.warehouse.silver import Silver
 from tests.builders import NOON, cursors, document, messages, objects, quote, raw_table, rows_of, table, watchlist
 from tests.comparison import assert_same_rows, run_sql
@@ -80,6 +80,15 @@ def test_the_bronze_view_keeps_its_declared_columns_when_a_file_lacks_one(spark,
     assert rows_of(spark.table("bronze_quotes"), "change_percent") == [(None,), (2,)]
 
 
+def test_the_latest_view_shows_later_runs_even_on_dates_that_it_does_not_read_at_first(spark, root):
+    history = kpi_history(root)
+    silver = Silver(root, [history])
+    silver.merge(raw_table(spark, quote(t=1, c=1.0), quote("BBB")))
+    latest_view(history.table)
+    silver.merge(raw_table(spark, quote(t=NOON // 2, c=2.0), first_seq=3))
+    assert rows_of(spark.table("gold_kpi_latest"), "symbol", "current_price") == [("AAA", 2), ("BBB", 10)]
+
+
 def test_the_built_models_pass_all_their_checks(spark, data_dir):
     report = end_to_end.model_checks(spark, data_dir).collect()
     assert {row.model for row in report} == set(EXPECTATIONS)
