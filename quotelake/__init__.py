@@ -1,3 +1,3 @@
 """Market quotes on Spark: from vendor answers to a lake, clean ticks, daily bars and indicators."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
