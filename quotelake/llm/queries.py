@@ -8,14 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm.bpe import BytePairCodec, with_decoded_text, with_token_ids
+from quotelake.llm.chat import chat_windows
 from quotelake.llm.exact_dedup import exact_duplicates
 from quotelake.llm.inputs import read_corpus, tokenizer_file
 from quotelake.llm.mixing import Recipe, plan_mix
 from quotelake.llm.near_dedup import near_duplicates
 from quotelake.llm.secret_scan import scan_secrets
+from quotelake.llm.simhash import fingerprints, with_neighbour_count
 from quotelake.llm.token_counts import PieceCounter, with_token_count
 from quotelake.llm.toxicity import Scorer, fit_toxicity, with_toxicity
 from quotelake.llm.warc import page_index, read_archives, write_archives
+from quotelake.session import materialize
 from quotelake.sources.files import fresh_location
 
 TRAINING_MIX = Recipe(weights=(5, 2, 1), scale=1.0, most_repeats=3)
@@ -53,6 +56,16 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.selectExpr("id AS doc_id", "n_shingles", "component_id", "kept")
 
 
+def close_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and how many other documents have one within three bits of it."""
+    return with_neighbour_count(materialize(fingerprints(read_corpus(spark, data_dir, "documents"))))
+
+
+def training_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All conversations as formatted windows of at most 2,048 tokens, with the spans to learn from."""
+    return chat_windows(read_corpus(spark, data_dir, "conversations"), BytePairCodec.from_file(tokenizer_file()).count)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document, beside its source's size and target."""
     planned = plan_mix(read_corpus(spark, data_dir, "documents"), TRAINING_MIX)
