@@ -169,7 +169,9 @@ def with_token_ids(docs: DataFrame, codec: BytePairCodec, text: str = "text", na
     A null or empty text has no ids. The string of a special token becomes that token, and none is
     added. Every row is kept, repeated ones too.
     """
-    return docs.withColumn(name, text_function(docs.sparkSession, codec.encode, "array<int>")(text))
+    # Unless it is marked so, Spark encodes a text again for each Python function that reads its ids.
+    encode = text_function(docs.sparkSession, codec.encode, "array<int>").asNondeterministic()
+    return docs.withColumn(name, encode(text))
 
 
 def with_decoded_text(docs: DataFrame, codec: BytePairCodec, ids: str = "token_ids", name: str = "text") -> DataFrame:
