@@ -166,12 +166,12 @@ class BytePairCodec:
 def with_token_ids(docs: DataFrame, codec: BytePairCodec, text: str = "text", name: str = "token_ids") -> DataFrame:
     """Add the ids of each whole text, replacing any column called `name`.
 
-    A null or empty text has no ids. The string of a special token becomes that token, and none is
-    added. Every row is kept, repeated ones too.
+    A null or empty text has no ids, and broken UTF-8 is read as U+FFFD. The string of a special token
+    becomes that token, and none is added. Every row is kept, repeated ones too.
     """
     # Unless it is marked so, Spark encodes a text again for each Python function that reads its ids.
     encode = text_function(docs.sparkSession, codec.encode, "array<int>").asNondeterministic()
-    return docs.withColumn(name, encode(text))
+    return docs.withColumn(name, encode(F.make_valid_utf8(text)))
 
 
 def with_decoded_text(docs: DataFrame, codec: BytePairCodec, ids: str = "token_ids", name: str = "text") -> DataFrame:

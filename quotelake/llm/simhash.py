@@ -3,6 +3,7 @@
 Uses built-in functions only.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from itertools import combinations
 from operator import add
@@ -21,7 +22,9 @@ _HALF = 32
 _BOTH_HALVES, _LOW_HALF = 1 << _HALF | 1, (1 << _HALF) - 1
 
 
-def fingerprints(docs: DataFrame, keys: tuple[str, ...] = ("doc_id",), text: str = "text", heaviest: int = 16):
+def fingerprints(
+    docs: DataFrame, keys: Sequence[str] = ("doc_id",), text: str = "text", heaviest: int = 16
+) -> DataFrame:
     """The `keys` and the 64-bit `fingerprint` of each distinct pair of keys and text.
 
     The terms are a whole text's distinct lower-cased words. Each votes on every bit, for or against
@@ -68,7 +71,7 @@ def neighbours(prints: DataFrame, radius: int = 3, blocks: int = 6, tile_size: i
     """
     if not 0 <= radius < blocks <= BITS:
         raise ValueError("there must be more blocks than the radius, and no more than bits")
-    key_masks, passed_over = (F.lit(masks).cast(kind) for masks, kind in _tables(radius, blocks))
+    key_masks, passed_over = _tables(radius, blocks)
     distinct = prints.select("fingerprint").dropna().distinct()
     entries = distinct.select("fingerprint", F.posexplode(key_masks).alias("table", "mask"))
     entries = entries.select("fingerprint", "table", F.expr("fingerprint & mask AS key"))
@@ -109,12 +112,12 @@ def with_neighbour_count(prints: DataFrame, name: str = "n_near", **search) -> D
         .union(copies.select("fingerprint", further))
     )
     totals = counts.groupBy("fingerprint").agg(F.sum("others").alias("others"))
-    rows = prints.select("fingerprint", F.struct("*").alias("row"))
-    counted = lookup(rows, totals, ["fingerprint"], spread_by="row", how="left")
+    rows = prints.select("fingerprint", F.struct("*").alias("row")).withColumn("content", F.to_json("row"))
+    counted = lookup(rows, totals, ["fingerprint"], spread_by="content", how="left")
     return counted.select(F.col("row").withField(name, F.coalesce("others", F.lit(0))).alias("row")).select("row.*")
 
 
-def _tables(radius: int, blocks: int) -> list[tuple[list, str]]:
+def _tables(radius: int, blocks: int) -> tuple[Column, Column]:
     """For each table the mask of its key, and the masks of the lower blocks that the key leaves out."""
 
     def mask(chosen) -> int:
@@ -123,4 +126,4 @@ def _tables(radius: int, blocks: int) -> list[tuple[list, str]]:
 
     choices = list(combinations(range(blocks), blocks - radius))
     passed_over = [[mask([block]) for block in range(chosen[-1]) if block not in chosen] for chosen in choices]
-    return [(list(map(mask, choices)), "array<bigint>"), (passed_over, "array<array<bigint>>")]
+    return F.lit(list(map(mask, choices))).cast("array<bigint>"), F.lit(passed_over).cast("array<array<bigint>>")
