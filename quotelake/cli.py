@@ -62,6 +62,11 @@ def _land(spark: SparkSession, args: Arguments) -> None:
     _consumer(spark, args).drain(_topic(spark, args).stream())
 
 
+def _landed(spark: SparkSession, args: Arguments) -> DataFrame:
+    """read one symbol's objects from the store's lake"""
+    return _consumer(spark, args).lake.objects(symbol=args.symbol)
+
+
 def _adopt(spark: SparkSession, args: Arguments) -> None:
     """start a store from an existing raw table and its cursors"""
     raw = as_raw(spark.read.parquet(args.raw), strict=not args.lenient)
@@ -188,6 +193,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="folder of the input tables")
     command(_publish, topic).add_argument("polls", help="Parquet table of vendor answers")
     command(_land, store, topic)
+    command(_landed, store, output).add_argument("symbol")
     adopt = command(_adopt, store)
     adopt.add_argument("raw", help="Parquet table with the quote fields, as numbers or as text")
     adopt.add_argument("cursors", help="Parquet table of load cursors")

@@ -125,7 +125,7 @@ class Models:
             copy = _Publication(folder)
             steps = {name: partial(model.build, folder, summary) for name, model in gold.MODELS.items()}
             if not whole and (since := self._first_change(copy, summary)):
-                recent = materialize(within_reach(summary, since.replace(day=1), gold.REACH))
+                recent = materialize(within_reach(summary, since.replace(day=1), gold.REACH).drop("last_fetched_quote"))
                 steps |= {name: partial(x.update, folder, recent, since) for name, x in gold.MODELS.items() if x.grain}
             copy.run.set(None)
             side_by_side(self._spark, *steps.values(), partial(copy.note_last_days, summary))

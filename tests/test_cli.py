@@ -47,8 +47,11 @@ def test_a_store_is_operated_from_vendor_answers_to_a_chart(spark, tmp_path, cap
     run(f"adopt {store} {tmp_path}/raw {tmp_path}/cursors")
     run(f"publish {topic} {tmp_path}/polls")
     run(f"land {store} {topic}")
+    run(f"landed {store} AAA")
     run(f"cycle {store} {listed}")
+    run(f"cycle {store} {listed} --bucket {tmp_path}/bucket")
     run(f"backfill {store} {listed} --bucket {tmp_path}/bucket")
+    run(f"repair {store}")
     run(f"status {store}")
     run(f"compact {store} {dates}")
     run(f"check {store}")
@@ -57,7 +60,7 @@ def test_a_store_is_operated_from_vendor_answers_to_a_chart(spark, tmp_path, cap
 
     shown = capsys.readouterr().out.replace(" ", "")
     assert "|AAA|2025-03-17|10.5|12.5|10.5|12.5|NULL|" in shown and "|34.5|" in shown
-    assert "raw=2,cursors=2,silver=2,gold=2" in shown
+    assert "raw=2,cursors=2,silver=2,gold=2" in shown and f"|AAA/{NOON + 60}.json|" in shown
 
     (compacted,) = tmp_path.glob("store/silver_quotes/month=*/*.parquet")
     compacted.with_name("copy.parquet").write_bytes(compacted.read_bytes())
