@@ -29,6 +29,7 @@ from quotelake.operators.ranking import first_row
 from quotelake.session import measured
 
 _WINDOWS_AT_ONCE = 512
+_WORDS_AT_ONCE = 1 << 15
 _FOLDS = 5
 
 # Noise on the inputs and slowly moving embeddings keep the network from learning a small sample by heart.
@@ -193,20 +194,21 @@ def _fit(sample: pa.Table, training: Training, prior: float) -> RecurrentScorer:
     sample = sample.sort_by([("label", "ascending"), ("draw", "ascending")])
     folds = [sample.take(np.arange(fold, len(sample), _FOLDS)) for fold in range(min(_FOLDS, len(sample)))]
     words = [plain_words(fold["text"].combine_chunks()) for fold in folds]
-    spellings = [Spellings.of(part) for part in words]
-    uses = [_texts_using(part, fold["label"].to_numpy()) for part, fold in zip(words, folds)]
-
-    def evidence_without(left_out: int | None) -> Evidence:
-        others = [fold for fold in range(len(folds)) if fold != left_out]
-        return Evidence.gather(Spellings.joined([spellings[f] for f in others]), np.hstack([uses[f] for f in others]))
-
-    held_out = np.vstack([evidence_without(fold).of(part) for fold, part in enumerate(spellings)])
+    labels = [fold["label"].to_numpy() for fold in folds]
+    spellings, held_out, evidence = _cross_fitted(words, labels)
     first_codes = offsets([len(part.distinct) for part in words])
     codes = np.concatenate([part.codes + int(first) for part, first in zip(words, first_codes)])
     windows = _Windows.over(codes, offsets(np.concatenate([np.diff(part.bounds) for part in words])), training)
-    labels = np.concatenate([fold["label"].to_numpy() for fold in folds])
-    embeddings, weights = _descend(windows, labels, Spellings.joined(spellings), held_out, training)
-    return RecurrentScorer(training, evidence_without(None), embeddings, weights, prior)
+    embeddings, weights = _descend(windows, np.concatenate(labels), spellings, held_out, training)
+    return RecurrentScorer(training, evidence, embeddings, weights, prior)
+
+
+def _cross_fitted(words: list[Words], labels: list[np.ndarray]) -> tuple[Spellings, np.ndarray, Evidence]:
+    """The distinct words of each fold in turn, what the other folds say about them, and the evidence of all folds."""
+    folds = [(Spellings.of(own), _texts_using(own, marks)) for own, marks in zip(words, labels)]
+    held_out = [Evidence.gather(folds[:place] + folds[place + 1 :]).of(own) for place, (own, _) in enumerate(folds)]
+    evidence = Evidence.gather(folds)
+    return Spellings.joined([own for own, _ in folds]), np.vstack(held_out), evidence
 
 
 def _descend(
@@ -219,7 +221,9 @@ def _descend(
     rates = np.linspace(training.rate, training.rate / 10, training.phases * training.steps)
     for phase, phase_rates in enumerate(np.split(rates, training.phases)):
         if phase:
-            logits = windows.logits(weights, network_inputs(embeddings, spellings, evidence))
+            parts = np.array_split(np.arange(len(evidence)), len(evidence) // _WORDS_AT_ONCE + 1)
+            inputs = np.vstack([network_inputs(embeddings, spellings.take(rows), evidence[rows]) for rows in parts])
+            logits = windows.logits(weights, inputs)
             worst = np.lexsort((-logits, windows.text))[bounds[:-1]]
         for rate in phase_rates:
             texts = np.concatenate([random.choice(members, training.batch // 2) for members in by_label])

@@ -8,7 +8,8 @@ spellings. Everything is computed once per distinct word.
 
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -57,11 +58,16 @@ class Spellings:
 
     @classmethod
     def joined(cls, parts: Sequence["Spellings"]) -> "Spellings":
-        return cls(*(np.concatenate(field, axis=-1) for field in zip(*((p.words, p.grams, p.lengths) for p in parts))))
+        return cls(*(np.hstack([getattr(part, field.name) for part in parts]) for field in fields(cls)))
+
+    @cached_property
+    def starts(self) -> np.ndarray:
+        """Where each word's n-grams begin."""
+        return offsets(self.lengths)[:-1]
 
     def take(self, rows: np.ndarray) -> "Spellings":
         lengths = self.lengths[rows]
-        return Spellings(self.words[rows], self.grams[:, ranges(offsets(self.lengths)[rows], lengths)], lengths)
+        return Spellings(self.words[rows], self.grams.take(ranges(self.starts[rows], lengths), axis=1), lengths)
 
 
 @dataclass(frozen=True)
@@ -73,12 +79,15 @@ class Evidence:
     by_gram: np.ndarray
 
     @classmethod
-    def gather(cls, spellings: Spellings, uses: np.ndarray) -> "Evidence":
-        """`uses[label, word]` is the number of texts with that label that use the word."""
-        known, places = np.unique(spellings.words, return_inverse=True)
-        gram_uses = np.repeat(uses, spellings.lengths, axis=1)
-        by_gram = [_log_ratios(grams, gram_uses, 1 << _GRAM_BITS) for grams in spellings.grams]
-        return cls(known, _log_ratios(places, uses, len(known)), np.array(by_gram))
+    def gather(cls, folds: Sequence[tuple[Spellings, np.ndarray]]) -> "Evidence":
+        """Each fold has its words, and in `uses[label, word]` the number of texts with that label that use one."""
+        by_gram = np.zeros((len(_ORDERS), 2, 1 << _GRAM_BITS))
+        for spellings, uses in folds:
+            for counts, grams in zip(by_gram, spellings.grams):
+                counts += _tally(grams, np.repeat(uses, spellings.lengths, axis=1), 1 << _GRAM_BITS)
+        known, places = np.unique(np.concatenate([spellings.words for spellings, _ in folds]), return_inverse=True)
+        by_word = _tally(places, np.hstack([uses for _, uses in folds]), len(known))
+        return cls(known, _log_ratios(by_word), np.array([_log_ratios(counts) for counts in by_gram]))
 
     def of(self, spellings: Spellings) -> np.ndarray:
         """For each word its own evidence, 0 if unknown, then that of its worst n-gram of each order, then a 1."""
@@ -87,15 +96,18 @@ class Evidence:
         if len(self.known):
             places = np.searchsorted(self.known[:-1], spellings.words)
             columns[:, 0] = np.where(self.known[places] == spellings.words, self.by_word[places], 0)
-        starts = offsets(spellings.lengths)[:-1]
         for column, (ratios, grams) in enumerate(zip(self.by_gram, spellings.grams), 1):
-            columns[:, column] = np.maximum.reduceat(ratios[grams], starts)
+            columns[:, column] = np.maximum.reduceat(ratios[grams], spellings.starts)
         return columns
 
 
-def _log_ratios(features: np.ndarray, uses: np.ndarray, size: int) -> np.ndarray:
-    shares = (uses.sum(axis=1) + 1) / (uses.sum() + 2)
-    clean, toxic = (np.bincount(features, counts, size) / share + _SMOOTHING for counts, share in zip(uses, shares))
+def _tally(features: np.ndarray, uses: np.ndarray, size: int) -> np.ndarray:
+    return np.array([np.bincount(features, with_label, size) for with_label in uses])
+
+
+def _log_ratios(counts: np.ndarray) -> np.ndarray:
+    shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
+    clean, toxic = counts / shares + _SMOOTHING
     return np.log(toxic / clean).astype(np.float32)
 
 
@@ -106,7 +118,7 @@ def initial_embeddings() -> Weights:
 def network_inputs(embeddings: Weights, spellings: Spellings, evidence: np.ndarray) -> np.ndarray:
     """One row per word: its embedding, the mean embedding of its shortest n-grams, and its `evidence`."""
     words, grams = _embedding_rows(spellings)
-    summed = np.add.reduceat(embeddings["gram"].take(grams, axis=1), offsets(spellings.lengths)[:-1], axis=1)
+    summed = np.add.reduceat(embeddings["gram"].take(grams, axis=1), spellings.starts, axis=1)
     return np.hstack([embeddings["word"].T[words], (summed / spellings.lengths).T, evidence], dtype=np.float32)
 
 
