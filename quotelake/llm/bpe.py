@@ -82,6 +82,13 @@ class BytePairCodec:
         bounds = offsets(counts)[words.bounds[offsets(list(map(len, split)))]]
         return pa.ListArray.from_arrays(bounds, ids[ranges(starts[words.codes], counts)])
 
+    def encode_verified(self, texts: pa.Array) -> pa.Array:
+        """Like `encode`, but decode the ids again and raise an error unless they spell the texts."""
+        ids = self.encode(texts)
+        if not self.decode(ids).equals(texts.cast(pa.string())):
+            raise ValueError("the tokenizer does not give a text back as it was")
+        return ids
+
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens of each of some texts without nulls."""
         return pc.list_value_length(self.encode(texts))
@@ -163,14 +170,17 @@ class BytePairCodec:
         return [part for part in slots if part is not None]
 
 
-def with_token_ids(docs: DataFrame, codec: BytePairCodec, text: str = "text", name: str = "token_ids") -> DataFrame:
-    """Add the ids of each whole text, replacing any column called `name`.
+def with_token_ids(
+    docs: DataFrame, codec: BytePairCodec, text: str = "text", name: str = "token_ids", verify: bool = False
+) -> DataFrame:
+    """Add the ids of each whole text, replacing any column called `name`. To `verify` them is to decode them again.
 
-    A null or empty text has no ids, and broken UTF-8 is read as U+FFFD. The string of a special token
-    becomes that token, and none is added. Every row is kept, repeated ones too.
+    A null or empty text has no ids, and broken UTF-8 is read as U+FFFD. The string of a special
+    token becomes that token, and none is added. Every row is kept, repeated ones too.
     """
+    work = codec.encode_verified if verify else codec.encode
     # Unless it is marked so, Spark encodes a text again for each Python function that reads its ids.
-    encode = text_function(docs.sparkSession, codec.encode, "array<int>").asNondeterministic()
+    encode = text_function(docs.sparkSession, work, "array<int>").asNondeterministic()
     return docs.withColumn(name, encode(F.make_valid_utf8(text)))
 
 
