@@ -40,8 +40,8 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its `token_ids` and `n_tokens`. A null text has none."""
-    encoded = with_token_ids(docs, BytePairCodec.from_file(tokenizer_file()))
+    """Replace each text by `token_ids` that have decoded to it again, and their `n_tokens`. A null text has none."""
+    encoded = with_token_ids(docs, BytePairCodec.from_file(tokenizer_file()), verify=True)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint")).drop("text")
 
 
