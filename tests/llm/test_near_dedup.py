@@ -13,7 +13,7 @@ from quotelake.llm.minhash import CirculantMinHash, shingle_sets
 from quotelake.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicates
 from quotelake.llm.queries import near_copies
 from quotelake.llm.queries_sql import NEAR_COPY_COMPONENTS
-from tests.builders import rows_of
+from tests.builders import as_if_large, rows_of
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, fold_ascii, prose, run_corpus_sql, words_of
 
@@ -59,26 +59,38 @@ def test_signatures_estimate_similarity_and_pairs_at_the_threshold_share_a_band(
     assert (minhash.band_keys(lefts) == minhash.band_keys(rights)).any(axis=1).all()
 
 
-def test_odd_rows_and_the_exact_threshold(spark):
+def odd_texts() -> list[str]:
+    """Awkward texts, and last a text with a part of it at exactly the threshold and a part just below."""
     words = prose(4, 104).split()
     texts = [*ODD_TEXTS, *ODD_TEXTS[:3], f"new {LONG_TEXT}", LONG_TEXT[: len(LONG_TEXT) // 2], "a b c d", "A\tb  c\nd"]
-    texts += ["a b c d e", "a " * 9, "a " * 5, "a " * 4, " ".join(words), " ".join(words[:79]), " ".join(words[26:])]
-    expected = compared_by_python(texts)
-    assert [row[3] for row in expected[-3:]] == [True, False, True]
-    assert rows_of(near_duplicates(documents(spark, enumerate(texts))), *VERDICT) == expected
+    return [*texts, "a b c d e", "a " * 9, "a " * 5, "a " * 4, *map(" ".join, (words, words[:79], words[26:]))]
 
 
-def test_crowded_buckets_cut_into_many_blocks_lose_no_link(large_scale):
-    texts = tangle(1)
-    found = near_duplicates(documents(large_scale, enumerate(texts)), Similarity(block_shingles=3_000))
-    assert rows_of(found, *VERDICT) == compared_by_python(texts)
+ONE_BAND = CirculantMinHash(bands=1, rows=1)
+CASES = {
+    "odd rows": (odd_texts(), Similarity()),
+    "crowded buckets in many blocks, without broadcasts": (tangle(1), Similarity(block_shingles=3_000)),
+    "one bucket, whose members need not resemble its pivot": (tangle(2), Similarity(5, 0.75, ONE_BAND, 5_000)),
+}
 
 
-def test_members_of_a_bucket_are_linked_even_if_neither_resembles_its_pivot(spark):
-    texts, minhash = tangle(2), CirculantMinHash(bands=1, rows=1)
-    keys = minhash.band_keys(shingle_sets(pa.array(texts)))[:, 0]
-    found = near_duplicates(documents(spark, enumerate(texts)), Similarity(minhash=minhash, block_shingles=5_000))
-    assert rows_of(found, *VERDICT) == compared_by_python(texts, lambda one, other: keys[one] == keys[other])
+@pytest.fixture(scope="module")
+def verdicts(head_start):
+    def run(spark, case: str) -> list[tuple]:
+        texts, similarity = CASES[case]
+        session = as_if_large(spark) if "without broadcasts" in case else spark
+        return rows_of(near_duplicates(documents(session, enumerate(texts)), similarity), *VERDICT)
+
+    return head_start(test_the_groups_are_those_of_comparing_all_pairs, "case", run)
+
+
+@pytest.mark.parametrize("case", CASES)
+def test_the_groups_are_those_of_comparing_all_pairs(case, verdicts):
+    texts, similarity = CASES[case]
+    # A single band misses many pairs, but must lose none that share its bucket.
+    keys = ONE_BAND.band_keys(shingle_sets(pa.array(texts))) if similarity.minhash == ONE_BAND else [0] * len(texts)
+    assert verdicts[case].result() == compared_by_python(texts, lambda one, other: keys[one] == keys[other])
+    assert case != "odd rows" or [row[3] for row in verdicts[case].result()[-3:]] == [True, False, True]
 
 
 def test_a_crowd_that_only_shares_a_passage_is_settled_without_comparing_its_members(spark):
