@@ -329,7 +329,7 @@ class PackedBatches:
     def read(self, numbers: Collection[int] | None = None) -> DataFrame:
         """The rows of all batches or of some. For a batch that has been folded, that is its whole pack."""
         last_pack = self._packs.next_number() - 1
-        packs = [pack for pack in self._packs.numbers(after=min(numbers or [0]) - 1) if pack <= last_pack]
+        packs = [pack for pack in self._packs.numbers(min(numbers) - 1 if numbers else None) if pack <= last_pack]
         if numbers is not None:
             packs = sorted({packs[bisect_left(packs, number)] for number in numbers if packs and number <= last_pack})
         loose = self._after(last_pack).read(numbers)

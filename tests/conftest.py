@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # The tests run thousands of tiny jobs, which end before the JVM's slower compiler pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Hadoop starts a process for each local file that it makes. Without checksum files there are half as many.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -159,7 +159,7 @@ def test_a_rebuild_that_was_cut_short_is_completed_by_the_next_cycle(spark, root
 
 
 def test_a_cycle_cannot_start_while_another_runs(spark, root):
-    def cycle(*_):
+    def cycle(*_, **__):
         Warehouse(root).run_cycle(objects(spark, {}), watchlist(spark))
 
     with mock.patch.object(Loader, "load", side_effect=cycle) as load, pytest.raises(AlreadyRunning):
