@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quotelake.sources.files import ship_package
 
 # NumPy work takes some tens of bytes per byte of text, so a batch is taken in slices of about this size.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 _BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
 
@@ -56,7 +56,10 @@ def text_function(spark: SparkSession, work: Callable[[pa.Array], pa.Array], res
     shared = share(spark, work)
 
     def apply_to_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value(part) for part in slices(texts)])
+        results = pa.concat_arrays([shared.value(part) for part in slices(texts)])
+        # Workers outlive their tasks, and Arrow would hold on to the most that it has ever needed.
+        pa.default_memory_pool().release_unused()
+        return results
 
     return F.arrow_udf(apply_to_texts, result)
 

@@ -1,10 +1,12 @@
 """Scoring texts for toxicity with a small recurrent network over overlapping windows of words.
 
-A text is as toxic as its worst window, so abuse at the end of a long page counts in full. The
-network is fitted in NumPy on a bounded sample of the labelled texts. Scoring is a column function:
-it covers every window of every text and shuffles nothing.
+A text is as toxic as its worst window, so abuse at the end of a long page counts in full. One
+task fits the network in NumPy, on a bounded sample of the labelled texts. Scoring is a column
+function: it covers every window of every text and shuffles nothing.
 """
 
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.llm.batches import Words, offsets, ranges, slices, text_function
+from quotelake.llm.batches import Words, offsets, prepare_tasks, ranges, slices, text_function
 from quotelake.llm.minhash import shingle_sets
 from quotelake.llm.recurrent import Adam, Pass, Weights, initial_weights, sigmoid
 from quotelake.llm.word_inputs import (
@@ -141,10 +143,20 @@ def fit_toxicity(
     marks = labels.select(F.col(key).alias("id"), F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
     marks = marks.groupBy("id").agg(F.max("label").alias("label")).join(texts.select("id"), "id", "left_semi")
     marks, found = measured(marks, share=F.avg("label"))
-    sample = _without_near_copies(_sample(texts, marks, training))
-    if len(sample["label"].unique()) < 2:
-        return ConstantScorer(found["share"] or 0.0)
-    return _fit(sample, training, prior=float(np.log(found["share"] / (1 - found["share"]))))
+    if (share := found["share"] or 0.0) in (0, 1):
+        return ConstantScorer(share)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := list(batches):
+            sample = _without_near_copies(pa.Table.from_batches(received).sort_by("draw"))
+            pa.default_memory_pool().release_unused()
+            if len(sample["label"].unique()) == 2:
+                scorer = _fit(sample, training, prior=float(np.log(share / (1 - share))))
+                yield pa.record_batch({"scorer": [pickle.dumps(scorer)]})
+
+    prepare_tasks(docs.sparkSession)
+    learned = _sample(texts, marks, training).repartition(1).mapInArrow(learn, "scorer binary").collect()
+    return pickle.loads(learned[0].scorer) if learned else ConstantScorer(share)
 
 
 def with_toxicity(docs: DataFrame, scorer: Scorer, text: str = "text", name: str = "score") -> DataFrame:
@@ -161,14 +173,14 @@ def drop_toxic(docs: DataFrame, scorer: Scorer, threshold: float, text: str = "t
     return scored.where(F.col("score") < threshold).select("doc.*")
 
 
-def _sample(texts: DataFrame, marks: DataFrame, training: Training) -> pa.Table:
+def _sample(texts: DataFrame, marks: DataFrame, training: Training) -> DataFrame:
     drawn = marks.withColumn("draw", F.xxhash64("id", F.lit(training.seed)))
     clean, toxic = (drawn.where(F.col("label") == x).orderBy("draw").limit(training.sample_texts) for x in (0, 1))
     chosen = texts.join(F.broadcast(clean.union(toxic)), "id").withColumn("bytes", F.octet_length("text"))
     chosen = first_row(chosen.where(F.col("bytes") <= training.sample_bytes // 16), ["id"], ["text"])
     so_far = F.sum("bytes").over(Window.partitionBy("label").orderBy("draw"))
     sample = chosen.withColumn("so_far", so_far).where(F.col("so_far") <= training.sample_bytes)
-    return sample.select("draw", "label", "text").toArrow().sort_by("draw")
+    return sample.select("draw", "label", "text")
 
 
 def _without_near_copies(sample: pa.Table) -> pa.Table:
