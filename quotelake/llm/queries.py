@@ -18,7 +18,7 @@ from quotelake.llm.simhash import fingerprints, with_neighbour_count
 from quotelake.llm.token_counts import PieceCounter, with_token_count
 from quotelake.llm.toxicity import Scorer, fit_toxicity, with_toxicity
 from quotelake.llm.warc import page_index, read_archives, write_archives
-from quotelake.session import materialize
+from quotelake.session import materialize, spread
 from quotelake.sources.files import fresh_location
 
 TRAINING_MIX = Recipe(weights=(5, 2, 1), scale=1.0, most_repeats=3)
@@ -75,7 +75,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode it again, and give digests of both to compare with another tokenizer's."""
     codec = BytePairCodec.from_file(tokenizer_file())
-    encoded = with_token_ids(read_corpus(spark, data_dir, "documents"), codec)
+    encoded = with_token_ids(spread(read_corpus(spark, data_dir, "documents")), codec)
     return with_decoded_text(encoded, codec, name="decoded").select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
@@ -92,7 +92,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's strong findings, counted and digested, and the spans of all its findings."""
-    scanned = scan_secrets(read_corpus(spark, data_dir, "documents"))
+    scanned = scan_secrets(spread(read_corpus(spark, data_dir, "documents")))
 
     def count(kind: str) -> Column:
         return F.size(F.filter("findings", lambda found: found["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
@@ -111,7 +111,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's length in greedy longest-match pieces of the byte-level vocabulary."""
     counter = PieceCounter.from_byte_level_file(tokenizer_file())
-    return with_token_count(read_corpus(spark, data_dir, "documents"), counter).select("doc_id", "n_tokens")
+    return with_token_count(spread(read_corpus(spark, data_dir, "documents")), counter).select("doc_id", "n_tokens")
 
 
 def _id_digests(lists: pa.Array) -> pa.Array:
