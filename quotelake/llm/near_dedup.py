@@ -169,19 +169,31 @@ def _without_hopeless(unsettled: DataFrame, grouped: DataFrame, similarity: Simi
     """Drop the members of crowded buckets that provably have no link there to another group.
 
     Sets of sizes a and b are linked only if they have t / (1 + t) * (a + b) shingles in common. A
-    set can count only on those that occur in other groups, which limits the size of its partners.
+    set cannot count on those that occur in no other group, which limits the size of its partners.
+    Such a shingle is charged to its first and last holder only, which needs no join and errs on the safe side.
     """
     is_crowded = F.col("crowd") > _CROWD
     shingles = text_function(grouped.sparkSession, _Comparer(similarity).shingles, "array<bigint>")
     chosen = grouped.join(unsettled.where(is_crowded).select("set").distinct(), "set")
     uses = materialize(chosen.select("set", "group", shingles("text").alias("shingles")))
-    uses = uses.select("set", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    widespread = uses.groupBy("shingle").agg(_only("group").alias("only")).where(F.col("only").isNull())
-    counted = lookup(uses, widespread.drop("only"), ["shingle"], spread_by="set").groupBy("set", "size").count()
+    holders = F.array_distinct(F.array(F.min("set"), F.max("set"))).alias("holders")
+    private = (
+        uses.select("set", "group", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(_only("group").alias("only"), holders)
+        .where(F.col("only").isNotNull())
+        .groupBy("holders")
+        .count()
+        .select(F.explode("holders").alias("set"), "count")
+        .groupBy("set")
+        .agg(F.sum("count").alias("private"))
+    )
 
     least, whole = similarity.ratio
-    limits = counted.selectExpr("set", "size", f"count * {least + whole} DIV {least} - size AS reach")
-    rated = materialize(unsettled.where(is_crowded).join(limits.where(f"{whole} * reach >= {least}L * size"), "set"))
+    reach = F.expr(f"(size - coalesce(private, 0)) * {least + whole} DIV {least} - size")
+    sized = unsettled.where(is_crowded).withColumn("size", F.col("weight") - _DOCUMENT_WEIGHT)
+    rated = sized.join(private, "set", "left").withColumn("reach", reach)
+    rated = materialize(rated.where(f"{whole} * reach >= {least} * size"))
     extremes = rated.groupBy("bucket").agg(F.min("size").alias("smallest"), F.max("reach").alias("furthest"))
     hopeful = lookup(rated, extremes, ["bucket"], spread_by="set").where("reach >= smallest AND size <= furthest")
     return unsettled.where(~is_crowded).unionByName(hopeful.select(*unsettled.columns))
