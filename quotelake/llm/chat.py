@@ -32,18 +32,19 @@ SYSTEM, ASSISTANT = "system", "assistant"
 # From an array of texts to the number of tokens of each.
 TokenCounter = Callable[[pa.Array], pa.Array]
 
-_WINDOWS = pa.schema(
+WINDOWS = pa.schema(
     {
         "conv_id": pa.int64(),
         "first_turn": pa.int64(),
         "repeated_turns": pa.int32(),
+        "is_last": pa.bool_(),
         "n_tokens": pa.int64(),
         "over_budget": pa.bool_(),
         "text": pa.string(),
         "loss_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
     }
 )
-_WINDOWS_PER_BATCH = 256
+_ROWS_PER_BATCH = 256
 
 
 @dataclass(frozen=True)
@@ -67,9 +68,10 @@ def chat_windows(turns: DataFrame, count_tokens: TokenCounter, budget: Budget =
     """One row per window of the conversations in `turns` (`conv_id`, `turn`, `role`, `text`).
 
     A window's `text` starts with `repeated_turns` turns of context. Its own follow, from the
-    conversation's turn number `first_turn` on, counted from 0. `loss_spans` are the code points of
-    its own assistant texts. `n_tokens` sums `count_tokens` over its rendered turns. No text is ever
-    cut: a turn that does not fit beside the system turn gets a window that is `over_budget`.
+    conversation's turn number `first_turn` on, counted from 0; the window that `is_last` ends it.
+    `loss_spans` are the code points of its own assistant texts. `n_tokens` sums `count_tokens` over
+    its rendered turns. No text is ever cut: a turn that does not fit beside the system turn gets a
+    window that is `over_budget`.
 
     Turns go by `turn`, nulls last, and ties by role and text. Repeated rows are turns like any
     other. A null role or text is empty, and the rows without a `conv_id` are one conversation. The
@@ -79,7 +81,13 @@ def chat_windows(turns: DataFrame, count_tokens: TokenCounter, budget: Budget =
     sections = _in_sections(turns.select(F.col("conv_id").cast("bigint"), "turn", *strings), budget)
     ordered = sections.repartition("conv_id", "section").sortWithinPartitions("conv_id", "section", *_turn_order())
     pack = partial(_pack_sections, share(turns.sparkSession, count_tokens), budget)
-    return ordered.drop("turn").mapInArrow(pack, from_arrow_schema(_WINDOWS))
+    return ordered.drop("turn").mapInArrow(pack, from_arrow_schema(WINDOWS))
+
+
+def in_batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Hand rows of up to a window's size back to Spark, a few at a time."""
+    while batch := list(islice(rows, _ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(batch, schema)
 
 
 def _turn_order() -> list:
@@ -87,13 +95,13 @@ def _turn_order() -> list:
 
 
 def _in_sections(turns: DataFrame, budget: Budget) -> DataFrame:
-    """Add each turn's `section`, and copy turns to the later sections that need them as `context`."""
+    """Add each turn's `section` and whether that is `final`, and copy turns to later sections as their `context`."""
     size = budget.section_turns
     # Wrapped in an array, a null id joins like any other.
     keyed = turns.withColumn("conversation", F.array("conv_id"))
     lengths = keyed.groupBy("conversation").agg(F.count("*").alias("length"))
     long, found = measured(lengths.where(F.col("length") > size), count=F.count("*"))
-    whole = {"section": F.lit(0).cast("bigint"), "context": F.lit(False)}
+    whole = {"section": F.lit(0).cast("bigint"), "context": F.lit(False), "final": F.lit(True)}
     if not found["count"]:
         return turns.withColumns(whole)
 
@@ -106,7 +114,8 @@ def _in_sections(turns: DataFrame, budget: Budget) -> DataFrame:
     reach = F.least(F.floor((place + budget.history_turns) / size), last)
     reach = F.when((place == 0) & (F.col("role") == SYSTEM), last).otherwise(reach)
     copied = placed.withColumn("section", F.explode(F.sequence(own, reach)))
-    split = materialize(copied.select(*turns.columns, "section", (F.col("section") > own).alias("context")))
+    copied = copied.withColumns({"context": F.col("section") > own, "final": F.col("section") == last})
+    split = materialize(copied.select(*turns.columns, *whole))
     return marked.where("length IS NULL").select(*turns.columns).withColumns(whole).unionByName(split)
 
 
@@ -121,9 +130,7 @@ def _rendered(batch: pa.RecordBatch, count_tokens: TokenCounter) -> list[dict]:
 def _pack_sections(count: Broadcast, budget: Budget, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (turn for batch in batches for turn in _rendered(batch, count.value))
     sections = groupby(rows, itemgetter("conv_id", "section"))
-    windows = (window for _, turns in sections for window in _windows(list(turns), budget))
-    while batch := list(islice(windows, _WINDOWS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(batch, _WINDOWS)
+    return in_batches((window for _, turns in sections for window in _windows(list(turns), budget)), WINDOWS)
 
 
 def _windows(turns: list[dict], budget: Budget) -> Iterator[dict]:
@@ -155,6 +162,7 @@ def _windows(turns: list[dict], budget: Budget) -> Iterator[dict]:
             "conv_id": turns[0]["conv_id"],
             "first_turn": first_turn + start - context,
             "repeated_turns": len(shown) - (end - start),
+            "is_last": turns[0]["final"] and end == len(turns),
             "n_tokens": n_tokens,
             "over_budget": n_tokens > budget.tokens,
             "text": "".join(parts),

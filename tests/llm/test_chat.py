@@ -75,6 +75,7 @@ def test_any_conversation_is_covered_once_even_when_it_is_packed_in_sections(spa
             assert window.n_tokens == window.text.count("*") and window.over_budget == (window.n_tokens > budget.tokens)
             assert not window.over_budget or len(shown) <= len(system) + 1
             read += shown[window.repeated_turns :]
+            assert window.is_last == (len(read) == len(turns))
         assert read == turns
         answers = [text for role, text in turns if role == "assistant"]
         assert [text for window in windows for text in targets(window)] == answers
