@@ -3,6 +3,10 @@
 Sizes are summed per source, the budget is shared out by weight, and a source's target over its
 size is its rate. A document is taken floor(rate) times, and once more if a hash of it falls below
 the rate's fraction. Documents are never grouped, so one source may hold any share of them.
+
+By chance, a small source or one with a few huge documents can end far from its target. So the draw
+is tried under several seeds, and each source keeps the one that comes nearest, much as in
+rejective sampling (Fuller, 2009).
 """
 
 from collections.abc import Mapping, Sequence
@@ -28,18 +32,22 @@ class Recipe:
     `weights` maps source to weight, and sources that it leaves out are dropped. A sequence is
     instead dealt out to the sources again and again, by code point and with the null source last.
     The mix is `scale` times the size of the corpus. No document is taken more than `most_repeats`
-    times; what a source cannot supply is shared among the others by weight.
+    times; what a source cannot supply is shared among the others by weight. Each source takes the
+    best of `attempts` draws. With just one, a document's draw depends on no other document.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
     scale: float = 1.0
     most_repeats: int = 3
     seed: int = 0
+    attempts: int = 32
 
     def __post_init__(self):
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
         if not weights or min(weights) < 0 or self.scale < 0 or self.most_repeats < 1:
             raise ValueError("a recipe needs weights and a scale that are not negative, and at least one repeat")
+        if self.attempts < 1:
+            raise ValueError("a recipe needs at least one attempt at the draw")
 
 
 def plan_mix(
@@ -52,17 +60,17 @@ def plan_mix(
     key, or the text where the key is null, so reruns agree and repeated rows fare alike.
     """
     identity = F.coalesce(F.col(key).cast("string"), F.col(text))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), identity), 64 - _DRAW_BITS) / float(1 << _DRAW_BITS)
     sized = docs.select(
         F.struct("*").alias("doc"),
         _source_key(F.col(source)).alias("source_key"),
         F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("bigint").alias("size"),
-        draw.alias("draw"),
+        F.xxhash64(F.lit(recipe.seed), identity).alias("ticket"),
     )
-    sources = materialize(sized.groupBy("source_key").agg(F.sum("size").alias("source_size")))
-    planned = lookup(sized, _targets(sources, recipe), ["source_key"], spread_by="draw")
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    copies = F.floor(rate) + (F.col("draw") < rate - F.floor(rate)).cast("int")
+    sizes = materialize(sized.drop("doc"))
+    sources = materialize(sizes.groupBy("source_key").agg(F.sum("size").alias("source_size")))
+    rated = _targets(sources, recipe).withColumn("rate", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
+    planned = lookup(sized, _with_best_attempt(rated, sizes, recipe.attempts), ["source_key"], spread_by="ticket")
+    copies = F.floor("rate") + _wins_a_copy(F.col("attempt")).cast("int")
     return planned.select("doc", "size", "source_size", "target", copies.cast("int").alias("copies"))
 
 
@@ -72,6 +80,21 @@ def mix(docs: DataFrame, recipe: Recipe, key: str = "doc_id", text: str = "text"
     return planned.select("doc", F.explode(F.array_repeat(F.lit(0), "copies"))).select("doc.*")
 
 
+def _wins_a_copy(attempt: Column) -> Column:
+    """A Bernoulli draw from the document's `ticket`, whose probability is the fraction of its source's `rate`."""
+    draw = F.shiftrightunsigned(F.xxhash64("ticket", attempt.cast("int")), 64 - _DRAW_BITS) / float(1 << _DRAW_BITS)
+    return draw < F.col("rate") % 1
+
+
+def _with_best_attempt(sources: DataFrame, sizes: DataFrame, attempts: int) -> DataFrame:
+    """Add the first `attempt` of those that bring a source nearest to its target. All are summed before the shuffle."""
+    won = (F.sum(F.col("size") * _wins_a_copy(F.lit(attempt)).cast("int")) for attempt in range(1, attempts + 1))
+    rated = lookup(sizes, sources, ["source_key"], spread_by="ticket")
+    tried = rated.groupBy(*sources.columns).agg(F.array(*won).alias("won"))
+    misses = F.transform("won", lambda words: F.abs(words - F.col("rate") % 1 * F.col("source_size")))
+    return tried.select(*sources.columns, F.array_position(misses, F.array_min(misses)).alias("attempt"))
+
+
 def _source_key(source: Column) -> Column:
     """Never null, so that it joins, and ordered as the sources are with null last."""
     return F.coalesce(F.concat(F.lit("+"), source.cast("string")), F.lit("~"))

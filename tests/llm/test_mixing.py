@@ -49,6 +49,25 @@ def test_documents_are_taken_by_the_floor_of_the_rate_and_one_fair_draw(large_sc
     assert rows_of(mix(docs, Recipe(recipe.weights, seed=1)), "source", "doc_id") != taken
 
 
+def test_small_sources_of_uneven_documents_come_near_their_targets_and_no_size_is_favoured(spark):
+    docs = documents(spark, [(key, "word " * (key % 40 + 1) ** 2, f"site {key // 40:02}") for key in range(1_200)])
+
+    def planned(**options) -> list:
+        return plan_mix(docs, Recipe([1], scale=0.4, **options)).select("doc.source", "size", "copies").collect()
+
+    def worst_miss(rows: list) -> float:
+        taken, target = Counter(), 0.4 * sum(row.size for row in rows) / 30
+        for row in rows:
+            taken[row.source] += row.size * row.copies
+        return max(abs(words / target - 1) for words in taken.values())
+
+    rows = planned()
+    assert worst_miss(rows) < 0.06 and worst_miss(planned(attempts=1)) > 0.3
+    for is_long in (False, True):
+        copies = [row.copies for row in rows if (row.size > 400) == is_long]
+        assert sum(copies) / len(copies) == pytest.approx(0.4, abs=0.06)
+
+
 def test_odd_and_repeated_rows_each_get_a_plan(spark):
     rows = [(key, text, None) for key, text in [*enumerate(ODD_TEXTS), (None, "no id"), (50, "twice"), (50, "twice")]]
     planned = plan_mix(documents(spark, [*rows, (60, " ", "wordless")]), Recipe([1]))
@@ -58,9 +77,9 @@ def test_odd_and_repeated_rows_each_get_a_plan(spark):
 
 
 def test_a_recipe_without_sense_is_refused():
-    for settings in ({"weights": []}, {"weights": [-1]}, {"weights": [1], "most_repeats": 0}):
+    for settings in ({"weights": []}, {"weights": [-1]}, {"most_repeats": 0}, {"attempts": 0}):
         with pytest.raises(ValueError):
-            Recipe(**settings)
+            Recipe(**{"weights": [1], **settings})
 
 
 def test_the_job_shares_out_all_words_and_takes_no_document_more_than_three_times(spark, corpus_dir, sample_texts):
