@@ -13,7 +13,7 @@ from quotelake.llm.exact_dedup import exact_duplicates
 from quotelake.llm.inputs import read_corpus, tokenizer_file
 from quotelake.llm.mixing import Recipe, plan_mix
 from quotelake.llm.near_dedup import near_duplicates
-from quotelake.llm.secret_scan import scan_secrets
+from quotelake.llm.secret_scan import RULES, scan_secrets
 from quotelake.llm.simhash import fingerprints, with_neighbour_count
 from quotelake.llm.token_counts import PieceCounter, with_token_count
 from quotelake.llm.toxicity import Scorer, fit_toxicity, with_toxicity
@@ -91,14 +91,24 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's strong findings, counted and digested, and the spans of all its findings."""
+    """Each document's strong findings, counted and digested, and the spans of all its findings.
+
+    A strong finding spans its whole match, so an assignment begins at its name.
+    """
     scanned = scan_secrets(read_corpus(spark, data_dir, "documents"))
+    kinds = F.lit([rule.kind for rule in RULES])
 
     def count(kind: str) -> Column:
         return F.size(F.filter("findings", lambda found: found["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
+    def span(found: Column) -> Column:
+        start = F.when(found["weak"], found["start"]).otherwise(found["match_start"]).alias("start")
+        place = F.array_position(kinds, found["kind"]).alias("place")
+        return F.struct(start, place, found["kind"].alias("kind"), found["end"].alias("end"))
+
     def listed(findings: Column) -> Column:
-        return F.array_join(F.transform(findings, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+        spans = F.array_sort(F.transform(findings, span))
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
 
     return scanned.select(
         "doc_id",

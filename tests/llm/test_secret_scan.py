@@ -83,7 +83,7 @@ def test_the_job_counts_and_digests_the_strong_findings(spark, corpus_dir, sampl
 
     def report(text: str) -> tuple:
         spans = [
-            (kind, *match.span(1))
+            (kind, *match.span())
             for kind, (pattern, shortest) in kinds.items()
             for match in re.finditer(pattern, text)
             if len(match[1]) >= shortest
@@ -93,3 +93,15 @@ def test_the_job_counts_and_digests_the_strong_findings(spark, corpus_dir, sampl
 
     expected = sorted((key, *report(text)) for key, text in sample_texts.items())
     assert any(row[1] for row in expected) and rows_of(secret_report(spark, corpus_dir).drop("spans")) == expected
+
+
+def test_the_report_spans_an_assignment_from_its_name_and_orders_by_that_start(spark, tmp_path):
+    expected = {
+        "😀 Token = '0123456789abcdef'": "assign:2:27,hex:11:27",
+        f"secret:{ACCESS}": "assign:0:29,access:7:29",
+        f"{ACCESS}TOKEN=made-up-and-long": "access:0:27,assign:22:44",
+    }
+    documents(spark, enumerate(expected)).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(secret_report(spark, str(tmp_path)), "doc_id", "spans", "base_sha256") == [
+        (key, spans, hashlib.sha256(spans.encode()).hexdigest()) for key, spans in enumerate(expected.values())
+    ]
