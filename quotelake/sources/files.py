@@ -44,6 +44,11 @@ class Location:
         """The absolute path with its scheme, as listings spell it."""
         return self._file_system.makeQualified(self._path).toString()
 
+    def mounted_path(self) -> str | None:
+        """The path by which the operating system knows it; none if it lies in a remote store."""
+        uri = self._file_system.makeQualified(self._path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 

@@ -32,6 +32,7 @@ from quotelake.operators.joins import sifted
 from quotelake.operators.merging import upserted
 from quotelake.session import default_settings, task_count, task_sizing
 from quotelake.sources.files import Bookmark, Location
+from quotelake.sources.split_lines import write_split_lines
 from quotelake.sources.views import live_relation
 
 # The stretch of dates that one partition holds. Days suit a large feed; months keep a small one's files few.
@@ -43,6 +44,9 @@ SIFT_ABOVE_BYTES = 256 << 20
 # Looking for more batches than this one by one would take longer than listing them all.
 _MOST_PROBES = 1_000
 
+# How Spark spells a null in the name of a partition's folder.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 _FORMAT_OPTIONS = {
     # The default format would cut timestamps to milliseconds.
     "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
@@ -80,6 +84,16 @@ def _save(rows: DataFrame, target: Location, file_format: str = "parquet", **opt
         rows.write.save(target.path, file_format, **_FORMAT_OPTIONS[file_format], **options)
 
 
+def _save_split(rows: DataFrame, target: Location, file_format: str, split_by: Sequence[str]) -> None:
+    """Write a new folder, partitioned by the columns `split_by`, whose values must be fit for folder names."""
+    if split_by and file_format == "json" and (path := target.mounted_path()):
+        levels = (f"concat('{name}=', coalesce(string({name}), '{_NULL_PARTITION}'))" for name in split_by)
+        line = F.to_json(F.struct(*rows.drop(*split_by).columns), _FORMAT_OPTIONS["json"])
+        write_split_lines(rows, F.concat_ws("/", *map(F.expr, levels)), line, path, ".json")
+    else:
+        _save(rows, target, file_format, partitionBy=list(split_by))
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet table that is written whole."""
@@ -280,7 +294,7 @@ class Batches:
             return
         # Readers skip folders that start with an underscore.
         incoming = self.location / f"_incoming-{uuid.uuid4().hex}"
-        _save(_declared(rows, self.schema), incoming, self.file_format, partitionBy=list(self.split_by))
+        _save_split(_declared(rows, self.schema), incoming, self.file_format, self.split_by)
         self._highest.set(max(number, self._highest.get() or 0))
         incoming.move_to(self.folder(number))
 

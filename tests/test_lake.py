@@ -2,11 +2,16 @@
 
 import json
 from pathlib import Path
+from unittest import mock
+
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from quotelake.plans import lake as lake_jobs
 from quotelake.plans import lake_sql
 from quotelake.sources.inputs import read_table
 from quotelake.sources.lake import Archive, Lake
+from quotelake.sources.split_lines import write_split_lines
 from quotelake.streaming.consumer import LakeConsumer
 from tests.builders import NOON, document, messages, objects, rows_of
 from tests.comparison import assert_same_rows, run_sql
@@ -81,6 +86,34 @@ def test_documents_are_split_by_symbol_and_one_symbol_is_read_from_its_folder_al
     assert rows_of(lake.objects(symbol="S1"), "body") == [("planted",), (document("S1"),)]
 
 
+def test_a_landing_makes_one_file_per_symbol_and_no_other(spark, root):
+    lake = Lake(root / "a b%20c")
+    lake.land(messages(spark, {1: document("AAA"), 2: document("AAA", NOON + 1), 3: document("é/😀")}))
+
+    made = [file for file in Path(root.path).glob("*/documents/batch=1/**/*") if file.is_file()]
+    assert [file.suffix for file in made] == [".json", ".json"]
+    landed = rows_of(lake.objects().selectExpr("folder", "unix_millis(modified_at)"))
+    assert landed == [(symbol, NOON * 1000 + 750) for symbol in ("AAA", "AAA", "é/😀")]
+
+
+def test_a_task_that_fails_in_the_middle_of_its_folders_loses_and_doubles_no_line(spark, root):
+    numbers = spark.range(0, 40, 1, 2)
+    map_in_arrow = type(numbers).mapInArrow
+
+    def failing_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the test makes each task fail once")
+
+    def interrupted(rows, write, schema):
+        return map_in_arrow(rows, lambda batches: write(failing_once(batches)), schema)
+
+    with mock.patch.object(type(numbers), "mapInArrow", interrupted):
+        write_split_lines(numbers, F.expr("concat('rest=', id % 3)"), F.expr("string(id)"), root.path, ".txt")
+
+    assert rows_of(spark.read.text(root.path)) == sorted((str(number), number % 3) for number in range(40))
+
+
 def test_the_archive_holds_every_object_once_however_often_a_date_is_packed(spark, root, data_dir):
     lake, archive = read_table(spark, data_dir, "lake_objects"), Archive(root)
     archive.pack(lake)
