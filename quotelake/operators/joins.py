@@ -47,6 +47,12 @@ def sifted(rows: DataFrame, sieve: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(values), sieve.columns, "left_semi") if is_small else rows
 
 
+def key_set(keys: DataFrame) -> DataFrame:
+    """The distinct `keys`, stored for several semi or anti joins, and marked for broadcast if they are few enough."""
+    values, is_small = _weighed(keys.distinct())
+    return F.broadcast(values) if is_small else values
+
+
 def crowded_keys(rows: DataFrame, key: list[str]) -> DataFrame | None:
     """The keys that have more rows than one task should take, marked for broadcast; none if there are none.
 

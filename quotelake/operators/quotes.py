@@ -99,6 +99,14 @@ def silver_quotes_by_day(raw: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
     return _typed(first_row(dated.repartition(*day), ["t", *day], newest_first()).where("valid"), zone)
 
 
+def outdated_keys(stored: DataFrame, raw: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
+    """The raw keys at which the `stored` quotes are not those that `raw` gives. No price is shuffled to find them."""
+    before = stored.selectExpr("market_timestamp_raw AS t", "symbol", "trade_date", "arrival_seq AS old_seq")
+    both = newest_fetches(raw).where("valid").join(before, RAW_KEY, "full")
+    differs = F.expr("arrival_seq IS DISTINCT FROM old_seq") | (F.col("trade_date") != market_date("t", zone))
+    return both.where(differs).select(*RAW_KEY)
+
+
 def corrections(stored: DataFrame, right: DataFrame) -> DataFrame:
     """What turns the `stored` quotes into the `right` ones: rows whose `action` is `replaced`, `added` or `removed`.
 

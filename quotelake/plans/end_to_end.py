@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.operators.bars import DAILY_KEY, PRICES
+from quotelake.operators.joins import sifted
 from quotelake.operators.kpis import growth_report
 from quotelake.plans.common import MERGE_DATES, increments, load_inputs, raw_of
 from quotelake.session import materialize, side_by_side
@@ -75,6 +76,7 @@ def apply_quote_corrections(spark: SparkSession, data_dir: str, merge_dates: Seq
     counts = (F.count_if(F.col("action") == action).alias(action) for action in ("replaced", "removed"))
     corrected = models.repair().groupBy(*DAILY_KEY).agg(*counts)
     after = models.read("gold_ohlc_daily").select(*DAILY_KEY, "close")
+    before, after = (sifted(bars, corrected.select(*DAILY_KEY)) for bars in (before, after))
     return corrected.join(before, DAILY_KEY).join(after, DAILY_KEY, "left")
 
 

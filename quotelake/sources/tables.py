@@ -19,7 +19,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, timedelta
 from functools import cache
 from typing import Literal
 
@@ -119,7 +119,8 @@ class DatedTable:
 
     A key never changes its day, so a merge only has to look at the days that its rows fall on.
     Callers name those `days`; other partitions are neither read nor listed. Rows that are read
-    from another such table are `clustered` already, and can be written without a shuffle.
+    from another such table are `clustered` already, and can be written without a shuffle. So can
+    any well-filled tasks, if the table `is_coarse`.
     """
 
     location: Location
@@ -146,6 +147,17 @@ class DatedTable:
         """The first date of the partition that holds `day`."""
         return day if self.grain == "day" else day.replace(day=1)
 
+    def partition_days(self, days: Collection[date]) -> list[date]:
+        """All dates of the partitions that hold `days`."""
+        firsts = set(map(self.partition_of, days))
+        following = {first + timedelta(offset) for first in firsts for offset in range(31 if self.is_coarse else 1)}
+        return sorted(day for day in following if self.partition_of(day) in firsts)
+
+    @property
+    def is_coarse(self) -> bool:
+        """Whether partitions are so few that a file from each task in each of them costs less than a shuffle."""
+        return self.grain == "month"
+
     def replace(self, rows: DataFrame, clustered: bool = False) -> None:
         """Write the table anew. Partitions without any of `rows` go too."""
         # With a folder per day, opening files is the work, however few bytes go into them.
@@ -153,9 +165,19 @@ class DatedTable:
         ranged = rows if clustered else self._in_ranges(rows, tasks)
         self._write(ranged, mode="overwrite", partitionOverwriteMode="static")
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, clustered: bool = False) -> None:
         """Replace the partitions that `rows` fall in. A stop may lose some of them, until this is repeated."""
-        self._write(self._in_ranges(rows), mode="overwrite", partitionOverwriteMode="dynamic")
+        self._write(rows if clustered else self._in_ranges(rows), mode="overwrite", partitionOverwriteMode="dynamic")
+
+    def overwrite_partitions(self, rows: DataFrame, days: Collection[date], clustered: bool = False) -> None:
+        """Make `rows` the only rows of the partitions that hold `days`.
+
+        Nothing is staged, so after a stop this has to be repeated, with rows from another table.
+        """
+        self.recover()
+        filled = distinct_days(rows, self.day)
+        self.replace_partitions(rows, clustered)
+        self._empty_unfilled(self._partitions_holding(days), filled)
 
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
         """Make `rows` the only rows of `days`. They may be read from this table."""
@@ -163,9 +185,7 @@ class DatedTable:
         partitions = self._partitions_holding(days)
         others = self._scan(partitions).where(f"{self.day} NOT IN ({date_list(days)})")
         self._rewrite_partitions(others.unionByName(_declared(rows, self.schema)))
-        filled = self._partitions_holding(distinct_days(self._staged.read(), self.day))
-        for emptied in (partition for partition in partitions if partition not in filled):
-            _save(self._scan([]).drop(self._partition), emptied, mode="overwrite")
+        self._empty_unfilled(partitions, distinct_days(self._staged.read(), self.day))
 
     def append(self, rows: DataFrame, clustered: bool = False) -> None:
         """Add `rows`, whose keys must be new."""
@@ -201,12 +221,13 @@ class DatedTable:
         """Pack the small files that frequent appends have left in the partitions of `days` into large ones."""
         self.recover()
         if partitions := self._partitions_holding(days):
-            self._rewrite_partitions(self._scan(partitions))
+            rows = self._scan(partitions)
+            self._rewrite_partitions(self._in_ranges(rows) if self.is_coarse else rows)
 
     def recover(self) -> None:
         """Swap in the partitions that are staged, if any. Every change begins with this."""
         if self._swap_due.get():
-            self.replace_partitions(self._staged.read())
+            self.replace_partitions(self._staged.read(), clustered=self.is_coarse)
             self._swap_due.set(None)
 
     @property
@@ -235,6 +256,11 @@ class DatedTable:
         self._swap_due.set(1)
         self.recover()
 
+    def _empty_unfilled(self, partitions: Sequence[Location], filled_days: Collection[date]) -> None:
+        filled = self._partitions_holding(filled_days)
+        for emptied in (partition for partition in partitions if partition not in filled):
+            _save(self._scan([]).drop(self._partition), emptied, mode="overwrite")
+
     def _partitions_holding(self, days: Collection[date]) -> list[Location]:
         present = {name for name in self.location.names() if "=" in name}
         if any(not name.startswith(f"{self._partition}=") for name in present):

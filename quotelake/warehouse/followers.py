@@ -2,8 +2,8 @@
 
 After a full refresh, silver calls each follower's `rebuild` with all its quotes. After any other
 run it calls `follow` with the quotes that the run added and the days that they fall on, and after
-a repair `redo` with all quotes of the repaired days. After a stop, the same call comes again and
-must change nothing twice.
+a repair `redo` with its table, the `repaired` pairs of symbol and date, and their days. After a
+stop, the same call comes again and must change nothing twice.
 """
 
 from collections.abc import Callable, Collection, Mapping
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quotelake.operators import bars, kpis, signals
 from quotelake.operators.bars import DAILY_KEY
 from quotelake.schemas import NAMED_PRICES
-from quotelake.sources.files import Location
+from quotelake.sources.files import Bookmark, Location
 from quotelake.sources.tables import DatedTable, Grain
 
 # A bar records the last `run` that touched it, and how many `new_quotes` that run gave it.
@@ -63,8 +63,8 @@ class RowPerQuote:
         else:
             self.table.append(self.derive(quotes), clustered=True)
 
-    def redo(self, quotes: DataFrame, days: Collection[date]) -> None:
-        self.table.replace_days(self.derive(quotes), days)
+    def redo(self, silver: DatedTable, repaired: DataFrame, days: Collection[date]) -> None:
+        self.table.overwrite_partitions(self.derive(silver.read(self.table.partition_days(days))), days, clustered=True)
 
 
 @dataclass(frozen=True)
@@ -80,8 +80,8 @@ class FirstPerKey:
     def follow(self, quotes: DataFrame, run: int, days: Collection[date]) -> None:
         self.table.insert_missing(self.derive(quotes), days)
 
-    def redo(self, quotes: DataFrame, days: Collection[date]) -> None:
-        self.table.replace_days(self.derive(quotes), days)
+    def redo(self, silver: DatedTable, repaired: DataFrame, days: Collection[date]) -> None:
+        self.table.replace_days(self.derive(silver.read(days)), days)
 
 
 @dataclass(frozen=True)
@@ -98,8 +98,18 @@ class TouchedBars:
     def follow(self, quotes: DataFrame, run: int, days: Collection[date]) -> None:
         self.table.upsert(self._bars(quotes), days, only_if=f"old.run < {run}", updates=self.merged)
 
-    def redo(self, quotes: DataFrame, days: Collection[date]) -> None:
-        self.table.replace_days(self._bars(quotes), days)
+    def redo(self, silver: DatedTable, repaired: DataFrame, days: Collection[date]) -> None:
+        self.table.recover()
+        whole, under_way = self.table.partition_days(days), Bookmark(self.table.location / "_redoing")
+        if under_way.get():
+            # The attempt that was cut short may have lost a partition.
+            rows = self._bars(silver.read(whole))
+        else:
+            untouched = self.table.read(whole).join(repaired, DAILY_KEY, "left_anti")
+            rows = untouched.unionByName(self._bars(silver.read(days).join(repaired, DAILY_KEY, "left_semi")))
+        under_way.set(1)
+        self.table.overwrite_partitions(rows, days, clustered=self.table.is_coarse)
+        under_way.set(None)
 
     def touched_by(self, run: int) -> DataFrame:
         """The bars that `run` touched last, each marked `inserted` or `updated`."""

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.clock import MARKET_ZONE, market_date
 from quotelake.functions.validation import has_key, is_valid
+from quotelake.operators.bars import DAILY_KEY
 from quotelake.operators.dates import distinct_days
-from quotelake.operators.quotes import SILVER_KEY, corrections, newest_fetches, silver_quotes
+from quotelake.operators.joins import key_set, sifted
+from quotelake.operators.quotes import SILVER_KEY, corrections, newest_fetches, outdated_keys, silver_quotes
 from quotelake.schemas import NAMED_PRICES
 from quotelake.session import materialize, side_by_side
 from quotelake.sources.files import Bookmark, Location
@@ -113,7 +115,11 @@ class Silver:
         else, so whichever change comes after a stop can finish the repair.
         """
         self.recover()
-        found = materialize(corrections(self.table.read(), _added_by(self.last_run(), silver_quotes(raw, self.zone))))
+        stored = self.table.read()
+        outdated = key_set(outdated_keys(stored, raw, self.zone))
+        right = _added_by(self.last_run(), silver_quotes(sifted(raw, outdated), self.zone))
+        keys = outdated.withColumnRenamed("t", "market_timestamp_raw")
+        found = materialize(corrections(*(quotes.join(keys, SILVER_KEY, "left_semi") for quotes in (stored, right))))
         if not found.isEmpty():
             self._corrections.replace(found)
             self._repairing.set(self.rewrites() + 1)
@@ -129,9 +135,10 @@ class Silver:
         if rewrite := self._repairing.get():
             found = self._corrections.read()
             days = distinct_days(found, "trade_date")
-            untouched = self.table.read(days).join(found, SILVER_KEY, "left_anti")
+            untouched = self.table.read(days).join(key_set(found.select(*SILVER_KEY)), SILVER_KEY, "left_anti")
             self.table.replace_days(untouched.unionByName(found.where("action != 'removed'").drop("action")), days)
-            side_by_side(self._spark, *(partial(each.redo, self.table.read(days), days) for each in self._followers))
+            repaired = key_set(found.select(*DAILY_KEY))
+            side_by_side(self._spark, *(partial(each.redo, self.table, repaired, days) for each in self._followers))
             self._rewrites.set(rewrite)
             self._repairing.set(None)
 

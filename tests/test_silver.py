@@ -1,5 +1,7 @@
 """Merging into stored silver, and the tables that follow it."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +79,21 @@ def test_merges_give_the_same_quotes_when_the_stored_days_are_large_enough_to_si
     assert_same_rows(silver_jobs.silver_incremental_merge(spark, data_dir), run_sql(silver_sql.MERGED_SILVER, data_dir))
 
 
+@pytest.mark.parametrize("follower", [followers.kpi_history, followers.daily_summary])
+def test_a_follower_regains_a_partition_that_it_lost_in_the_middle_of_a_repair(spark, root, tmp_path, follower):
+    following, quotes = follower(root, "month"), [quote(), quote("BBB", NOON - DAY)]
+    silver, raw = Silver(root, [following]), raw_table(spark, *quotes, quote("CCC"))
+    silver.merge(raw_table(spark, *quotes))
+    with stopping_at(tables.DatedTable, "overwrite_partitions"):
+        silver.repair(raw)
+    # A swap takes the old partition away before the new one is in place.
+    Path(following.table.location.path, "month=2025-03-01").rename(tmp_path / "taken_away")
+
+    silver.repair(raw)
+
+    assert rows_of(following.table.read(), "symbol") == [("AAA",), ("BBB",), ("CCC",)]
+
+
 def test_nothing_is_merged_into_a_half_refreshed_table(spark, root):
     silver, raw = Silver(root, [followers.daily_bars(root)], "day"), raw_table(spark, quote())
     silver.merge(raw)
