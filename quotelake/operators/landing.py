@@ -1,11 +1,10 @@
 """From topic messages to lake objects."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.object_keys import object_key
 from quotelake.operators.documents import INTEGER, STAMPS, with_object
-from quotelake.operators.joins import lookup
 from quotelake.operators.ranking import first_row
 
 # How a key spells a part that the message does not give.
@@ -53,11 +52,9 @@ def last_writes(writes: DataFrame) -> DataFrame:
 
 
 def without_replaced(writes: DataFrame) -> DataFrame:
-    """Like `last_writes`, for stored writes whose keys are unique within a `batch`. Only keys need to be shuffled."""
-    turn = F.struct("msg_offset", "batch")
-    keys = writes.groupBy("object_key").agg(F.max(turn).alias("last_turn"), F.count("*").alias("writes"))
-    marked = lookup(writes, keys.where("writes > 1").drop("writes"), ["object_key"], spread_by="batch", how="left")
-    return marked.where(F.col("last_turn").isNull() | (turn == F.col("last_turn"))).drop("last_turn")
+    """Like `last_writes`, for stored writes whose keys are unique within a `batch`. Their files are read just once."""
+    newest_first = Window.partitionBy("object_key").orderBy(F.desc_nulls_last("msg_offset"), F.desc("batch"))
+    return writes.withColumn("_place", F.rank().over(newest_first)).where("_place = 1").drop("_place")
 
 
 def landing_actions(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -28,6 +28,9 @@ _DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Spark counts opening a file as reading 4 MB, so a lake's small files would get a task for every few of them.
+SMALL_FILES = {"spark.sql.files.openCostInBytes": 16 << 10}
+
 # `spread` splits a task of a scan into at most this many.
 _MOST_SPREAD = 8
 

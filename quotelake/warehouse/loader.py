@@ -12,7 +12,7 @@ from quotelake.operators.documents import decode
 from quotelake.operators.loading import advanced_cursors, missed_objects, new_objects
 from quotelake.operators.ranking import with_rising_ids
 from quotelake.schemas import LAKE_OBJECTS, LOAD_CURSORS, RAW_QUOTES
-from quotelake.session import cached, side_by_side, task_count
+from quotelake.session import SMALL_FILES, cached, default_settings, side_by_side, task_count
 from quotelake.sources.files import Bookmark, Location
 from quotelake.sources.tables import Batches, DatedTable, PackedBatches, Table, VersionedTable
 
@@ -111,7 +111,7 @@ class Loader:
 
     def _append(self, documents: DataFrame, run: int | None = None) -> Load:
         dated = documents.withColumn("object_date", clock_date(F.least("object_time", F.lit(_LAST_SECOND))))
-        with cached(dated):
+        with default_settings(dated.sparkSession, SMALL_FILES), cached(dated):
             # A set of dates, so its size is bounded by the calendar.
             faulty_days = "collect_set(IF(readable, NULL, object_date))"
             *counts, days = dated.selectExpr("count_if(readable)", "count_if(NOT readable)", faulty_days).first()

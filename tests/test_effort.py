@@ -1,9 +1,12 @@
 """How many rows the changes to a store shuffle and write, and how many tasks they take."""
 
 from quotelake.operators.bars import daily_bars
+from quotelake.session import task_count
+from quotelake.sources.lake import Lake
 from quotelake.warehouse import followers
+from quotelake.warehouse.loader import Loader
 from quotelake.warehouse.silver import Silver
-from tests.builders import DAY, NOON, quote, raw_table, rows_of
+from tests.builders import DAY, NOON, document, messages, quote, raw_table, rows_of, watchlist
 from tests.effort import effort
 
 # Each quote makes a bar of its own. All lie in one month.
@@ -29,3 +32,14 @@ def test_a_repair_shuffles_untouched_quotes_only_to_compare_their_keys(spark, ro
     assert rows_of(history.table.read(), *columns) == rows_of(silver.table.read(), *columns)
     assert_bars_follow(summary, silver)
     assert 0 < spent["shuffled_rows"] < 2.5 * len(QUOTES) and spent["written_rows"] < 5.5 * len(QUOTES)
+
+
+def test_the_tasks_of_a_load_follow_the_bytes_of_the_lake_and_not_its_files(spark, root):
+    symbols, lake = [f"S{n}" for n in range(100 * max(task_count(spark), 8))], Lake(root / "lake")
+    for first in (0, len(symbols)):
+        lake.land(messages(spark, dict(enumerate(map(document, symbols), first))))
+
+    with effort(spark) as spent:
+        load = Loader(root).load(lake.objects(), watchlist(spark, *symbols))
+
+    assert load.loaded == len(symbols) and 0 < spent["most_tasks"] <= len(symbols) / 40
