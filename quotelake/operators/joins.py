@@ -47,6 +47,15 @@ def sifted(rows: DataFrame, sieve: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(values), sieve.columns, "left_semi") if is_small else rows
 
 
+def parted(rows: DataFrame, sieve: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that `sifted` would keep, and the others, which can go round the join."""
+    values, is_small = _weighed(sieve.distinct())
+    if not is_small:
+        return rows, rows.limit(0)
+    kept, others = (rows.join(F.broadcast(values), sieve.columns, how) for how in ("left_semi", "left_anti"))
+    return kept, others
+
+
 def key_set(keys: DataFrame) -> DataFrame:
     """The distinct `keys`, stored for several semi or anti joins, and marked for broadcast if they are few enough."""
     values, is_small = _weighed(keys.distinct())

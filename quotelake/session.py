@@ -21,12 +21,11 @@ _START_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# This type is quicker to write than the default one and has statistics in Parquet, so that filters on time skip files.
+PLAIN_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 # These give way to whatever the cluster or `spark-submit` has set.
-_DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Unlike the default type, this one has statistics in Parquet, so that filters on time skip files.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
+_DEFAULT_SETTINGS = {"spark.sql.session.timeZone": "UTC", **PLAIN_TIMESTAMPS}
 
 # Spark counts opening a file as reading 4 MB, so a lake's small files would get a task for every few of them.
 SMALL_FILES = {"spark.sql.files.openCostInBytes": 16 << 10}
@@ -130,6 +129,11 @@ def task_sizing(spark: SparkSession) -> dict[str, int]:
     return {"spark.sql.adaptive.coalescePartitions.minPartitionSize": min(task_count(spark) * (8 << 10), 32 << 20)}
 
 
+def listing_tasks(spark: SparkSession) -> dict[str, int]:
+    """The setting that lists folders in a task per core. Spark's one task per folder costs more than the listing."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(spark)}
+
+
 def spread(scanned: DataFrame) -> DataFrame:
     """Deal rows out to more tasks if their scan leaves cores idle. A large input is left as it is.
 

@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake.operators.dates import date_list, distinct_days
-from quotelake.operators.joins import sifted
+from quotelake.operators.joins import parted, sifted
 from quotelake.operators.merging import upserted
-from quotelake.session import default_settings, task_count, task_sizing
+from quotelake.session import PLAIN_TIMESTAMPS, default_settings, listing_tasks, task_count, task_sizing
 from quotelake.sources.files import Bookmark, Location
 from quotelake.sources.split_lines import write_split_lines
 from quotelake.sources.views import live_relation
@@ -65,8 +65,7 @@ def scan(spark: SparkSession, schema: str, paths: Sequence[str], file_format: st
     reader = spark.read.format(file_format).schema(schema)
     if not paths:
         return reader.load([]).limit(0)
-    # Spark's default is one listing task per folder, which costs more than the listing.
-    with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(spark)}):
+    with default_settings(spark, listing_tasks(spark)):
         return reader.options(**_FORMAT_OPTIONS.get(file_format, {}), **options).load(list(paths))
 
 
@@ -80,7 +79,7 @@ def _declared(rows: DataFrame, schema: str) -> DataFrame:
 
 
 def _save(rows: DataFrame, target: Location, file_format: str = "parquet", **options) -> None:
-    with default_settings(rows.sparkSession, task_sizing(rows.sparkSession)):
+    with default_settings(rows.sparkSession, task_sizing(rows.sparkSession) | PLAIN_TIMESTAMPS):
         rows.write.save(target.path, file_format, **_FORMAT_OPTIONS[file_format], **options)
 
 
@@ -153,6 +152,11 @@ class DatedTable:
         following = {first + timedelta(offset) for first in firsts for offset in range(31 if self.is_coarse else 1)}
         return sorted(day for day in following if self.partition_of(day) in firsts)
 
+    def begun_days(self, days: Collection[date]) -> list[date]:
+        """Those of `days` whose partition exists."""
+        present = set(self.location.names())
+        return [day for day in days if f"{self._partition}={self.partition_of(day)}" in present]
+
     @property
     def is_coarse(self) -> bool:
         """Whether partitions are so few that a file from each task in each of them costs less than a shuffle."""
@@ -213,7 +217,8 @@ class DatedTable:
         """Insert `rows`, one per key, or let them replace stored ones. See `upserted` for the two SQL arguments."""
         self.recover()
         if partitions := self._partitions_holding(days):
-            self._rewrite_partitions(upserted(self._scan(partitions), rows, self.key, only_if, updates or {}))
+            touched, untouched = parted(self._scan(partitions), rows.select(*self.key))
+            self._rewrite_partitions(untouched.unionByName(upserted(touched, rows, self.key, only_if, updates or {})))
         else:
             self.append(rows)
 

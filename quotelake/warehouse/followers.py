@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quotelake.operators import bars, kpis, signals
 from quotelake.operators.bars import DAILY_KEY
+from quotelake.operators.dates import date_list
 from quotelake.schemas import NAMED_PRICES
 from quotelake.sources.files import Bookmark, Location
 from quotelake.sources.tables import DatedTable, Grain
@@ -93,10 +94,15 @@ class TouchedBars:
     merged: Mapping[str, str]
 
     def rebuild(self, quotes: DataFrame) -> None:
-        self.table.replace(self._bars(quotes))
+        self.table.replace(self._bars(quotes), clustered=self.table.is_coarse)
 
     def follow(self, quotes: DataFrame, run: int, days: Collection[date]) -> None:
-        self.table.upsert(self._bars(quotes), days, only_if=f"old.run < {run}", updates=self.merged)
+        self.table.recover()
+        begun = self.table.begun_days(days)
+        if fresh := sorted(set(days) - set(begun)):
+            self.table.append(self._bars_on(quotes, fresh), clustered=self.table.is_coarse)
+        if begun:
+            self.table.upsert(self._bars_on(quotes, begun), begun, only_if=f"old.run < {run}", updates=self.merged)
 
     def redo(self, silver: DatedTable, repaired: DataFrame, days: Collection[date]) -> None:
         self.table.recover()
@@ -119,6 +125,9 @@ class TouchedBars:
     def _bars(self, quotes: DataFrame) -> DataFrame:
         return self.aggregate(quotes, F.count("*").alias("new_quotes"), F.max("run").alias("run"))
 
+    def _bars_on(self, quotes: DataFrame, days: Collection[date]) -> DataFrame:
+        return self._bars(quotes.where(f"trade_date IN ({date_list(days)})"))
+
 
 Follower = RowPerQuote | FirstPerKey | TouchedBars
 

@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 from quotelake.operators import bars, indicators, kpis
 from quotelake.operators.bars import DAILY_KEY, PRICES
 from quotelake.operators.dates import days_between
+from quotelake.session import task_count
 from quotelake.sources.files import Location
 from quotelake.sources.tables import DatedTable, Grain, Table
 
 # The most bars that a row of a dated gold table depends on.
 REACH = max(*indicators.SMA_LENGTHS, indicators.RSI_LENGTH + 1, indicators.ATR_LENGTH + 1)
 
+# Dates are dealt out by their hash, so it takes a few tasks for each core to share them evenly.
+_TASKS_PER_CORE = 3
+
 
 @dataclass(frozen=True)
 class GoldModel:
@@ -34,8 +38,11 @@ class GoldModel:
 
     def build(self, root: Location, summary: DataFrame) -> Table | DatedTable:
         """Write the table from a daily summary, replacing any earlier one."""
-        table = self.table(root)
-        table.replace(self.derive(summary))
+        table, rows = self.table(root), self.derive(summary)
+        if self.grain:
+            table.replace(self._laid_out(rows), clustered=True)
+        else:
+            table.replace(rows)
         return table
 
     def update(self, root: Location, summary: DataFrame, since: date) -> None:
@@ -43,6 +50,11 @@ class GoldModel:
         table = self.table(root)
         table.replace_partitions(self.derive(summary).where(F.col(self.day) >= table.partition_of(since)))
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """A date has one row per symbol, so it needs no ranges, for whose bounds all rows would be derived twice."""
+        tasks = _TASKS_PER_CORE * task_count(rows.sparkSession)
+        return rows.repartition(tasks, self.day) if self.grain == "day" else rows
+
 
 _DAY = "symbol string, trade_date date"
 

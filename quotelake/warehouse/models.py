@@ -12,7 +12,7 @@ from quotelake.operators.closes import within_reach
 from quotelake.operators.kpis import HISTORY_COLUMNS, TILE_COLUMNS, last_days, quote_totals
 from quotelake.operators.quotes import BRONZE_NAMES, SILVER_COLUMNS
 from quotelake.schemas import RAW_QUOTES
-from quotelake.session import materialize, side_by_side
+from quotelake.session import default_settings, listing_tasks, materialize, side_by_side
 from quotelake.sources.files import Bookmark, Location, fresh_location
 from quotelake.sources.tables import DatedTable, Grain, PackedBatches, Table, Versions
 from quotelake.sources.views import define_view
@@ -155,8 +155,9 @@ class Models:
         """Have the registered names, if any, show what `read` shows now."""
         is_viewed = self._spark.conf.get(_VIEWED_STORE, None) == self._root.qualified()
         views = self._queries(MODEL_NAMES).items()
-        for database in [None] * is_viewed + self._databases.names():
-            side_by_side(self._spark, *(partial(define_view, self._spark, *view, database) for view in views))
+        with default_settings(self._spark, listing_tasks(self._spark)):
+            for database in [None] * is_viewed + self._databases.names():
+                side_by_side(self._spark, *(partial(define_view, self._spark, *view, database) for view in views))
 
     def chart_range(self, symbol: str, first: date, last: date) -> DataFrame:
         """One symbol's bars and ATR from `first` to `last`."""

@@ -3,7 +3,7 @@
 from quotelake.operators.bars import daily_bars
 from quotelake.session import task_count
 from quotelake.sources.lake import Lake
-from quotelake.warehouse import followers
+from quotelake.warehouse import followers, gold
 from quotelake.warehouse.loader import Loader
 from quotelake.warehouse.silver import Silver
 from tests.builders import DAY, NOON, document, messages, quote, raw_table, rows_of, watchlist
@@ -43,3 +43,29 @@ def test_the_tasks_of_a_load_follow_the_bytes_of_the_lake_and_not_its_files(spar
         load = Loader(root).load(lake.objects(), watchlist(spark, *symbols))
 
     assert load.loaded == len(symbols) and 0 < spent["most_tasks"] <= len(symbols) / 40
+
+
+def test_a_late_quote_shuffles_no_other_stored_bar_and_a_new_month_is_written_once(spark, root):
+    summary, silver = followers.daily_summary(root, "month"), Silver(root)
+    silver.merge(raw_table(spark, *QUOTES))
+    summary.rebuild(silver.table.read())
+    next_month = [quote(row["symbol"], row["t"] + 31 * DAY) for row in QUOTES]
+    silver.merge(raw_table(spark, quote("S1", NOON + 1), *next_month, first_seq=2_000))
+    added = silver.table.read().where("run = 2")
+    days = [day for (day,) in rows_of(added.select("trade_date").distinct())]
+
+    with effort(spark) as spent:
+        summary.follow(added, 2, days)
+    summary.follow(added, 2, days)
+
+    assert_bars_follow(summary, silver)
+    assert 0 < spent["shuffled_rows"] < 1.5 * len(QUOTES) and spent["written_rows"] == 3 * len(QUOTES)
+
+
+def test_gold_shuffles_bars_only_for_its_windows_and_its_daily_folders(spark, root):
+    summary = followers.daily_summary(root, "month")
+    Silver(root, [summary]).merge(raw_table(spark, *QUOTES))
+    for model, shuffles in [(gold.OHLC, 0), (gold.CANDLESTICK, 0), (gold.SMA, 1), (gold.RSI, 2)]:
+        with effort(spark) as spent:
+            model.build(root, summary.table.read())
+        assert (spent["shuffled_rows"], spent["written_rows"]) == (shuffles * len(QUOTES), len(QUOTES))
