@@ -84,19 +84,28 @@ def silver_quotes(raw: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
     return typed_quotes(newest_fetches(raw).where("valid"), zone)
 
 
-def silver_quotes_by_day(raw: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
+def silver_quotes_by_day(raw: DataFrame, zone: str = MARKET_ZONE, in_ranges: bool = False) -> DataFrame:
     """The same quotes, with each symbol's trading day in one task, so that daily bars need no second shuffle.
 
     A day has at most one quote a second, but any number of repeats. The rows of a crowded day are
     therefore first reduced to its quotes, spread over all tasks. Finding those days takes a scan
-    of the two key columns.
+    of the two key columns. `in_ranges`, each task gets a range of dates and symbols, as a dated
+    table stores them.
     """
     day = ["symbol", "trade_date"]
     dated = raw.where(has_key()).withColumns({"valid": is_valid(), "trade_date": market_date("t", zone)})
     if (crowded := crowded_keys(dated, day)) is not None:
         reduced = first_row(dated.join(crowded, day, "left_semi"), RAW_KEY, newest_first())
         dated = dated.join(crowded, day, "left_anti").unionByName(reduced)
-    return _typed(first_row(dated.repartition(*day), ["t", *day], newest_first()).where("valid"), zone)
+    gathered = dated.repartitionByRange("trade_date", "symbol") if in_ranges else dated.repartition(*day)
+    return _typed(first_row(gathered, ["t", *day], newest_first()).where("valid"), zone)
+
+
+def withdrawals(quotes: DataFrame) -> DataFrame:
+    """Raw rows without prices that outrank every fetch of these `quotes`, so that deduplication leaves them out."""
+    last = F.lit((1 << 63) - 1)
+    key = F.col("market_timestamp_raw").alias("t"), "symbol"
+    return quotes.select(*key, last.alias("fetched_at"), last.alias("arrival_seq"))
 
 
 def outdated_keys(stored: DataFrame, raw: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:

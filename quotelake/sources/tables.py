@@ -134,6 +134,13 @@ class DatedTable:
             return self._scan([self.location] if self.location.exists() else [])
         return self._scan(self._partitions_holding(days)).where(f"{self.day} IN ({date_list(days)})")
 
+    def read_sifted(self, days: Collection[date], sieve: DataFrame | None) -> DataFrame:
+        """The rows of some days. If they are many, those that do not match the `sieve` may be left out."""
+        stored = self.read(days)
+        if sieve is not None and sum(folder.size() for folder in self._partitions_holding(days)) > SIFT_ABOVE_BYTES:
+            return sifted(stored, sieve)
+        return stored
+
     def relation(self, declarations: Location, days: Collection[date] | None = None) -> str:
         """SQL for all rows or those of some days, whenever it is used."""
         stored = Table(self.location, self.schema + ", month date" * (self.grain == "month")).relation(declarations)
@@ -206,10 +213,7 @@ class DatedTable:
         spares a small batch the shuffle of all stored keys of its days.
         """
         self.recover()
-        stored = self.read(days)
-        if sieve is not None and sum(folder.size() for folder in self._partitions_holding(days)) > SIFT_ABOVE_BYTES:
-            stored = sifted(stored, sieve)
-        self.append(rows.join(stored, list(self.key), "left_anti"))
+        self.append(rows.join(self.read_sifted(days, sieve), list(self.key), "left_anti"))
 
     def upsert(
         self, rows: DataFrame, days: Collection[date], only_if: str = "true", updates: Mapping[str, str] | None = None

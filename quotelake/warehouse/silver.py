@@ -12,7 +12,15 @@ from quotelake.functions.validation import has_key, is_valid
 from quotelake.operators.bars import DAILY_KEY
 from quotelake.operators.dates import distinct_days
 from quotelake.operators.joins import key_set, sifted
-from quotelake.operators.quotes import SILVER_KEY, corrections, newest_fetches, outdated_keys, silver_quotes
+from quotelake.operators.quotes import (
+    SILVER_KEY,
+    corrections,
+    newest_fetches,
+    outdated_keys,
+    silver_quotes,
+    silver_quotes_by_day,
+    withdrawals,
+)
 from quotelake.schemas import NAMED_PRICES
 from quotelake.session import materialize, side_by_side
 from quotelake.sources.files import Bookmark, Location
@@ -72,7 +80,7 @@ class Silver:
         self._repairing.set(None)
         side_by_side(
             self._spark,
-            lambda: self.table.replace(_added_by(run, silver_quotes(raw, self.zone))),
+            lambda: self.table.replace(self._clustered_quotes(raw, run), clustered=True),
             lambda: self._invalid.replace(self._invalid_fetches(raw)),
         )
         side_by_side(self._spark, *(partial(each.rebuild, self.table.read()) for each in self._followers))
@@ -90,12 +98,19 @@ class Silver:
             self.refresh(new_raw)
             return
         days = distinct_days(new_raw.where(has_key()), market_date("t", self.zone))
-        fetches = new_raw.unionByName(self._invalid.read(days), allowMissingColumns=True)
+        self.recover()
+        run = self.last_run() + 1
+        # Stored keys take part in the deduplication, which spares the new quotes a join with them.
+        stored = withdrawals(self.table.read_sifted(days, new_raw.selectExpr("t AS market_timestamp_raw")))
+        earlier = self._invalid.read(days).drop("trade_date").unionByName(stored)
+        fetches = new_raw.unionByName(earlier, allowMissingColumns=True)
         side_by_side(
             self._spark,
-            lambda: self.admit(silver_quotes(fetches, self.zone), days, new_raw.select("t")),
+            lambda: self.table.append(self._clustered_quotes(fetches, run), clustered=True),
             lambda: self._invalid.insert_missing(self._invalid_fetches(new_raw), days),
         )
+        self._stored.set(run)
+        self._update_followers(days)
 
     def admit(self, quotes: DataFrame, days: Collection[date], seconds: DataFrame) -> None:
         """Add those of the clean `quotes` that are not stored yet.
@@ -147,6 +162,10 @@ class Silver:
         tables = [self.table, *(each.table for each in self._followers)]
         side_by_side(self._spark, *(partial(table.compact, days) for table in tables))
 
+    def _clustered_quotes(self, raw: DataFrame, run: int) -> DataFrame:
+        """One shuffle both deduplicates the quotes and lays them out for the table."""
+        return _added_by(run, silver_quotes_by_day(raw, self.zone, in_ranges=True))
+
     def _invalid_fetches(self, raw: DataFrame) -> DataFrame:
         return newest_fetches(raw.where(~is_valid())).withColumn("trade_date", market_date("t", self.zone))
 

@@ -69,3 +69,16 @@ def test_gold_shuffles_bars_only_for_its_windows_and_its_daily_folders(spark, ro
         with effort(spark) as spent:
             model.build(root, summary.table.read())
         assert (spent["shuffled_rows"], spent["written_rows"]) == (shuffles * len(QUOTES), len(QUOTES))
+
+
+def test_a_merge_shuffles_each_new_row_and_each_stored_key_of_its_days_once(spark, root):
+    silver, later = Silver(root), [quote(row["symbol"], row["t"] + 1) for row in QUOTES]
+
+    with effort(spark) as first:
+        silver.merge(raw_table(spark, *QUOTES))
+    with effort(spark) as second:
+        silver.merge(raw_table(spark, *later, quote("S1", c=0.5, fetched_at=NOON + 9), first_seq=2_000))
+
+    stored = rows_of(silver.table.read(), "symbol", "market_timestamp_raw", "current_price")
+    assert stored == sorted((row["symbol"], row["t"], row["c"]) for row in QUOTES + later)
+    assert 0 < first["shuffled_rows"] < 1.2 * len(QUOTES) and second["shuffled_rows"] < 2.2 * len(QUOTES)
